@@ -89,14 +89,13 @@ def frequent_tags(entries: DataFrame) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("tag"), tracked).alias("sketch"),
             F.count("*").alias("uses"),
         )
+        # Merging no sketches at all is an error; under a key, a task without rows merges nothing.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("uses").alias("total_count"),
         )
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(_MOST_FREQUENT_TAGS))
-    return (
-        merged.where(F.col("total_count") > 0)
-        .select(F.inline(leaders).alias("tag", "estimated_count"), "total_count")
-        .where(F.col("estimated_count") >= _FREQUENT_SHARE * F.col("total_count"))
-    )
+    counts = merged.select(F.inline(leaders).alias("tag", "estimated_count"), "total_count")
+    return counts.where(F.col("estimated_count") >= _FREQUENT_SHARE * F.col("total_count"))

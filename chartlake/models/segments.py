@@ -26,7 +26,9 @@ def segment_channels(entries: DataFrame, segments: int = 5, seed: int = 7) -> Da
             F.coalesce(F.max("view_count"), F.lit(0)).alias("peak_views"),
         )
     )
-    if channels.isEmpty():
+    # There can be no more segments than there are channels that differ.
+    segments = channels.select(*_MEASURES).distinct().limit(segments).count()
+    if segments < 2:
         return channels.withColumn("segment", F.lit(0))
     levels = channels.withColumn("levels", array_to_vector(F.array(*map(F.log1p, _MEASURES))))
     scaler = StandardScaler(inputCol="levels", outputCol="features", withMean=True)

@@ -80,6 +80,14 @@ def refresh_gold(lake: Lake, dates: Collection[dt.date]) -> None:
     lake.channel_performance.replace_all(channel_performance(lake.silver.read()))
 
 
+def rebuild_gold(lake: Lake) -> None:
+    """Rebuild all three tables from all of silver. Dates that silver has lost end up empty."""
+    silver = lake.silver.read()
+    lake.daily_category_performance.replace_all(daily_category_performance(silver))
+    lake.daily_most_liked_video.replace_all(daily_most_liked_video(silver))
+    lake.channel_performance.replace_all(channel_performance(silver))
+
+
 def backfill_daily_tables(lake: Lake, entries: DataFrame) -> None:
     """Write both daily tables for every date that the entries cover."""
     lake.daily_category_performance.replace_covered(daily_category_performance(entries))

@@ -12,20 +12,24 @@ from chartlake.storage.files import FileSystem
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy readers with declared schemas. A table may be one file or a folder of files."""
+    """Lazy readers with declared schemas. A table may be one file or a folder of files.
+
+    A stream works off a backlog in batches of about ``batch_bytes``.
+    """
 
     spark: SparkSession
     data_dir: str
+    batch_bytes: int = 256 * 2**30
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
 
-    def stream(self, name: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
-        """An input table as a stream of its files. A backlog is taken in batches of this size."""
+    def stream(self, name: str) -> DataFrame:
+        """An input table as a stream of its files."""
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        # Spark would otherwise pass over a file whose time stamp is a week behind the newest.
-        reader = reader.option("maxFileAge", "36500d").option("maxBytesPerTrigger", batch_bytes)
+        # By default Spark passes over a file whose time stamp is a week behind the newest.
+        reader = reader.options(maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes)
         path = self._path(name)
         if FileSystem(self.spark, path).is_folder(path):
             return reader.parquet(path)

@@ -4,19 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.plans.incremental import ChannelTotals
-from chartlake.sources.categories import with_category_name
 from chartlake.sources.inputs import Inputs
-from chartlake.sources.items import flatten_items
 from chartlake.storage.lake import Lake
 from chartlake.storage.running import RunningTable
-from chartlake.streaming import categories, fetches, silver, tables
-from chartlake.streaming.runner import finish, keep_current
+from chartlake.streaming import categories, fetches, jobs, tables
+from chartlake.streaming.runner import finish
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver as files land, and total the stored rows per date, chart and category."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    finish(*silver.load_silver(lake, inputs.stream("bronze_files"), inputs.categories()))
+    lake = Lake.scratch(spark)
+    finish(*jobs.start_silver(lake, Inputs(spark, data_dir)))
     return (
         lake.silver.read()
         .groupBy("ingestion_date", "chart_id", "category_name")
@@ -31,22 +29,21 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble runs from a stream of pages, releasing each once its end is known."""
     lake = Lake.scratch(spark)
-    finish(fetches.release_runs(lake, Inputs(spark, data_dir).stream("api_pages")))
+    finish(*jobs.start_ended_runs(lake, Inputs(spark, data_dir)))
     return fetches.ended_runs(lake).read().drop("batch_id")
 
 
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match started runs with their pages, and alert on those not finished in ten minutes."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    finish(fetches.watch_runs(lake, inputs.stream("ingest_runs"), inputs.stream("api_pages")))
+    lake = Lake.scratch(spark)
+    finish(*jobs.start_stalled_runs(lake, Inputs(spark, data_dir)))
     return fetches.stalled_runs(lake).read().drop("due_at", "ingestion_date")
 
 
 def stream_daily_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily category totals current, dropping redeliveries."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    entries = with_category_name(flatten_items(inputs.stream("bronze_items")), inputs.categories())
-    finish(categories.keep_category_totals(lake, entries))
+    lake = Lake.scratch(spark)
+    finish(*jobs.start_category_totals(lake, Inputs(spark, data_dir)))
     return categories.CategoryTotals(lake).read()
 
 
@@ -76,6 +73,6 @@ def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _follow(spark: SparkSession, data_dir: str, kind: type[RunningTable]) -> DataFrame:
-    target = kind(Lake.scratch(spark))
-    finish(keep_current(target, flatten_items(Inputs(spark, data_dir).stream("bronze_items"))))
-    return target.read()
+    lake = Lake.scratch(spark)
+    finish(*jobs.start_table(kind, lake, Inputs(spark, data_dir)))
+    return kind(lake).read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from chartlake.duckdb_sql import with_input_views
 from chartlake.schemas import INPUT_TABLES
+from chartlake.storage.table import Table
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -35,6 +36,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key)
 
 
+def data_files(table: Table, partition) -> set[str]:
+    """The names of a partition's files, which change whenever it is written."""
+    names = {path.name for path in Path(table.path).glob(f"{table.partition_by}={partition}/part-*")}
+    assert names, f"partition {partition} has no files"
+    return names
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Require the same column names, types and rows, in any order."""
     with connect(data_dir) as database:
