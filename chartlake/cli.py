@@ -99,7 +99,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     inputs, lake = Inputs(spark, args.data), Lake(spark, args.lake)
     backfill = silver.backfill_silver_strictly if args.strict else silver.backfill_silver
     backfill(lake, inputs.table("bronze_items"), inputs.categories())
-    gold.rebuild_gold(lake)
+    gold.rebuild_gold(lake, lake.silver.read())
     logger.info("rebuilt silver and gold in %s", lake.root)
 
 

@@ -25,9 +25,8 @@ CHARTED_CATEGORIES = {
 
 def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three gold tables for all dates, and fill every panel from them."""
-    entries, lake = Inputs(spark, data_dir).named_entries(), Lake.scratch(spark)
-    gold.backfill_daily_tables(lake, entries)
-    lake.channel_performance.replace_all(gold.channel_performance(entries))
+    lake = Lake.scratch(spark)
+    gold.rebuild_gold(lake, Inputs(spark, data_dir).named_entries())
     return dashboard_view(lake)
 
 

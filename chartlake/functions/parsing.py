@@ -19,7 +19,9 @@ _SECONDS_PER_UNIT = (86_400, 3_600, 60, 1)
 
 def counter(text: Column) -> Column:
     """A decimal integer that fits 64 bits, with any ASCII white space around it."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    number = text.try_cast("bigint")
+    # The cast also trims control characters, so text that it changed must pass the slower pattern.
+    return F.when((number.cast("string") == text) | text.rlike(_INTEGER), number)
 
 
 def iso_date(text: Column) -> Column:

@@ -1,10 +1,12 @@
-"""Small helpers for steering a job: caching, and fetching the few values that name its work."""
+"""Helpers for steering a job: caching, writing side by side, and fetching a few values."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +20,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent actions at once, so that executors are not idle while one of them commits.
+
+    Returns their results in order. A failure is raised only after all the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def greatest_value(rows: DataFrame, column: Column | str) -> Any:
     """The maximum of a column, or ``None``. Used as a constant, it lets later scans skip files."""
     return rows.agg(F.max(column)).first()[0]

@@ -1,7 +1,7 @@
-"""Ordered work within a key, without sending all rows of the key to one task.
+"""Turn the observations of a key into versions, without sending them all to one task.
 
-Each operator cuts a key's rows into blocks. One window runs inside the blocks, and another over
-one summary row per block carries the result from block to block.
+One window runs inside each of a key's days, and another over one summary row per day carries the
+version numbers from day to day.
 """
 
 from collections.abc import Sequence
@@ -14,31 +14,6 @@ from chartlake.operators.joins import join_on_keys
 from chartlake.storage.scratch import materialize
 
 
-def with_offset(
-    rows: DataFrame, key: str, position: str, amount: str, block_size: int = 4096
-) -> DataFrame:
-    """Add ``offset``, the sum of ``amount`` over the key's earlier rows.
-
-    ``position`` is an integer that is unique within a key.
-    """
-
-    def sum_before(partition: Sequence[str], order: str):
-        return F.sum(amount).over(Window.partitionBy(*partition).orderBy(order)) - F.col(amount)
-
-    block = [key, "_block"]
-    blocked = rows.withColumn("_block", F.floor(F.col(position) / block_size))
-    block_offsets = (
-        blocked.groupBy(block)
-        .agg(F.sum(amount).alias(amount))
-        .select(*block, sum_before([key], "_block").alias("offset"))
-    )
-    return (
-        blocked.join(block_offsets, block)
-        .withColumn("offset", F.col("offset") + sum_before(block, position))
-        .drop("_block")
-    )
-
-
 def versions(rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """Collapse observations into numbered versions, a new one wherever a tracked column changes.
 

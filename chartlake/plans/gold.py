@@ -6,14 +6,14 @@ five dates counts five times. ``chartlake.analytics`` has the reports that count
 
 import datetime as dt
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.aggregates import checked_sum
-from chartlake.functions.dates import as_date, date_literal
-from chartlake.operators.frames import distinct_values
+from chartlake.functions.dates import as_date
+from chartlake.operators.frames import distinct_values, side_by_side
 from chartlake.operators.joins import join_on_keys
 from chartlake.operators.ranking import first_per_group
 from chartlake.storage.lake import Lake
@@ -76,22 +76,31 @@ def run_gold(lake: Lake, processing_date: dt.date | str | None = None) -> dt.dat
 
 def refresh_gold(lake: Lake, dates: Collection[dt.date]) -> None:
     """Replace some dates of both daily tables, and rebuild the channel table from all of silver."""
-    _replace_daily(lake, lake.silver.read_partitions(dates), dates)
-    lake.channel_performance.replace_all(channel_performance(lake.silver.read()))
+    side_by_side(
+        lake.spark,
+        *_daily_replacements(lake, lake.silver.read_partitions(dates), dates),
+        lambda: lake.channel_performance.replace_all(channel_performance(lake.silver.read())),
+    )
 
 
-def rebuild_gold(lake: Lake) -> None:
-    """Rebuild all three tables from all of silver. Dates that silver has lost end up empty."""
-    silver = lake.silver.read()
-    lake.daily_category_performance.replace_all(daily_category_performance(silver))
-    lake.daily_most_liked_video.replace_all(daily_most_liked_video(silver))
-    lake.channel_performance.replace_all(channel_performance(silver))
+def rebuild_gold(lake: Lake, entries: DataFrame) -> None:
+    """Rebuild all three tables from a whole history. Dates that it has lost end up empty."""
+    side_by_side(
+        lake.spark,
+        lambda: lake.daily_category_performance.replace_all(daily_category_performance(entries)),
+        lambda: lake.daily_most_liked_video.replace_all(daily_most_liked_video(entries)),
+        lambda: lake.channel_performance.replace_all(channel_performance(entries)),
+    )
 
 
 def backfill_daily_tables(lake: Lake, entries: DataFrame) -> None:
     """Write both daily tables for every date that the entries cover."""
-    lake.daily_category_performance.replace_covered(daily_category_performance(entries))
-    lake.daily_most_liked_video.replace_covered(daily_most_liked_video(entries))
+    categories, most_liked = lake.daily_category_performance, lake.daily_most_liked_video
+    side_by_side(
+        lake.spark,
+        lambda: categories.replace_covered(daily_category_performance(entries)),
+        lambda: most_liked.replace_covered(daily_most_liked_video(entries)),
+    )
 
 
 def refresh_stale_dates(lake: Lake, entries: DataFrame, is_unseen: Column) -> DataFrame:
@@ -100,7 +109,7 @@ def refresh_stale_dates(lake: Lake, entries: DataFrame, is_unseen: Column) -> Da
     Returns every row of the category table with its videos and views before and after.
     """
     stale = distinct_values(entries.where(is_unseen), "ingestion_date")
-    is_stale = F.col("ingestion_date").isin([date_literal(date) for date in stale])
+    is_stale = F.col("ingestion_date").isin(stale)
     keys = ["ingestion_date", "category_name"]
 
     def stored(moment: str) -> DataFrame:
@@ -111,7 +120,7 @@ def refresh_stale_dates(lake: Lake, entries: DataFrame, is_unseen: Column) -> Da
         )
 
     before = materialize(stored("before"))
-    _replace_daily(lake, entries.where(is_stale), stale)
+    side_by_side(lake.spark, *_daily_replacements(lake, entries.where(is_stale), stale))
     return join_on_keys(stored("after"), before, keys, "left").select(
         *keys,
         "videos_before",
@@ -122,6 +131,11 @@ def refresh_stale_dates(lake: Lake, entries: DataFrame, is_unseen: Column) -> Da
     )
 
 
-def _replace_daily(lake: Lake, entries: DataFrame, dates: Collection[dt.date]) -> None:
-    lake.daily_category_performance.replace_partitions(daily_category_performance(entries), dates)
-    lake.daily_most_liked_video.replace_partitions(daily_most_liked_video(entries), dates)
+def _daily_replacements(
+    lake: Lake, entries: DataFrame, dates: Collection[dt.date]
+) -> list[Callable[[], None]]:
+    categories, most_liked = lake.daily_category_performance, lake.daily_most_liked_video
+    return [
+        lambda: categories.replace_partitions(daily_category_performance(entries), dates),
+        lambda: most_liked.replace_partitions(daily_most_liked_video(entries), dates),
+    ]

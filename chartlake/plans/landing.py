@@ -9,14 +9,19 @@ import datetime as dt
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.dates import run_label, run_start, utc_date
 from chartlake.operators.frames import distinct_values
-from chartlake.operators.joins import join_on_keys
-from chartlake.sources.pages import contributing_pages, page_items, summarise_pages
+from chartlake.sources.pages import (
+    contributing_blocks,
+    kept_pages,
+    page_blocks,
+    page_items,
+    summarise_pages,
+)
 from chartlake.storage.merge import merge_batch
 from chartlake.storage.scratch import materialize
 from chartlake.storage.table import Table
@@ -30,7 +35,8 @@ def land_snapshots(runs: DataFrame, pages: DataFrame, bronze_root: str) -> list[
     A run that stopped early is landed with the items it got and ``is_complete`` false. A snapshot
     that is already there is replaced as a whole; all others stay as they are.
     """
-    wanted = materialize(_pages_to_land(runs, materialize(summarise_pages(pages).distinct())))
+    blocks = materialize(page_blocks(summarise_pages(pages)))
+    wanted = materialize(kept_pages(blocks, _with_snapshot(contributing_blocks(blocks), runs)))
     dates = distinct_values(wanted, "ingestion_date")
     if not dates:
         return dates
@@ -69,16 +75,15 @@ def _bronze(spark: SparkSession, bronze_root: str) -> Table:
     return Table(spark, bronze_root, schemas.BRONZE, "ingestion_date", "json")
 
 
-def _pages_to_land(runs: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The contributing pages with their snapshot. Of runs that share one, the last started wins."""
-    pages = contributing_pages(summaries)
-    snapshots = (
-        runs.join(pages.where(F.col("offset") == 0), "run_id", "left_semi")
-        .groupBy(
-            utc_date(F.col("run_ts")).alias("ingestion_date"),
-            "chart_id",
-            run_label(F.col("run_ts")).alias("run_label"),
-        )
-        .agg(F.max("run_id").alias("run_id"), F.max_by("region_code", "run_id").alias("region_code"))
+def _with_snapshot(blocks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Name each block's snapshot. Of the runs that share one, only the last started is kept."""
+    snapshots = runs.select(
+        "run_id",
+        "chart_id",
+        "region_code",
+        utc_date(F.col("run_ts")).alias("ingestion_date"),
+        run_label(F.col("run_ts")).alias("run_label"),
     )
-    return join_on_keys(pages, snapshots, ["run_id"])
+    recency = F.rank().over(Window.partitionBy(*SNAPSHOT_KEY).orderBy(F.desc("run_id")))
+    ranked = blocks.join(snapshots, "run_id").withColumn("recency", recency)
+    return ranked.where(F.col("recency") == 1).drop("recency")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.errors import NoSnapshotsError
-from chartlake.functions.dates import as_date, date_literal
-from chartlake.operators.frames import cached
+from chartlake.functions.dates import as_date
+from chartlake.operators.frames import cached, side_by_side
 from chartlake.plans.landing import read_snapshots
 from chartlake.quality.files import require_readable
 from chartlake.quality.reruns import from_latest_runs
@@ -18,10 +18,10 @@ from chartlake.sources.categories import with_category_name
 from chartlake.sources.items import as_items, flatten_items, malformed_fields
 from chartlake.sources.snapshots import (
     file_items,
+    files_of_dates,
     parse_files,
     snapshot_dates,
     unreadable_files,
-    with_snapshot_date,
 )
 from chartlake.storage.lake import Lake
 
@@ -66,7 +66,9 @@ def run_silver(
     if requested and requested not in available:
         raise NoSnapshotsError(f"no snapshot file for {requested}; the newest is {available[-1]}")
     dates = [requested or available[-1]]
-    return load_files(lake, files, categories, dates, strict=strict, latest_run_only=latest_run_only)
+    return load_files(
+        lake, files, categories, dates, strict=strict, latest_run_only=latest_run_only
+    )
 
 
 def load_files(
@@ -83,20 +85,23 @@ def load_files(
     Unreadable files go to the quarantine; with ``strict`` they fail the load before it writes.
     Every run of a date counts unless ``latest_run_only`` keeps just each chart's last.
     """
-    of_dates = F.col("ingestion_date").isin([date_literal(date) for date in dates])
-    parsed = parse_files(with_snapshot_date(files).where(of_dates))
+    quarantine = lake.quarantined_files
+    parsed = parse_files(files_of_dates(files, dates))
     # Only the quarantine needs a file's text, so that of readable files stays out of the cache.
-    parsed = parsed.withColumn("content", F.when(F.col("items").isNull(), F.col("content")))
+    parsed = parsed.withColumn("content", F.when(F.isnull("items"), F.col("content")))
     with cached(parsed):
         unreadable = unreadable_files(parsed)
+        set_aside = unreadable.count()
         if strict:
             require_readable(unreadable)
         items = from_latest_runs(file_items(parsed)) if latest_run_only else file_items(parsed)
-        lake.silver.replace_partitions(silver_rows(items, categories), dates)
-        lake.quarantined_files.replace_partitions(unreadable, dates)
-        set_aside = unreadable.count()
+        side_by_side(
+            lake.spark,
+            lambda: lake.silver.replace_partitions(silver_rows(items, categories), dates),
+            lambda: quarantine.replace_partitions(unreadable, dates),
+        )
     if set_aside:
-        logger.warning("set %d unreadable files aside in %s", set_aside, lake.quarantined_files.path)
+        logger.warning("set %d unreadable files aside in %s", set_aside, quarantine.path)
     return SilverLoad(sorted(dates), set_aside)
 
 
@@ -120,5 +125,8 @@ def backfill_silver_strictly(
     """
     checked = items.withColumn("malformed", malformed_fields())
     is_sound = F.size("malformed") == 0
-    lake.quarantined_items.replace_all(checked.where(~is_sound))
-    lake.silver.replace_all(silver_rows(checked.where(is_sound), categories))
+    side_by_side(
+        lake.spark,
+        lambda: lake.silver.replace_all(silver_rows(checked.where(is_sound), categories)),
+        lambda: lake.quarantined_items.replace_all(checked.where(~is_sound)),
+    )

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.dates import date_array
 from chartlake.operators.frames import distinct_values
-from chartlake.sources.pages import MISSING_PAGE, run_progress, summarise_pages
+from chartlake.sources.pages import MISSING_PAGE, page_blocks, run_progress, summarise_pages
 
 
 def run_status(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Per run, the pages and items that it keeps and why it stopped. Page 0 may be missing too."""
     counts = ["pages_kept", "items_kept", "pages_ignored"]
     return (
-        runs.join(run_progress(summarise_pages(pages)), "run_id", "left")
+        runs.join(run_progress(page_blocks(summarise_pages(pages))), "run_id", "left")
         .select("run_id", *counts, "stop_reason")
         .fillna({**dict.fromkeys(counts, 0), "stop_reason": MISSING_PAGE})
     )

@@ -1,17 +1,16 @@
 """Assemble the logged answers to page requests into runs.
 
 A run keeps pages 0, 1, 2... through the first that names no further page, and stops before a page
-that is missing or bad. Each body is first reduced to a small summary, and the end of a run is found
-by aggregating summaries, so neither a long run nor a page logged many times burdens one task.
+that is missing or bad. Each body is first reduced to a small summary. Summaries are judged in
+blocks of consecutive page numbers, and one row per block then tells how far a run gets. So neither
+a long run nor a page that was logged many times burdens one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.aggregates import sum_or_zero
-from chartlake.operators.joins import join_on_keys
-from chartlake.operators.sequences import with_offset
 from chartlake.sources.documents import with_document
 from chartlake.sources.snapshots import explode_items
 
@@ -29,9 +28,9 @@ def summarise_pages(pages: DataFrame) -> DataFrame:
     for a page that names a further one, and ``complete`` for a final page.
     """
     outcome = (
-        F.when(F.col("http_status").isNull(), "no_response")
+        F.when(F.isnull("http_status"), "no_response")
         .when(F.col("http_status") >= _FIRST_ERROR_STATUS, "http_error")
-        .when(F.col("document").isNull(), "bad_json")
+        .when(F.isnull("document"), "bad_json")
         .when(F.col("document.nextPageToken") != "", CONTINUES)
         .otherwise(COMPLETE)
     )
@@ -46,31 +45,86 @@ def summarise_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def run_progress(summaries: DataFrame) -> DataFrame:
+def page_blocks(summaries: DataFrame, block_size: int = 1024) -> DataFrame:
+    """One row per run and ``block`` of page numbers, judged as if the run got as far as its start.
+
+    ``kept`` lists the pages that the run would keep there, and ``outcome`` is what it would meet
+    after them: ``continues`` only if it would go on to the next block.
+    """
+    page = F.struct("page_no", "outcome", "item_count", "last_video_id")
+    blocks = summaries.groupBy("run_id", F.floor(F.col("page_no") / block_size).alias("block")).agg(
+        F.sort_array(F.collect_set(page)).alias("pages")
+    )
+    start = F.col("block") * block_size
+    # Page numbers are distinct and sorted, so no page after a gap stands at its own index.
+    unbroken = F.filter("pages", lambda page, index: page["page_no"] == start + index)
+    ending = F.get(F.filter(unbroken, lambda page: page["outcome"] != CONTINUES), 0)
+    stop_index = F.col("ending.page_no") - start
+    kept_count = (
+        F.when(F.isnull("ending"), F.col("unbroken"))
+        .when(F.col("ending.outcome") == COMPLETE, stop_index + 1)
+        .otherwise(stop_index)
+    )
+    without_ending = F.when(F.col("unbroken") == block_size, CONTINUES).otherwise(MISSING_PAGE)
+    return blocks.withColumns({"unbroken": F.size(unbroken), "ending": ending}).select(
+        "run_id",
+        "block",
+        F.size("pages").alias("pages_logged"),
+        F.slice("pages", 1, kept_count.cast("int")).alias("kept"),
+        F.coalesce("ending.outcome", without_ending).alias("outcome"),
+    )
+
+
+def run_progress(blocks: DataFrame) -> DataFrame:
     """One row per run that has a page: how far it got, and its ``stop_reason``."""
-    is_kept = F.col("is_kept")
-    page_with_items = F.when(is_kept & (F.col("item_count") > 0), F.col("page_no"))
+
+    def if_reached(value: Column) -> Column:
+        return F.when(F.col("is_reached"), value)
+
+    pages_kept = sum_or_zero(if_reached(F.col("pages_kept")))
+    stop_reason = F.max(if_reached(F.nullif("outcome", F.lit(CONTINUES))))
+    block_with_items = if_reached(F.when(F.col("items_kept") > 0, F.col("block")))
     return (
-        _mark_kept(summaries)
-        .groupBy("run_id", "pages_kept", "stop_reason")
+        _follow_runs(blocks)
+        .groupBy("run_id")
         .agg(
-            sum_or_zero(F.when(is_kept, F.col("item_count"))).alias("items_kept"),
-            F.count_if(~is_kept).alias("pages_ignored"),
-            F.max_by("last_video_id", page_with_items).alias("last_video_id"),
+            pages_kept.alias("pages_kept"),
+            sum_or_zero(if_reached(F.col("items_kept"))).alias("items_kept"),
+            (F.sum("pages_logged") - pages_kept).alias("pages_ignored"),
+            F.coalesce(stop_reason, F.lit(MISSING_PAGE)).alias("stop_reason"),
+            F.max_by("last_video_id", block_with_items).alias("last_video_id"),
         )
     )
 
 
-def contributing_pages(summaries: DataFrame) -> DataFrame:
-    """The kept pages that have items, with the ``offset`` of their first item within the run."""
-    kept = _mark_kept(summaries).where(F.col("is_kept") & (F.col("item_count") > 0))
-    return with_offset(kept, "run_id", "page_no", "item_count").select(
-        "run_id", "page_no", "offset", (F.col("stop_reason") == COMPLETE).alias("is_complete")
+def contributing_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks that add items to their run, with the ``offset`` of their first item within it."""
+    run = Window.partitionBy("run_id")
+    offset = F.sum("items_kept").over(run.orderBy("block")) - F.col("items_kept")
+    is_complete = F.bool_or(F.col("outcome") == COMPLETE).over(run)
+    return (
+        _follow_runs(blocks)
+        .where("is_reached")
+        .withColumns({"offset": offset, "is_complete": is_complete})
+        .where(F.col("items_kept") > 0)
+        .select("run_id", "block", "offset", "is_complete")
+    )
+
+
+def kept_pages(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Turn the wanted contributing blocks into one row per kept page, with its own ``offset``."""
+    items_before = _total(F.slice("kept.item_count", 1, F.col("index")))
+    return (
+        blocks.select("run_id", "block", "kept")
+        .join(wanted, ["run_id", "block"])
+        .select("*", F.posexplode("kept.page_no").alias("index", "page_no"))
+        .withColumn("offset", F.col("offset") + items_before)
+        .drop("block", "kept", "index")
     )
 
 
 def page_items(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row per item of the wanted contributing pages: its JSON text and its place in the run."""
+    """One row per item of the wanted kept pages: its JSON text and its place in the run."""
     page = ["run_id", "page_no"]
     bodies = pages.select(*page, "logged_at", "body").dropDuplicates(page).join(wanted, page)
     parsed = with_document(bodies, F.col("body"), schemas.PAGE_JSON)
@@ -78,28 +132,24 @@ def page_items(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     return items.withColumn("item_no", (F.col("offset") + F.col("item_no")).cast("int"))
 
 
-def _mark_kept(summaries: DataFrame) -> DataFrame:
-    pages = summaries.distinct()
-    marked = join_on_keys(pages, _run_ends(pages), ["run_id"])
-    return marked.withColumn("is_kept", F.col("page_no") < F.col("pages_kept"))
-
-
-def _run_ends(pages: DataFrame) -> DataFrame:
-    """Find the first position at which each run does not continue.
-
-    Every page fills its own position and calls for page 0 and for its successor. A position that
-    is called for but not filled is a missing page.
-    """
-    own = F.col("page_no").cast("bigint")
-    filled_with = F.max(F.when(F.col("position") == own, F.col("outcome")))
-    stops = (
-        pages.withColumn("position", F.explode(F.array(F.lit(0), own, own + 1)))
-        .groupBy("run_id", "position")
-        .agg(F.coalesce(filled_with, F.lit(MISSING_PAGE)).alias("outcome"))
-        .where(F.col("outcome") != CONTINUES)
+def _follow_runs(blocks: DataFrame) -> DataFrame:
+    """Reduce each block to its totals. It ``is_reached`` if all blocks before it continue."""
+    earlier = (
+        Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    stop_reason = F.min_by("outcome", "position")
-    return stops.groupBy("run_id").agg(
-        (F.min("position") + (stop_reason == COMPLETE).cast("int")).alias("pages_kept"),
-        stop_reason.alias("stop_reason"),
+    with_items = F.filter("kept", lambda page: page["item_count"] > 0)
+    totals = blocks.select(
+        "run_id",
+        "block",
+        "outcome",
+        "pages_logged",
+        F.size("kept").alias("pages_kept"),
+        _total(F.col("kept.item_count")).alias("items_kept"),
+        F.try_element_at(with_items, F.lit(-1))["last_video_id"].alias("last_video_id"),
     )
+    passed = F.count_if(F.col("outcome") == CONTINUES).over(earlier)
+    return totals.withColumn("is_reached", passed == F.col("block"))
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)

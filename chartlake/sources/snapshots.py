@@ -4,6 +4,7 @@ A snapshot is a file ``YYYY-MM-DD/trending_videos_*.json`` holding a JSON array
 """
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ def snapshot_dates(files: DataFrame) -> list[dt.date]:
     return distinct_values(with_snapshot_date(files), "ingestion_date")
 
 
+def files_of_dates(files: DataFrame, dates: Collection[dt.date]) -> DataFrame:
+    """The snapshot files of one or more dates."""
+    # A scan can skip data by a range of paths, but not by the date that is parsed from a path.
+    in_range = F.col("file_path").between(str(min(dates)), str(max(dates) + dt.timedelta(days=1)))
+    dated = with_snapshot_date(files.where(in_range))
+    return dated.where(F.col("ingestion_date").isin(list(dates)))
+
+
 def parse_files(files: DataFrame, item_schema: str = schemas.ITEM_JSON) -> DataFrame:
     """Add ``ingestion_date``, a ``status`` and the parsed ``items`` to every file.
 

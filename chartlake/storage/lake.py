@@ -18,10 +18,10 @@ class Lake:
         self.quarantined_files = self.dated_table("quarantine/files", schemas.QUARANTINED_FILES)
         self.quarantined_items = self.dated_table("quarantine/items", schemas.QUARANTINED_ITEMS)
         self.daily_category_performance = self.dated_table(
-            "gold/daily_category_performance", schemas.DAILY_CATEGORY_PERFORMANCE
+            "gold/daily_category_performance", schemas.DAILY_CATEGORY_PERFORMANCE, small=True
         )
         self.daily_most_liked_video = self.dated_table(
-            "gold/daily_most_liked_video", schemas.DAILY_MOST_LIKED_VIDEO
+            "gold/daily_most_liked_video", schemas.DAILY_MOST_LIKED_VIDEO, small=True
         )
         self.channel_performance = self.table(
             "gold/channel_performance", schemas.CHANNEL_PERFORMANCE
@@ -35,10 +35,13 @@ class Lake:
         """A new, empty lake in the cluster's shared folder, for a run that is given no root."""
         return cls(spark, scratch_folder(spark, "lake"))
 
-    def table(self, name: str, columns: str, partition_by: str | None = None) -> Table:
-        """A Parquet table below the root."""
-        return Table(self.spark, f"{self.root}/{name}", columns, partition_by)
+    def table(
+        self, name: str, columns: str, partition_by: str | None = None, *, small: bool = False
+    ) -> Table:
+        """A Parquet table below the root; ``small`` if its partitions do not grow with the input."""
+        path = f"{self.root}/{name}"
+        return Table(self.spark, path, columns, partition_by, small_partitions=small)
 
-    def dated_table(self, name: str, columns: str) -> Table:
+    def dated_table(self, name: str, columns: str, *, small: bool = False) -> Table:
         """A Parquet table below the root, partitioned by ingestion date."""
-        return self.table(name, columns, "ingestion_date")
+        return self.table(name, columns, "ingestion_date", small=small)

@@ -18,10 +18,13 @@ class RunningTable(ABC):
     name: str
     columns: str
     partition_by: str
+    small_partitions = False
+    # The columns that identify a row, where a change can move it to another partition.
     moving_keys: tuple[str, ...] = ()
 
     def __init__(self, lake: Lake):
-        self.table = lake.table(self.name, self.columns, self.partition_by)
+        small = self.small_partitions
+        self.table = lake.table(self.name, self.columns, self.partition_by, small=small)
 
     @abstractmethod
     def seed(self, entries: DataFrame) -> DataFrame:

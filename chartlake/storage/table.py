@@ -12,6 +12,8 @@ from chartlake.errors import WriteRefusedError
 from chartlake.storage.files import FileSystem
 from chartlake.storage.scratch import materialize
 
+_SMALL_PARTITION_WRITERS = 16
+
 
 @dataclass(frozen=True)
 class Table:
@@ -19,7 +21,8 @@ class Table:
 
     Plain files enforce nothing, so every write is checked first. Old rows go only once the new
     ones have been computed, and a job that fails before then leaves the table as it was. A table
-    takes one writer at a time.
+    takes one writer at a time. ``small_partitions`` promises that a partition's size does not grow
+    with the input, as with one row per category.
     """
 
     spark: SparkSession
@@ -27,6 +30,7 @@ class Table:
     columns: str
     partition_by: str | None = None
     file_format: str = "parquet"
+    small_partitions: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -54,8 +58,10 @@ class Table:
 
     def last_filled_partition(self) -> str | None:
         """The greatest partition value that has a row, found without scanning the others."""
-        newest_first = reversed(self.partitions())
-        return next((v for v in newest_first if not self.read_partitions([v]).isEmpty()), None)
+        for value in reversed(self.partitions()):
+            if not self.read_partitions([value]).isEmpty():
+                return value
+        return None
 
     def with_text_column(self, name: str) -> "Table":
         """The same files with one column read as text, for a caller that parses it leniently."""
@@ -122,10 +128,9 @@ class Table:
             raise WriteRefusedError(f"{self.path} is fed by a stream; readers would miss the write")
         offered = _types(rows.schema)
         self._require_same(offered, _types(self.schema), "declared")
-        stored = self._stored_schema()
-        if stored is not None:
+        if self._stored_schema is not None:
             in_files = {column for column in offered if column[0] != self.partition_by}
-            self._require_same(in_files, _types(stored), "stored")
+            self._require_same(in_files, _types(self._stored_schema), "stored")
 
     def _require_same(self, offered: set, expected: set, which: str) -> None:
         if offered != expected:
@@ -134,7 +139,9 @@ class Table:
                 f"where the {which} schema has {sorted(expected - offered)}"
             )
 
+    @cached_property
     def _stored_schema(self) -> StructType | None:
+        """The columns that earlier jobs stored. Own writes never change them, so one look does."""
         if self.file_format != "parquet":
             return None
         folders = map(self._folder, self.partitions()) if self.partition_by else [self.path]
@@ -154,7 +161,12 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather small partitions and split large ones, so that files come out evenly sized."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        if self.partition_by is None:
+            return rows
+        if self.small_partitions:
+            # Creating the files takes longer than filling them, so several tasks share the work.
+            return rows.repartition(_SMALL_PARTITION_WRITERS, self.partition_by)
+        return rows.hint("rebalance", self.partition_by)
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
@@ -166,9 +178,7 @@ class Table:
 
     def _within(self, values: Collection) -> Column:
         partition = F.col(self.partition_by)
-        value_type = self.schema[self.partition_by].dataType
-        typed = [F.lit(str(value)).cast(value_type) for value in values]
-        return partition.isNotNull() & partition.isin(typed)
+        return partition.isNotNull() & partition.isin([str(value) for value in values])
 
     def _stored(self, values: Collection) -> list[str]:
         return sorted(set(map(str, values)).intersection(self.partitions())) if values else []

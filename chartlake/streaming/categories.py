@@ -21,6 +21,7 @@ class CategoryTotals(RunningTable):
     name = "gold/live_category_performance"
     columns = schemas.DAILY_CATEGORY_PERFORMANCE
     partition_by = "ingestion_date"
+    small_partitions = True
 
     def seed(self, entries: DataFrame) -> DataFrame:
         return entries.select(

@@ -12,7 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from chartlake.functions.dates import utc_date
 from chartlake.operators.frames import cached
 from chartlake.operators.joins import join_on_keys
-from chartlake.sources.pages import COMPLETE, MISSING_PAGE, run_progress, summarise_pages
+from chartlake.sources.pages import (
+    COMPLETE,
+    MISSING_PAGE,
+    page_blocks,
+    run_progress,
+    summarise_pages,
+)
 from chartlake.storage.lake import Lake
 from chartlake.storage.merge import merge_batch
 from chartlake.storage.table import Table
@@ -54,7 +60,7 @@ def release_runs(lake: Lake, pages: DataFrame, interval: str | None = None) -> S
         released = ended.read().where(F.col("batch_id") < batch_id)
         with cached(summaries.distinct()) as arrivals:
             newly_ended = (
-                run_progress(_record(log, arrivals))
+                run_progress(page_blocks(_record(log, arrivals)))
                 .where(F.col("stop_reason") != MISSING_PAGE)
                 .join(released, "run_id", "left_anti")
                 .withColumn("is_complete", F.col("stop_reason") == COMPLETE)

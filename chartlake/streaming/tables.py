@@ -20,6 +20,7 @@ class RegionLeaders(RunningTable):
         channel_title string, view_count bigint, like_count bigint, entry_id bigint
     """
     partition_by = "ingestion_date"
+    small_partitions = True
 
     def seed(self, entries: DataFrame) -> DataFrame:
         return entries.select(self.table.schema.names)

@@ -162,7 +162,7 @@ class TestSilver:
         items = [loaded(1, at(1), item("a")), loaded(2, at(2), item("b"))]
         for remaining in (items, items[:1]):
             backfill(inputs_of(bronze_items=remaining), lake)
-            gold.rebuild_gold(lake)
+            gold.rebuild_gold(lake, lake.silver.read())
         assert rows_of(lake.silver.read(), "ingestion_date", "video_id") == [(day(1), "a")]
         assert [len(rows) for rows in gold_rows(lake)] == [1, 1, 1]
         assert gold.run_gold(lake) == day(1)

@@ -1,6 +1,7 @@
 """Reading documents, category lists, snapshot files and pages."""
 
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.errors import NoSnapshotsError
 from chartlake.quality.fetches import run_status
-from chartlake.sources import landing_store
+from chartlake.sources import landing_store, pages
 from chartlake.sources.documents import with_document
 from chartlake.sources.items import flatten_items
 from chartlake.sources.snapshots import file_items, parse_files, snapshot_dates
@@ -63,7 +64,7 @@ def test_a_repeated_category_id_is_named(inputs_of):
 
 def test_a_run_keeps_the_pages_before_the_first_fault(inputs_of):
     two = [item("a"), item("b")]
-    pages = [
+    logged = [
         *(page(1, 0, two, "t"), page(1, 0, two, "t"), page(1, 1, None, "t"), page(1, 2, two)),
         *(page(2, 0, two, ""), page(2, 1, two)),
         *(page(3, 0, two, "t"), page(3, 2, two)),
@@ -72,7 +73,8 @@ def test_a_run_keeps_the_pages_before_the_first_fault(inputs_of):
         page(6, 0, two, http_status=None),
         page(99, 0, two),
     ]
-    inputs = inputs_of(ingest_runs=[run(run_id, at(1)) for run_id in range(1, 8)], api_pages=pages)
+    runs = [run(run_id, at(1)) for run_id in range(1, 8)]
+    inputs = inputs_of(ingest_runs=runs, api_pages=logged)
     assert rows_of(run_status(inputs.table("ingest_runs"), inputs.table("api_pages"))) == [
         (1, 3, 4, 0, "complete"),
         (2, 1, 2, 1, "complete"),
@@ -84,6 +86,30 @@ def test_a_run_keeps_the_pages_before_the_first_fault(inputs_of):
     ]
 
 
+@pytest.mark.parametrize("block_size", [1, 4, 1024])
+def test_runs_are_followed_from_block_to_block_as_page_by_page(spark, block_size):
+    draw, rows, progress, offsets = random.Random(1), [], [], []
+    outcomes = [pages.CONTINUES] * 25 + [pages.COMPLETE, "bad_json", pages.MISSING_PAGE]
+    for run_id in range(60):
+        log = [(n, draw.choice(outcomes), draw.choice([0, 0, 1, 5])) for n in range(run_id % 20 + 2)]
+        logged = [entry for entry in log if entry[1] != pages.MISSING_PAGE]
+        rows += [(run_id, *entry, f"v{entry[0]}") for entry in logged] * draw.choice([1, 2])
+        stops = [(n, outcome) for n, outcome, _ in log if outcome != pages.CONTINUES]
+        end, reason = stops[0] if stops else (len(log), pages.MISSING_PAGE)
+        counts = [count for _, _, count in log[: end + (reason == pages.COMPLETE)]]
+        filled = [n for n, count in enumerate(counts) if count]
+        last_id = f"v{filled[-1]}" if filled else None
+        progress.append((run_id, len(counts), sum(counts), len(logged) - len(counts), reason, last_id))
+        offsets += [(run_id, n, sum(counts[:n]), reason == pages.COMPLETE) for n in filled]
+    columns = "run_id bigint, page_no int, outcome string, item_count int, last_video_id string"
+    summaries = spark.createDataFrame(rows, columns)
+    blocks = pages.page_blocks(summaries, block_size)
+    assert rows_of(pages.run_progress(blocks)) == progress
+    kept = pages.kept_pages(blocks, pages.contributing_blocks(blocks))
+    filled = kept.join(summaries.where("item_count > 0"), ["run_id", "page_no"], "left_semi")
+    assert rows_of(filled, "run_id", "page_no", "offset", "is_complete") == offsets
+
+
 def test_a_store_of_many_charts_is_read_from_its_folders(spark, tmp_path):
     root = tmp_path / "landing store"
     for path in (f"PL/7/{snapshot_path(2)}", "DE/8/9999/trending_videos_1.json", "readme.txt"):
