@@ -6,7 +6,7 @@ The category lists bound the number of names, so a window over a date's categori
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.analytics.per_video import first_per_video, identified, latest_per_video
+from chartlake.analytics.per_video import first_per_video, identified, latest_per_video, run_order
 from chartlake.functions.aggregates import sum_or_zero
 from chartlake.functions.dates import hours_between
 from chartlake.functions.parsing import duration_seconds
@@ -144,6 +144,31 @@ def time_to_trend(entries: DataFrame) -> DataFrame:
     return join_on_keys(counts, percentiles, ["category_name"], "left")
 
 
+def moves(entries: DataFrame) -> DataFrame:
+    """Per date, the videos that changed from one category id to another, and their views.
+
+    A video takes its whole running counter along, so a move shows on the dashboard as a jump in
+    both categories' lines. Each video counts by its last categorised entry of a date.
+    """
+    last = F.max_by(F.struct("category_id", "view_count"), run_order())
+    history = Window.partitionBy("video_id").orderBy("ingestion_date")
+    return (
+        identified(entries)
+        .where(F.isnotnull("category_id"))
+        .groupBy("video_id", "ingestion_date")
+        .agg(last.alias("last"))
+        .select(
+            "ingestion_date",
+            F.lag("last.category_id").over(history).alias("from_category_id"),
+            F.col("last.category_id").alias("to_category_id"),
+            "last.view_count",
+        )
+        .where(F.col("from_category_id") != F.col("to_category_id"))
+        .groupBy("ingestion_date", "from_category_id", "to_category_id")
+        .agg(F.count("*").alias("videos"), sum_or_zero("view_count").alias("moved_views"))
+    )
+
+
 def _daily_views(entries: DataFrame) -> DataFrame:
     days = entries.groupBy("ingestion_date", "category_name")
     return days.agg(sum_or_zero("view_count").alias("total_views"))

@@ -1,4 +1,4 @@
-"""What lies behind the channel leaderboard: real reach, past standings, dominance and identity."""
+"""What lies behind the channel leaderboard: reach, standings, dominance, loyalty and identity."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,6 +117,25 @@ def concentration(entries: DataFrame) -> DataFrame:
     )
 
 
+def retention(entries: DataFrame) -> DataFrame:
+    """Of the channels that first trended in a week, how many were on a chart in each later week.
+
+    The first week also holds every channel that was trending before the data begins.
+    """
+    weeks = F.collect_set(week_start(F.col("ingestion_date")))
+    weeks_later = (F.datediff("week", "first_week") / 7).cast("int")
+    cohort_size = F.max("channels").over(Window.partitionBy("first_week"))
+    return (
+        entries.where(F.isnotnull("channel_id"))
+        .groupBy("channel_id")
+        .agg(weeks.alias("weeks"))
+        .select(F.array_min("weeks").alias("first_week"), F.explode("weeks").alias("week"))
+        .groupBy("first_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("channels"))
+        .withColumn("retained_share", F.col("channels") / cohort_size)
+    )
+
+
 def identity_groups(entries: DataFrame) -> DataFrame:
     """Group the channel ids that renames and shared titles connect, through chains of any length.
 

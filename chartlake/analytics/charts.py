@@ -45,10 +45,10 @@ def movements(entries: DataFrame) -> DataFrame:
 
 
 def streaks(entries: DataFrame) -> DataFrame:
-    """Each video's unbroken stays on a chart. A day without delivery neither counts nor breaks one."""
+    """Each video's unbroken stays on a chart. A missed delivery neither counts nor breaks one."""
+    days = _delivered_days(entries).drop("run_ts")
     listings = (
-        identified(entries)
-        .join(_delivered_days(entries).drop("run_ts"), list(CHART_DAY))
+        join_on_keys(identified(entries), days, CHART_DAY)
         .groupBy(*CHART_DAY, "day_no", "next_date", "video_id")
         .agg(F.min("item_no").alias("place"))
     )

@@ -36,6 +36,11 @@ def time_to_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.time_to_trend(Inputs(spark, data_dir).named_entries())
 
 
+def category_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos and views that passed from one category to another on each date."""
+    return categories.moves(Inputs(spark, data_dir).entries())
+
+
 def channel_unique_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's distinct videos and their latest views, beside its added-up snapshots."""
     return channels.unique_reach(Inputs(spark, data_dir).entries())
@@ -51,6 +56,11 @@ def channel_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.concentration(Inputs(spark, data_dir).entries())
 
 
+def channel_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's newly trending channels are back in the weeks after."""
+    return channels.retention(Inputs(spark, data_dir).entries())
+
+
 def channel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of channels that renames and shared titles tie together."""
     return channels.identity_groups(Inputs(spark, data_dir).entries())

@@ -1,10 +1,12 @@
 """The command line: one command for each job that a scheduler or an analyst runs."""
 
+import datetime as dt
 import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.catalog import all_queries
@@ -12,6 +14,7 @@ from chartlake.dashboard.view import dashboard_view
 from chartlake.errors import ChartlakeError
 from chartlake.functions.dates import as_date
 from chartlake.plans import daily, gold, incremental, landing, silver
+from chartlake.quality.audit import audit_gold
 from chartlake.quality.files import validate_files
 from chartlake.session import build_session
 from chartlake.sources import landing_store
@@ -45,6 +48,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChartlakeError as error:
         logger.error("%s", error)
         return 1
+    except SparkRuntimeException as error:
+        # Checks that run inside tasks, such as that of the category lists, arrive in this form.
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        logger.error("%s", error.getMessageParameters()["errorMessage"])
+        return 1
     return 0
 
 
@@ -65,7 +74,7 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
     """Replace one date of silver from its snapshot files."""
     load = silver.run_silver(
         Lake(spark, args.lake),
-        _files(spark, args),
+        _files(spark, args, args.date),
         _categories(spark, args),
         args.date,
         strict=args.strict,
@@ -74,6 +83,13 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
     logger.info("loaded %s", _listed(load.dates))
 
 
+def _silver_from_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Replace one date of silver from what the land command has stored."""
+    categories = Inputs(spark, args.data).categories()
+    date = silver.run_silver_on_landed(Lake(spark, args.lake), categories, args.date)
+    logger.info("loaded %s", date)
+
+
 def _gold(spark: SparkSession, args: Namespace) -> None:
     """Refresh gold for one date of silver."""
     date = gold.run_gold(Lake(spark, args.lake), args.date)
@@ -103,6 +119,13 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     logger.info("rebuilt silver and gold in %s", lake.root)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """List the gold tables and dates that disagree with silver."""
+    lake = Lake(spark, args.lake)
+    findings = audit_gold(lake, lake.silver.read())
+    _deliver(findings.where("stale_rows + missing_rows + surplus_rows > 0"), args)
+
+
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the items that landed in a period into a running table."""
     target = _MERGED_TABLES[args.table](Lake(spark, args.lake))
@@ -131,12 +154,12 @@ def _list() -> None:
         print(f"{name:33}{_summary(query)}")
 
 
-def _files(spark: SparkSession, args: Namespace) -> DataFrame:
+def _files(spark: SparkSession, args: Namespace, date: dt.date | None = None) -> DataFrame:
     if args.data:
         return Inputs(spark, args.data).table("bronze_files")
     if args.region:
-        return landing_store.read_chart_folder(spark, args.store, args.chart_id, args.region)
-    return landing_store.read_landing_store(spark, args.store)
+        return landing_store.read_chart_folder(spark, args.store, args.chart_id, args.region, date)
+    return landing_store.read_landing_store(spark, args.store, date)
 
 
 def _categories(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -176,11 +199,13 @@ def _parser() -> ArgumentParser:
     command("validate", _validate, _file_options, _lake_option, _strict_option, _output_options)
     load = command("silver", _silver, _file_options, _lake_option, _date_option, _strict_option)
     load.add_argument("--latest-run-only", action="store_true", help="keep each chart's last run")
+    command("silver-from-bronze", _silver_from_bronze, _data_option, _lake_option, _date_option)
     command("gold", _gold, _lake_option, _date_option)
     command("daily", _daily, _data_option, _lake_option)
     command("catch-up", _catch_up, _file_options, _lake_option)
     backfill = command("backfill", _backfill, _data_option, _lake_option)
     backfill.add_argument("--strict", action="store_true", help="quarantine malformed items")
+    command("audit", _audit, _lake_option, _output_options)
     merge = command("merge", _merge, _data_option, _lake_option)
     merge.add_argument("table", choices=_MERGED_TABLES)
     merge.add_argument("--start", type=as_date, help="first UTC date; by default all history")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.aggregates import sum_or_zero
 from chartlake.functions.dates import date_literal
 from chartlake.operators.ranking import top_overall
+from chartlake.plans.gold import channel_performance
 
 Selection = Collection[str] | None
 Date = dt.date | str | None
@@ -135,14 +136,28 @@ def channel_leaderboard(channels: DataFrame, size: int = LEADERBOARD_SIZE) -> Da
     )
 
 
+def leaderboard_in_range(
+    entries: DataFrame, start: Date, end: Date, categories: Selection = None
+) -> DataFrame:
+    """The leaderboard under the dashboard's filters, which the all-time table cannot follow.
+
+    This panel alone takes silver's entries, of which it reads just the dates in the range.
+    """
+    selected = entries.where(_is_in_range(start, end) & _is_selected(categories))
+    return channel_leaderboard(channel_performance(selected))
+
+
 def on_date(rows: DataFrame, date: Date) -> DataFrame:
     """The rows of one date; on a stored table only that partition is read."""
     return rows.where(F.col("ingestion_date") == date_literal(date))
 
 
 def _line_points(daily: DataFrame, start: Date, end: Date, categories: Selection) -> DataFrame:
-    in_range = F.col("ingestion_date").between(date_literal(start), date_literal(end))
-    return daily.where(in_range & _is_selected(categories or None))
+    return daily.where(_is_in_range(start, end) & _is_selected(categories or None))
+
+
+def _is_in_range(start: Date, end: Date) -> Column:
+    return F.col("ingestion_date").between(date_literal(start), date_literal(end))
 
 
 def _is_selected(categories: Selection) -> Column:

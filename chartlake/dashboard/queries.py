@@ -75,6 +75,14 @@ def channel_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.channel_leaderboard(gold.channel_performance(Inputs(spark, data_dir).entries()))
 
 
+def channel_leaderboard_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten channels with the most views in the default window and selection."""
+    inputs = Inputs(spark, data_dir)
+    end = newest_date(inputs.table("bronze_items"))
+    start = days_before(end, panels.DEFAULT_DAYS_BACK)
+    return panels.leaderboard_in_range(inputs.named_entries(), start, end)
+
+
 def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's totals for every combination of region and category filter."""
     return filter_totals(Inputs(spark, data_dir).named_entries())

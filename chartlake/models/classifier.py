@@ -9,6 +9,7 @@ from chartlake.analytics.per_video import latest_per_video
 from chartlake.functions.text import tag_set, words
 from chartlake.models.training import last_training_date
 from chartlake.operators.frames import distinct_values
+from chartlake.operators.joins import join_on_keys
 from chartlake.storage.scratch import materialize
 
 
@@ -20,17 +21,20 @@ def propose_categories(
     Naive Bayes learns from the words of title and description and from the tags. They are hashed
     into ``feature_count`` features, which fixes the model's size whatever the vocabulary.
     """
-    listed = categories.select(F.col("category_id").alias("actual_category_id")).distinct()
+    listed = categories.select("category_id", F.col("category_id").alias("actual_category_id"))
+    latest = latest_per_video(entries, "video_title", "description", "tags", "category_id")
     actual = F.col("actual_category_id")
     tags = F.transform(tag_set(F.col("tags")), lambda tag: F.concat(F.lit("#"), tag))
     terms = F.concat(words("video_title", "description"), F.coalesce(tags, F.array()))
     trains = actual.isNotNull() & (F.col("first_date") <= last_training_date(entries))
     videos = materialize(
-        latest_per_video(entries, "video_title", "description", "tags", "category_id")
-        .join(listed, F.col("category_id") == actual, "left")
-        .select("video_id", actual, terms.alias("terms"), trains.alias("trains"))
+        join_on_keys(latest, listed.distinct(), ["category_id"], "left").select(
+            "video_id", actual, terms.alias("terms"), trains.alias("trains")
+        )
+    )
+    hashing = HashingTF(
+        numFeatures=feature_count, binary=True, inputCol="terms", outputCol="features"
     )
-    hashing = HashingTF(numFeatures=feature_count, binary=True, inputCol="terms", outputCol="features")
     training = hashing.transform(videos.where("trains"))
     questions = hashing.transform(videos.where("not trains"))
 

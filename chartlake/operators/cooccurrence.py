@@ -7,10 +7,14 @@ other, so an item that is in most of them costs no more than its rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.functions.aggregates import sum_or_zero
+from chartlake.operators.frames import cached
 from chartlake.operators.joins import join_on_keys
 from chartlake.storage.scratch import materialize
 
 _STEPS_PER_PLAN = 5
+# What a broadcast row takes beside the text of its item.
+_ROW_BYTES = 64
 
 
 def item_support(memberships: DataFrame) -> DataFrame:
@@ -77,31 +81,40 @@ def neighbour_counts(memberships: DataFrame) -> DataFrame:
     return links.groupBy("item").agg(F.sum("links").alias("neighbours"))
 
 
-def pagerank(memberships: DataFrame, steps: int, damping: float) -> DataFrame:
+def pagerank(
+    memberships: DataFrame, steps: int, damping: float, broadcast_bytes: int = 32 * 2**20
+) -> DataFrame:
     """The PageRank ``score`` of each linked item, where a link weighs the baskets that share it.
 
     The links are never listed. In a step every item pays its score per unit of link weight into
     each of its baskets, and draws from them what the other items paid in. That equals a step over
     the weighted links, at a cost linear in the memberships.
+
+    While the scores take at most ``broadcast_bytes`` they are broadcast, and the memberships stay
+    where they are from step to step. Beyond that, every step shuffles both.
     """
     basket = Window.partitionBy("basket")
-    linked = materialize(
-        memberships.withColumn("partners", F.count("*").over(basket) - 1).where("partners > 0")
-    )
-    weights = materialize(linked.groupBy("item").agg(F.sum("partners").alias("weight")))
-    even_share = 1 / max(weights.count(), 1)
-    scores = weights.withColumn("score", F.lit(even_share))
-    for step in range(1, steps + 1):
-        payments = scores.select("item", (F.col("score") / F.col("weight")).alias("paid"))
-        scores = (
-            join_on_keys(linked, payments, ["item"])
-            .withColumn("drawn", F.sum("paid").over(basket) - F.col("paid"))
-            .groupBy("item")
-            .agg(
-                F.sum("partners").alias("weight"),
-                ((1 - damping) * even_share + damping * F.sum("drawn")).alias("score"),
+    partners = F.count("*").over(basket) - 1
+    with cached(memberships.withColumn("partners", partners).where("partners > 0")) as linked:
+        weights = materialize(linked.groupBy("item").agg(F.sum("partners").alias("weight")))
+        size = sum_or_zero(F.octet_length("item") + _ROW_BYTES)
+        items, score_bytes = weights.agg(F.count("*"), size).first()
+        even_share = 1 / max(items, 1)
+        payment = (F.col("score") / F.col("weight")).alias("paid")
+        drawn = F.sum("paid").over(basket) - F.col("paid")
+        score = ((1 - damping) * even_share + damping * F.sum("drawn")).alias("score")
+
+        scores = weights.withColumn("score", F.lit(even_share))
+        for step in range(1, steps + 1):
+            payments = scores.select("item", payment)
+            if score_bytes <= broadcast_bytes:
+                payments = F.broadcast(payments)
+            scores = (
+                join_on_keys(linked, payments, ["item"])
+                .withColumn("drawn", drawn)
+                .groupBy("item")
+                .agg(F.sum("partners").alias("weight"), score)
             )
-        )
-        if step % _STEPS_PER_PLAN == 0:
-            scores = materialize(scores)
+            if step % _STEPS_PER_PLAN == 0 or step == steps:
+                scores = materialize(scores)
     return scores.drop("weight")

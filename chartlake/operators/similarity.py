@@ -25,58 +25,71 @@ def nearest_sets(
     of 0.3 share some bucket with a probability of 99.7%.
     """
     memberships = materialize(memberships)
-    sizes = materialize(
-        memberships.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    # Sets are numbered, so that the many bucket rows hold only integers and aggregate by hashing.
+    sets = materialize(
+        memberships.groupBy("owner")
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") >= min_size)
+        .sortWithinPartitions("owner")
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
-    buckets = materialize(_buckets(join_on_keys(memberships, sizes, ["owner"]), bands, depths))
-    scored = _similarities(_candidates(buckets), memberships)
+    members = join_on_keys(memberships, sets, ["owner"]).drop("owner")
+    scored = _similarities(_candidates(materialize(_buckets(members, bands, depths))), members)
     both_ways = F.array(
-        F.struct(F.col("owner"), F.col("leader").alias("neighbour")),
-        F.struct(F.col("leader").alias("owner"), F.col("owner").alias("neighbour")),
+        F.struct("set_id", F.col("leader").alias("neighbour_id")),
+        F.struct(F.col("leader").alias("set_id"), F.col("set_id").alias("neighbour_id")),
     )
     nearest = (
         scored.select(F.inline(both_ways), "jaccard")
-        .groupBy("owner")
-        .agg(F.max(F.struct("jaccard", "neighbour")).alias("best"))
+        .groupBy("set_id")
+        .agg(F.max(F.struct("jaccard", "neighbour_id")).alias("best"))
+        .select("set_id", "best.*")
     )
-    return sizes.join(nearest, "owner", "left").select("owner", "best.neighbour", "best.jaccard")
+    names = sets.select("set_id", "owner").toDF("neighbour_id", "neighbour")
+    named = join_on_keys(nearest, names, ["neighbour_id"])
+    return sets.join(named, "set_id", "left").select("owner", "neighbour", "jaccard")
 
 
-def _buckets(memberships: DataFrame, bands: int, depths: Sequence[int]) -> DataFrame:
+def _buckets(members: DataFrame, bands: int, depths: Sequence[int]) -> DataFrame:
     minima = [F.min(F.xxhash64("token", "band", F.lit(row))) for row in range(max(depths))]
     keys = F.array(*(F.xxhash64(*minima[:depth]) for depth in depths))
     return (
-        memberships.select("owner", "size", F.xxhash64("item").alias("token"))
+        members.select("set_id", "size", F.xxhash64("item").alias("token"))
+        # With a set's items side by side, its bands are reduced before they reach the next shuffle.
+        .hint("rebalance", "set_id")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
+        .groupBy("set_id", "size", "band")
         .agg(keys.alias("keys"))
-        .select("owner", "size", F.explode("keys").alias("bucket"))
+        .select("set_id", "size", F.explode("keys").alias("bucket"))
     )
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
     # Among equally small sets each bucket picks another, so that a member meets several of them.
-    smallest_first = F.struct("size", F.xxhash64("owner", "bucket"), "owner")
+    smallest_first = F.shiftleft("size", 32) + F.hash("set_id", "bucket")
     leaders = (
         buckets.groupBy("bucket")
-        .agg(F.min(smallest_first).alias("first"), F.count("*").alias("members"))
+        .agg(
+            F.min_by("set_id", smallest_first).alias("leader"),
+            F.min("size").alias("leader_size"),
+            F.count("*").alias("members"),
+        )
         .where(F.col("members") > 1)
-        .select("bucket", F.col("first.owner").alias("leader"), F.col("first.size").alias("smaller"))
     )
     return (
         join_on_keys(buckets, leaders, ["bucket"])
-        .where(F.col("owner") != F.col("leader"))
-        .select("owner", "leader", (F.col("size") + F.col("smaller")).alias("sizes"))
+        .where(F.col("set_id") != F.col("leader"))
+        .select("set_id", "leader", (F.col("size") + F.col("leader_size")).alias("sizes"))
         .distinct()
     )
 
 
-def _similarities(candidates: DataFrame, memberships: DataFrame) -> DataFrame:
+def _similarities(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look the smaller set's items up in the larger, so that no set is ever held in one row."""
-    leader_items = memberships.withColumnRenamed("owner", "leader")
+    items = members.select("set_id", "item")
     return (
-        candidates.join(leader_items, "leader")
-        .join(memberships, ["owner", "item"], "left_semi")
-        .groupBy("owner", "leader", "sizes")
+        candidates.join(items.toDF("leader", "item"), "leader")
+        .join(items, ["set_id", "item"], "left_semi")
+        .groupBy("set_id", "leader", "sizes")
         .agg((F.count("*") / (F.col("sizes") - F.count("*"))).alias("jaccard"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.functions.dates import run_label, run_start, utc_date
+from chartlake.functions.dates import as_date, run_label, run_start, utc_date
 from chartlake.operators.frames import distinct_values
 from chartlake.sources.pages import (
     contributing_blocks,
@@ -59,6 +59,11 @@ def land_snapshots(runs: DataFrame, pages: DataFrame, bronze_root: str) -> list[
     return dates
 
 
+def landed_dates(spark: SparkSession, bronze_root: str) -> list[dt.date]:
+    """The dates that have a folder in bronze, oldest first."""
+    return [as_date(value) for value in _bronze(spark, bronze_root).partitions()]
+
+
 def read_snapshots(spark: SparkSession, bronze_root: str, dates: Collection[dt.date]) -> DataFrame:
     """The landed lines of some dates, with ``item`` parsed and the run's start as ``run_ts``."""
     # A damaged line must fail the read, but a field of an odd type must not: read items as text.

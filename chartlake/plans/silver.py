@@ -2,7 +2,7 @@
 
 import datetime as dt
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlake.errors import NoSnapshotsError
 from chartlake.functions.dates import as_date
 from chartlake.operators.frames import cached, side_by_side
-from chartlake.plans.landing import read_snapshots
+from chartlake.plans.landing import landed_dates, read_snapshots
 from chartlake.quality.files import require_readable
 from chartlake.quality.reruns import from_latest_runs
 from chartlake.sources.categories import with_category_name
@@ -59,13 +59,7 @@ def run_silver(
 
     A date without a snapshot file is an error, so that a mistyped date cannot empty a partition.
     """
-    requested = None if processing_date is None else as_date(processing_date)
-    available = snapshot_dates(files)
-    if not available:
-        raise NoSnapshotsError("the landing store has no date folder with a snapshot file")
-    if requested and requested not in available:
-        raise NoSnapshotsError(f"no snapshot file for {requested}; the newest is {available[-1]}")
-    dates = [requested or available[-1]]
+    dates = [_date_to_load(processing_date, lambda: snapshot_dates(files))]
     return load_files(
         lake, files, categories, dates, strict=strict, latest_run_only=latest_run_only
     )
@@ -105,6 +99,15 @@ def load_files(
     return SilverLoad(sorted(dates), set_aside)
 
 
+def run_silver_on_landed(
+    lake: Lake, categories: DataFrame, processing_date: dt.date | str | None = None
+) -> dt.date:
+    """Replace one date of silver from the lake's own bronze, by default the newest; return it."""
+    date = _date_to_load(processing_date, lambda: landed_dates(lake.spark, lake.bronze_root))
+    load_landed(lake, categories, [date])
+    return date
+
+
 def load_landed(lake: Lake, categories: DataFrame, dates: Collection[dt.date]) -> None:
     """Replace some dates of silver by all that the ingest job has landed for them."""
     items = as_items(read_snapshots(lake.spark, lake.bronze_root, dates))
@@ -130,3 +133,16 @@ def backfill_silver_strictly(
         lambda: lake.silver.replace_all(silver_rows(checked.where(is_sound), categories)),
         lambda: lake.quarantined_items.replace_all(checked.where(~is_sound)),
     )
+
+
+def _date_to_load(
+    processing_date: dt.date | str | None, list_dates: Callable[[], list[dt.date]]
+) -> dt.date:
+    """The requested date or else the newest. A malformed date fails before anything is listed."""
+    requested = None if processing_date is None else as_date(processing_date)
+    available = list_dates()
+    if not available:
+        raise NoSnapshotsError("the landing store has no date folder with a snapshot file")
+    if requested and requested not in available:
+        raise NoSnapshotsError(f"no snapshot file for {requested}; the newest is {available[-1]}")
+    return requested or available[-1]

@@ -1 +1 @@
-"""Checks on what the ingest delivered: fetches, landed files, entries and repeated runs."""
+"""Checks on the lake: fetches, landed files, entries, repeated runs and the gold tables."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.aggregates import sum_or_zero
+from chartlake.operators.joins import join_on_keys
 from chartlake.sources.items import is_late
 
 _MISSING_VALUE_COUNTS = {
@@ -35,8 +36,7 @@ def unlisted_categories(entries: DataFrame, categories: DataFrame) -> DataFrame:
     """
     category = ["region_code", "category_id"]
     unlisted = (
-        entries.where(F.col("category_id").isNotNull())
-        .join(categories, category, "left_anti")
+        join_on_keys(entries.where(F.isnotnull("category_id")), categories, category, "left_anti")
         .groupBy(category)
         .agg(
             F.count("*").alias("row_count"),

@@ -1,10 +1,12 @@
-"""Did each fetch get its whole chart, and did each chart get fetched every day?"""
+"""Did each fetch get its whole chart, did each chart get fetched daily, and did it land in time?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.dates import date_array
+from chartlake.functions.aggregates import sum_or_zero
+from chartlake.functions.dates import date_array, utc_date
 from chartlake.operators.frames import distinct_values
+from chartlake.quality.reruns import CHART_DAY
 from chartlake.sources.pages import MISSING_PAGE, page_blocks, run_progress, summarise_pages
 
 
@@ -45,3 +47,40 @@ def schedule_gaps(entries: DataFrame) -> DataFrame:
     return gaps.withColumns(
         {"missed_days": missed_days, "outage_days": missed_days - F.size(others_delivered)}
     )
+
+
+def short_snapshots(entries: DataFrame, days_back: int = 7) -> DataFrame:
+    """The charts and dates whose last run has fewer places than a run of the days up to then.
+
+    A landed file does not say whether its fetch was cut short, and such a day looks like a slump on
+    the dashboard. ``longest_that_day`` shows whether an earlier run of the date can stand in.
+    """
+    in_order = Window.partitionBy("chart_id").orderBy(F.unix_date("ingestion_date"))
+    usual_places = F.max("longest_that_day").over(in_order.rangeBetween(-days_back, 0))
+    return (
+        entries.groupBy(*CHART_DAY, "run_ts")
+        .agg(F.max("item_no").alias("places"))
+        .groupBy(*CHART_DAY)
+        .agg(
+            F.max("run_ts").alias("run_ts"),
+            F.max_by("places", "run_ts").alias("places"),
+            F.max("places").alias("longest_that_day"),
+        )
+        .withColumn("usual_places", usual_places)
+        .where(F.col("places") < F.col("usual_places"))
+    )
+
+
+def landing_delays(entries: DataFrame) -> DataFrame:
+    """Per date, the rows and views that landed after each number of days, and the share in by then.
+
+    The delay at which the shares reach 1 is how far back the daily jobs must redo their dates.
+    """
+    delay = F.datediff(utc_date(F.col("landed_at")), "ingestion_date")
+    day = Window.partitionBy("ingestion_date")
+    landed_so_far = F.sum("row_count").over(day.orderBy("delay_days"))
+    return (
+        entries.groupBy("ingestion_date", delay.alias("delay_days"))
+        .agg(F.count("*").alias("row_count"), sum_or_zero("view_count").alias("total_views"))
+        .withColumn("landed_share", landed_so_far / F.sum("row_count").over(day))
+    )

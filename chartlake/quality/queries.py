@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartlake.quality import entries, fetches, files, reruns
+from chartlake.plans.gold import rebuild_gold
+from chartlake.quality import audit, entries, fetches, files, reruns
 from chartlake.sources.inputs import Inputs
+from chartlake.sources.items import is_late
 from chartlake.storage.lake import Lake
 
 
@@ -18,6 +20,16 @@ def ingest_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.schedule_gaps(Inputs(spark, data_dir).table("bronze_items"))
 
 
+def short_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charts and dates whose last run has fewer places than the chart lately had."""
+    return fetches.short_snapshots(Inputs(spark, data_dir).table("bronze_items"))
+
+
+def landing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each date had landed after each number of days."""
+    return fetches.landing_delays(Inputs(spark, data_dir).entries())
+
+
 def bronze_date_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing store's folders read as dates, with the newest one to process."""
     return files.date_folders(Inputs(spark, data_dir).table("bronze_files"))
@@ -53,3 +65,10 @@ def silver_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's totals comes from redeliveries, superseded runs and double listings."""
     return reruns.inflation(Inputs(spark, data_dir).entries())
+
+
+def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where gold is wrong if it was built on each day and never saw the late snapshots."""
+    history, lake = Inputs(spark, data_dir).named_entries(), Lake.scratch(spark)
+    rebuild_gold(lake, history.where(~is_late()))
+    return audit.audit_gold(lake, history)

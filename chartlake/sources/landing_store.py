@@ -1,10 +1,14 @@
 """Read JSON files straight from an object store, in the shape of the input tables.
 
-Files are read whole and parsed later, so a broken one can be quarantined with its content. A
-filter on the path, such as the silver job's date, is applied to the listing before files are opened.
-Spark's listing passes over files of zero bytes and names that start with a dot or an underscore.
+Files are read whole and parsed later, so a broken one can be quarantined with its content. A file
+is opened only if its content is used and it passes the filters on its path, such as the silver
+job's date. Spark's listing passes over files of zero bytes and names that start with a dot or an
+underscore.
 """
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,19 +19,27 @@ _CATEGORY_FILE_SUFFIX = "_category_id.json"
 _REGION_CHART_AND_PATH = r"\A([^/]+)/(\d{1,18})/(.+)\z"
 
 
-def read_chart_folder(spark: SparkSession, root: str, chart_id: int, region_code: str) -> DataFrame:
-    """The files of a store that holds one chart, with its date folders directly below ``root``."""
-    return _as_file_rows(
-        _read_objects(spark, root), F.lit(chart_id), F.lit(region_code), F.col("path")
-    )
+def read_chart_folder(
+    spark: SparkSession, root: str, chart_id: int, region_code: str, date: dt.date | None = None
+) -> DataFrame:
+    """The files of a store that holds one chart, with its date folders directly below ``root``.
+
+    With a ``date``, only that folder is listed.
+    """
+    objects = _read_objects(spark, root, root, date)
+    return _as_file_rows(objects, F.lit(chart_id), F.lit(region_code), F.col("path"))
 
 
-def read_landing_store(spark: SparkSession, root: str) -> DataFrame:
-    """The files of a store with many charts, laid out as ``REGION/CHART_ID/YYYY-MM-DD/FILE``."""
+def read_landing_store(spark: SparkSession, root: str, date: dt.date | None = None) -> DataFrame:
+    """The files of a store with many charts, laid out as ``REGION/CHART_ID/YYYY-MM-DD/FILE``.
+
+    With a ``date``, only the charts' folders of that date are listed.
+    """
     region_code, chart_id, file_path = (
         F.regexp_extract("path", _REGION_CHART_AND_PATH, group) for group in (1, 2, 3)
     )
-    in_charts = _read_objects(spark, root).where(F.col("path").rlike(_REGION_CHART_AND_PATH))
+    objects = _read_objects(spark, root, f"{root}/*/*", date)
+    in_charts = objects.where(F.col("path").rlike(_REGION_CHART_AND_PATH))
     return _as_file_rows(in_charts, chart_id, region_code, file_path)
 
 
@@ -41,15 +53,21 @@ def read_category_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _read_objects(spark: SparkSession, root: str) -> DataFrame:
-    files = FileSystem(spark, root)
-    if not files.exists(root):
-        raise NoSnapshotsError(f"the landing store {root} does not exist")
-    prefix = f"{files.qualified(root).rstrip('/')}/"
-    return spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
+def _read_objects(spark: SparkSession, root: str, charts: str, date: dt.date | None) -> DataFrame:
+    """All files, or those of a date in the ``charts`` folders, with their paths below the root."""
+    folders = f"{charts}/{date}" if date else root
+    try:
+        objects = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        wanted = f" for {date}" if date else ""
+        raise NoSnapshotsError(f"no snapshot file{wanted}: {folders} does not exist") from error
+    prefix = f"{FileSystem(spark, root).qualified(root).rstrip('/')}/"
+    return objects.select(
         F.substr("_metadata.file_path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("content"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("content").cast("string"),
     )
 
 

@@ -28,19 +28,23 @@ class RunningTable(ABC):
 
     @abstractmethod
     def seed(self, entries: DataFrame) -> DataFrame:
-        """Map entries to the rows that ``fold`` takes, without aggregating."""
+        """Map entries to the rows that ``summarise`` takes, without aggregating."""
 
     @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
         """Combine seeds or stored rows into rows of the table."""
 
+    def summarise(self, seeds: DataFrame) -> DataFrame:
+        """The rows that the table would hold if these seeds were all that it had seen."""
+        return self.fold(seeds)
+
     def read(self) -> DataFrame:
         """What the table holds now."""
         return self.table.read()
 
     def merge(self, batch: str, seeds: DataFrame) -> None:
         """Fold a named batch into the partitions that it touches; a replay changes nothing."""
-        merge_batch(self.table, batch, self.fold(seeds), self._combine, self.moving_keys)
+        merge_batch(self.table, batch, self.summarise(seeds), self._combine, self.moving_keys)
 
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self.fold(stored.unionByName(changes))

@@ -32,6 +32,11 @@ class Table:
     file_format: str = "parquet"
     small_partitions: bool = False
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rsplit("/", 1)[-1]
+
     @cached_property
     def schema(self) -> StructType:
         """The declared columns, the partition column included."""

@@ -5,7 +5,7 @@ runs that it touched, from all that is logged about them. A replay only repeats
 which changes no verdict.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,7 +48,7 @@ def ended_runs(lake: Lake) -> Table:
 
 
 def stalled_runs(lake: Lake) -> Table:
-    """The runs without a timely final page. A row calls for action once its ``due_at`` has passed."""
+    """The runs without a timely final page. A row calls for action once ``due_at`` has passed."""
     return lake.dated_table("monitoring/stalled_runs", _STALLED_RUNS)
 
 
@@ -57,10 +57,11 @@ def release_runs(lake: Lake, pages: DataFrame, interval: str | None = None) -> S
     log, ended = lake.table("state/page_log", _PAGE_LOG), ended_runs(lake)
 
     def release(summaries: DataFrame, batch_id: int) -> None:
-        released = ended.read().where(F.col("batch_id") < batch_id)
         with cached(summaries.distinct()) as arrivals:
+            logged, id_range = _record(log, arrivals)
+            released = ended.read().where(id_range & (F.col("batch_id") < batch_id))
             newly_ended = (
-                run_progress(page_blocks(_record(log, arrivals)))
+                run_progress(page_blocks(logged))
                 .where(F.col("stop_reason") != MISSING_PAGE)
                 .join(released, "run_id", "left_anti")
                 .withColumn("is_complete", F.col("stop_reason") == COMPLETE)
@@ -88,34 +89,44 @@ def watch_runs(
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrivals:
-            verdicts = _verdicts(_record(log, arrivals).distinct(), minutes)
-            merge_batch(alerts, f"stream_{batch_id}", verdicts, revise)
+            logged, _ = _record(log, arrivals)
+            merge_batch(alerts, f"stream_{batch_id}", _verdicts(logged, minutes), revise)
 
     return for_each_batch(events.select(log.schema.names), judge, alerts, interval)
 
 
-def _record(log: Table, arrivals: DataFrame) -> DataFrame:
-    """Log the arrivals, and return all that is logged about their runs."""
+def _record(log: Table, arrivals: DataFrame) -> tuple[DataFrame, Column]:
+    """Log the arrivals. Returns all that is logged about their runs, and the range of those runs.
+
+    Run ids rise over time, so a scan that is filtered by the range skips the older files.
+    """
     log.append(arrivals)
-    # Run ids rise over time, so their range lets the scan skip the older files of the log.
-    first, last = arrivals.agg(F.min("run_id"), F.max("run_id")).first()
-    return log.read().where(F.col("run_id").between(first, last)).join(arrivals, "run_id", "left_semi")
+    id_range = F.col("run_id").between(*arrivals.agg(F.min("run_id"), F.max("run_id")).first())
+    touched = arrivals.select("run_id").distinct()
+    return join_on_keys(log.read().where(id_range), touched, ["run_id"], "left_semi"), id_range
 
 
 def _verdicts(events: DataFrame, minutes: int) -> DataFrame:
+    """Judge each run whose start is among the events; pages of other runs wait for theirs."""
     due_at = F.timestamp_micros(F.unix_micros("run_ts") + minutes * 60_000_000)
-    runs = events.dropna(subset="run_ts").select("run_id", "chart_id", "run_ts", due_at.alias("due_at"))
-    pages = events.dropna(subset="page_no").select("run_id", "logged_at", "outcome")
-    is_timely = F.col("logged_at").between(F.col("run_ts"), F.col("due_at"))
+    runs = (
+        events.where(F.isnotnull("run_ts"))
+        .select("run_id", "chart_id", "run_ts", due_at.alias("due_at"))
+        .distinct()
+    )
+    pages = events.where(F.isnotnull("page_no")).select("run_id", "page_no", "logged_at", "outcome")
     timely = (
         join_on_keys(pages, runs, ["run_id"])
-        .where(is_timely)
+        .where(F.col("logged_at").between(F.col("run_ts"), F.col("due_at")))
         .groupBy("run_id")
-        .agg(F.count("*").alias("pages"), F.bool_or(F.col("outcome") == COMPLETE).alias("ended"))
+        .agg(
+            F.count_distinct("page_no").alias("pages"),
+            F.bool_or(F.col("outcome") == COMPLETE).alias("has_ended"),
+        )
     )
     return runs.join(timely, "run_id", "left").select(
         *runs.columns,
         utc_date(F.col("run_ts")).alias("ingestion_date"),
         F.coalesce("pages", F.lit(0)).alias("timely_pages"),
-        (~F.coalesce("ended", F.lit(False))).alias("is_stalled"),
+        (~F.coalesce("has_ended", F.lit(False))).alias("is_stalled"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.analytics.per_video import identified
-from chartlake.functions.dates import hours_between, utc_date, week_start
+from chartlake.functions.dates import hours_between, utc_date, utc_midnight, week_start
 from chartlake.functions.text import tag_set
 from chartlake.operators.ranking import first_per_group
 from chartlake.plans.gold import most_liked_first
@@ -37,13 +37,18 @@ class TagWindows(RunningTable):
     partition_by = "day"
 
     def seed(self, entries: DataFrame) -> DataFrame:
-        uses = entries.select("run_ts", "item_no", F.explode(tag_set(F.col("tags"))).alias("tag"))
-        return uses.select(
-            F.window("run_ts", "72 hours", "24 hours")["start"].alias("window_start"),
-            "tag",
-            F.lit(1).cast("bigint").alias("appearances"),
-            F.col("item_no").alias("best_place"),
+        return entries.select("run_ts", "item_no", "tags")
+
+    def summarise(self, seeds: DataFrame) -> DataFrame:
+        # Windows consist of whole days, so only a tag's daily totals are copied into each of them.
+        midnight = utc_midnight(utc_date(F.col("run_ts"))).alias("midnight")
+        days = (
+            seeds.select(midnight, "item_no", F.explode(tag_set(F.col("tags"))).alias("tag"))
+            .groupBy("midnight", "tag")
+            .agg(F.count("*").alias("appearances"), F.min("item_no").alias("best_place"))
         )
+        window = F.window("midnight", "72 hours", "24 hours")
+        return self.fold(days.withColumn("window_start", window["start"]))
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start", "tag").agg(

@@ -43,8 +43,8 @@ def data_files(table: Table, partition) -> set[str]:
     return names
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """Require the same column names, types and rows, in any order."""
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> list[tuple]:
+    """Require the same column names, types and rows, in any order, and return the rows."""
     with connect(data_dir) as database:
         relation = database.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
@@ -54,6 +54,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} is not {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    return actual
 
 
 def _plain(value):

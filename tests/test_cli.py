@@ -1,6 +1,7 @@
 """The commands, as a scheduler would call them."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,29 @@ def test_jobs_on_input_tables(inputs_of, lake):
     assert rows_of(ChannelTotals(lake).read(), "total_videos", "total_views") == [(2, 100)]
 
 
+def test_the_stages_of_the_daily_run_can_be_called_one_by_one(spark, inputs_of, lake, tmp_path):
+    runs, pages = [run(1, at(1)), run(2, at(2))], [page(n, 0, [item("a")]) for n in (1, 2)]
+    folders = ["--data", inputs_of(ingest_runs=runs, api_pages=pages).data_dir, "--lake", lake.root]
+    assert main(["silver-from-bronze", *folders]) == 1
+    assert main(["land", *folders]) == 0
+    assert main(["silver-from-bronze", *folders]) == 0
+    assert main(["gold", "--lake", lake.root]) == 0
+    assert main(["silver-from-bronze", *folders, "--date", "2025-03-01"]) == 0
+    assert main(["audit", "--lake", lake.root, "--output", str(tmp_path / "findings")]) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "findings"))) == [
+        ("channel_performance", None, 0, 1, 0, 0),
+        ("daily_category_performance", day(1), 0, 0, 1, 0),
+        ("daily_most_liked_video", day(1), 0, 0, 1, 0),
+    ]
+
+
+def test_a_check_that_fails_inside_a_task_ends_with_its_message(store, lake, caplog):
+    repeating = category_file("PL", ("1", "Songs"), ("1", "Games"))
+    Path(store, repeating["file_name"]).write_text(repeating["content"])
+    assert main(["silver", "--store", store, "--region", "PL", "--lake", lake.root]) == 1
+    assert caplog.messages == ["PL_category_id.json repeats category id '1'"]
+
+
 def test_a_refused_job_ends_with_a_message_and_status_1(store, lake, caplog):
     options = ["--store", store, "--region", "PL", "--lake", lake.root, "--date", "2025-03-09"]
     assert main(["silver", *options]) == 1

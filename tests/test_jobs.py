@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from chartlake.errors import InvalidDateError, NoSnapshotsError, UnreadableFileError
 from chartlake.plans import daily, gold, incremental, landing, silver
+from chartlake.quality.audit import audit_gold
 from chartlake.quality.files import validate_files
 from chartlake.sources.inputs import Inputs
 from chartlake.sources.items import is_late
@@ -229,6 +230,22 @@ class TestGold:
         assert rows_of(lake.daily_most_liked_video.read(), "video_id") == [("a",), ("a",)]
 
 
+class TestAudit:
+    def test_counts_rows_that_are_doubled_or_have_left_silver(self, inputs_of, lake):
+        items = [loaded(1, at(1), item("a")), loaded(2, at(2), item("b", channelTitle=None))]
+        entries = inputs_of(bronze_items=items).named_entries()
+        gold.rebuild_gold(lake, entries)
+        first_day = entries.where("entry_id = 1")
+        lake.daily_most_liked_video.append(gold.daily_most_liked_video(first_day))
+        assert rows_of(audit_gold(lake, first_day)) == [
+            ("channel_performance", None, 1, 0, 0, 1),
+            ("daily_category_performance", day(1), 1, 0, 0, 0),
+            ("daily_category_performance", day(2), 0, 0, 0, 1),
+            ("daily_most_liked_video", day(1), 1, 0, 0, 1),
+            ("daily_most_liked_video", day(2), 0, 0, 0, 1),
+        ]
+
+
 class TestDailyRun:
     FETCHED = {
         "ingest_runs": [run(1, at(1)), run(2, at(2))],

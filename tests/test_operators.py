@@ -102,7 +102,8 @@ def test_neighbours_include_items_of_a_single_basket(spark, baskets):
     assert dict(rows_of(counted)) == expected
 
 
-def test_pagerank_equals_steps_over_the_link_matrix(spark, baskets):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_pagerank_equals_steps_over_the_link_matrix(spark, baskets, broadcast_bytes):
     items = sorted({item for members in baskets.values() if len(members) > 1 for item in members})
     links = np.zeros((len(items), len(items)))
     for members in baskets.values():
@@ -111,7 +112,8 @@ def test_pagerank_equals_steps_over_the_link_matrix(spark, baskets):
     scores = np.full(len(items), 1 / len(items))
     for _ in range(7):
         scores = 0.2 / len(items) + 0.8 * links @ (scores / links.sum(axis=0))
-    ranked = cooccurrence.pagerank(memberships_of(spark, baskets, "basket"), steps=7, damping=0.8)
+    memberships = memberships_of(spark, baskets, "basket")
+    ranked = cooccurrence.pagerank(memberships, 7, 0.8, broadcast_bytes)
     assert dict(rows_of(ranked)) == pytest.approx(dict(zip(items, scores)), rel=1e-10)
 
 

@@ -1,40 +1,60 @@
 """Every query with an exact result agrees with its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
-from chartlake.catalog import all_queries
+from chartlake.catalog import Query, all_queries
 from chartlake.duckdb_sql import sql_of
 from chartlake.errors import NoSnapshotsError
 from chartlake.plans.queries import bronze_to_silver
 from tests.comparing import assert_matches_sql
 
-EXACT = [query for query in all_queries().values() if sql_of(query)]
-ESTIMATED = [query for query in all_queries().values() if not sql_of(query)]
-
-
-@pytest.mark.parametrize("query", EXACT)
-def test_matches_sql_on_the_sample(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, sql_of(query))
-
-
-@pytest.mark.parametrize("query", EXACT)
-def test_matches_sql_on_awkward_rows_in_a_distant_time_zone(spark, awkward_dir, settings, query):
-    with settings({"spark.sql.session.timeZone": "America/St_Johns"}):
-        result = query(spark, awkward_dir)
-        assert not result.isEmpty()
-        assert_matches_sql(result, awkward_dir, sql_of(query))
-
-
-@pytest.mark.parametrize("query", [query for query in EXACT if query is not bronze_to_silver])
-def test_matches_sql_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql_of(query))
+# The awkward rows are read in a distant time zone, on which no result may depend.
+TIME_ZONES = {"sample_dir": "UTC", "awkward_dir": "America/St_Johns", "empty_dir": "UTC"}
+CASES = [
+    (folder, query)
+    for folder in TIME_ZONES
+    for query in all_queries().values()
+    if (query is not bronze_to_silver if folder == "empty_dir" else sql_of(query))
+]
+
+
+def compare(spark: SparkSession, folder: str, data_dir: str, query: Query) -> None:
+    result = query(spark, data_dir)
+    if sql_of(query) is None:
+        assert result.collect() == [], "nothing can be estimated from empty tables"
+    else:
+        rows = assert_matches_sql(result, data_dir, sql_of(query))
+        assert rows or folder != "awkward_dir"
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run ahead in threads: a query on small tables leaves most cores idle."""
+    sessions = {folder: spark.newSession() for folder in TIME_ZONES}
+    for folder, session in sessions.items():
+        session.conf.set("spark.sql.session.timeZone", TIME_ZONES[folder])
+    selected = [
+        (item.callspec.params["folder"], item.callspec.params["query"])
+        for item in request.session.items
+        if item.function is test_matches_sql
+    ]
+    data_dirs = {folder: request.getfixturevalue(folder) for folder, _ in selected}
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (folder, query): pool.submit(compare, sessions[folder], folder, data_dirs[folder], query)
+        for folder, query in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder, query", CASES)
+def test_matches_sql(comparisons, folder, query):
+    comparisons[folder, query].result()
 
 
 def test_the_silver_job_fails_on_an_empty_store(spark, empty_dir):
     with pytest.raises(NoSnapshotsError, match="no date folder"):
         bronze_to_silver(spark, empty_dir)
-
-
-@pytest.mark.parametrize("query", ESTIMATED)
-def test_estimates_nothing_from_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []

@@ -13,7 +13,7 @@ from chartlake.quality.fetches import run_status
 from chartlake.sources import landing_store, pages
 from chartlake.sources.documents import with_document
 from chartlake.sources.items import flatten_items
-from chartlake.sources.snapshots import file_items, parse_files, snapshot_dates
+from chartlake.sources.snapshots import file_items, files_of_dates, parse_files, snapshot_dates
 from tests.building import at, category_file, day, item, landed_file, page, run, snapshot_path
 from tests.comparing import rows_of
 
@@ -121,6 +121,18 @@ def test_a_store_of_many_charts_is_read_from_its_folders(spark, tmp_path):
         (8, "DE", "9999/trending_videos_1.json", "[\n]"),
     ]
     assert snapshot_dates(files) == [day(2)]
+    of_one_date = landing_store.read_landing_store(spark, str(root), day(2))
+    assert len(of_one_date.inputFiles()) == 1
+    assert rows_of(of_one_date) == rows_of(files.where("chart_id = 7"))
+
+
+def test_only_the_files_of_the_wanted_date_are_opened(spark, tmp_path):
+    for number in (1, 2):
+        (tmp_path / snapshot_path(number)).parent.mkdir()
+        (tmp_path / snapshot_path(number)).write_text(f"[{number}]")
+    files = landing_store.read_chart_folder(spark, str(tmp_path), 1, "PL")
+    (tmp_path / snapshot_path(1)).unlink()
+    assert rows_of(files_of_dates(files, [day(2)]), "content") == [("[2]",)]
 
 
 def test_a_missing_store_is_reported(spark, tmp_path):
