@@ -20,7 +20,7 @@ LENGTH_CLASSES = {"live": 0, "short": 60, "medium": 1200}
 
 
 def daily_share(entries: DataFrame) -> DataFrame:
-    """Each category's share and rank of a day's views, and the places gained since the day before."""
+    """Each category's share and rank of a day's views, and its places gained since yesterday."""
     day = Window.partitionBy("ingestion_date")
     day_before = _by_category_and_day().rangeBetween(-1, -1)
     return (
@@ -44,7 +44,8 @@ def rolling_views(entries: DataFrame) -> DataFrame:
         series.withColumn("calendar", calendar)
         .where(F.col("category_name").isNotNull())
         .withColumn("ingestion_date", F.explode("calendar"))
-        .withColumn("total_views", F.coalesce(F.try_element_at("views", "ingestion_date"), F.lit(0)))
+        .withColumn("total_views", F.try_element_at("views", "ingestion_date"))
+        .fillna({"total_views": 0})
     )
 
     def views_between(first_day: int, last_day: int) -> Column:
@@ -154,7 +155,7 @@ def moves(entries: DataFrame) -> DataFrame:
     history = Window.partitionBy("video_id").orderBy("ingestion_date")
     return (
         identified(entries)
-        .where(F.isnotnull("category_id"))
+        .where(F.col("category_id").isNotNull())
         .groupBy("video_id", "ingestion_date")
         .agg(last.alias("last"))
         .select(

@@ -126,7 +126,7 @@ def retention(entries: DataFrame) -> DataFrame:
     weeks_later = (F.datediff("week", "first_week") / 7).cast("int")
     cohort_size = F.max("channels").over(Window.partitionBy("first_week"))
     return (
-        entries.where(F.isnotnull("channel_id"))
+        entries.where(F.col("channel_id").isNotNull())
         .groupBy("channel_id")
         .agg(weeks.alias("weeks"))
         .select(F.array_min("weeks").alias("first_week"), F.explode("weeks").alias("week"))
@@ -167,7 +167,7 @@ def identity_groups(entries: DataFrame) -> DataFrame:
 
 def nearest_competitors(entries: DataFrame, min_tags: int = 5) -> DataFrame:
     """For each channel with enough tags, a channel whose tags are among the most similar."""
-    tag_lists = entries.where(F.col("channel_id").isNotNull()).select("channel_id", "tags").distinct()
+    tag_lists = entries.select("channel_id", "tags").dropna(subset="channel_id").distinct()
     uses = tag_lists.select("channel_id", F.explode(tag_set(F.col("tags")))).distinct()
     nearest = nearest_sets(uses.toDF("owner", "item"), min_tags)
     return nearest.toDF("channel_id", "neighbour_id", "jaccard")

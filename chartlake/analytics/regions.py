@@ -12,6 +12,8 @@ from chartlake.analytics.per_video import identified
 
 def spread(entries: DataFrame) -> DataFrame:
     """Per video, where it first trended, how many regions it reached, how fast, and its peak."""
+    in_region = Window.partitionBy("video_id", "region_code")
+    on_date = Window.partitionBy("video_id", "ingestion_date")
     sightings = (
         identified(entries)
         .select("video_id", "region_code", "ingestion_date")
@@ -20,8 +22,8 @@ def spread(entries: DataFrame) -> DataFrame:
         .repartition("video_id")
         .withColumns(
             {
-                "reached": F.min("ingestion_date").over(Window.partitionBy("video_id", "region_code")),
-                "listing": F.count("*").over(Window.partitionBy("video_id", "ingestion_date")),
+                "reached": F.min("ingestion_date").over(in_region),
+                "listing": F.count("*").over(on_date),
             }
         )
     )

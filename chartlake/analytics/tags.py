@@ -76,7 +76,8 @@ def used_together(entries: DataFrame, min_videos: int = 3) -> DataFrame:
     pairs = join_on_keys(pairs, support.toDF("tag_a", "videos_a"), ["tag_a"])
     pairs = join_on_keys(pairs, support.toDF("tag_b", "videos_b"), ["tag_b"])
     observed = F.col("pair_videos").cast("double") * tagged_videos
-    return pairs.withColumn("lift", observed / (F.col("videos_a").cast("double") * F.col("videos_b")))
+    by_chance = F.col("videos_a").cast("double") * F.col("videos_b")
+    return pairs.withColumn("lift", observed / by_chance)
 
 
 def influence(entries: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:

@@ -45,7 +45,7 @@ def date_bounds(daily: DataFrame, days_back: int = DEFAULT_DAYS_BACK) -> DataFra
 
 
 def category_options(daily: DataFrame) -> DataFrame:
-    """The names that the filter offers, numbered in order. The category lists bound their number."""
+    """The names that the filter offers, numbered in order. The category lists bound their count."""
     names = daily.select("category_name").distinct()
     return (
         names.agg(F.sort_array(F.collect_list("category_name")).alias("names"))
@@ -80,7 +80,9 @@ def views_by_category(daily: DataFrame, date: Date, categories: Selection = None
     return selected.select("category_name", "total_views")
 
 
-def most_liked_card(most_liked: DataFrame, date: Date, link_base: str = WATCH_LINK_BASE) -> DataFrame:
+def most_liked_card(
+    most_liked: DataFrame, date: Date, link_base: str = WATCH_LINK_BASE
+) -> DataFrame:
     """The card of a date's most liked video, with its labels and the link to watch it."""
     return on_date(most_liked, date).select(
         F.date_format("ingestion_date", "MMMM dd, yyyy").alias("date_label"),

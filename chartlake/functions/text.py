@@ -7,7 +7,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def tag_set(tags: Column) -> Column:
-    """The distinct tags of a list, trimmed of spaces and lower-cased, without null or empty ones."""
+    """The distinct tags of a list, space-trimmed and lower-cased, without null or empty ones."""
     cleaned = F.transform(tags, lambda tag: F.coalesce(F.lower(F.trim(tag)), F.lit("")))
     return F.array_remove(F.array_distinct(cleaned), "")
 

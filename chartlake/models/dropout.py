@@ -13,7 +13,7 @@ from chartlake.storage.scratch import materialize
 def dropout_probabilities(entries: DataFrame) -> DataFrame:
     """Each held-out listing's chance of being gone tomorrow, beside whether it was.
 
-    A logistic model learns from how low a video stands, how it has moved and how long it has stayed.
+    A logistic model learns from how low a video stands, how it moved and how long it has stayed.
     """
     is_held_out = F.col("ingestion_date") >= last_training_date(entries)
     examples = materialize(_examples(entries))
@@ -24,14 +24,15 @@ def dropout_probabilities(entries: DataFrame) -> DataFrame:
         probability = F.lit(0.5 if drop_rate is None else drop_rate)
     else:
         regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-        probability = 1 / (1 + F.exp(-fit_linear(regression, training, _features(), F.col("dropped"))))
+        log_odds = fit_linear(regression, training, _features(), F.col("dropped"))
+        probability = 1 / (1 + F.exp(-log_odds))
     return examples.where(is_held_out).select(
         *CHART_DAY, "video_id", "dropped", probability.alias("drop_probability")
     )
 
 
 def _examples(entries: DataFrame) -> DataFrame:
-    """A row per listing whose chart was delivered on the next date. Only ``dropped`` looks ahead."""
+    """A row per listing whose chart was delivered the next day. Only ``dropped`` looks ahead."""
     date, place = F.col("ingestion_date"), F.col("place")
     chart_history = Window.partitionBy("chart_id").orderBy(date)
     stay = Window.partitionBy("chart_id", "video_id").orderBy(date)

@@ -8,7 +8,7 @@ from chartlake.models.training import clip, last_training_date
 from chartlake.operators.joins import join_on_keys
 from chartlake.storage.scratch import materialize
 
-# Logarithmic likes per view are limited to this range, so that videos without likes do not dominate.
+# Logarithmic likes per view are limited to this range, so that unliked videos do not dominate.
 _RATE_RANGE = (-7.0, 0.0)
 # Each group's effect is averaged as if it had this many more videos with no effect at all.
 _SHRINKAGE = {"category_id": 3, "channel_id": 1}

@@ -54,7 +54,8 @@ def next_regions(entries: DataFrame, count: int = 3) -> DataFrame:
         score.alias("score"),
         F.array_contains("later", region).alias("reached"),
     )
-    likeliest = top_per_group(scored, ["video_id"], [F.desc("score"), F.desc("videos"), region], count)
+    likeliest_first = [F.desc("score"), F.desc("videos"), region]
+    likeliest = top_per_group(scored, ["video_id"], likeliest_first, count)
     return likeliest.select("video_id", "place", "region_code", "reached")
 
 

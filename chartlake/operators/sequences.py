@@ -52,7 +52,7 @@ def versions(rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> Da
 
 
 def _link_days(changes: DataFrame, key: str) -> DataFrame:
-    """Tell each day if it opens with an old version, where its numbers start and what follows it."""
+    """Tell each day if it opens with an old version, where its numbers start and what follows."""
     forwards = Window.partitionBy(key).orderBy("day")
     later_days = (
         Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)

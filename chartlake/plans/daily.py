@@ -23,7 +23,9 @@ class CatchUp:
     gold_dates: list[dt.date]
 
 
-def run_daily(lake: Lake, runs: DataFrame, pages: DataFrame, categories: DataFrame) -> list[dt.date]:
+def run_daily(
+    lake: Lake, runs: DataFrame, pages: DataFrame, categories: DataFrame
+) -> list[dt.date]:
     """Take fetched pages through bronze, silver and gold, and return the dates that they cover.
 
     Each stage reads what the one before has stored, and an error ends the chain there. Every stage

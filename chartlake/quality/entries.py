@@ -35,8 +35,9 @@ def unlisted_categories(entries: DataFrame, categories: DataFrame) -> DataFrame:
     An id that another region lists points to an outdated list rather than to a bad item.
     """
     category = ["region_code", "category_id"]
+    categorised = entries.where(F.col("category_id").isNotNull())
     unlisted = (
-        join_on_keys(entries.where(F.isnotnull("category_id")), categories, category, "left_anti")
+        join_on_keys(categorised, categories, category, "left_anti")
         .groupBy(category)
         .agg(
             F.count("*").alias("row_count"),

@@ -63,7 +63,7 @@ def silver_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rerun_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's totals comes from redeliveries, superseded runs and double listings."""
+    """The part of each day's totals that redeliveries, superseded runs and double listings make."""
     return reruns.inflation(Inputs(spark, data_dir).entries())
 
 

@@ -14,7 +14,9 @@ def category_lookup(category_files: DataFrame) -> DataFrame:
     the lookup, naming the id, because joining it would silently double that category's rows.
     """
     parsed = with_document(category_files, F.col("content"), schemas.CATEGORY_LIST_JSON)
-    categories = F.transform("document.items", lambda text: F.from_json(text, schemas.CATEGORY_JSON))
+    categories = F.transform(
+        "document.items", lambda text: F.from_json(text, schemas.CATEGORY_JSON)
+    )
     return (
         parsed.select("region_code", "file_name", categories.alias("categories"))
         .select("region_code", F.explode(_without_repeats(F.col("categories"))).alias("category"))

@@ -28,9 +28,9 @@ def summarise_pages(pages: DataFrame) -> DataFrame:
     for a page that names a further one, and ``complete`` for a final page.
     """
     outcome = (
-        F.when(F.isnull("http_status"), "no_response")
+        F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") >= _FIRST_ERROR_STATUS, "http_error")
-        .when(F.isnull("document"), "bad_json")
+        .when(F.col("document").isNull(), "bad_json")
         .when(F.col("document.nextPageToken") != "", CONTINUES)
         .otherwise(COMPLETE)
     )
@@ -61,7 +61,7 @@ def page_blocks(summaries: DataFrame, block_size: int = 1024) -> DataFrame:
     ending = F.get(F.filter(unbroken, lambda page: page["outcome"] != CONTINUES), 0)
     stop_index = F.col("ending.page_no") - start
     kept_count = (
-        F.when(F.isnull("ending"), F.col("unbroken"))
+        F.when(F.col("ending").isNull(), F.col("unbroken"))
         .when(F.col("ending.outcome") == COMPLETE, stop_index + 1)
         .otherwise(stop_index)
     )

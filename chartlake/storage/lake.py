@@ -38,7 +38,7 @@ class Lake:
     def table(
         self, name: str, columns: str, partition_by: str | None = None, *, small: bool = False
     ) -> Table:
-        """A Parquet table below the root; ``small`` if its partitions do not grow with the input."""
+        """A Parquet table below the root; ``small`` if a partition does not grow with the input."""
         path = f"{self.root}/{name}"
         return Table(self.spark, path, columns, partition_by, small_partitions=small)
 

@@ -11,7 +11,11 @@ from chartlake.storage.lake import Lake
 from chartlake.storage.running import RunningTable
 from chartlake.streaming.runner import for_each_batch
 
-_SUMS = {"total_views": "view_count", "total_likes": "like_count", "total_comments": "comment_count"}
+_SUMS = {
+    "total_views": "view_count",
+    "total_likes": "like_count",
+    "total_comments": "comment_count",
+}
 _COUNTED_ENTRIES = "entry_id bigint, batch_id bigint, ingestion_date date"
 
 

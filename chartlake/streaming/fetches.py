@@ -110,11 +110,11 @@ def _verdicts(events: DataFrame, minutes: int) -> DataFrame:
     """Judge each run whose start is among the events; pages of other runs wait for theirs."""
     due_at = F.timestamp_micros(F.unix_micros("run_ts") + minutes * 60_000_000)
     runs = (
-        events.where(F.isnotnull("run_ts"))
+        events.where(F.col("run_ts").isNotNull())
         .select("run_id", "chart_id", "run_ts", due_at.alias("due_at"))
         .distinct()
     )
-    pages = events.where(F.isnotnull("page_no")).select("run_id", "page_no", "logged_at", "outcome")
+    pages = events.where(F.col("page_no").isNotNull()).drop("chart_id", "run_ts")
     timely = (
         join_on_keys(pages, runs, ["run_id"])
         .where(F.col("logged_at").between(F.col("run_ts"), F.col("due_at")))

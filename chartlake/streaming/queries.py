@@ -49,7 +49,8 @@ def stream_daily_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the all-time channel totals current."""
-    return _follow(spark, data_dir, ChannelTotals).drop("first_landed_at", "last_landed_at", "bucket")
+    totals = _follow(spark, data_dir, ChannelTotals)
+    return totals.drop("first_landed_at", "last_landed_at", "bucket")
 
 
 def stream_most_liked(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def start(writer: DataStreamWriter, table: Table, interval: str | None) -> Strea
     taken all waiting input. The checkpoint lies inside the table, so neither outlives the other.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{table.path}/_checkpoint").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{table.path}/_checkpoint")
 
 
 def for_each_batch(

@@ -93,7 +93,8 @@ class TrendingSessions(RunningTable):
         numbered = days.withColumn("pause", pause).withColumn(
             "group", F.count_if(F.col("pause") > self.longest_pause_hours).over(in_order)
         )
-        return self._join(numbered).withColumn("last_week", week_start(utc_date(F.col("last_seen"))))
+        last_week = week_start(utc_date(F.col("last_seen")))
+        return self._join(numbered).withColumn("last_week", last_week)
 
     def _join(self, periods: DataFrame) -> DataFrame:
         joined = periods.groupBy(*self.moving_keys, "group").agg(

@@ -6,7 +6,6 @@ lists, so that cases which are rare in real data meet each other often.
 
 import datetime as dt
 import itertools
-import json
 import random
 
 from tests.building import at, category_file, landed_file, loaded, page, run, snapshot_path
@@ -102,7 +101,10 @@ def _items(draw: random.Random) -> list[dict]:
 def _files(draw: random.Random) -> list[dict]:
     snapshots = [snapshot_path(n, label) for n in (18, 20, 21) for label in ("050000", "", "x")]
     broken = itertools.cycle([*BROKEN_DOCUMENTS, '{"error": {"code": 403}}', "[]", " [ ] ", "[{}]"])
-    odd = {"statistics": {"viewCount": 12, "likeCount": 1.5}, "extra": {"on": True, "deep": {"a": 1}}}
+    odd = {
+        "statistics": {"viewCount": 12, "likeCount": 1.5},
+        "extra": {"on": True, "deep": {"a": 1}},
+    }
     rows = []
     for chart_id, path in itertools.product(CHARTS, snapshots + STRAY_PATHS):
         items = [_raw_item(draw) | (odd if draw.random() < 0.1 else {}) for _ in range(5)]

@@ -28,7 +28,7 @@ def item(video_id: str | None, views="100", likes="10", comments="1", **snippet)
     defaults = {"title": f"Title {video_id}", "channelTitle": "Studio", "categoryId": "1"}
     return {
         "id": video_id,
-        "snippet": {"channelId": "c1", "publishedAt": "2025-02-28T10:00:00Z", **defaults, **snippet},
+        "snippet": {"channelId": "c1", "publishedAt": "2025-02-28T10:00:00Z"} | defaults | snippet,
         "statistics": {"viewCount": views, "likeCount": likes, "commentCount": comments},
     }
 
@@ -51,7 +51,8 @@ def loaded(entry_id: int, run_ts: dt.datetime, raw: dict, **columns) -> dict:
 
 def landed_file(file_id: int, path: str, content: str | list, **columns) -> dict:
     """A row of ``bronze_files``."""
-    text = content if isinstance(content, str) else json.dumps(content, indent=2, ensure_ascii=False)
+    is_text = isinstance(content, str)
+    text = content if is_text else json.dumps(content, indent=2, ensure_ascii=False)
     defaults = {"chart_id": 1, "region_code": "PL", "landed_at": at(1)}
     return {"file_id": file_id, "file_path": path, "content": text, **defaults, **columns}
 
@@ -67,7 +68,9 @@ def run(run_id: int, run_ts: dt.datetime, chart_id: int = 1, region_code: str =
     return {"run_id": run_id, "run_ts": run_ts, "page_size": 50, **chart}
 
 
-def page(run_id: int, page_no: int, items: list | None, token: str | None = None, **columns) -> dict:
+def page(
+    run_id: int, page_no: int, items: list | None, token: str | None = None, **columns
+) -> dict:
     """A row of ``api_pages``."""
     fields = {"items": items, "nextPageToken": token}
     body = json.dumps({name: value for name, value in fields.items() if value is not None})

@@ -38,7 +38,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def data_files(table: Table, partition) -> set[str]:
     """The names of a partition's files, which change whenever it is written."""
-    names = {path.name for path in Path(table.path).glob(f"{table.partition_by}={partition}/part-*")}
+    folder = Path(table.path, f"{table.partition_by}={partition}")
+    names = {path.name for path in folder.glob("part-*")}
     assert names, f"partition {partition} has no files"
     return names
 

@@ -15,7 +15,8 @@ class Stopped(Exception):
 @contextmanager
 def stopped_before(owner, method: str, call: int = 1):
     """End the block just before the given call of a method; the result tells if that happened."""
-    original, calls, stop = getattr(owner, method), itertools.count(1), SimpleNamespace(happened=False)
+    original, calls = getattr(owner, method), itertools.count(1)
+    stop = SimpleNamespace(happened=False)
 
     def counted(*args, **kwargs):
         if next(calls) == call:

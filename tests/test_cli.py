@@ -35,7 +35,8 @@ def test_from_json_files_to_the_dashboard(spark, store, lake, tmp_path):
     assert rows_of(lake.daily_most_liked_video.read(), "video_title") == [("Title b",)]
     assert main(["catch-up", *files, "--lake", lake.root]) == 0
     assert rows_of(lake.daily_most_liked_video.read(), "video_title") == [("Title b",), ("żółć",)]
-    assert main(["dashboard", "--lake", lake.root, "--categories", "Songs", "--output", output]) == 0
+    selection = ["--categories", "Songs"]
+    assert main(["dashboard", "--lake", lake.root, *selection, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output).where("panel in ('line', 'leaderboard')")) == [
         ("leaderboard", None, "Studio", 300),
         ("line", day(1), "Songs", 100),

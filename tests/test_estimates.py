@@ -62,7 +62,8 @@ def test_view_quantiles(spark, data_dir):
 
 def assert_frequent_tags(result, counts: dict[str, int]) -> None:
     total, reported = sum(counts.values()), rows_of(result)
-    assert {tag for tag, count in counts.items() if count >= 0.002 * total} <= {r[0] for r in reported}
+    frequent = {tag for tag, count in counts.items() if count >= 0.002 * total}
+    assert frequent <= {row[0] for row in reported}
     for tag, estimate, total_count in reported:
         assert total_count == total and counts[tag] >= 0.0015 * total
         assert abs(estimate - counts[tag]) <= 0.0005 * total
@@ -75,7 +76,8 @@ def test_frequent_tags(spark, data_dir):
 
 def test_frequent_tags_in_a_vocabulary_far_larger_than_the_sketch(spark, settings):
     graded = F.floor(F.sqrt(F.col("id") * 7_919 % 90_000)).cast("string")
-    entries = spark.range(360_000).select(F.array(graded, F.concat(F.lit("rare"), "id")).alias("tags"))
+    tags = F.array(graded, F.concat(F.lit("rare"), "id"))
+    entries = spark.range(360_000).select(tags.alias("tags"))
     counts = dict(entries.select(F.explode("tags")).groupBy("col").count().collect())
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_frequent_tags(sketches.frequent_tags(entries), counts)
@@ -116,7 +118,11 @@ def test_tag_communities_are_consistent_and_repeatable(spark, awkward_dir, setti
     for tag, _, community, size in members:
         groups[community, size].append(tag)
     assert all((min(tags), len(tags)) == name for name, tags in groups.items())
-    with settings({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    other_plans = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(other_plans):
         assert rows_of(queries.tag_communities(spark, awkward_dir)) == members
 
 

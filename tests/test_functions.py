@@ -20,7 +20,8 @@ def applied(spark, function, texts) -> dict:
 
 def test_counters_are_trimmed_decimal_integers_of_64_bits(spark):
     valid = {"0": 0, " 12 ": 12, "\t\x0b007\f\r\n": 7, str(2**63 - 1): 2**63 - 1}
-    invalid = [None, "", " ", "n/a", "1,204", "12.4K", "1.0", "1e3", "1 2", "\x011", "١٢", str(2**63)]
+    invalid = [None, "", " ", "n/a", "1,204", "12.4K", "1.0", "1e3", "1 2", "\x011", "١٢"]
+    invalid += [str(2**63), "1\x7f"]
     expected = valid | dict.fromkeys(invalid)
     assert applied(spark, parsing.counter, expected) == expected
 
@@ -33,7 +34,8 @@ def test_only_real_dates_in_full_are_dates(spark):
 
 def test_instants_are_utc_unless_they_have_an_offset(spark, settings):
     ten = dt.datetime(2025, 3, 1, 10)
-    at_ten = ["2025-03-01T10:00:00Z", "2025-03-01T10:00:00", "2025-03-01T10:00Z", "2025-03-01 10:00"]
+    at_ten = ["2025-03-01T10:00:00Z", "2025-03-01T10:00:00", "2025-03-01T10:00Z"]
+    at_ten += ["2025-03-01 10:00"]
     with_offset = ["2025-03-01T12:00:00+02:00", "2025-03-01T04:30:00-0530", "2025-03-01T11:00+01"]
     invalid = [None, "", "now", "2025", "31/01/2025 18:00", "2025-02-30T10:00:00Z", "10:00:00"]
     expected = {
@@ -58,7 +60,8 @@ def test_a_run_just_before_midnight_keeps_its_utc_date_and_label(spark, settings
     run_ts = F.lit(at(2, 24) - dt.timedelta(microseconds=1))
     date, label = dates.utc_date(run_ts), dates.run_label(run_ts)
     with settings({"spark.sql.session.timeZone": "Europe/Warsaw"}):
-        named = spark.range(1).select(date, label, dates.run_start(date, label), dates.week_start(date))
+        start = dates.run_start(date, label)
+        named = spark.range(1).select(date, label, start, dates.week_start(date))
         monday = dt.date(2025, 2, 24)
         assert rows_of(named) == [(day(2), "235959", dt.datetime(2025, 3, 2, 23, 59, 59), monday)]
 

@@ -44,7 +44,8 @@ def land(inputs: Inputs, lake) -> list:
 
 
 def load(inputs: Inputs, lake, *args, **options) -> silver.SilverLoad:
-    return silver.run_silver(lake, inputs.table("bronze_files"), inputs.categories(), *args, **options)
+    files, categories = inputs.table("bronze_files"), inputs.categories()
+    return silver.run_silver(lake, files, categories, *args, **options)
 
 
 def backfill(inputs: Inputs, lake) -> None:
@@ -66,7 +67,7 @@ def bronze_lines(lake) -> list[str]:
 
 
 def gold_rows(lake) -> list[list[tuple]]:
-    tables = (lake.daily_category_performance, lake.channel_performance, lake.daily_most_liked_video)
+    tables = lake.daily_category_performance, lake.channel_performance, lake.daily_most_liked_video
     return [rows_of(table.read()) for table in tables]
 
 
@@ -78,7 +79,8 @@ class TestLanding:
         (line,) = bronze_lines(lake)
         assert "żółć 🎧" in line
         stored = json.loads(line)
-        assert (stored["item"], stored["run_label"], stored["is_complete"]) == (raw, "050000", False)
+        assert stored["item"] == raw
+        assert (stored["run_label"], stored["is_complete"]) == ("050000", False)
 
     def test_a_rerun_replaces_its_own_snapshots_only(self, inputs_of, lake):
         runs = [run(1, at(1)), run(2, at(1, 17)), run(3, at(1), chart_id=2), run(4, at(2))]
@@ -89,7 +91,8 @@ class TestLanding:
         after = bronze_lines(lake)
         assert (len(after), len(set(after) - set(before))) == (7, 1)
         landed = landing.read_snapshots(lake.spark, lake.bronze_root, [day(1)])
-        assert rows_of(landed.where("chart_id = 1 and run_label = '050000'"), "item.id") == [("new",)]
+        replaced = landed.where("chart_id = 1 and run_label = '050000'")
+        assert rows_of(replaced, "item.id") == [("new",)]
 
     def test_writes_nothing_without_items(self, inputs_of, lake):
         inputs = inputs_of(ingest_runs=[run(1, at(1)), run(2, at(2))], api_pages=[page(1, 0, [])])
@@ -308,7 +311,8 @@ class TestRunningTables:
         totals = incremental.ChannelTotals(lake)
         incremental.merge_arrivals(totals, inputs_of(bronze_items=history).entries(), None, day(2))
         for _ in range(2):
-            incremental.merge_arrivals(totals, inputs_of(bronze_items=new).entries(), day(2), day(3))
+            arrivals = inputs_of(bronze_items=new).entries()
+            incremental.merge_arrivals(totals, arrivals, day(2), day(3))
         assert rows_of(totals.changes_since(day(2))) == [
             ("", 1, 100, 10, "inserted"),
             ("Studio", 1, 100, 10, "unchanged"),

@@ -14,7 +14,8 @@ from tests.comparing import rows_of, select
 
 CUT = "((FROM newest) - 7)"
 DATED_VIDEOS = f"""(
-    SELECT *, video_id IN (SELECT video_id FROM entries WHERE ingestion_date <= {CUT}) IS TRUE AS is_old
+    SELECT *,
+           video_id IN (SELECT video_id FROM entries WHERE ingestion_date <= {CUT}) IS TRUE is_old
     FROM videos
 )"""
 
@@ -38,7 +39,8 @@ def test_category_classifier(spark, data_dir, has_patterns):
     videos = select(
         data_dir,
         f"""SELECT video_id, is_old,
-                   CASE WHEN category_id IN (SELECT category_id FROM categories) THEN category_id END
+                   CASE WHEN category_id IN (SELECT category_id FROM categories)
+                        THEN category_id END
             FROM {DATED_VIDEOS} ORDER BY 1""",
     )
     training = Counter(label for _, is_old, label in videos if is_old and label)
@@ -199,7 +201,8 @@ def test_later_rows_do_not_change_a_day_s_prediction(spark, awkward_dir, model,
             for column in ("view_count", "item_no")
         }
     )
-    before, after = (rows_of(model(rows).where(~is_later), prediction) for rows in (entries, altered))
+    before = rows_of(model(entries).where(~is_later), prediction)
+    after = rows_of(model(altered).where(~is_later), prediction)
     assert before and np.allclose(before, after, rtol=1e-9)
 
 
@@ -223,9 +226,12 @@ def test_likes_of_returned_videos_do_not_change_their_estimates(spark, sample_di
 
 def test_models_answer_without_anything_to_learn_from(spark, inputs_of):
     items = [loaded(number, at(number), item("a", title=None)) for number in (1, 2)]
-    data_dir = inputs_of(bronze_items=items, category_files=[category_file("PL", ("1", "Songs"))]).data_dir
+    categories = [category_file("PL", ("1", "Songs"))]
+    data_dir = inputs_of(bronze_items=items, category_files=categories).data_dir
     assert rows_of(queries.category_classifier(spark, data_dir)) == [("a", "1", None)]
-    assert rows_of(queries.next_day_views_forecast(spark, data_dir)) == [("a", day(1), 100, 100, 100)]
-    assert rows_of(queries.chart_dropout_prediction(spark, data_dir)) == [(1, day(1), "a", False, 0.5)]
+    forecast = queries.next_day_views_forecast(spark, data_dir)
+    assert rows_of(forecast) == [("a", day(1), 100, 100, 100)]
+    dropouts = queries.chart_dropout_prediction(spark, data_dir)
+    assert rows_of(dropouts) == [(1, day(1), "a", False, 0.5)]
     assert rows_of(queries.hidden_likes_estimate(spark, data_dir)) == [("a", 100, 10, 0)]
     assert rows_of(queries.channel_segments(spark, data_dir)) == [("c1", 1, 2, 1, 100, 0)]

@@ -42,7 +42,8 @@ def test_quantiles_are_exact_however_wide_the_brackets(spark, accuracy):
         None: np.array([4.0]),
     }
     rows = [(key, float(value)) for key, values in groups.items() for value in values]
-    values = spark.createDataFrame([*rows, ("smooth", None), ("nulls", None)], "key string, x double")
+    rows += [("smooth", None), ("nulls", None)]
+    values = spark.createDataFrame(rows, "key string, x double")
     fractions = {"least": 0, "median": 0.5, "p90": 0.9, "most": 1}
     result = exact_quantiles(values, ["key"], F.col("x"), fractions, accuracy).collect()
     assert {row[0]: list(row[1:]) for row in result} == {
@@ -88,7 +89,9 @@ def baskets() -> dict[str, list[str]]:
 
 @pytest.mark.parametrize("tile_size", [1, 3, 64])
 def test_tiles_count_each_pair_once(spark, baskets, tile_size):
-    pairs = Counter(p for items in baskets.values() for p in itertools.combinations(sorted(items), 2))
+    pairs = Counter(
+        pair for items in baskets.values() for pair in itertools.combinations(sorted(items), 2)
+    )
     counted = cooccurrence.count_pairs(memberships_of(spark, baskets, "basket"), tile_size)
     assert rows_of(counted) == sorted((*pair, count) for pair, count in pairs.items())
 
@@ -128,7 +131,8 @@ def test_communities_part_at_a_weak_link(spark):
 def test_many_equal_sets_all_find_one_another(spark):
     sets = {f"copy{number}": "abcde" for number in range(200)}
     sets |= {"near": "abcdefg", "apart": "vwxyz", "small": "abcd"}
-    nearest = {row.owner: row for row in nearest_sets(memberships_of(spark, sets, "owner"), 5).collect()}
+    found = nearest_sets(memberships_of(spark, sets, "owner"), 5)
+    nearest = {row.owner: row for row in found.collect()}
     assert nearest.pop("apart")[1:] == (None, None)
     assert nearest.pop("near").jaccard == pytest.approx(5 / 7)
     assert len(nearest) == 200

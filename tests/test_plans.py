@@ -70,7 +70,7 @@ def test_a_panel_reads_one_partition_of_gold(inputs, lake, plan_of):
     table = lake.daily_category_performance
     table.replace_all(gold.daily_category_performance(inputs.named_entries().limit(10)))
     plan = plan_of(panels.views_by_category(read_gold(table), day(1)))
-    assert re.search(r"DataFilters: \[isnotnull\(category_name#\d+\)\].*Filters: \[.*2025-03-01", plan)
+    assert re.search(r"PartitionFilters: \[.*2025-03-01.*\], PushedFilters", plan)
 
 
 def test_the_silver_job_s_date_reaches_the_scan_of_the_files(inputs, plan_of):

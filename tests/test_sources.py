@@ -91,7 +91,8 @@ def test_runs_are_followed_from_block_to_block_as_page_by_page(spark, block_size
     draw, rows, progress, offsets = random.Random(1), [], [], []
     outcomes = [pages.CONTINUES] * 25 + [pages.COMPLETE, "bad_json", pages.MISSING_PAGE]
     for run_id in range(60):
-        log = [(n, draw.choice(outcomes), draw.choice([0, 0, 1, 5])) for n in range(run_id % 20 + 2)]
+        length = run_id % 20 + 2
+        log = [(n, draw.choice(outcomes), draw.choice([0, 0, 1, 5])) for n in range(length)]
         logged = [entry for entry in log if entry[1] != pages.MISSING_PAGE]
         rows += [(run_id, *entry, f"v{entry[0]}") for entry in logged] * draw.choice([1, 2])
         stops = [(n, outcome) for n, outcome, _ in log if outcome != pages.CONTINUES]
@@ -99,7 +100,8 @@ def test_runs_are_followed_from_block_to_block_as_page_by_page(spark, block_size
         counts = [count for _, _, count in log[: end + (reason == pages.COMPLETE)]]
         filled = [n for n, count in enumerate(counts) if count]
         last_id = f"v{filled[-1]}" if filled else None
-        progress.append((run_id, len(counts), sum(counts), len(logged) - len(counts), reason, last_id))
+        ignored = len(logged) - len(counts)
+        progress.append((run_id, len(counts), sum(counts), ignored, reason, last_id))
         offsets += [(run_id, n, sum(counts[:n]), reason == pages.COMPLETE) for n in filled]
     columns = "run_id bigint, page_no int, outcome string, item_count int, last_video_id string"
     summaries = spark.createDataFrame(rows, columns)

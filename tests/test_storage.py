@@ -102,7 +102,8 @@ def test_a_changed_declaration_does_not_overwrite_the_stored_table(lake, frame):
 def test_a_job_that_fails_while_writing_leaves_the_old_rows(lake, frame, partition_by):
     table = lake.table("views", COLUMNS, partition_by)
     table.replace_all(frame(*STORED))
-    failing = F.when(F.col("views") == 2, F.raise_error(F.lit("out of luck"))).otherwise(F.col("views"))
+    failure = F.raise_error(F.lit("out of luck"))
+    failing = F.when(F.col("views") == 2, failure).otherwise(F.col("views"))
     with pytest.raises(PySparkException, match="out of luck"):
         table.replace_all(frame(*STORED).withColumn("views", failing))
     assert rows_of(table.read()) == STORED

@@ -15,7 +15,17 @@ from chartlake.storage.table import Table
 from chartlake.streaming import fetches, jobs, queries, tables
 from chartlake.streaming.runner import finish
 from tests.awkward import awkward_tables
-from tests.building import at, day, item, landed_file, loaded, page, run, snapshot_path, write_tables
+from tests.building import (
+    at,
+    day,
+    item,
+    landed_file,
+    loaded,
+    page,
+    run,
+    snapshot_path,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, data_files, rows_of
 from tests.stopping import stopped_before
 
@@ -82,7 +92,11 @@ def test_a_stream_with_an_interval_keeps_running(spark, lake, tmp_path):
 
 def test_a_late_sighting_joins_two_sessions_and_leaves_other_weeks_alone(feed, lake):
     sessions = tables.TrendingSessions(lake)
-    apart = [loaded(1, at(8), item("a")), loaded(2, at(11), item("a")), loaded(3, at(20), item("b"))]
+    apart = [
+        loaded(1, at(8), item("a")),
+        loaded(2, at(11), item("a")),
+        loaded(3, at(20), item("b")),
+    ]
     feed("trending-sessions", bronze_items=apart)
     assert rows_of(sessions.read(), "video_id", "sightings") == [("a", 1), ("a", 1), ("b", 1)]
     untouched = data_files(sessions.table, day(17))
