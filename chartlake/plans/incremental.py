@@ -5,11 +5,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.errors import WriteRefusedError
 from chartlake.functions.aggregates import checked_sum
 from chartlake.functions.dates import date_literal, utc_date, utc_midnight, week_start
 from chartlake.operators.sequences import versions
+from chartlake.storage.merge import merged_batches
 from chartlake.storage.running import RunningTable
 
+_EVER = "ever"
+
 
 class ChannelTotals(RunningTable):
     """All-time videos, views and likes per channel title, equal to a full recomputation."""
@@ -104,13 +108,18 @@ def merge_arrivals(
     """Merge, as one batch, the entries that landed from UTC date ``start`` up to before ``end``.
 
     Without a start the batch is all earlier history. The period is the batch's name, so it counts
-    once however often it is offered; periods must not overlap, and must be over when merged.
+    once however often it is offered. It must be over, and is refused if it overlaps another.
     """
+    batch = f"landed_{start or _EVER}_to_{end}"
+    target.require_sole_feed("landed")
+    for merged in merged_batches(target.table):
+        if merged != batch and _periods_overlap(merged, batch):
+            raise WriteRefusedError(f"{target.table.path}: {batch} overlaps the merged {merged}")
     landed_at = F.col("landed_at")
     arrivals = entries.where(landed_at < utc_midnight(date_literal(end)))
     if start is not None:
         arrivals = arrivals.where(landed_at >= utc_midnight(date_literal(start)))
-    target.merge(f"landed_{start or 'ever'}_to_{end}", target.seed(arrivals))
+    target.merge(batch, target.seed(arrivals))
 
 
 def title_history(entries: DataFrame) -> DataFrame:
@@ -124,3 +133,8 @@ def title_history(entries: DataFrame) -> DataFrame:
     )
     history = versions(observations, "video_id", "run_ts", tracked)
     return history.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def _periods_overlap(*batches: str) -> bool:
+    starts, ends = zip(*(batch.removeprefix("landed_").split("_to_") for batch in batches))
+    return all(start == _EVER or start < min(ends) for start in starts)

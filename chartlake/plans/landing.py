@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.dates import as_date, run_label, run_start, utc_date
 from chartlake.operators.frames import distinct_values
+from chartlake.operators.joins import join_on_keys
 from chartlake.sources.pages import (
     contributing_blocks,
     kept_pages,
@@ -22,7 +23,7 @@ from chartlake.sources.pages import (
     page_items,
     summarise_pages,
 )
-from chartlake.storage.merge import merge_batch
+from chartlake.storage.merge import finish_rewrite, rewrite_partitions
 from chartlake.storage.scratch import materialize
 from chartlake.storage.table import Table
 
@@ -41,10 +42,6 @@ def land_snapshots(runs: DataFrame, pages: DataFrame, bronze_root: str) -> list[
     if not dates:
         return dates
 
-    def replace_snapshots(stored: DataFrame, landed: DataFrame) -> DataFrame:
-        others = stored.join(wanted, list(SNAPSHOT_KEY), "left_anti")
-        return others.unionByName(landed)
-
     # An item that a variant cannot hold, such as one with a repeated key, is kept as JSON text.
     item = F.coalesce(F.try_parse_json("item"), F.col("item").cast("variant"))
     lines = page_items(pages, wanted).select(
@@ -55,7 +52,18 @@ def land_snapshots(runs: DataFrame, pages: DataFrame, bronze_root: str) -> list[
         "item_no",
         item.alias("item"),
     )
-    merge_batch(_bronze(runs.sparkSession, bronze_root), uuid.uuid4().hex, lines, replace_snapshots)
+
+    def replace_snapshots(stored: DataFrame) -> DataFrame:
+        snapshots = wanted.select(*SNAPSHOT_KEY).distinct()
+        return join_on_keys(stored, snapshots, SNAPSHOT_KEY, "left_anti").unionByName(lines)
+
+    bronze = _bronze(runs.sparkSession, bronze_root)
+    finish_rewrite(bronze)
+    if set(bronze.partitions()).isdisjoint(map(str, dates)):
+        # New dates, as on an ordinary day, hold nothing that a stop could lose: write them once.
+        bronze.replace_partitions(lines, dates)
+    else:
+        rewrite_partitions(bronze, uuid.uuid4().hex, dates, replace_snapshots)
     return dates
 
 

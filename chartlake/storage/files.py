@@ -1,10 +1,14 @@
 """Folder listings and small notes, on any file system that the session can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The Hadoop file system behind a path, with the session's credentials. It never deletes."""
+    """The Hadoop file system behind a path, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -54,5 +58,15 @@ class FileSystem:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder of a new name for the length of a block. Nothing else is ever deleted."""
+        folder = f"{parent}/job-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def _list(self, folder: str):
         return self._files.listStatus(self._path(folder)) if self.exists(folder) else []

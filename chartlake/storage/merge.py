@@ -7,7 +7,7 @@ batches lie in the table's ``_merge`` folder, which readers of the table ignore.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,6 @@ from chartlake.storage.table import Table
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def is_merged(table: Table, batch: str) -> bool:
-    """Whether the table already holds the batch of this name."""
-    return table.files.exists(f"{_receipts(table)}/{batch}")
-
-
 def merge_batch(
     table: Table, batch: str, changes: DataFrame, combine: Combine, moving_keys: Sequence[str] = ()
 ) -> None:
@@ -33,21 +28,52 @@ def merge_batch(
     column. Where a change can move a row to another partition, ``moving_keys`` names the columns
     by which its present partition is found.
     """
-    _publish_staged(table)
-    if is_merged(table, batch):
+    finish_rewrite(table)
+    if _is_merged(table, batch):
         return
     if _is_first_batch(table, batch):
         table.replace_all(combine(table.empty(), changes))
         table.files.write_note(f"{_receipts(table)}/{batch}")
         return
-    staging = _staging(table)
     with cached(changes):
         touched = _touched_partitions(table, changes, moving_keys)
-        merged = combine(table.read_partitions(touched), changes)
-        table.check_fit(merged)
-        merged.write.mode("overwrite").parquet(staging.path)
-    table.files.write_note(_manifest(table), json.dumps({"batch": batch, "partitions": touched}))
-    _publish_staged(table)
+        rewrite_partitions(table, batch, touched, lambda stored: combine(stored, changes))
+
+
+def rewrite_partitions(
+    table: Table, batch: str, values: Collection, rewrite: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace some partitions by ``rewrite(their rows)``, once for each batch name."""
+    finish_rewrite(table)
+    if _is_merged(table, batch):
+        return
+    rows = rewrite(table.read_partitions(values))
+    table.check_fit(rows)
+    rows.write.mode("overwrite").parquet(_staging(table).path)
+    manifest = {"batch": batch, "partitions": [str(value) for value in values]}
+    table.files.write_note(_manifest(table), json.dumps(manifest))
+    finish_rewrite(table)
+
+
+def finish_rewrite(table: Table) -> None:
+    """Copy staged rows into the table, unless that has been done to its end."""
+    note = table.files.read_note(_manifest(table))
+    if note is None:
+        return
+    staged = json.loads(note)
+    if not _is_merged(table, staged["batch"]):
+        table.replace_partitions(_staging(table).read(), staged["partitions"])
+        table.files.write_note(f"{_receipts(table)}/{staged['batch']}")
+
+
+def merged_batches(table: Table) -> list[str]:
+    """The names of the batches that a table holds, once a stopped merge has been finished."""
+    finish_rewrite(table)
+    return table.files.names(_receipts(table))
+
+
+def _is_merged(table: Table, batch: str) -> bool:
+    return table.files.exists(f"{_receipts(table)}/{batch}")
 
 
 def _is_first_batch(table: Table, batch: str) -> bool:
@@ -69,16 +95,6 @@ def _touched_partitions(table: Table, changes: DataFrame, moving_keys: Sequence[
     return [str(value) for value in distinct_values(touched, table.partition_by)]
 
 
-def _publish_staged(table: Table) -> None:
-    note = table.files.read_note(_manifest(table))
-    if note is None:
-        return
-    staged = json.loads(note)
-    if not is_merged(table, staged["batch"]):
-        table.replace_partitions(_staging(table).read(), staged["partitions"])
-        table.files.write_note(f"{_receipts(table)}/{staged['batch']}")
-
-
 def _staging(table: Table) -> Table:
     path = f"{table.path}/_merge/staged"
     return replace(table, path=path, partition_by=None, file_format="parquet")

@@ -4,8 +4,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 
+from chartlake.errors import WriteRefusedError
 from chartlake.storage.lake import Lake
-from chartlake.storage.merge import merge_batch
+from chartlake.storage.merge import merge_batch, merged_batches
 
 
 class RunningTable(ABC):
@@ -46,5 +47,14 @@ class RunningTable(ABC):
         """Fold a named batch into the partitions that it touches; a replay changes nothing."""
         merge_batch(self.table, batch, self.summarise(seeds), self._combine, self.moving_keys)
 
+    def require_sole_feed(self, feed: str) -> None:
+        """Refuse a second feed, which could bring the same entries under other batch names.
+
+        The name of a feed is the first word of its batches' names.
+        """
+        for batch in merged_batches(self.table):
+            if not batch.startswith(f"{feed}_"):
+                raise WriteRefusedError(f"{self.table.path} has another feed, which merged {batch}")
+
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self.fold(stored.unionByName(changes))

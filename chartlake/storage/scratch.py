@@ -2,15 +2,37 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.errors import SharedFolderError
+from chartlake.storage.files import FileSystem
+
+# A session setting, so that a job's threads and streams all see it.
+_JOB_FOLDER = "chartlake.jobFolder"
+
+
+@contextmanager
+def job_scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's working files in a folder of their own, which goes when the block ends.
+
+    Results are lazy and may read those files, so they must be stored within the block.
+    """
+    parent = _scratch_root(spark)
+    outer = spark.conf.get(_JOB_FOLDER, "")
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        spark.conf.set(_JOB_FOLDER, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_JOB_FOLDER, outer)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{_shared_folder(spark).rstrip('/')}/chartlake/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,6 +47,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _scratch_root(spark: SparkSession) -> str:
+    return spark.conf.get(_JOB_FOLDER, "") or f"{_shared_folder(spark).rstrip('/')}/chartlake"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:

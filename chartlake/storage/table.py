@@ -13,6 +13,8 @@ from chartlake.storage.files import FileSystem
 from chartlake.storage.scratch import materialize
 
 _SMALL_PARTITION_WRITERS = 16
+# A task can write to this many partitions and still leave files of a good size, without a shuffle.
+_PARTITIONS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -125,7 +127,8 @@ class Table:
                 f"{self.path}: a row with {self.partition_by} {foreign[0]} lies outside "
                 f"the partitions being replaced, {sorted(map(str, values))}"
             )
-        self._overwrite_partitions(self._clustered(rows) if len(values) > 1 else rows, values)
+        is_scattered = len(values) > _PARTITIONS_PER_TASK
+        self._overwrite_partitions(self._clustered(rows) if is_scattered else rows, values)
 
     def check_fit(self, rows: DataFrame) -> None:
         """Refuse rows whose columns or types differ from the declared or the stored ones."""

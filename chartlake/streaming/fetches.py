@@ -5,7 +5,7 @@ runs that it touched, from all that is logged about them. A replay only repeats
 which changes no verdict.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from chartlake.sources.pages import (
     summarise_pages,
 )
 from chartlake.storage.lake import Lake
+from chartlake.storage.log import BatchLog
 from chartlake.storage.merge import merge_batch
 from chartlake.storage.table import Table
 from chartlake.streaming.runner import for_each_batch
@@ -54,15 +55,14 @@ def stalled_runs(lake: Lake) -> Table:
 
 def release_runs(lake: Lake, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Write each run once, as soon as all its pages up to a final or a bad one have arrived."""
-    log, ended = lake.table("state/page_log", _PAGE_LOG), ended_runs(lake)
+    log, ended = BatchLog(lake, "state/page_log", _PAGE_LOG, "run_id"), ended_runs(lake)
 
     def release(summaries: DataFrame, batch_id: int) -> None:
         with cached(summaries.distinct()) as arrivals:
-            logged, id_range = _record(log, arrivals)
-            released = ended.read().where(id_range & (F.col("batch_id") < batch_id))
+            logged = log.record(arrivals, batch_id)
+            released = _known_ends(logged.where(F.col("batch_id") < batch_id))
             newly_ended = (
-                run_progress(page_blocks(logged))
-                .where(F.col("stop_reason") != MISSING_PAGE)
+                _known_ends(logged)
                 .join(released, "run_id", "left_anti")
                 .withColumn("is_complete", F.col("stop_reason") == COMPLETE)
                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -80,8 +80,11 @@ def watch_runs(
     Either stream may be ahead. An alert is withdrawn if a timely final page turns up after all,
     which an outer join of the two streams could not do.
     """
-    log, alerts = lake.table("state/run_event_log", _RUN_EVENT_LOG), stalled_runs(lake)
-    events = runs.unionByName(summarise_pages(pages), allowMissingColumns=True)
+    log = BatchLog(lake, "state/run_event_log", _RUN_EVENT_LOG, "run_id")
+    alerts = stalled_runs(lake)
+    starts = runs.select("run_id", "chart_id", "run_ts")
+    answers = summarise_pages(pages).select("run_id", "page_no", "logged_at", "outcome")
+    events = starts.unionByName(answers, allowMissingColumns=True)
 
     def revise(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
         stalled = verdicts.where("is_stalled").drop("is_stalled")
@@ -89,21 +92,14 @@ def watch_runs(
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrivals:
-            logged, _ = _record(log, arrivals)
-            merge_batch(alerts, f"stream_{batch_id}", _verdicts(logged, minutes), revise)
+            verdicts = _verdicts(log.record(arrivals, batch_id), minutes)
+            merge_batch(alerts, f"stream_{batch_id}", verdicts, revise)
 
-    return for_each_batch(events.select(log.schema.names), judge, alerts, interval)
+    return for_each_batch(events, judge, alerts, interval)
 
 
-def _record(log: Table, arrivals: DataFrame) -> tuple[DataFrame, Column]:
-    """Log the arrivals. Returns all that is logged about their runs, and the range of those runs.
-
-    Run ids rise over time, so a scan that is filtered by the range skips the older files.
-    """
-    log.append(arrivals)
-    id_range = F.col("run_id").between(*arrivals.agg(F.min("run_id"), F.max("run_id")).first())
-    touched = arrivals.select("run_id").distinct()
-    return join_on_keys(log.read().where(id_range), touched, ["run_id"], "left_semi"), id_range
+def _known_ends(summaries: DataFrame) -> DataFrame:
+    return run_progress(page_blocks(summaries)).where(F.col("stop_reason") != MISSING_PAGE)
 
 
 def _verdicts(events: DataFrame, minutes: int) -> DataFrame:

@@ -30,6 +30,7 @@ def keep_current(
     target: RunningTable, entries: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of entries into a running table, each batch exactly once."""
+    target.require_sole_feed("stream")
 
     def merge(seeds: DataFrame, batch_id: int) -> None:
         target.merge(f"stream_{batch_id}", seeds)

@@ -6,12 +6,18 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from chartlake.errors import InvalidDateError, NoSnapshotsError, UnreadableFileError
+from chartlake.errors import (
+    InvalidDateError,
+    NoSnapshotsError,
+    UnreadableFileError,
+    WriteRefusedError,
+)
 from chartlake.plans import daily, gold, incremental, landing, silver
 from chartlake.quality.audit import audit_gold
 from chartlake.quality.files import validate_files
 from chartlake.sources.inputs import Inputs
 from chartlake.sources.items import is_late
+from chartlake.storage.table import Table
 from tests.building import (
     at,
     category_file,
@@ -94,6 +100,18 @@ class TestLanding:
         replaced = landed.where("chart_id = 1 and run_label = '050000'")
         assert rows_of(replaced, "item.id") == [("new",)]
 
+    def test_the_next_landing_finishes_one_that_was_stopped(self, inputs_of, lake):
+        def land_run(run_id: int, run_ts) -> None:
+            pages = [page(run_id, 0, [item(f"v{run_id}")])]
+            land(inputs_of(ingest_runs=[run(run_id, run_ts)], api_pages=pages), lake)
+
+        land_run(1, at(1))
+        with stopped_before(Table, "replace_partitions") as stop:
+            land_run(2, at(1, 17))
+        land_run(3, at(2))
+        landed = landing.read_snapshots(lake.spark, lake.bronze_root, [day(1), day(2)])
+        assert stop.happened and rows_of(landed, "item.id") == [("v1",), ("v2",), ("v3",)]
+
     def test_writes_nothing_without_items(self, inputs_of, lake):
         inputs = inputs_of(ingest_runs=[run(1, at(1)), run(2, at(2))], api_pages=[page(1, 0, [])])
         assert land(inputs, lake) == []
@@ -318,3 +336,14 @@ class TestRunningTables:
             ("Studio", 1, 100, 10, "unchanged"),
             (None, 2, 200, 20, "updated"),
         ]
+
+    def test_a_period_that_overlaps_a_merged_one_is_refused(self, inputs_of, lake):
+        entries = inputs_of(bronze_items=[loaded(1, at(4), item("a"))]).entries()
+        totals = incremental.ChannelTotals(lake)
+        incremental.merge_arrivals(totals, entries, day(3), day(6))
+        for start, end in [(None, day(4)), (day(4), day(5)), (day(5), day(9)), (day(1), day(9))]:
+            with pytest.raises(WriteRefusedError, match="overlaps"):
+                incremental.merge_arrivals(totals, entries, start, end)
+        for start, end in [(None, day(3)), (day(6), day(7))]:
+            incremental.merge_arrivals(totals, entries, start, end)
+        assert rows_of(totals.read(), "total_videos") == [(1,)]

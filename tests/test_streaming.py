@@ -8,9 +8,11 @@ import pytest
 from chartlake.catalog import all_queries
 from chartlake.duckdb_sql import sql_of
 from chartlake.errors import WriteRefusedError
+from chartlake.plans.incremental import ChannelTotals, CurrentVideos, merge_arrivals
 from chartlake.plans.silver import backfill_silver
 from chartlake.sources.inputs import Inputs
 from chartlake.storage.lake import Lake
+from chartlake.storage.log import BatchLog
 from chartlake.storage.table import Table
 from chartlake.streaming import fetches, jobs, queries, tables
 from chartlake.streaming.runner import finish
@@ -121,6 +123,29 @@ def test_a_run_is_released_once_when_its_missing_page_arrives(feed, lake):
     assert rows_of(fetches.ended_runs(lake).read()) == [(1, True, 2, 2, "b", 1)]
 
 
+def test_packing_the_log_loses_no_page_even_if_it_is_stopped(feed, lake, monkeypatch):
+    monkeypatch.setattr(BatchLog, "batches_per_segment", 2)
+    for page_no in (1, 0):
+        feed("ended-runs", api_pages=[page(1, page_no, [item("a")], "more")])
+    with stopped_before(Table, "replace_partitions") as stop:
+        feed("ended-runs", api_pages=[page(1, 2, [item("b")])])
+    feed("ended-runs")
+    assert stop.happened
+    assert rows_of(fetches.ended_runs(lake).read()) == [(1, True, 3, 3, "b", 2)]
+    assert len(list(Path(lake.root).glob("state/page_log/segment=0/part-*"))) == 1
+
+
+def test_a_running_table_is_fed_by_periods_or_by_a_stream_but_not_both(feed, lake, inputs_of):
+    items = [loaded(1, at(1), item("a"))]
+    entries = inputs_of(bronze_items=items).entries()
+    merge_arrivals(ChannelTotals(lake), entries, None, day(2))
+    with pytest.raises(WriteRefusedError, match="another feed"):
+        feed("channel-totals", bronze_items=items)
+    feed("current-videos")
+    with pytest.raises(WriteRefusedError, match="another feed"):
+        merge_arrivals(CurrentVideos(lake), entries, None, day(2))
+
+
 def test_an_alert_is_withdrawn_when_a_timely_final_page_arrives_late(feed, lake):
     alerts = fetches.stalled_runs(lake)
     feed("stalled-runs", ingest_runs=[run(1, at(1))])
