@@ -10,19 +10,21 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.catalog import all_queries
-from chartlake.dashboard.view import dashboard_view
-from chartlake.errors import ChartlakeError
+from chartlake.dashboard.panels import WATCH_LINK_BASE
+from chartlake.dashboard.view import PANELS, Dashboard
+from chartlake.errors import ChartlakeError, InvalidDateError
 from chartlake.functions.dates import as_date
-from chartlake.plans import daily, gold, incremental, landing, silver
-from chartlake.quality.audit import audit_gold
+from chartlake.plans import daily, gold, incremental, landing, reports, silver
+from chartlake.quality import audit
 from chartlake.quality.files import validate_files
 from chartlake.session import build_session
-from chartlake.sources import landing_store
-from chartlake.sources.categories import category_lookup
 from chartlake.sources.inputs import Inputs
+from chartlake.sources.landing_store import LandingStore
 from chartlake.storage.lake import Lake
+from chartlake.storage.scratch import job_scratch_space, materialize
 from chartlake.streaming.jobs import STREAMS
 from chartlake.streaming.runner import finish
+from chartlake.streaming.silver import load_silver
 
 logger = logging.getLogger("chartlake")
 
@@ -38,13 +40,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if getattr(args, "region", None) and not args.store:
         parser.error("--region describes a --store")
+    if args.run is _stream and args.store and args.name != "silver":
+        parser.error("only the silver stream reads a --store")
     if args.run is _list:
         _list()
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
+    spark = build_session(args.master)
     try:
-        args.run(build_session(args.master), args)
+        with job_scratch_space(spark):
+            args.run(spark, args)
     except ChartlakeError as error:
         logger.error("%s", error)
         return 1
@@ -122,12 +128,23 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List the gold tables and dates that disagree with silver."""
     lake = Lake(spark, args.lake)
-    findings = audit_gold(lake, lake.silver.read())
-    _deliver(findings.where("stale_rows + missing_rows + surplus_rows > 0"), args)
+    findings = materialize(audit.disagreements(lake))
+    _deliver(findings, args)
+    if args.repair:
+        logger.info("refreshed %s", _listed(audit.repair_gold(lake, findings)))
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Compute reports from silver and publish them in gold."""
+    for name in args.names:
+        table = reports.publish_report(Lake(spark, args.lake), name, args.start, args.end)
+        logger.info("published %s", table.path)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the items that landed in a period into a running table."""
+    if args.end > dt.datetime.now(dt.UTC).date():
+        raise InvalidDateError(f"items can still land before {args.end}, and would never be merged")
     target = _MERGED_TABLES[args.table](Lake(spark, args.lake))
     incremental.merge_arrivals(target, Inputs(spark, args.data).entries(), args.start, args.end)
     logger.info("%s holds the arrivals before %s", target.table.path, args.end)
@@ -135,12 +152,22 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from arriving input, resuming where the last run stopped."""
-    finish(*STREAMS[args.name](Lake(spark, args.lake), Inputs(spark, args.data), args.interval))
+    lake = Lake(spark, args.lake)
+    if args.store:
+        store = _store(spark, args)
+        finish(*load_silver(lake, store.arriving_files(), store.categories(), args.interval))
+    else:
+        finish(*STREAMS[args.name](lake, Inputs(spark, args.data), args.interval))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Deliver the data of every dashboard panel."""
-    _deliver(dashboard_view(Lake(spark, args.lake), args.start, args.end, args.categories), args)
+    """Deliver the data of the whole dashboard, or of one panel."""
+    # Categories become the columns of the line chart, and some differ only in case.
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", "true")
+    lake = Lake(session, args.lake)
+    dashboard = Dashboard(lake, args.start, args.end, args.categories, args.link_base)
+    _deliver(PANELS[args.panel](dashboard), args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -149,23 +176,25 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _list() -> None:
-    """List the queries."""
+    """List the queries, and mark those that are also reports."""
     for name, query in all_queries().items():
-        print(f"{name:33}{_summary(query)}")
+        kind = "report" if name in reports.REPORTS else ""
+        print(f"{name:33}{kind:8}{_summary(query)}")
+
+
+def _store(spark: SparkSession, args: Namespace) -> LandingStore:
+    return LandingStore(spark, args.store, args.region, args.chart_id)
 
 
 def _files(spark: SparkSession, args: Namespace, date: dt.date | None = None) -> DataFrame:
-    if args.data:
-        return Inputs(spark, args.data).table("bronze_files")
-    if args.region:
-        return landing_store.read_chart_folder(spark, args.store, args.chart_id, args.region, date)
-    return landing_store.read_landing_store(spark, args.store, date)
+    if args.store:
+        return _store(spark, args).files(date)
+    return Inputs(spark, args.data).table("bronze_files")
 
 
 def _categories(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.data:
-        return Inputs(spark, args.data).categories()
-    return category_lookup(landing_store.read_category_files(spark, args.store))
+    source = _store(spark, args) if args.store else Inputs(spark, args.data)
+    return source.categories()
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -205,18 +234,25 @@ def _parser() -> ArgumentParser:
     command("catch-up", _catch_up, _file_options, _lake_option)
     backfill = command("backfill", _backfill, _data_option, _lake_option)
     backfill.add_argument("--strict", action="store_true", help="quarantine malformed items")
-    command("audit", _audit, _lake_option, _output_options)
+    check = command("audit", _audit, _lake_option, _output_options)
+    check.add_argument("--repair", action="store_true", help="then refresh those dates")
+    report = command("report", _report, _lake_option)
+    report.add_argument("names", nargs="+", choices=reports.REPORTS, metavar="NAME")
+    report.add_argument("--start", type=as_date, help="first date; by default the oldest")
+    report.add_argument("--end", type=as_date, help="last date; by default the newest")
     merge = command("merge", _merge, _data_option, _lake_option)
     merge.add_argument("table", choices=_MERGED_TABLES)
     merge.add_argument("--start", type=as_date, help="first UTC date; by default all history")
     merge.add_argument("--end", type=as_date, required=True, help="the UTC date after the last")
-    stream = command("stream", _stream, _data_option, _lake_option)
+    stream = command("stream", _stream, _file_options, _lake_option)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help='such as "5 minutes"; by default stop when caught up')
     dashboard = command("dashboard", _dashboard, _lake_option, _output_options)
     dashboard.add_argument("--start", type=as_date, help="by default a week before the end")
     dashboard.add_argument("--end", type=as_date, help="the snapshot date; by default the newest")
     dashboard.add_argument("--categories", nargs="*", help="names to keep; give none for no filter")
+    dashboard.add_argument("--panel", choices=PANELS, default="all")
+    dashboard.add_argument("--link-base", default=WATCH_LINK_BASE, help="precedes the card's id")
     query = command("query", _query, _data_option, _output_options)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     command("list", _list)

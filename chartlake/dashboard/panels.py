@@ -23,7 +23,7 @@ DEFAULT_DAYS_BACK = 7
 LEADERBOARD_SIZE = 10
 WATCH_LINK_BASE = "https://video.example/watch?v="
 
-_KPI_SOURCES = {
+KPI_SOURCES = {
     "total_views": "total_views",
     "total_likes": "total_likes",
     "trending_videos": "video_count",
@@ -32,7 +32,8 @@ _KPI_SOURCES = {
 
 def date_bounds(daily: DataFrame, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
     """The selectable dates and the default range within them; no row for an empty table."""
-    dates = daily.agg(F.collect_set("ingestion_date").alias("dates")).where(F.size("dates") > 0)
+    days = daily.select("ingestion_date").distinct()
+    dates = days.agg(F.collect_list("ingestion_date").alias("dates")).where(F.size("dates") > 0)
     default_start = F.date_sub(F.array_max("dates"), days_back)
     in_window = F.filter("dates", lambda date: date >= default_start)
     return dates.select(
@@ -60,7 +61,7 @@ def snapshot_kpis(daily: DataFrame, date: Date, selections: Mapping[str, Selecti
     def totals(name: str, categories: Selection) -> Column:
         sums = [
             sum_or_zero(F.when(_is_selected(categories), F.col(source))).alias(kpi)
-            for kpi, source in _KPI_SOURCES.items()
+            for kpi, source in KPI_SOURCES.items()
         ]
         return F.struct(F.lit(name).alias("selection"), *sums)
 

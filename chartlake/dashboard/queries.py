@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.dashboard import panels
+from chartlake.dashboard.changes import explain_view_changes
 from chartlake.dashboard.filter_totals import filter_totals
-from chartlake.dashboard.view import dashboard_view
+from chartlake.dashboard.view import Dashboard
 from chartlake.functions.dates import days_before
 from chartlake.operators.ranking import first_per_group
 from chartlake.plans import gold
@@ -27,7 +28,7 @@ def dashboard_default_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three gold tables for all dates, and fill every panel from them."""
     lake = Lake.scratch(spark)
     gold.rebuild_gold(lake, Inputs(spark, data_dir).named_entries())
-    return dashboard_view(lake)
+    return Dashboard(lake).view()
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +89,10 @@ def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_totals(Inputs(spark, data_dir).named_entries())
 
 
+def views_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the total views moved from each date to the next: growth, new videos, exits or reach."""
+    return explain_view_changes(Inputs(spark, data_dir).entries())
+
+
 def _daily(inputs: Inputs) -> DataFrame:
     return gold.daily_category_performance(inputs.named_entries())

@@ -1,4 +1,4 @@
-"""The dashboard job: every panel's data from the stored gold tables, as one long table."""
+"""The dashboard job: every panel's data from the stored gold tables."""
 
 import logging
 from functools import reduce
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.dashboard import panels
+from chartlake.errors import InvalidDateError
 from chartlake.functions.dates import as_date, date_literal, days_before
 from chartlake.functions.parsing import iso_date
 from chartlake.sources.items import newest_date
@@ -16,36 +17,92 @@ from chartlake.storage.table import Table
 logger = logging.getLogger(__name__)
 
 
-def dashboard_view(
-    lake: Lake,
-    start: panels.Date = None,
-    end: panels.Date = None,
-    categories: panels.Selection = None,
-) -> DataFrame:
-    """One row per ``panel``, ``ingestion_date`` and ``subject``, with its ``amount``.
+class Dashboard:
+    """A lake's dashboard under one date range and category selection.
 
     The end of the range is the snapshot date of the totals, the bars and the card. It defaults to
     the newest date in gold, and the start to a week before the end.
     """
-    daily = read_gold(lake.daily_category_performance)
-    end = newest_date(daily) if end is None else as_date(end)
-    start = days_before(end, panels.DEFAULT_DAYS_BACK) if start is None else as_date(start)
 
-    kpis = panels.snapshot_kpis(daily, end, {"current": categories}).unpivot(
-        "selection", ["total_views", "total_likes", "trending_videos"], "kpi", "total"
-    )
-    bars = panels.views_by_category(daily, end, categories).fillna(0)
-    lines = panels.category_lines(daily, start, end, categories)
-    card = panels.on_date(read_gold(lake.daily_most_liked_video), end)
-    leaders = panels.channel_leaderboard(read_gold(lake.channel_performance))
-    parts = [
-        _panel("kpi", kpis, date_literal(end), "kpi", "total"),
-        _panel("bar", bars, date_literal(end), "category_name", "total_views"),
-        _panel("line", lines, F.col("ingestion_date"), "category_name", "total_views"),
-        _panel("card", card, date_literal(end), "video_id", "like_count"),
-        _panel("leaderboard", leaders, date_literal(None), "channel_title", "total_views"),
-    ]
-    return reduce(DataFrame.union, parts)
+    def __init__(
+        self,
+        lake: Lake,
+        start: panels.Date = None,
+        end: panels.Date = None,
+        categories: panels.Selection = None,
+        link_base: str = panels.WATCH_LINK_BASE,
+    ):
+        self._lake, self._categories, self._link_base = lake, categories, link_base
+        self._daily = read_gold(lake.daily_category_performance)
+        self.end = newest_date(self._daily) if end is None else as_date(end)
+        default_start = days_before(self.end, panels.DEFAULT_DAYS_BACK)
+        self.start = default_start if start is None else as_date(start)
+        if self.end is not None and self.start > self.end:
+            raise InvalidDateError(f"the range starts on {self.start}, after its end {self.end}")
+
+    def dates(self) -> DataFrame:
+        """The dates that can be selected, and the default range."""
+        return panels.date_bounds(self._daily)
+
+    def options(self) -> DataFrame:
+        """The categories that can be selected."""
+        return panels.category_options(self._daily)
+
+    def totals(self) -> DataFrame:
+        """The headline totals of the snapshot date, with their labels."""
+        selections = {"current": self._categories}
+        return panels.snapshot_kpis(self._daily, self.end, selections).drop("selection")
+
+    def bars(self) -> DataFrame:
+        """The views per category on the snapshot date."""
+        return panels.views_by_category(self._daily, self.end, self._categories)
+
+    def card(self) -> DataFrame:
+        """The most liked video of the snapshot date, with its labels and link."""
+        most_liked = read_gold(self._lake.daily_most_liked_video)
+        return panels.most_liked_card(most_liked, self.end, self._link_base)
+
+    def lines(self) -> DataFrame:
+        """The daily views over the range, with a column per category."""
+        return panels.category_timeseries(self._daily, self.start, self.end, self._categories)
+
+    def leaderboard(self) -> DataFrame:
+        """The channels with the most views of all time, whatever the filters."""
+        return panels.channel_leaderboard(read_gold(self._lake.channel_performance))
+
+    def range_leaderboard(self) -> DataFrame:
+        """The channels with the most views under the filters, which takes silver."""
+        entries = self._lake.silver.read()
+        return panels.leaderboard_in_range(entries, self.start, self.end, self._categories)
+
+    def view(self) -> DataFrame:
+        """The whole page: an ``amount`` per ``panel``, ``ingestion_date`` and ``subject``."""
+        snapshot_date = date_literal(self.end)
+        kpis = self.totals().unpivot([], list(panels.KPI_SOURCES), "kpi", "total")
+        lines = panels.category_lines(self._daily, self.start, self.end, self._categories)
+        card = panels.on_date(read_gold(self._lake.daily_most_liked_video), self.end)
+        leaders = self.leaderboard()
+        parts = [
+            _panel("kpi", kpis, snapshot_date, "kpi", "total"),
+            _panel("bar", self.bars().fillna(0), snapshot_date, "category_name", "total_views"),
+            _panel("line", lines, F.col("ingestion_date"), "category_name", "total_views"),
+            _panel("card", card, snapshot_date, "video_id", "like_count"),
+            _panel("leaderboard", leaders, date_literal(None), "channel_title", "total_views"),
+        ]
+        return reduce(DataFrame.union, parts)
+
+
+PANELS = {
+    "all": Dashboard.view,
+    "dates": Dashboard.dates,
+    "options": Dashboard.options,
+    "totals": Dashboard.totals,
+    "bars": Dashboard.bars,
+    "card": Dashboard.card,
+    "lines": Dashboard.lines,
+    "leaderboard": Dashboard.leaderboard,
+    "range-leaderboard": Dashboard.range_leaderboard,
+}
 
 
 def read_gold(table: Table) -> DataFrame:

@@ -10,7 +10,11 @@ class InvalidDateError(ChartlakeError, ValueError):
 
 
 class NoSnapshotsError(ChartlakeError):
-    """The landing store has no snapshot for the date that a job should process."""
+    """There is no snapshot of the dates that a job should process."""
+
+
+class NoCategoriesError(ChartlakeError):
+    """The landing store has no category list, so that every video would be uncategorised."""
 
 
 class UnreadableFileError(ChartlakeError):

@@ -1 +1 @@
-"""The batch jobs that fill the lake: landing, silver, gold, the daily chain and its repairs."""
+"""The batch jobs that fill the lake: landing, silver, gold, reports and the daily chain."""

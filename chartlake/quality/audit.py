@@ -4,6 +4,7 @@ The gold job refreshes one date at a time. A skipped run, a reloaded silver date
 leaves gold wrong without any job failing, and this is where that shows.
 """
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -34,6 +35,24 @@ def audit_gold(lake: Lake, entries: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, audits)
 
 
+def disagreements(lake: Lake) -> DataFrame:
+    """The lines of the audit at which gold differs from the lake's own silver."""
+    wrong_rows = F.col("stale_rows") + F.col("missing_rows") + F.col("surplus_rows")
+    return audit_gold(lake, lake.silver.read()).where(wrong_rows > 0)
+
+
+def repair_gold(lake: Lake, findings: DataFrame) -> list[dt.date]:
+    """Refresh gold for the dates that some disagreements name, and return those dates.
+
+    Without findings nothing is written. With any, the channel table is rebuilt too.
+    """
+    named = [row[0] for row in findings.select("ingestion_date").distinct().collect()]
+    dates = sorted(filter(None, named))
+    if named:
+        gold.refresh_gold(lake, dates)
+    return dates
+
+
 def _audit(table: Table, expected: DataFrame, keys: list[str]) -> DataFrame:
     row = F.struct(*table.schema.names)
     stored, due = table.read().select(*keys, row.alias("stored")), row.alias("due")

@@ -1,6 +1,6 @@
 """Checks on the entries themselves: what is missing from them, and what the dashboard loses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions.aggregates import sum_or_zero
@@ -52,3 +52,28 @@ def unlisted_categories(entries: DataFrame, categories: DataFrame) -> DataFrame:
         .select(*unlisted.columns, "listed_elsewhere")
         .fillna({"listed_elsewhere": False})
     )
+
+
+def name_conflicts(entries: DataFrame) -> DataFrame:
+    """The category ids and names in use that do not match one to one, with the views at stake.
+
+    Gold groups by name. So it splits an id that regions name differently over several lines of the
+    dashboard, and merges the ids that share a name into one.
+    """
+    category = ["category_id", "category_name"]
+    return (
+        entries.where(F.col("category_name").isNotNull())
+        .groupBy(category)
+        .agg(
+            F.count_distinct("region_code").alias("regions"),
+            F.count("*").alias("row_count"),
+            sum_or_zero("view_count").alias("total_views"),
+        )
+        .withColumns(
+            {
+                "names_of_id": F.count("*").over(Window.partitionBy("category_id")),
+                "ids_of_name": F.count("*").over(Window.partitionBy("category_name")),
+            }
+        )
+        .where(F.greatest("names_of_id", "ids_of_name") > 1)
+    )

@@ -7,16 +7,40 @@ from chartlake.functions.aggregates import sum_or_zero
 from chartlake.functions.dates import date_array, utc_date
 from chartlake.operators.frames import distinct_values
 from chartlake.quality.reruns import CHART_DAY
-from chartlake.sources.pages import MISSING_PAGE, page_blocks, run_progress, summarise_pages
+from chartlake.sources.pages import (
+    COMPLETE,
+    MISSING_PAGE,
+    page_blocks,
+    run_progress,
+    summarise_pages,
+)
+
+_PAGE_COUNTS = ("pages_kept", "items_kept", "pages_ignored")
 
 
 def run_status(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Per run, the pages and items that it keeps and why it stopped. Page 0 may be missing too."""
-    counts = ["pages_kept", "items_kept", "pages_ignored"]
+    return _with_progress(runs, pages).select("run_id", *_PAGE_COUNTS, "stop_reason")
+
+
+def reliability(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per date and region, the runs that stopped for each reason, and their share of all.
+
+    ``partial_runs`` stopped early with some items. They do the most harm, since they are landed and
+    then look like a short chart.
+    """
+    date = utc_date(F.col("run_ts")).alias("ingestion_date")
+    is_partial = (F.col("stop_reason") != COMPLETE) & (F.col("items_kept") > 0)
+    all_runs = F.sum("runs").over(Window.partitionBy("ingestion_date", "region_code"))
     return (
-        runs.join(run_progress(page_blocks(summarise_pages(pages))), "run_id", "left")
-        .select("run_id", *counts, "stop_reason")
-        .fillna({**dict.fromkeys(counts, 0), "stop_reason": MISSING_PAGE})
+        _with_progress(runs, pages)
+        .groupBy(date, "region_code", "stop_reason")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(is_partial).alias("partial_runs"),
+            F.sum("items_kept").alias("items_kept"),
+        )
+        .withColumn("run_share", F.col("runs") / all_runs)
     )
 
 
@@ -84,3 +108,9 @@ def landing_delays(entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), sum_or_zero("view_count").alias("total_views"))
         .withColumn("landed_share", landed_so_far / F.sum("row_count").over(day))
     )
+
+
+def _with_progress(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    progress = run_progress(page_blocks(summarise_pages(pages)))
+    without_pages = {**dict.fromkeys(_PAGE_COUNTS, 0), "stop_reason": MISSING_PAGE}
+    return runs.join(progress, "run_id", "left").fillna(without_pages)

@@ -15,6 +15,12 @@ def fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.run_status(inputs.table("ingest_runs"), inputs.table("api_pages"))
 
 
+def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's fetches in a region completed, and what stopped the others."""
+    inputs = Inputs(spark, data_dir)
+    return fetches.reliability(inputs.table("ingest_runs"), inputs.table("api_pages"))
+
+
 def ingest_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a chart's ingest delivered nothing."""
     return fetches.schedule_gaps(Inputs(spark, data_dir).table("bronze_items"))
@@ -57,6 +63,11 @@ def unlisted_category_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.unlisted_categories(inputs.entries(), inputs.categories())
 
 
+def category_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that the dashboard splits or merges because of how regions name them."""
+    return entries.name_conflicts(Inputs(spark, data_dir).named_entries())
+
+
 def silver_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chart's last run of every date, with each video once."""
     return reruns.final_charts(Inputs(spark, data_dir).entries())

@@ -5,13 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # No result depends on these, so the library also runs in a session that the caller built.
-# Adaptive execution is what splits the partitions of hot keys in joins and writes.
+# Adaptive execution is what splits the partitions of hot keys in joins and writes. Without
+# isolated artifacts, and with a larger cache, the batches of a stream reuse their generated code.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -3,12 +3,24 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from chartlake.schemas import INPUT_TABLES
 from chartlake.sources.categories import category_lookup, with_category_name
 from chartlake.sources.items import flatten_items
 from chartlake.storage.files import FileSystem
 
+BATCH_BYTES = 256 * 2**30
+
+
+def stream_reader(
+    spark: SparkSession, columns: str, batch_bytes: int = BATCH_BYTES
+) -> DataStreamReader:
+    """A reader that takes every file, however old, in batches of about ``batch_bytes``."""
+    reader = spark.readStream.schema(columns)
+    # By default Spark passes over a file whose time stamp is a week behind the newest.
+    return reader.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -19,7 +31,7 @@ class Inputs:
 
     spark: SparkSession
     data_dir: str
-    batch_bytes: int = 256 * 2**30
+    batch_bytes: int = BATCH_BYTES
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -27,9 +39,7 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files."""
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        # By default Spark passes over a file whose time stamp is a week behind the newest.
-        reader = reader.options(maxFileAge="36500d", maxBytesPerTrigger=self.batch_bytes)
+        reader = stream_reader(self.spark, INPUT_TABLES[name], self.batch_bytes)
         path = self._path(name)
         if FileSystem(self.spark, path).is_folder(path):
             return reader.parquet(path)

@@ -7,78 +7,85 @@ underscore.
 """
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from chartlake.errors import NoSnapshotsError
+from chartlake.errors import NoCategoriesError, NoSnapshotsError
+from chartlake.sources.categories import category_lookup
+from chartlake.sources.inputs import stream_reader
 from chartlake.storage.files import FileSystem
 
 _CATEGORY_FILE_SUFFIX = "_category_id.json"
 _REGION_CHART_AND_PATH = r"\A([^/]+)/(\d{1,18})/(.+)\z"
+_OBJECTS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_chart_folder(
-    spark: SparkSession, root: str, chart_id: int, region_code: str, date: dt.date | None = None
-) -> DataFrame:
-    """The files of a store that holds one chart, with its date folders directly below ``root``.
+@dataclass(frozen=True)
+class LandingStore:
+    """Snapshots as ``REGION/CHART_ID/YYYY-MM-DD/FILE``, with ``REGION_category_id.json`` on top.
 
-    With a ``date``, only that folder is listed.
+    Given a ``region_code``, the store holds a single chart, whose date folders lie on top too.
     """
-    objects = _read_objects(spark, root, root, date)
-    return _as_file_rows(objects, F.lit(chart_id), F.lit(region_code), F.col("path"))
 
-
-def read_landing_store(spark: SparkSession, root: str, date: dt.date | None = None) -> DataFrame:
-    """The files of a store with many charts, laid out as ``REGION/CHART_ID/YYYY-MM-DD/FILE``.
-
-    With a ``date``, only the charts' folders of that date are listed.
-    """
-    region_code, chart_id, file_path = (
-        F.regexp_extract("path", _REGION_CHART_AND_PATH, group) for group in (1, 2, 3)
-    )
-    objects = _read_objects(spark, root, f"{root}/*/*", date)
-    in_charts = objects.where(F.col("path").rlike(_REGION_CHART_AND_PATH))
-    return _as_file_rows(in_charts, chart_id, region_code, file_path)
-
-
-def read_category_files(spark: SparkSession, root: str) -> DataFrame:
-    """The category lists ``REGION_category_id.json`` directly below ``root``."""
-    file_name = F.col("_metadata.file_name")
-    return spark.read.text(f"{root}/*{_CATEGORY_FILE_SUFFIX}", wholetext=True).select(
-        F.substring_index(file_name, _CATEGORY_FILE_SUFFIX, 1).alias("region_code"),
-        file_name.alias("file_name"),
-        F.col("value").alias("content"),
-    )
-
-
-def _read_objects(spark: SparkSession, root: str, charts: str, date: dt.date | None) -> DataFrame:
-    """All files, or those of a date in the ``charts`` folders, with their paths below the root."""
-    folders = f"{charts}/{date}" if date else root
-    try:
-        objects = spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        wanted = f" for {date}" if date else ""
-        raise NoSnapshotsError(f"no snapshot file{wanted}: {folders} does not exist") from error
-    prefix = f"{FileSystem(spark, root).qualified(root).rstrip('/')}/"
-    return objects.select(
-        F.substr("_metadata.file_path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string"),
-    )
-
-
-def _as_file_rows(
-    objects: DataFrame, chart_id: Column, region_code: Column, file_path: Column
-) -> DataFrame:
-    return objects.select(
-        F.xxhash64(chart_id.cast("string"), file_path).alias("file_id"),
-        chart_id.try_cast("bigint").alias("chart_id"),
-        region_code.alias("region_code"),
-        file_path.alias("file_path"),
-        "landed_at",
-        "content",
-    )
+    spark: SparkSession
+    root: str
+    region_code: str | None = None
+    chart_id: int = 1
+
+    def files(self, date: dt.date | None = None) -> DataFrame:
+        """The stored files. With a ``date``, only the folders of that date are listed."""
+        charts = self.root if self.region_code else f"{self.root}/*/*"
+        return self._load(self.spark.read, f"{charts}/{date}" if date else self.root, date)
+
+    def arriving_files(self) -> DataFrame:
+        """The files as a stream. Each is taken once, so it must be whole when it gets its name."""
+        return self._load(stream_reader(self.spark, _OBJECTS), self.root)
+
+    def categories(self) -> DataFrame:
+        """The lookup of category names by region and id."""
+        names = FileSystem(self.spark, self.root).names(self.root)
+        if not any(name.endswith(_CATEGORY_FILE_SUFFIX) for name in names):
+            raise NoCategoriesError(f"{self.root} holds no REGION{_CATEGORY_FILE_SUFFIX}")
+        texts = self.spark.read.text(f"{self.root}/*{_CATEGORY_FILE_SUFFIX}", wholetext=True)
+        file_name = F.col("_metadata.file_name")
+        category_files = texts.select(
+            F.substring_index(file_name, _CATEGORY_FILE_SUFFIX, 1).alias("region_code"),
+            file_name.alias("file_name"),
+            F.col("value").alias("content"),
+        )
+        return category_lookup(category_files)
+
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, folders: str, date: dt.date | None = None
+    ) -> DataFrame:
+        try:
+            objects = reader.load(folders, format="binaryFile", recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            wanted = f" for {date}" if date else ""
+            raise NoSnapshotsError(f"no snapshot file{wanted}: {folders} does not exist") from error
+        return self._as_file_rows(objects)
+
+    def _as_file_rows(self, objects: DataFrame) -> DataFrame:
+        prefix = f"{FileSystem(self.spark, self.root).qualified(self.root).rstrip('/')}/"
+        path = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
+        if self.region_code:
+            region_code, chart_id, file_path = F.lit(self.region_code), F.lit(self.chart_id), path
+        else:
+            objects = objects.where(path.rlike(_REGION_CHART_AND_PATH))
+            region_code, chart_id, file_path = (
+                F.regexp_extract(path, _REGION_CHART_AND_PATH, group) for group in (1, 2, 3)
+            )
+        return objects.select(
+            F.xxhash64(chart_id.cast("string"), file_path).alias("file_id"),
+            chart_id.try_cast("bigint").alias("chart_id"),
+            region_code.alias("region_code"),
+            file_path.alias("file_path"),
+            F.col("modificationTime").alias("landed_at"),
+            F.col("content").cast("string"),
+        )

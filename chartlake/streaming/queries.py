@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.plans.incremental import ChannelTotals
+from chartlake.plans.incremental import ChannelTotals, CurrentVideos
 from chartlake.sources.inputs import Inputs
 from chartlake.storage.lake import Lake
 from chartlake.storage.running import RunningTable
@@ -53,6 +53,11 @@ def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.drop("first_landed_at", "last_landed_at", "bucket")
 
 
+def stream_current_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one current row per video, which a late snapshot never overwrites."""
+    return _follow(spark, data_dir, CurrentVideos).drop("entry_id", "last_week")
+
+
 def stream_most_liked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each region's most liked video of the day current."""
     return _follow(spark, data_dir, tables.RegionLeaders).drop("entry_id")

@@ -1,15 +1,18 @@
 """The commands, as a scheduler would call them."""
 
+import datetime as dt
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chartlake.catalog import all_queries
 from chartlake.cli import main
 from chartlake.plans.incremental import ChannelTotals
+from chartlake.storage.scratch import scratch_folder
 from tests.building import at, category_file, day, item, loaded, page, run, snapshot_path
-from tests.comparing import rows_of
+from tests.comparing import data_files, rows_of
 
 
 @pytest.fixture
@@ -44,6 +47,62 @@ def test_from_json_files_to_the_dashboard(spark, store, lake, tmp_path):
     ]
 
 
+def test_each_panel_comes_in_its_own_shape(spark, store, lake, tmp_path):
+    names = category_file("PL", ("1", "Songs"), ("2", "songs"))
+    Path(store, names["file_name"]).write_text(names["content"])
+    Path(store, snapshot_path(2, "170000")).write_text(json.dumps([item("c", categoryId="2")]))
+    assert main(["catch-up", "--store", store, "--region", "PL", "--lake", lake.root]) == 0
+
+    def panel(name: str, *options: str) -> list[tuple]:
+        output = str(tmp_path / name)
+        command = ["dashboard", "--lake", lake.root, "--panel", name, "--output", output]
+        assert main([*command, *options]) == 0
+        return sorted(tuple(row.values()) for row in pq.read_table(output).to_pylist())
+
+    assert panel("dates") == [(day(1), day(2), dt.date(2025, 2, 23), day(1), 2)]
+    assert panel("options") == [("Songs", 1), ("songs", 2)]
+    assert panel("totals", "--categories", "Songs") == [(200, 109, 2, "200", "109")]
+    assert panel("bars", "--end", "2025-03-01") == [("Songs", 100)]
+    assert panel("card", "--link-base", "https://tv.example/") == [
+        ("March 02, 2025", "b", "Title b", "Studio", "99", "https://tv.example/b")
+    ]
+    assert panel("lines") == [(day(1), 100, 0), (day(2), 200, 100)]
+    assert panel("leaderboard") == [(1, "Studio", 4, 400, 129)]
+    assert panel("range-leaderboard", "--start", "2025-03-02") == [(1, "Studio", 3, 300, 119)]
+
+
+def test_silver_streams_from_a_store_and_gold_is_repaired_behind_it(spark, store, lake):
+    stream = ["stream", "silver", "--store", store, "--region", "PL", "--lake", lake.root]
+    repair = ["audit", "--lake", lake.root, "--repair"]
+    assert (main(stream), main(repair)) == (0, 0)
+    untouched = data_files(lake.daily_category_performance, day(2))
+    Path(store, snapshot_path(1, "170000")).write_text(json.dumps([item("late")]))
+    Path(store, snapshot_path(2, "170000")).write_text(" ")
+    assert (main(stream), main(repair)) == (0, 0)
+    assert rows_of(lake.daily_category_performance.read(), "video_count") == [(2,), (2,)]
+    assert rows_of(lake.channel_performance.read(), "total_videos") == [(4,)]
+    assert rows_of(lake.quarantined_files.read(), "reason") == [("blank",)]
+    assert data_files(lake.daily_category_performance, day(2)) == untouched
+
+
+def test_reports_are_published_and_leave_no_working_files(spark, store, lake):
+    assert main(["catch-up", "--store", store, "--region", "PL", "--lake", lake.root]) == 0
+    shared = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+    before = set(shared.iterdir())
+    command = ["report", "time_to_trend", "consensus_chart", "--lake", lake.root]
+    assert main([*command, "--start", "2025-03-02"]) == 0
+    assert main([*command, "--start", "2025-03-03"]) == 1
+    chart = spark.read.parquet(f"{lake.root}/gold/reports/consensus_chart")
+    assert rows_of(chart, "ingestion_date", "video_id") == [(day(2), "a"), (day(2), "b")]
+    assert set(shared.iterdir()) == before
+
+
+def test_a_period_that_is_not_over_is_not_merged(spark, lake, caplog):
+    folders = ["--data", "unused", "--lake", lake.root]
+    assert main(["merge", "channel-totals", "--end", "2999-01-01", *folders]) == 1
+    assert "can still land" in caplog.text
+
+
 def test_jobs_on_input_tables(inputs_of, lake):
     data_dir = inputs_of(
         bronze_items=[loaded(1, at(1), item("a")), loaded(2, at(1), item("b", views="n/a"))],

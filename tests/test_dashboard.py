@@ -1,14 +1,17 @@
 """The dashboard under chosen filters, and over damaged gold tables."""
 
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
 from chartlake import schemas
-from chartlake.dashboard import panels
-from chartlake.dashboard.view import dashboard_view, read_gold
+from chartlake.dashboard import panels, queries
+from chartlake.dashboard.view import Dashboard, read_gold
+from chartlake.errors import InvalidDateError
 from tests.building import day
-from tests.comparing import rows_of
+from tests.comparing import rows_of, select
 
 DAILY = [
     (day(1), "Songs", 1, 1, 0, 1),
@@ -59,7 +62,7 @@ def test_the_card_takes_a_date_and_a_link_base(spark):
 
 def test_the_view_follows_the_chosen_range_and_categories(daily, lake):
     lake.daily_category_performance.replace_all(daily)
-    view = dashboard_view(lake, "2025-03-01", "2025-03-02", ["Songs", "D.I.Y."])
+    view = Dashboard(lake, "2025-03-01", "2025-03-02", ["Songs", "D.I.Y."]).view()
     assert panel(view, "bar") == [(day(2), "D.I.Y.", 10)]
     assert panel(view, "line") == [
         (day(1), "D.I.Y.", 0),
@@ -70,7 +73,7 @@ def test_the_view_follows_the_chosen_range_and_categories(daily, lake):
 
 
 def test_missing_tables_are_reported_and_leave_zero_totals(lake, caplog):
-    assert rows_of(dashboard_view(lake), "panel", "amount") == [("kpi", 0)] * 3
+    assert rows_of(Dashboard(lake).view(), "panel", "amount") == [("kpi", 0)] * 3
     assert caplog.text.count("is missing") == 3
 
 
@@ -80,4 +83,18 @@ def test_an_unreadable_gold_date_is_null_and_never_the_newest(daily, lake):
     Path(table.path, f"ingestion_date={day(9)}").rename(Path(table.path, "ingestion_date=9999"))
     dates = read_gold(table).select("ingestion_date").distinct()
     assert rows_of(dates) == [(day(1),), (day(2),), (None,)]
-    assert panel(dashboard_view(lake), "bar") == [(day(2), "D.I.Y.", 10)]
+    assert panel(Dashboard(lake).view(), "bar") == [(day(2), "D.I.Y.", 10)]
+
+
+def test_a_range_that_ends_before_it_starts_is_refused(lake):
+    with pytest.raises(InvalidDateError, match="after its end"):
+        Dashboard(lake, day(2), day(1))
+
+
+def test_the_causes_add_up_to_each_change_in_total_views(spark, awkward_dir):
+    explained = Counter()
+    for row in queries.views_change_breakdown(spark, awkward_dir).collect():
+        explained[row.ingestion_date] += row.views_change
+    sql = "SELECT ingestion_date, sum(view_count) FROM entries GROUP BY ALL ORDER BY ALL"
+    steps = pairwise(select(awkward_dir, sql))
+    assert explained == {date: total - before for (_, before), (date, total) in steps}

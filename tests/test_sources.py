@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.errors import NoSnapshotsError
+from chartlake.errors import NoCategoriesError, NoSnapshotsError
 from chartlake.quality.fetches import run_status
-from chartlake.sources import landing_store, pages
+from chartlake.sources import pages
 from chartlake.sources.documents import with_document
 from chartlake.sources.items import flatten_items
+from chartlake.sources.landing_store import LandingStore
 from chartlake.sources.snapshots import file_items, files_of_dates, parse_files, snapshot_dates
 from tests.building import at, category_file, day, item, landed_file, page, run, snapshot_path
 from tests.comparing import rows_of
@@ -117,13 +118,13 @@ def test_a_store_of_many_charts_is_read_from_its_folders(spark, tmp_path):
     for path in (f"PL/7/{snapshot_path(2)}", "DE/8/9999/trending_videos_1.json", "readme.txt"):
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_text("[\n]")
-    files = landing_store.read_landing_store(spark, str(root))
+    files = LandingStore(spark, str(root)).files()
     assert rows_of(files, "chart_id", "region_code", "file_path", "content") == [
         (7, "PL", snapshot_path(2), "[\n]"),
         (8, "DE", "9999/trending_videos_1.json", "[\n]"),
     ]
     assert snapshot_dates(files) == [day(2)]
-    of_one_date = landing_store.read_landing_store(spark, str(root), day(2))
+    of_one_date = LandingStore(spark, str(root)).files(day(2))
     assert len(of_one_date.inputFiles()) == 1
     assert rows_of(of_one_date) == rows_of(files.where("chart_id = 7"))
 
@@ -132,11 +133,16 @@ def test_only_the_files_of_the_wanted_date_are_opened(spark, tmp_path):
     for number in (1, 2):
         (tmp_path / snapshot_path(number)).parent.mkdir()
         (tmp_path / snapshot_path(number)).write_text(f"[{number}]")
-    files = landing_store.read_chart_folder(spark, str(tmp_path), 1, "PL")
+    files = LandingStore(spark, str(tmp_path), "PL").files()
     (tmp_path / snapshot_path(1)).unlink()
     assert rows_of(files_of_dates(files, [day(2)]), "content") == [("[2]",)]
 
 
 def test_a_missing_store_is_reported(spark, tmp_path):
     with pytest.raises(NoSnapshotsError, match="does not exist"):
-        landing_store.read_landing_store(spark, str(tmp_path / "absent"))
+        LandingStore(spark, str(tmp_path / "absent")).files()
+
+
+def test_a_store_without_category_lists_is_reported(spark, tmp_path):
+    with pytest.raises(NoCategoriesError, match="holds no REGION_category_id.json"):
+        LandingStore(spark, str(tmp_path)).categories()
