@@ -1,12 +1,14 @@
 """How videos enter, climb, stay on and leave the charts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.analytics.per_video import identified
 from chartlake.operators.joins import join_on_keys
 from chartlake.operators.ranking import top_per_group
-from chartlake.quality.reruns import CHART_DAY, from_latest_runs, latest_runs
+from chartlake.quality.reruns import CHART_DAY, RUN, from_latest_runs, latest_runs
 
 
 def movements(entries: DataFrame) -> DataFrame:
@@ -15,12 +17,7 @@ def movements(entries: DataFrame) -> DataFrame:
     A listing yields its own movement, and an ``out`` row on the chart's next date if the video is
     gone by then. So one window does what would otherwise be a self-join of all listings.
     """
-    listings = (
-        identified(entries)
-        .join(_delivered_days(entries), [*CHART_DAY, "run_ts"])
-        .groupBy(*CHART_DAY, "day_no", "next_date", "video_id")
-        .agg(F.min("item_no").alias("place"))
-    )
+    listings = join_on_keys(_listings(entries, RUN), _delivered_days(entries), RUN)
     history = Window.partitionBy("chart_id", "video_id").orderBy("day_no")
     day_no, place, previous_place = F.col("day_no"), F.col("place"), F.col("previous_place")
     last_listed = F.lag(day_no).over(history)
@@ -46,12 +43,7 @@ def movements(entries: DataFrame) -> DataFrame:
 
 def streaks(entries: DataFrame) -> DataFrame:
     """Each video's unbroken stays on a chart. A missed delivery neither counts nor breaks one."""
-    days = _delivered_days(entries).drop("run_ts")
-    listings = (
-        join_on_keys(identified(entries), days, CHART_DAY)
-        .groupBy(*CHART_DAY, "day_no", "next_date", "video_id")
-        .agg(F.min("item_no").alias("place"))
-    )
+    listings = join_on_keys(_listings(entries, CHART_DAY), _delivered_days(entries), CHART_DAY)
     history = Window.partitionBy("chart_id", "video_id").orderBy("day_no")
     # The number of days missed so far is constant within a streak.
     return (
@@ -96,14 +88,12 @@ def survival(entries: DataFrame) -> DataFrame:
 def consensus(entries: DataFrame, size: int = 50) -> DataFrame:
     """One overall chart per date: videos on more charts first, then those with better places."""
     videos = (
-        identified(from_latest_runs(entries))
-        .groupBy(*CHART_DAY, "video_id")
-        .agg(F.min("item_no").alias("chart_place"))
+        from_latest_runs(_listings(entries, RUN), entries)
         .groupBy("ingestion_date", "video_id")
         .agg(
             F.count("*").alias("charts"),
-            F.sum("chart_place").alias("place_sum"),
-            F.min("chart_place").alias("best_place"),
+            F.sum("place").alias("place_sum"),
+            F.min("place").alias("best_place"),
         )
     )
     order = [F.desc("charts"), "place_sum", "video_id"]
@@ -117,6 +107,14 @@ def consensus(entries: DataFrame, size: int = 50) -> DataFrame:
     )
 
 
+def _listings(entries: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each video's best ``place`` within a run, or within all of a chart's runs of a date.
+
+    This comes before any join: copies of a row compress so well that Spark sees no skew in them.
+    """
+    return identified(entries).groupBy(*within, "video_id").agg(F.min("item_no").alias("place"))
+
+
 def _delivered_days(entries: DataFrame) -> DataFrame:
     """Each chart's delivered dates, numbered, with the last run's start and the next such date."""
     in_order = Window.partitionBy("chart_id").orderBy("ingestion_date")

@@ -13,7 +13,7 @@ from chartlake.catalog import all_queries
 from chartlake.dashboard.panels import WATCH_LINK_BASE
 from chartlake.dashboard.view import PANELS, Dashboard
 from chartlake.errors import ChartlakeError, InvalidDateError
-from chartlake.functions.dates import as_date
+from chartlake.functions.dates import as_date, dates_between
 from chartlake.plans import daily, gold, incremental, landing, reports, silver
 from chartlake.quality import audit
 from chartlake.quality.files import validate_files
@@ -24,7 +24,6 @@ from chartlake.storage.lake import Lake
 from chartlake.storage.scratch import job_scratch_space, materialize
 from chartlake.streaming.jobs import STREAMS
 from chartlake.streaming.runner import finish
-from chartlake.streaming.silver import load_silver
 
 logger = logging.getLogger("chartlake")
 
@@ -65,23 +64,24 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land fetched pages as bronze snapshots."""
-    inputs, root = Inputs(spark, args.data), Lake(spark, args.lake).bronze_root
-    dates = landing.land_snapshots(inputs.table("ingest_runs"), inputs.table("api_pages"), root)
+    runs, pages = Inputs(spark, args.data).fetches(args.since)
+    dates = landing.land_snapshots(runs, pages, Lake(spark, args.lake).bronze_root)
     logger.info("landed %s", _listed(dates))
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check the landed files and quarantine the unreadable ones."""
-    quarantine = Lake(spark, args.lake).quarantined_files
-    _deliver(validate_files(_files(spark, args), quarantine, strict=args.strict), args)
+    files, quarantine = _source(spark, args).files(), Lake(spark, args.lake).quarantined_files
+    _deliver(validate_files(files, quarantine, strict=args.strict), args)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Replace one date of silver from its snapshot files."""
+    source = _source(spark, args)
     load = silver.run_silver(
         Lake(spark, args.lake),
-        _files(spark, args, args.date),
-        _categories(spark, args),
+        source.files([args.date] if args.date else ()),
+        source.categories(),
         args.date,
         strict=args.strict,
         latest_run_only=args.latest_run_only,
@@ -105,14 +105,16 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Take fetched pages through bronze, silver and gold."""
     inputs = Inputs(spark, args.data)
-    runs, pages = inputs.table("ingest_runs"), inputs.table("api_pages")
+    runs, pages = inputs.fetches(args.since)
     dates = daily.run_daily(Lake(spark, args.lake), runs, pages, inputs.categories())
     logger.info("processed %s", _listed(dates))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Process every date that is new, has late files or was left unfinished."""
-    done = daily.catch_up(Lake(spark, args.lake), _files(spark, args), _categories(spark, args))
+    source = _source(spark, args)
+    files = source.files(dates_between(args.since, _today()) if args.since else ())
+    done = daily.catch_up(Lake(spark, args.lake), files, source.categories())
     logger.info("silver: %s; gold: %s", _listed(done.silver_dates), _listed(done.gold_dates))
 
 
@@ -143,7 +145,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the items that landed in a period into a running table."""
-    if args.end > dt.datetime.now(dt.UTC).date():
+    if args.end > _today():
         raise InvalidDateError(f"items can still land before {args.end}, and would never be merged")
     target = _MERGED_TABLES[args.table](Lake(spark, args.lake))
     incremental.merge_arrivals(target, Inputs(spark, args.data).entries(), args.start, args.end)
@@ -152,12 +154,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from arriving input, resuming where the last run stopped."""
-    lake = Lake(spark, args.lake)
-    if args.store:
-        store = _store(spark, args)
-        finish(*load_silver(lake, store.arriving_files(), store.categories(), args.interval))
-    else:
-        finish(*STREAMS[args.name](lake, Inputs(spark, args.data), args.interval))
+    finish(*STREAMS[args.name](Lake(spark, args.lake), _source(spark, args), args.interval))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -182,19 +179,10 @@ def _list() -> None:
         print(f"{name:33}{kind:8}{_summary(query)}")
 
 
-def _store(spark: SparkSession, args: Namespace) -> LandingStore:
-    return LandingStore(spark, args.store, args.region, args.chart_id)
-
-
-def _files(spark: SparkSession, args: Namespace, date: dt.date | None = None) -> DataFrame:
+def _source(spark: SparkSession, args: Namespace) -> Inputs | LandingStore:
     if args.store:
-        return _store(spark, args).files(date)
-    return Inputs(spark, args.data).table("bronze_files")
-
-
-def _categories(spark: SparkSession, args: Namespace) -> DataFrame:
-    source = _store(spark, args) if args.store else Inputs(spark, args.data)
-    return source.categories()
+        return LandingStore(spark, args.store, args.region, args.chart_id)
+    return Inputs(spark, args.data)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -204,6 +192,10 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _today() -> dt.date:
+    return dt.datetime.now(dt.UTC).date()
+
+
 def _listed(dates: Sequence) -> str:
     return ", ".join(map(str, dates)) or "no date"
 
@@ -224,14 +216,14 @@ def _parser() -> ArgumentParser:
             add_options(subparser)
         return subparser
 
-    command("land", _land, _data_option, _lake_option)
+    command("land", _land, _data_option, _lake_option, _since_option)
     command("validate", _validate, _file_options, _lake_option, _strict_option, _output_options)
     load = command("silver", _silver, _file_options, _lake_option, _date_option, _strict_option)
     load.add_argument("--latest-run-only", action="store_true", help="keep each chart's last run")
     command("silver-from-bronze", _silver_from_bronze, _data_option, _lake_option, _date_option)
     command("gold", _gold, _lake_option, _date_option)
-    command("daily", _daily, _data_option, _lake_option)
-    command("catch-up", _catch_up, _file_options, _lake_option)
+    command("daily", _daily, _data_option, _lake_option, _since_option)
+    command("catch-up", _catch_up, _file_options, _lake_option, _since_option)
     backfill = command("backfill", _backfill, _data_option, _lake_option)
     backfill.add_argument("--strict", action="store_true", help="quarantine malformed items")
     check = command("audit", _audit, _lake_option, _output_options)
@@ -279,6 +271,10 @@ def _date_option(parser: ArgumentParser) -> None:
     parser.add_argument("--date", type=as_date, help="YYYY-MM-DD; by default the newest")
 
 
+def _since_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--since", type=as_date, help="leave the input of older dates unread")
+
+
 def _strict_option(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on an unreadable file")
 

@@ -33,6 +33,13 @@ def days_before(date: dt.date | None, days: int) -> dt.date | None:
     return None if date is None else date - dt.timedelta(days=days)
 
 
+def dates_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Every date of a range, both ends included."""
+    if first > last:
+        raise InvalidDateError(f"the range starts on {first}, after its end {last}")
+    return [first + dt.timedelta(days=days) for days in range((last - first).days + 1)]
+
+
 def date_literal(value: dt.date | str | None) -> Column:
     """A validated date as a constant that scans can prune by. ``None`` matches no row."""
     return F.lit(None if value is None else as_date(value).isoformat()).cast("date")
@@ -63,6 +70,11 @@ def week_start(date: Column) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
+def add_seconds(instant: Column, seconds: int) -> Column:
+    """A later instant. Unlike an interval, this ignores daylight saving in the session's zone."""
+    return F.timestamp_micros(F.unix_micros(instant) + seconds * 1_000_000)
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """The hours from one timestamp to another, keeping fractions of a second."""
     return (F.unix_micros(end) - F.unix_micros(start)) / _MICROS_PER_HOUR

@@ -32,8 +32,9 @@ def estimate_likes(entries: DataFrame) -> DataFrame:
     for group, shrinkage in _SHRINKAGE.items():
         effect = F.sum(F.col("known_rate") - F.col("rate")) / (F.count("*") + shrinkage)
         known = rated.dropna(subset=[group, "known_rate"])
+        effects = materialize(known.groupBy(group).agg(effect.alias("effect")))
         rated = (
-            join_on_keys(rated, known.groupBy(group).agg(effect.alias("effect")), [group], "left")
+            join_on_keys(rated, effects, [group], "left")
             .withColumn("rate", F.col("rate") + F.coalesce("effect", F.lit(0.0)))
             .drop("effect")
         )

@@ -35,6 +35,11 @@ def greatest_value(rows: DataFrame, column: Column | str) -> Any:
     return rows.agg(F.max(column)).first()[0]
 
 
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether a column lies in the range that it has in some rows, as a filter for a scan."""
+    return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+
+
 def distinct_values(rows: DataFrame, column: Column | str) -> list:
     """The sorted non-null values of a column with a small domain, such as dates or regions."""
     values = (row[0] for row in rows.select(column).distinct().collect())

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def join_on_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *conditions: Column
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup`` on equally named keys, where null matches null.
+    """Join ``rows`` to ``lookup`` on equally named keys, where null matches null, and conditions.
 
     There is no broadcast hint: Spark broadcasts the lookup when its size is under the session's
     threshold and shuffles otherwise. Adaptive execution then splits a hot key over many tasks, but
@@ -18,5 +18,5 @@ def join_on_keys(
     """
     lookup_keys = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in lookup_keys.items()]
-    joined = rows.join(lookup.withColumnsRenamed(lookup_keys), matches, how)
+    joined = rows.join(lookup.withColumnsRenamed(lookup_keys), [*matches, *conditions], how)
     return joined.drop(*lookup_keys.values())

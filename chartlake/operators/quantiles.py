@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import join_on_keys
+from chartlake.storage.scratch import materialize
 
 _INFINITY = float("inf")
 # Half the width of a bracket, in units of the sketch's rank error. One unit covers that error and
@@ -32,8 +33,10 @@ def exact_quantiles(
     """
     values = rows.select(*keys, value.cast("double").alias("value")).dropna(subset="value")
     clamped = F.when(F.col("value") < F.col("low"), -_INFINITY).otherwise(F.col("value"))
+    # Stored, the brackets have a known size, so few groups are joined without shuffling the values.
+    brackets = materialize(_brackets(values, keys, fractions, accuracy))
     histogram = (
-        join_on_keys(values, _brackets(values, keys, fractions, accuracy), keys)
+        join_on_keys(values, brackets, keys)
         .where(F.col("value") <= F.col("high"))
         .groupBy(*keys, "quantile", "position", clamped.alias("value"))
         .count()

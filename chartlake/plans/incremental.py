@@ -70,7 +70,7 @@ class CurrentVideos(RunningTable):
     """One row per video from its latest run, which a late snapshot of an older run leaves alone.
 
     Videos trend for days rather than months. Partitioned by the week in which they were last seen,
-    a batch rewrites the recent weeks however long the history grows.
+    a batch rewrites the recent weeks, and an older one only if one of its videos has come back.
     """
 
     name = "gold/current_videos"
@@ -80,7 +80,6 @@ class CurrentVideos(RunningTable):
         last_week date
     """
     partition_by = "last_week"
-    moving_keys = ("video_id",)
 
     _details = ("video_title", "channel_title", "view_count", "like_count", "entry_id")
 
@@ -101,6 +100,10 @@ class CurrentVideos(RunningTable):
             .withColumn("last_week", week_start(utc_date(F.col("last_seen"))))
         )
 
+    def displaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The present rows of the videos that a batch lists."""
+        return stored.join(changes, "video_id", "left_semi")
+
 
 def merge_arrivals(
     target: RunningTable, entries: DataFrame, start: dt.date | None, end: dt.date

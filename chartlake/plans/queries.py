@@ -18,8 +18,8 @@ _DAY = dt.timedelta(days=1)
 
 def land_bronze_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each fetched run as a bronze snapshot, and list the landed items."""
-    inputs, root = Inputs(spark, data_dir), Lake.scratch(spark).bronze_root
-    dates = landing.land_snapshots(inputs.table("ingest_runs"), inputs.table("api_pages"), root)
+    root = Lake.scratch(spark).bronze_root
+    dates = landing.land_snapshots(*Inputs(spark, data_dir).fetches(), root)
     return landing.read_snapshots(spark, root, dates).select(
         "chart_id",
         F.col("ingestion_date").cast("string").alias("folder"),
@@ -39,7 +39,7 @@ def category_reference(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the snapshot files of the newest date into silver."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    silver.run_silver(lake, inputs.table("bronze_files"), inputs.categories())
+    silver.run_silver(lake, inputs.files(), inputs.categories())
     return lake.silver.read().select("chart_id", "region_code", *_silver_listing())
 
 
@@ -50,7 +50,7 @@ def bronze_to_silver_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     category of the stored table.
     """
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    files, categories = inputs.table("bronze_files"), inputs.categories()
+    files, categories = inputs.files(), inputs.categories()
     dates = snapshot_dates(files)
     if dates:
         silver.load_files(lake, with_snapshot_date(files).where(~is_late()), categories, dates)
@@ -143,8 +143,7 @@ def gold_late_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the fetched pages through bronze, silver and gold, and return the category table."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    runs, pages = inputs.table("ingest_runs"), inputs.table("api_pages")
-    daily.run_daily(lake, runs, pages, inputs.categories())
+    daily.run_daily(lake, *inputs.fetches(), inputs.categories())
     return lake.daily_category_performance.read()
 
 
@@ -154,7 +153,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The restart knows only the lake's root. Returns the channel table.
     """
     inputs = Inputs(spark, data_dir)
-    files, categories = inputs.table("bronze_files"), inputs.categories()
+    files, categories = inputs.files(), inputs.categories()
     stopped = _lake_with_history(inputs)
     daily.catch_up_silver(stopped, files, categories)
     restarted = Lake(spark, stopped.root)

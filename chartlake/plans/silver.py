@@ -88,7 +88,9 @@ def load_files(
         set_aside = unreadable.count()
         if strict:
             require_readable(unreadable)
-        items = from_latest_runs(file_items(parsed)) if latest_run_only else file_items(parsed)
+        items = file_items(parsed)
+        if latest_run_only:
+            items = from_latest_runs(items, items)
         side_by_side(
             lake.spark,
             lambda: lake.silver.replace_partitions(silver_rows(items, categories), dates),
@@ -141,8 +143,8 @@ def _date_to_load(
     """The requested date or else the newest. A malformed date fails before anything is listed."""
     requested = None if processing_date is None else as_date(processing_date)
     available = list_dates()
+    if requested and requested not in available:
+        raise NoSnapshotsError(f"the landing store has no snapshot file for {requested}")
     if not available:
         raise NoSnapshotsError("the landing store has no date folder with a snapshot file")
-    if requested and requested not in available:
-        raise NoSnapshotsError(f"no snapshot file for {requested}; the newest is {available[-1]}")
     return requested or available[-1]

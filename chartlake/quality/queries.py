@@ -11,14 +11,12 @@ from chartlake.storage.lake import Lake
 
 def fetch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each fetch's pages form a complete chart, and why it stopped otherwise."""
-    inputs = Inputs(spark, data_dir)
-    return fetches.run_status(inputs.table("ingest_runs"), inputs.table("api_pages"))
+    return fetches.run_status(*Inputs(spark, data_dir).fetches())
 
 
 def fetch_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's fetches in a region completed, and what stopped the others."""
-    inputs = Inputs(spark, data_dir)
-    return fetches.reliability(inputs.table("ingest_runs"), inputs.table("api_pages"))
+    return fetches.reliability(*Inputs(spark, data_dir).fetches())
 
 
 def ingest_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +41,13 @@ def bronze_date_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every landed file, after the unreadable ones have been quarantined."""
-    landed = Inputs(spark, data_dir).table("bronze_files")
+    landed = Inputs(spark, data_dir).files()
     return files.validate_files(landed, Lake.scratch(spark).quarantined_files)
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each day's raw items carry."""
-    return files.schema_drift(Inputs(spark, data_dir).table("bronze_files"))
+    return files.schema_drift(Inputs(spark, data_dir).files())
 
 
 def silver_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHART_DAY = ("chart_id", "ingestion_date")
+RUN = (*CHART_DAY, "run_ts")
 
 
 def latest_runs(entries: DataFrame) -> DataFrame:
@@ -11,21 +12,23 @@ def latest_runs(entries: DataFrame) -> DataFrame:
     return entries.groupBy(*CHART_DAY).agg(F.max("run_ts").alias("run_ts"))
 
 
-def from_latest_runs(entries: DataFrame) -> DataFrame:
-    """The rows of each chart's last run of a date, even where an earlier run was longer."""
-    return entries.join(latest_runs(entries), [*CHART_DAY, "run_ts"], "left_semi")
+def from_latest_runs(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows that stem from a chart's last run of a date, even where an earlier run was longer.
+
+    The entries tell which run that is, since it may have left none of the rows.
+    """
+    return rows.join(latest_runs(entries), list(RUN), "left_semi")
 
 
 def final_charts(entries: DataFrame) -> DataFrame:
     """Each chart as its last run of a date saw it, with every video once, at its best place."""
-    details = F.struct("run_ts", "item_no", "view_count", "like_count")
-    return (
-        from_latest_runs(entries)
-        .where(F.col("video_id").isNotNull())
-        .groupBy(*CHART_DAY, "video_id")
+    details = F.struct("item_no", "view_count", "like_count")
+    listings = (
+        entries.where(F.col("video_id").isNotNull())
+        .groupBy(*RUN, "video_id")
         .agg(F.min_by(details, F.struct("item_no", "entry_id")).alias("best"))
-        .select(*CHART_DAY, "video_id", "best.*")
     )
+    return from_latest_runs(listings, entries).select(*CHART_DAY, "video_id", "run_ts", "best.*")
 
 
 def inflation(entries: DataFrame) -> DataFrame:
@@ -34,13 +37,12 @@ def inflation(entries: DataFrame) -> DataFrame:
     Rows are rolled up from entry to listing, run, chart and date. Every level carries the totals
     that are left after each step of cleaning, and a cause is the difference between two steps.
     """
-    run = [*CHART_DAY, "run_ts"]
     # Entries without a video id are never the same listing, so their own id keeps them apart.
     unidentified = F.when(F.col("video_id").isNull(), F.col("entry_id"))
-    copies = entries.groupBy(*run, "video_id", "item_no", "entry_id").agg(
+    copies = entries.groupBy(*RUN, "video_id", "item_no", "entry_id").agg(
         F.count("*").alias("copies"), F.coalesce(F.max("view_count"), F.lit(0)).alias("views")
     )
-    listings = copies.groupBy(*run, "video_id", unidentified).agg(
+    listings = copies.groupBy(*RUN, "video_id", unidentified).agg(
         F.sum("copies").alias("delivered_rows"),
         F.sum(F.col("copies") * F.col("views")).alias("delivered_views"),
         F.count("*").alias("distinct_rows"),
@@ -48,7 +50,7 @@ def inflation(entries: DataFrame) -> DataFrame:
         F.lit(1).alias("kept_rows"),
         F.min_by("views", F.struct("item_no", "entry_id")).alias("kept_views"),
     )
-    runs = listings.groupBy(run).agg(*_sums("delivered", "distinct", "kept"))
+    runs = listings.groupBy(*RUN).agg(*_sums("delivered", "distinct", "kept"))
     charts = runs.groupBy(*CHART_DAY).agg(
         *_sums("delivered", "distinct"),
         F.max_by("distinct_rows", "run_ts").alias("latest_rows"),

@@ -1,13 +1,19 @@
 """The input tables of a data folder, each stored there as ``NAME.parquet``."""
 
+import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from chartlake.functions.dates import date_literal, utc_midnight
+from chartlake.operators.frames import in_range_of
 from chartlake.schemas import INPUT_TABLES
 from chartlake.sources.categories import category_lookup, with_category_name
 from chartlake.sources.items import flatten_items
+from chartlake.sources.snapshots import files_of_dates
 from chartlake.storage.files import FileSystem
 
 BATCH_BYTES = 256 * 2**30
@@ -26,12 +32,14 @@ def stream_reader(
 class Inputs:
     """Lazy readers with declared schemas. A table may be one file or a folder of files.
 
-    A stream works off a backlog in batches of about ``batch_bytes``.
+    A stream works off a backlog in batches of about ``batch_bytes``. ``bytes_per_parser`` is the
+    least amount of stored JSON that is worth a task of its own.
     """
 
     spark: SparkSession
     data_dir: str
     batch_bytes: int = BATCH_BYTES
+    bytes_per_parser: int = 2**20
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -46,6 +54,24 @@ class Inputs:
         # A stream takes a folder or a pattern, so a lone file is named by a pattern.
         return reader.parquet(self._path(f"{{{name}}}"))
 
+    def fetches(self, since: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+        """The runs, or those from a UTC date on, and the logged pages that can belong to them."""
+        runs, pages = self.table("ingest_runs"), self.table("api_pages")
+        if since is None:
+            return runs, pages
+        recent = runs.where(F.col("run_ts") >= utc_midnight(date_literal(since)))
+        # Run ids rise over time, so their range lets the scan skip the older bodies.
+        return recent, pages.where(in_range_of(recent, "run_id"))
+
+    def files(self, dates: Collection[dt.date] = ()) -> DataFrame:
+        """The landed files, or the snapshots of some dates, for a job that parses them."""
+        files = self._shared_out(self.table("bronze_files"))
+        return files_of_dates(files, dates).select(files.columns) if dates else files
+
+    def arriving_files(self) -> DataFrame:
+        """The landed files, for a stream that parses them."""
+        return self._shared_out(self.stream("bronze_files"))
+
     def categories(self) -> DataFrame:
         """The lookup of category names by region and id."""
         return category_lookup(self.table("category_files"))
@@ -58,5 +84,16 @@ class Inputs:
         """The entries with their category names, as silver holds them."""
         return with_category_name(self.entries(), self.categories())
 
+    def _shared_out(self, files: DataFrame) -> DataFrame:
+        """Spread the texts over more cores if their table is stored as a few large files.
+
+        JSON compresses so well that gigabytes fit into one row group, which only one task can read.
+        """
+        path = self._path("bronze_files")
+        parts, stored_bytes = FileSystem(self.spark, path).size(path)
+        cores = self.spark.sparkContext.defaultParallelism
+        parsers = min(cores, stored_bytes // self.bytes_per_parser)
+        return files.repartition(parsers, "file_id") if parsers > parts else files
+
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

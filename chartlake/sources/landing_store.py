@@ -7,6 +7,7 @@ underscore.
 """
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -36,10 +37,13 @@ class LandingStore:
     region_code: str | None = None
     chart_id: int = 1
 
-    def files(self, date: dt.date | None = None) -> DataFrame:
-        """The stored files. With a ``date``, only the folders of that date are listed."""
+    def files(self, dates: Collection[dt.date] = ()) -> DataFrame:
+        """The stored files. With ``dates``, only the folders of those dates are listed."""
+        if not dates:
+            return self._load(self.spark.read, self.root)
         charts = self.root if self.region_code else f"{self.root}/*/*"
-        return self._load(self.spark.read, f"{charts}/{date}" if date else self.root, date)
+        names = ",".join(map(str, dates))
+        return self._load(self.spark.read, f"{charts}/{{{names}}}", names)
 
     def arriving_files(self) -> DataFrame:
         """The files as a stream. Each is taken once, so it must be whole when it gets its name."""
@@ -60,15 +64,15 @@ class LandingStore:
         return category_lookup(category_files)
 
     def _load(
-        self, reader: DataFrameReader | DataStreamReader, folders: str, date: dt.date | None = None
+        self, reader: DataFrameReader | DataStreamReader, folders: str, dates: str = "any date"
     ) -> DataFrame:
         try:
             objects = reader.load(folders, format="binaryFile", recursiveFileLookup=True)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            wanted = f" for {date}" if date else ""
-            raise NoSnapshotsError(f"no snapshot file{wanted}: {folders} does not exist") from error
+            message = f"no snapshot file for {dates}: {folders} does not exist"
+            raise NoSnapshotsError(message) from error
         return self._as_file_rows(objects)
 
     def _as_file_rows(self, objects: DataFrame) -> DataFrame:

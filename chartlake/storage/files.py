@@ -31,6 +31,11 @@ class FileSystem:
         """The names directly in a folder; none if it is absent."""
         return sorted(status.getPath().getName() for status in self._list(folder))
 
+    def size(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path, and their bytes."""
+        summary = self._files.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def any_data_file(self, folder: str) -> str | None:
         """The path of one file in a folder, passing over markers and hidden files."""
         for status in self._list(folder):

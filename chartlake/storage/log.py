@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.frames import in_range_of
 from chartlake.operators.joins import join_on_keys
 from chartlake.storage.lake import Lake
 from chartlake.storage.merge import rewrite_partitions
@@ -32,8 +33,7 @@ class BatchLog:
         stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "segment": F.lit(segment)}
         self.table.append(rows.withColumns(stamps))
         # Where keys rise over time, as run ids do, their range lets the scan skip the older files.
-        lowest, highest = rows.agg(F.min(self._key), F.max(self._key)).first()
-        in_range = self.table.read().where(F.col(self._key).between(lowest, highest))
+        in_range = self.table.read().where(in_range_of(rows, self._key))
         keys = rows.select(self._key).distinct()
         return join_on_keys(in_range, keys, [self._key], "left_semi").drop("segment")
 

@@ -7,26 +7,32 @@ batches lie in the table's ``_merge`` folder, which readers of the table ignore.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from chartlake.operators.frames import cached, distinct_values
-from chartlake.operators.joins import join_on_keys
 from chartlake.storage.table import Table
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# A function of stored rows and of changes.
+Rule = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge_batch(
-    table: Table, batch: str, changes: DataFrame, combine: Combine, moving_keys: Sequence[str] = ()
+    table: Table,
+    batch: str,
+    changes: DataFrame,
+    combine: Rule,
+    *,
+    news: Rule | None = None,
+    displaced: Rule | None = None,
 ) -> None:
     """Replace the partitions that a batch touches by ``combine(stored rows, changes)``.
 
     A batch whose name has been merged before is skipped. ``changes`` carries the table's partition
-    column. Where a change can move a row to another partition, ``moving_keys`` names the columns
-    by which its present partition is found.
+    column. Where a change can concern a row of another partition, ``news`` picks the changes that
+    alter anything and ``displaced`` the stored rows that they alter; both see the whole table.
     """
     finish_rewrite(table)
     if _is_merged(table, batch):
@@ -35,9 +41,14 @@ def merge_batch(
         table.replace_all(combine(table.empty(), changes))
         table.files.write_note(f"{_receipts(table)}/{batch}")
         return
+    if news:
+        changes = news(table.read(), changes)
     with cached(changes):
-        touched = _touched_partitions(table, changes, moving_keys)
-        rewrite_partitions(table, batch, touched, lambda stored: combine(stored, changes))
+        touched = changes.select(table.partition_by)
+        if displaced:
+            touched = touched.union(displaced(table.read(), changes).select(table.partition_by))
+        values = distinct_values(touched, table.partition_by)
+        rewrite_partitions(table, batch, values, lambda stored: combine(stored, changes))
 
 
 def rewrite_partitions(
@@ -79,20 +90,14 @@ def _is_merged(table: Table, batch: str) -> bool:
 def _is_first_batch(table: Table, batch: str) -> bool:
     """Claim an empty table for a batch, which then needs no staging: a retry starts it afresh."""
     claim = f"{table.path}/_merge/first_batch"
-    if table.files.any_data_file(_receipts(table)):
-        return False
-    if table.partitions() and not table.files.exists(claim):
-        return False
-    table.files.write_note(claim, batch)
-    return True
-
-
-def _touched_partitions(table: Table, changes: DataFrame, moving_keys: Sequence[str]) -> list[str]:
-    touched = changes.select(table.partition_by)
-    if moving_keys:
-        holders = join_on_keys(table.read(), changes.select(*moving_keys), moving_keys, "left_semi")
-        touched = touched.union(holders.select(table.partition_by))
-    return [str(value) for value in distinct_values(touched, table.partition_by)]
+    if table.files.exists(claim):
+        claimant = table.files.read_note(claim)
+        is_taken = claimant is not None and _is_merged(table, claimant)
+    else:
+        is_taken = bool(table.partitions())
+    if not is_taken:
+        table.files.write_note(claim, batch)
+    return not is_taken
 
 
 def _staging(table: Table) -> Table:

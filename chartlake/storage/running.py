@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from chartlake.errors import WriteRefusedError
 from chartlake.storage.lake import Lake
-from chartlake.storage.merge import merge_batch, merged_batches
+from chartlake.storage.merge import Rule, merge_batch, merged_batches
 
 
 class RunningTable(ABC):
@@ -20,8 +20,9 @@ class RunningTable(ABC):
     columns: str
     partition_by: str
     small_partitions = False
-    # The columns that identify a row, where a change can move it to another partition.
-    moving_keys: tuple[str, ...] = ()
+    # A table whose rows can move to another partition defines these rules of ``merge_batch``.
+    news: Rule | None = None
+    displaced: Rule | None = None
 
     def __init__(self, lake: Lake):
         small = self.small_partitions
@@ -45,7 +46,10 @@ class RunningTable(ABC):
 
     def merge(self, batch: str, seeds: DataFrame) -> None:
         """Fold a named batch into the partitions that it touches; a replay changes nothing."""
-        merge_batch(self.table, batch, self.summarise(seeds), self._combine, self.moving_keys)
+        changes = self.summarise(seeds)
+        merge_batch(
+            self.table, batch, changes, self._combine, news=self.news, displaced=self.displaced
+        )
 
     def require_sole_feed(self, feed: str) -> None:
         """Refuse a second feed, which could bring the same entries under other batch names.

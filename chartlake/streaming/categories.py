@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlake import schemas
 from chartlake.functions.aggregates import checked_sum
-from chartlake.operators.frames import cached, distinct_values
+from chartlake.operators.frames import cached, distinct_values, side_by_side
 from chartlake.storage.lake import Lake
 from chartlake.storage.running import RunningTable
 from chartlake.streaming.runner import for_each_batch
@@ -53,12 +53,15 @@ def keep_category_totals(
     counted = lake.dated_table("state/counted_entries", _COUNTED_ENTRIES)
 
     def add_new_entries(seeds: DataFrame, batch_id: int) -> None:
-        with cached(seeds.distinct()) as arrivals:
+        with cached(seeds.dropDuplicates(["entry_id"])) as arrivals:
             dates = distinct_values(arrivals, "ingestion_date")
             earlier = counted.read_partitions(dates).where(F.col("batch_id") < batch_id)
             new = arrivals.join(earlier, "entry_id", "left_anti")
-            totals.merge(f"stream_{batch_id}", new)
             stamped = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            counted.append(stamped.select(counted.schema.names))
+            side_by_side(
+                seeds.sparkSession,
+                lambda: totals.merge(f"stream_{batch_id}", new),
+                lambda: counted.append(stamped.select(counted.schema.names)),
+            )
 
     return for_each_batch(totals.seed(entries), add_new_entries, totals.table, interval)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chartlake.functions.dates import utc_date
+from chartlake.functions.dates import add_seconds, utc_date
 from chartlake.operators.frames import cached
 from chartlake.operators.joins import join_on_keys
 from chartlake.sources.pages import (
@@ -104,7 +104,7 @@ def _known_ends(summaries: DataFrame) -> DataFrame:
 
 def _verdicts(events: DataFrame, minutes: int) -> DataFrame:
     """Judge each run whose start is among the events; pages of other runs wait for theirs."""
-    due_at = F.timestamp_micros(F.unix_micros("run_ts") + minutes * 60_000_000)
+    due_at = add_seconds(F.col("run_ts"), minutes * 60)
     runs = (
         events.where(F.col("run_ts").isNotNull())
         .select("run_id", "chart_id", "run_ts", due_at.alias("due_at"))

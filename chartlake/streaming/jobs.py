@@ -8,6 +8,7 @@ from chartlake.plans.incremental import ChannelTotals, CurrentVideos
 from chartlake.sources.categories import with_category_name
 from chartlake.sources.inputs import Inputs
 from chartlake.sources.items import flatten_items
+from chartlake.sources.landing_store import LandingStore
 from chartlake.storage.lake import Lake
 from chartlake.storage.running import RunningTable
 from chartlake.streaming import categories, fetches, silver, tables
@@ -16,9 +17,9 @@ from chartlake.streaming.runner import keep_current
 Streams = list[StreamingQuery]
 
 
-def start_silver(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:
+def start_silver(lake: Lake, inputs: Inputs | LandingStore, interval: str | None = None) -> Streams:
     """Load silver from the arriving snapshot files."""
-    return silver.load_silver(lake, inputs.stream("bronze_files"), inputs.categories(), interval)
+    return silver.load_silver(lake, inputs.arriving_files(), inputs.categories(), interval)
 
 
 def start_ended_runs(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.analytics.per_video import identified
-from chartlake.functions.dates import hours_between, utc_date, utc_midnight, week_start
+from chartlake.functions.dates import add_seconds, hours_between, utc_date, utc_midnight, week_start
 from chartlake.functions.text import tag_set
+from chartlake.operators.joins import join_on_keys
 from chartlake.operators.ranking import first_per_group
 from chartlake.plans.gold import most_liked_first
 from chartlake.storage.running import RunningTable
@@ -71,12 +72,12 @@ class TrendingSessions(RunningTable):
         sightings bigint, best_place int, last_week date
     """
     partition_by = "last_week"
-    moving_keys = ("region_code", "video_id")
+    keys = ("region_code", "video_id")
     longest_pause_hours = 36
 
     def seed(self, entries: DataFrame) -> DataFrame:
         return identified(entries).select(
-            *self.moving_keys,
+            *self.keys,
             F.col("run_ts").alias("first_seen"),
             F.col("run_ts").alias("last_seen"),
             F.lit(1).cast("bigint").alias("sightings"),
@@ -87,7 +88,7 @@ class TrendingSessions(RunningTable):
         # Periods that begin on one date are less than a pause apart. Joining them first leaves the
         # window at most one row per date, however many charts list the video.
         days = self._join(rows.withColumn("group", utc_date(F.col("first_seen"))))
-        in_order = Window.partitionBy(*self.moving_keys).orderBy("first_seen")
+        in_order = Window.partitionBy(*self.keys).orderBy("first_seen")
         seen_until = F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         pause = hours_between(seen_until, F.col("first_seen"))
         numbered = days.withColumn("pause", pause).withColumn(
@@ -96,8 +97,20 @@ class TrendingSessions(RunningTable):
         last_week = week_start(utc_date(F.col("last_seen")))
         return self._join(numbered).withColumn("last_week", last_week)
 
+    def displaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored sessions within a pause of a new period. Earlier weeks are not even read."""
+        periods = changes.select(
+            *self.keys,
+            add_seconds(F.col("first_seen"), -self.longest_pause_hours * 3600).alias("start"),
+            add_seconds(F.col("last_seen"), self.longest_pause_hours * 3600).alias("end"),
+        )
+        first_week = periods.agg(week_start(utc_date(F.min("start")))).scalar()
+        is_close = (F.col("last_seen") >= F.col("start")) & (F.col("first_seen") <= F.col("end"))
+        recent = stored.where(F.col("last_week") >= first_week)
+        return join_on_keys(recent, periods, self.keys, "left_semi", is_close)
+
     def _join(self, periods: DataFrame) -> DataFrame:
-        joined = periods.groupBy(*self.moving_keys, "group").agg(
+        joined = periods.groupBy(*self.keys, "group").agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("sightings").alias("sightings"),
@@ -118,7 +131,7 @@ class ViewMilestones(RunningTable):
         entry_id bigint, week date
     """
     partition_by = "week"
-    moving_keys = ("video_id", "milestone")
+    keys = ("video_id", "milestone")
     milestones = (100_000, 1_000_000, 10_000_000)
 
     def seed(self, entries: DataFrame) -> DataFrame:
@@ -132,8 +145,18 @@ class ViewMilestones(RunningTable):
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy(*self.moving_keys)
+            rows.groupBy(*self.keys)
             .agg(F.min(F.struct("reached_at", "entry_id", "view_count")).alias("first"))
-            .select(*self.moving_keys, "first.*")
+            .select(*self.keys, "first.*")
             .withColumn("week", week_start(utc_date(F.col("reached_at"))))
         )
+
+    def news(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The milestones that are new or were reached earlier. Most are only being passed again."""
+        sighting = F.struct("reached_at", "entry_id")
+        known = stored.select(*self.keys, sighting.alias("known"))
+        return join_on_keys(changes, known, self.keys, "left_anti", F.col("known") <= sighting)
+
+    def displaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The stored milestones that an earlier sighting corrects."""
+        return stored.join(changes, list(self.keys), "left_semi")

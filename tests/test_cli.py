@@ -97,6 +97,21 @@ def test_reports_are_published_and_leave_no_working_files(spark, store, lake):
     assert set(shared.iterdir()) == before
 
 
+def test_a_catch_up_can_leave_old_dates_unlisted(spark, store, lake):
+    options = ["--store", store, "--region", "PL", "--lake", lake.root, "--since", "2025-03-02"]
+    assert main(["catch-up", *options]) == 0
+    assert lake.silver.partitions() == lake.daily_most_liked_video.partitions() == ["2025-03-02"]
+
+
+def test_the_daily_run_can_leave_old_fetches_unread(inputs_of, lake):
+    runs = [run(1, at(2, 0)), run(2, at(1, 23.99)), run(3, at(3))]
+    pages = [page(run_id, 0, [item(f"v{run_id}")]) for run_id in (1, 2, 3)]
+    folders = ["--data", inputs_of(ingest_runs=runs, api_pages=pages).data_dir, "--lake", lake.root]
+    assert main(["land", *folders, "--since", "2025-03-09"]) == 0
+    assert main(["daily", *folders, "--since", "2025-03-02"]) == 0
+    assert rows_of(lake.silver.read(), "video_id") == [("v1",), ("v3",)]
+
+
 def test_a_period_that_is_not_over_is_not_merged(spark, lake, caplog):
     folders = ["--data", "unused", "--lake", lake.root]
     assert main(["merge", "channel-totals", "--end", "2999-01-01", *folders]) == 1

@@ -14,8 +14,8 @@ from chartlake.operators.joins import join_on_keys
 from chartlake.plans import gold
 from chartlake.quality import queries as quality
 from chartlake.sources.inputs import Inputs
-from chartlake.sources.snapshots import files_of_dates
-from tests.building import day
+from chartlake.streaming.tables import TrendingSessions
+from tests.building import day, write_tables
 
 
 @pytest.fixture
@@ -74,8 +74,45 @@ def test_a_panel_reads_one_partition_of_gold(inputs, lake, plan_of):
 
 
 def test_the_silver_job_s_date_reaches_the_scan_of_the_files(inputs, plan_of):
-    plan = plan_of(files_of_dates(inputs.table("bronze_files"), [day(1)]))
-    assert "GreaterThanOrEqual(file_path,2025-03-01)" in plan
+    assert "GreaterThanOrEqual(file_path,2025-03-01)" in plan_of(inputs.files([day(1)]))
+
+
+def test_file_texts_are_shuffled_only_if_they_lie_in_a_few_large_files(spark, tmp_path, plan_of):
+    cores, data_dir = spark.sparkContext.defaultParallelism, write_tables(tmp_path)
+    assert "Exchange" not in plan_of(Inputs(spark, data_dir).files())
+    as_if_large = Inputs(spark, data_dir, bytes_per_parser=1)
+    assert ("Exchange" in plan_of(as_if_large.files())) == (cores > 1)
+    assert "GreaterThanOrEqual(file_path,2025-03-01)" in plan_of(as_if_large.files([day(1)]))
+    for _ in range(cores):
+        write_tables(tmp_path)
+    assert "Exchange" not in plan_of(as_if_large.files())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.chart_movements,
+        analytics.chart_streaks,
+        analytics.chart_survival,
+        analytics.consensus_chart,
+        dashboard.views_change_breakdown,
+        quality.rerun_inflation,
+        quality.silver_latest_run,
+    ],
+)
+def test_entries_are_aggregated_before_any_shuffle(spark, sample_dir, plan_of, settings, query):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = plan_of(query(spark, sample_dir)).split("Exchange")
+    scanning = [stage.split("FileScan")[0] for stage in stages if "FileScan" in stage]
+    assert scanning and all("Aggregate(" in stage for stage in scanning)
+
+
+def test_new_sightings_are_compared_with_recent_weeks_of_sessions_only(inputs, lake, plan_of):
+    sessions = TrendingSessions(lake)
+    seeds = sessions.seed(inputs.entries().limit(10))
+    sessions.merge("first", seeds)
+    plan = plan_of(sessions.displaced(sessions.read(), sessions.summarise(seeds)))
+    assert re.search(r"PartitionFilters: \[[^]]*last_week#\d+ >= Subquery", plan)
 
 
 def test_page_bodies_are_read_once_and_never_shuffled(spark, sample_dir, plan_of):

@@ -10,6 +10,7 @@ from chartlake.duckdb_sql import sql_of
 from chartlake.errors import NoSnapshotsError
 from chartlake.plans.queries import bronze_to_silver
 from tests.comparing import assert_matches_sql
+from tests.selecting import selected_cases
 
 # The awkward rows are read in a distant time zone, on which no result may depend.
 TIME_ZONES = {"sample_dir": "UTC", "awkward_dir": "America/St_Johns", "empty_dir": "UTC"}
@@ -32,15 +33,12 @@ def compare(spark: SparkSession, folder: str, data_dir: str, query: Query) -> No
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """The selected cases, run ahead in threads: a query on small tables leaves most cores idle."""
+    """The selected cases, run ahead in threads."""
     sessions = {folder: spark.newSession() for folder in TIME_ZONES}
     for folder, session in sessions.items():
         session.conf.set("spark.sql.session.timeZone", TIME_ZONES[folder])
-    selected = [
-        (item.callspec.params["folder"], item.callspec.params["query"])
-        for item in request.session.items
-        if item.function is test_matches_sql
-    ]
+    cases = selected_cases(request, test_matches_sql)
+    selected = [(case["folder"], case["query"]) for case in cases]
     data_dirs = {folder: request.getfixturevalue(folder) for folder, _ in selected}
     pool = ThreadPoolExecutor(6)
     yield {

@@ -11,6 +11,7 @@ from chartlake.plans.silver import backfill_silver
 from chartlake.sources.inputs import Inputs
 from chartlake.storage.lake import Lake
 from tests.comparing import assert_matches_sql
+from tests.selecting import selected_cases
 
 
 @pytest.fixture(scope="module")
@@ -18,8 +19,7 @@ def published(request, spark, awkward_dir, tmp_path_factory):
     """The selected reports, published ahead in threads."""
     inputs, lake = Inputs(spark, awkward_dir), Lake(spark, str(tmp_path_factory.mktemp("lake")))
     backfill_silver(lake, inputs.table("bronze_items"), inputs.categories())
-    tests = [item for item in request.session.items if item.function is test_matches_its_query]
-    names = [test.callspec.params["name"] for test in tests]
+    names = [case["name"] for case in selected_cases(request, test_matches_its_query)]
     pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(publish_report, lake, name) for name in names}
     pool.shutdown(cancel_futures=True)

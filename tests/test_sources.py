@@ -124,7 +124,7 @@ def test_a_store_of_many_charts_is_read_from_its_folders(spark, tmp_path):
         (8, "DE", "9999/trending_videos_1.json", "[\n]"),
     ]
     assert snapshot_dates(files) == [day(2)]
-    of_one_date = LandingStore(spark, str(root)).files(day(2))
+    of_one_date = LandingStore(spark, str(root)).files([day(2)])
     assert len(of_one_date.inputFiles()) == 1
     assert rows_of(of_one_date) == rows_of(files.where("chart_id = 7"))
 

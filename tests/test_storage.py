@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartlake.errors import SharedFolderError, WriteRefusedError
 from chartlake.storage.files import FileSystem
 from chartlake.storage.merge import merge_batch
-from chartlake.storage.scratch import scratch_folder
+from chartlake.storage.scratch import job_scratch_space, materialize, scratch_folder
 from chartlake.storage.table import Table
 from tests.building import day
 from tests.comparing import data_files, rows_of
@@ -157,6 +157,15 @@ def test_a_note_that_was_cut_short_counts_as_absent(spark, tmp_path):
     assert (files.read_note(path), files.read_note(f"{path}_cut")) == ("żółw", None)
 
 
+def test_a_failed_job_s_working_files_go_and_no_others(spark, frame):
+    kept = materialize(frame(*STORED))
+    with pytest.raises(Stopped), job_scratch_space(spark):
+        own = materialize(frame(*STORED)).inputFiles()
+        raise Stopped
+    assert own and not any(map(FileSystem(spark, own[0]).exists, own))
+    assert rows_of(kept) == rows_of(materialize(kept)) == STORED
+
+
 def session_like(master: str, settings: dict) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(

@@ -1,9 +1,11 @@
 """Streams give the batch result whatever the arrival order, the batching and the stops."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from chartlake.catalog import all_queries
 from chartlake.duckdb_sql import sql_of
@@ -29,7 +31,8 @@ from tests.building import (
     write_tables,
 )
 from tests.comparing import assert_matches_sql, data_files, rows_of
-from tests.stopping import stopped_before
+from tests.selecting import selected_cases
+from tests.stopping import Stopped, stopped_before
 
 STREAM_QUERIES = [query for query in all_queries().values() if query.__module__ == queries.__name__]
 
@@ -54,19 +57,52 @@ def forget_last_commits(lake: Lake) -> None:
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("query", STREAM_QUERIES)
-def test_shuffled_arrivals_stops_and_replays_do_not_change_the_result(spark, lake, tmp_path, query):
+def run_with_upsets(spark, query, folder: Path, stops: dict) -> None:
+    """Feed a stream in three parts, with a stop in the second and a replay before the third."""
     rows = awkward_tables(seed=2)
-    data_dir = write_tables(tmp_path / "data", category_files=rows.pop("category_files"))
+    data_dir = write_tables(folder, category_files=rows.pop("category_files"))
     parts = [{name: table[index::3] for name, table in rows.items()} for index in range(3)]
-    with mock.patch.object(Lake, "scratch", return_value=lake):
-        query(spark, write_tables(Path(data_dir), **parts[0]))
-        with stopped_before(Table, "check_fit", call=2):
-            query(spark, write_tables(Path(data_dir), **parts[1]))
-        query(spark, data_dir)
-        forget_last_commits(lake)
-        result = query(spark, write_tables(Path(data_dir), **parts[2]))
-    assert_matches_sql(result, data_dir, sql_of(query))
+    lake = Lake.scratch(spark)
+    query(spark, write_tables(folder, **parts[0]))
+    stops[lake.root] = iter([False, True])
+    try:
+        query(spark, write_tables(folder, **parts[1]))
+    except StreamingQueryException as error:
+        assert Stopped.__name__ in str(error)
+    else:
+        assert query is queries.stream_bronze_to_silver, "only the file sink checks no write"
+    query(spark, data_dir)
+    forget_last_commits(lake)
+    assert_matches_sql(query(spark, write_tables(folder, **parts[2])), data_dir, sql_of(query))
+
+
+@pytest.fixture(scope="module")
+def upset_runs(request, spark, tmp_path_factory):
+    """The selected streams, run in threads. Each keeps its lake and is stopped at its own write."""
+    cases = selected_cases(request, test_upsets_change_nothing)
+    sessions = {case["query"]: spark.newSession() for case in cases}
+    lakes = {own: Lake(own, str(tmp_path_factory.mktemp("lake"))) for own in sessions.values()}
+    stops, check_fit = {lake.root: iter(()) for lake in lakes.values()}, Table.check_fit
+
+    def check_or_stop(table: Table, rows) -> None:
+        if next(stops[str(Path(table.path).parents[1])], False):
+            raise Stopped
+        check_fit(table, rows)
+
+    with (
+        mock.patch.object(Lake, "scratch", lakes.get),
+        mock.patch.object(Table, "check_fit", check_or_stop),
+        ThreadPoolExecutor(5) as pool,
+    ):
+        return {
+            query: pool.submit(run_with_upsets, own, query, tmp_path_factory.mktemp("data"), stops)
+            for query, own in sessions.items()
+        }
+
+
+@pytest.mark.parametrize("query", STREAM_QUERIES)
+def test_upsets_change_nothing(upset_runs, query):
+    upset_runs[query].result()
 
 
 def test_a_backlog_is_worked_off_in_several_batches(spark, lake, tmp_path):
@@ -107,6 +143,18 @@ def test_a_late_sighting_joins_two_sessions_and_leaves_other_weeks_alone(feed, l
     assert data_files(sessions.table, day(17)) == untouched
 
 
+@pytest.mark.parametrize(
+    "stream, kind",
+    [("trending-sessions", tables.TrendingSessions), ("view-milestones", tables.ViewMilestones)],
+)
+def test_a_video_that_comes_back_leaves_its_old_week_alone(feed, lake, stream, kind):
+    feed(stream, bronze_items=[loaded(1, at(4), item("a", views="100000"))])
+    untouched = data_files(kind(lake).table, day(3))
+    feed(stream, bronze_items=[loaded(2, at(20), item("a", views="1000000"))])
+    assert kind(lake).read().count() == 2
+    assert data_files(kind(lake).table, day(3)) == untouched
+
+
 def test_an_earlier_sighting_corrects_a_stored_milestone(feed, lake):
     feed("view-milestones", bronze_items=[loaded(1, at(11), item("a", views="1000000"))])
     feed("view-milestones", bronze_items=[loaded(2, at(8), item("a", views="100000"))])
