@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several outputs for the length of a block. Lost blocks are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

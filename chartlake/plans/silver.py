@@ -15,7 +15,7 @@ from chartlake.plans.landing import landed_dates, read_snapshots
 from chartlake.quality.files import require_readable
 from chartlake.quality.reruns import from_latest_runs
 from chartlake.sources.categories import with_category_name
-from chartlake.sources.items import as_items, flatten_items, malformed_fields
+from chartlake.sources.items import as_items, flatten_items, has_malformed_field, malformed_fields
 from chartlake.sources.snapshots import (
     file_items,
     files_of_dates,
@@ -38,7 +38,7 @@ class SilverLoad:
 
 def silver_rows(items: DataFrame, categories: DataFrame | None) -> DataFrame:
     """Items as silver stores them. Without a category lookup, the names stay null."""
-    entries = flatten_items(items).drop("description")
+    entries = flatten_items(items)
     if categories is None:
         named = entries.withColumn("category_name", F.lit(None).cast("string"))
     else:
@@ -128,12 +128,12 @@ def backfill_silver_strictly(
 
     The plain backfill turns a malformed value into null, which looks like a hidden counter.
     """
-    checked = items.withColumn("malformed", malformed_fields())
-    is_sound = F.size("malformed") == 0
+    sound = items.where(~has_malformed_field())
+    rejected = items.where(has_malformed_field()).withColumn("malformed", malformed_fields())
     side_by_side(
         lake.spark,
-        lambda: lake.silver.replace_all(silver_rows(checked.where(is_sound), categories)),
-        lambda: lake.quarantined_items.replace_all(checked.where(~is_sound)),
+        lambda: lake.silver.replace_all(silver_rows(sound, categories)),
+        lambda: lake.quarantined_items.replace_all(rejected),
     )
 
 

@@ -11,9 +11,16 @@ _SNIPPET = """struct<
 _STATISTICS = "struct<viewCount: string, likeCount: string, commentCount: string>"
 _CONTENT_DETAILS = "struct<duration: string, definition: string, caption: string>"
 
-# JSON documents. An element declared as a string is kept as its JSON text.
+# JSON documents. The parser skips the fields that are not declared, such as the long descriptions,
+# and keeps an element that is declared as a string as its JSON text.
 ITEM_JSON = f"""struct<
-    id: string, snippet: {_SNIPPET}, statistics: {_STATISTICS}, contentDetails: {_CONTENT_DETAILS}
+    id: string,
+    snippet: struct<
+        publishedAt: string, channelId: string, title: string, channelTitle: string,
+        tags: array<string>, categoryId: string
+    >,
+    statistics: {_STATISTICS},
+    contentDetails: struct<duration: string>
 >"""
 PAGE_JSON = "struct<items: array<string>, nextPageToken: string>"
 CATEGORY_LIST_JSON = "struct<items: array<string>>"

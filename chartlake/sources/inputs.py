@@ -77,8 +77,8 @@ class Inputs:
         return category_lookup(self.table("category_files"))
 
     def entries(self) -> DataFrame:
-        """The loaded items as flat, typed entries, repeats included."""
-        return flatten_items(self.table("bronze_items"))
+        """The loaded items as flat, typed entries with their descriptions, repeats included."""
+        return flatten_items(self.table("bronze_items"), "snippet.description")
 
     def named_entries(self) -> DataFrame:
         """The entries with their category names, as silver holds them."""

@@ -1,6 +1,8 @@
 """Turn nested raw items into entries: flat, typed rows, one for each place on a chart."""
 
 import datetime as dt
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,22 +12,21 @@ from chartlake.functions.parsing import counter, iso_instant
 from chartlake.operators.frames import greatest_value
 
 _LINEAGE = ("chart_id", "region_code", "ingestion_date", "run_ts", "landed_at", "item_no")
-_TYPED_FIELDS = (
-    ("statistics", "viewCount", counter),
-    ("statistics", "likeCount", counter),
-    ("statistics", "commentCount", counter),
-    ("snippet", "publishedAt", iso_instant),
-)
+_TYPED_FIELDS = {
+    "statistics.viewCount": counter,
+    "statistics.likeCount": counter,
+    "statistics.commentCount": counter,
+    "snippet.publishedAt": iso_instant,
+}
 
 
-def flatten_items(items: DataFrame) -> DataFrame:
+def flatten_items(items: DataFrame, *further_fields: str) -> DataFrame:
     """One entry per item. Text is passed on unchanged, and a malformed value becomes null."""
     return items.select(
         "entry_id",
         *_LINEAGE,
         F.col("id").alias("video_id"),
         F.col("snippet.title").alias("video_title"),
-        F.col("snippet.description").alias("description"),
         F.col("snippet.tags").alias("tags"),
         F.col("snippet.channelId").alias("channel_id"),
         F.col("snippet.channelTitle").alias("channel_title"),
@@ -35,6 +36,7 @@ def flatten_items(items: DataFrame) -> DataFrame:
         counter(F.col("statistics.viewCount")).alias("view_count"),
         counter(F.col("statistics.likeCount")).alias("like_count"),
         counter(F.col("statistics.commentCount")).alias("comment_count"),
+        *further_fields,
     )
 
 
@@ -53,14 +55,19 @@ def as_items(parsed: DataFrame) -> DataFrame:
     )
 
 
+def has_malformed_field() -> Column:
+    """Whether an item has a field that is present but cannot be typed."""
+    return reduce(operator.or_, map(_is_malformed, _TYPED_FIELDS))
+
+
 def malformed_fields() -> Column:
-    """The name and raw text of each field of an item that is present but cannot be typed."""
-    findings = []
-    for parent, name, parse in _TYPED_FIELDS:
-        raw = F.col(parent)[name]
-        finding = F.struct(F.lit(name).alias("field_name"), raw.alias("raw_value"))
-        findings.append(F.when(raw.isNotNull() & parse(raw).isNull(), finding))
-    return F.array_compact(F.array(*findings))
+    """The name and raw text of each malformed field of an item."""
+
+    def finding(path: str) -> Column:
+        name = F.lit(path.rpartition(".")[2]).alias("field_name")
+        return F.when(_is_malformed(path), F.struct(name, F.col(path).alias("raw_value")))
+
+    return F.array_compact(F.array(*map(finding, _TYPED_FIELDS)))
 
 
 def is_late() -> Column:
@@ -71,3 +78,7 @@ def is_late() -> Column:
 def newest_date(rows: DataFrame) -> dt.date | None:
     """The greatest ingestion date, or ``None`` without rows."""
     return greatest_value(rows, "ingestion_date")
+
+
+def _is_malformed(path: str) -> Column:
+    return F.col(path).isNotNull() & _TYPED_FIELDS[path](F.col(path)).isNull()

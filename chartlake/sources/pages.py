@@ -17,6 +17,7 @@ from chartlake.sources.snapshots import explode_items
 CONTINUES = "continues"
 COMPLETE = "complete"
 MISSING_PAGE = "missing_page"
+BAD_OUTCOMES = ("no_response", "http_error", "bad_json")
 
 _FIRST_ERROR_STATUS = 400
 

@@ -39,7 +39,7 @@ def merge_batch(
         return
     if _is_first_batch(table, batch):
         table.replace_all(combine(table.empty(), changes))
-        table.files.write_note(f"{_receipts(table)}/{batch}")
+        _note_merged(table, batch)
         return
     if news:
         changes = news(table.read(), changes)
@@ -58,6 +58,9 @@ def rewrite_partitions(
     finish_rewrite(table)
     if _is_merged(table, batch):
         return
+    if not values:
+        _note_merged(table, batch)
+        return
     rows = rewrite(table.read_partitions(values))
     table.check_fit(rows)
     rows.write.mode("overwrite").parquet(_staging(table).path)
@@ -74,7 +77,7 @@ def finish_rewrite(table: Table) -> None:
     staged = json.loads(note)
     if not _is_merged(table, staged["batch"]):
         table.replace_partitions(_staging(table).read(), staged["partitions"])
-        table.files.write_note(f"{_receipts(table)}/{staged['batch']}")
+        _note_merged(table, staged["batch"])
 
 
 def merged_batches(table: Table) -> list[str]:
@@ -87,6 +90,10 @@ def _is_merged(table: Table, batch: str) -> bool:
     return table.files.exists(f"{_receipts(table)}/{batch}")
 
 
+def _note_merged(table: Table, batch: str) -> None:
+    table.files.write_note(f"{_receipts(table)}/{batch}")
+
+
 def _is_first_batch(table: Table, batch: str) -> bool:
     """Claim an empty table for a batch, which then needs no staging: a retry starts it afresh."""
     claim = f"{table.path}/_merge/first_batch"

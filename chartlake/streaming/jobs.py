@@ -11,7 +11,7 @@ from chartlake.sources.items import flatten_items
 from chartlake.sources.landing_store import LandingStore
 from chartlake.storage.lake import Lake
 from chartlake.storage.running import RunningTable
-from chartlake.streaming import categories, fetches, silver, tables
+from chartlake.streaming import categories, fetches, health, silver, tables
 from chartlake.streaming.runner import keep_current
 
 Streams = list[StreamingQuery]
@@ -33,6 +33,11 @@ def start_stalled_runs(lake: Lake, inputs: Inputs, interval: str | None = None)
     return [fetches.watch_runs(lake, runs, pages, interval=interval)]
 
 
+def start_fetch_health(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:
+    """Count the arriving answers and their failures."""
+    return [health.watch_answers(lake, inputs.stream("api_pages"), interval=interval)]
+
+
 def start_category_totals(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:
     """Add the arriving items to the daily category totals."""
     entries = with_category_name(flatten_items(inputs.stream("bronze_items")), inputs.categories())
@@ -50,6 +55,7 @@ STREAMS = {
     "silver": start_silver,
     "ended-runs": start_ended_runs,
     "stalled-runs": start_stalled_runs,
+    "fetch-health": start_fetch_health,
     "category-totals": start_category_totals,
     "channel-totals": partial(start_table, ChannelTotals),
     "current-videos": partial(start_table, CurrentVideos),

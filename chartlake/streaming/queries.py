@@ -7,7 +7,7 @@ from chartlake.plans.incremental import ChannelTotals, CurrentVideos
 from chartlake.sources.inputs import Inputs
 from chartlake.storage.lake import Lake
 from chartlake.storage.running import RunningTable
-from chartlake.streaming import categories, fetches, jobs, tables
+from chartlake.streaming import categories, fetches, health, jobs, tables
 from chartlake.streaming.runner import finish
 
 
@@ -40,6 +40,13 @@ def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.stalled_runs(lake).read().drop("due_at", "ingestion_date")
 
 
+def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the logged answers and their failures in windows of ten minutes."""
+    lake = Lake.scratch(spark)
+    finish(*jobs.start_fetch_health(lake, Inputs(spark, data_dir)))
+    return health.fetch_health(lake).read().drop("ingestion_date")
+
+
 def stream_daily_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily category totals current, dropping redeliveries."""
     lake = Lake.scratch(spark)

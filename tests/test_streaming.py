@@ -16,7 +16,7 @@ from chartlake.sources.inputs import Inputs
 from chartlake.storage.lake import Lake
 from chartlake.storage.log import BatchLog
 from chartlake.storage.table import Table
-from chartlake.streaming import fetches, jobs, queries, tables
+from chartlake.streaming import fetches, health, jobs, queries, tables
 from chartlake.streaming.runner import finish
 from tests.awkward import awkward_tables
 from tests.building import (
@@ -202,6 +202,16 @@ def test_an_alert_is_withdrawn_when_a_timely_final_page_arrives_late(feed, lake)
     assert alerts.read().isEmpty()
 
 
+def test_closed_health_windows_leave_the_state_and_stay_in_the_table(spark, lake, tmp_path):
+    failed, fine = page(1, 0, None, http_status=403), page(2, 0, [], logged_at=at(20))
+    inputs = Inputs(spark, write_tables(tmp_path / "data", api_pages=[failed, fine]))
+    (query,) = jobs.start_fetch_health(lake, inputs)
+    finish(query)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    stored = rows_of(health.fetch_health(lake).read(), "ingestion_date", "failure_share")
+    assert stored == [(day(1), 1.0), (day(20), 0.0)]
+
+
 def test_batch_jobs_do_not_write_to_a_silver_that_a_stream_feeds(feed, lake, inputs_of):
     feed("silver", bronze_files=[landed_file(1, snapshot_path(1), "")])
     assert rows_of(lake.quarantined_files.read(), "file_id", "reason") == [(1, "blank")]
