@@ -8,7 +8,7 @@ _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _ZONE = r"Z|[+-]\d{2}(?::?\d{2})?"
 _FULL_INSTANT = rf"\A{_DAY}T\d\d:\d\d:\d\d(?:\.\d+)?(?:{_ZONE})\z"
-_ANY_INSTANT = rf"\A({_DAY})(?:[T ](\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?({_ZONE})?)?\z"
+_ANY_INSTANT = rf"\A({_DAY}(?:\z|[T ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?))({_ZONE})?\z"
 
 # The lookaheads demand at least one unit overall and one after a T.
 _DURATION = (
@@ -31,25 +31,19 @@ def iso_date(text: Column) -> Column:
 
 def iso_instant(text: Column) -> Column:
     """An ISO 8601 time, taken as UTC unless it has an offset, whatever the session's zone."""
+    local, zone = (F.regexp_extract(text, _ANY_INSTANT, group) for group in (1, 2))
+    # What is given is written over the defaults. Without a match their month 00 fails the cast.
     completed = F.concat(
-        _group(text, _ANY_INSTANT, 1, ""),
-        F.lit("T"),
-        _group(text, _ANY_INSTANT, 2, "00:00"),
-        F.translate(_group(text, _ANY_INSTANT, 3, ":00"), ",", "."),
-        _group(text, _ANY_INSTANT, 4, "Z"),
+        F.overlay(F.lit("0000-00-00T00:00:00"), F.replace(local, F.lit(","), F.lit(".")), 1),
+        F.overlay(F.lit("Z"), zone, 1),
     )
-    in_full = F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ANY_INSTANT), completed)
-    return in_full.try_cast("timestamp")
+    return F.when(text.rlike(_FULL_INSTANT), text).otherwise(completed).try_cast("timestamp")
 
 
 def duration_seconds(text: Column) -> Column:
     """The length of an ISO 8601 duration of the form ``P[nD][T[nH][nM][nS]]``."""
     seconds = sum(
-        _group(text, _DURATION, group, "0").cast("bigint") * unit
+        F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group)).cast("bigint") * unit
         for group, unit in enumerate(_SECONDS_PER_UNIT, start=1)
     )
     return F.when(text.rlike(_DURATION), seconds)
-
-
-def _group(text: Column, pattern: str, group: int, default: str) -> Column:
-    return F.coalesce(F.nullif(F.regexp_extract(text, pattern, group), F.lit("")), F.lit(default))

@@ -61,7 +61,7 @@ def land_snapshots(runs: DataFrame, pages: DataFrame, bronze_root: str) -> list[
     finish_rewrite(bronze)
     if set(bronze.partitions()).isdisjoint(map(str, dates)):
         # New dates, as on an ordinary day, hold nothing that a stop could lose: write them once.
-        bronze.replace_partitions(lines, dates)
+        bronze.replace_covered(lines, len(dates))
     else:
         rewrite_partitions(bronze, uuid.uuid4().hex, dates, replace_snapshots)
     return dates

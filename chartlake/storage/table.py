@@ -110,10 +110,13 @@ class Table:
             computed = materialize(rows) if self.exists() else rows
             self._writer(computed).mode("overwrite").save(self.path)
 
-    def replace_covered(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others alone."""
+    def replace_covered(self, rows: DataFrame, partition_count: int | None = None) -> None:
+        """Replace the partitions that occur in ``rows`` and leave the others alone.
+
+        If their number is known and small, the rows are written without a shuffle.
+        """
         self.check_fit(rows)
-        self._overwrite_partitions(self._clustered(rows), [])
+        self._overwrite_partitions(self._clustered(rows, partition_count), [])
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make ``rows`` the whole content of the named partitions, emptying any without rows.
@@ -127,8 +130,7 @@ class Table:
                 f"{self.path}: a row with {self.partition_by} {foreign[0]} lies outside "
                 f"the partitions being replaced, {sorted(map(str, values))}"
             )
-        is_scattered = len(values) > _PARTITIONS_PER_TASK
-        self._overwrite_partitions(self._clustered(rows) if is_scattered else rows, values)
+        self._overwrite_partitions(self._clustered(rows, len(values)), values)
 
     def check_fit(self, rows: DataFrame) -> None:
         """Refuse rows whose columns or types differ from the declared or the stored ones."""
@@ -167,9 +169,10 @@ class Table:
                 nothing = self.empty().drop(self.partition_by)
                 nothing.write.format(self.file_format).mode("overwrite").save(folder)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, partition_count: int | None = None) -> DataFrame:
         """Gather small partitions and split large ones, so that files come out evenly sized."""
-        if self.partition_by is None:
+        are_few = partition_count is not None and partition_count <= _PARTITIONS_PER_TASK
+        if self.partition_by is None or are_few:
             return rows
         if self.small_partitions:
             # Creating the files takes longer than filling them, so several tasks share the work.

@@ -38,6 +38,7 @@ def test_instants_are_utc_unless_they_have_an_offset(spark, settings):
     at_ten += ["2025-03-01 10:00"]
     with_offset = ["2025-03-01T12:00:00+02:00", "2025-03-01T04:30:00-0530", "2025-03-01T11:00+01"]
     invalid = [None, "", "now", "2025", "31/01/2025 18:00", "2025-02-30T10:00:00Z", "10:00:00"]
+    invalid += ["2025-03-01Z", "2025-03-01T10", "2025-03-01T10:00:00Z\n", "2025-03-01T25:00"]
     expected = {
         **dict.fromkeys(at_ten + with_offset, ten),
         **dict.fromkeys(invalid),

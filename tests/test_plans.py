@@ -12,8 +12,10 @@ from chartlake.dashboard import queries as dashboard
 from chartlake.dashboard.view import read_gold
 from chartlake.operators.joins import join_on_keys
 from chartlake.plans import gold
+from chartlake.plans.silver import silver_rows
 from chartlake.quality import queries as quality
 from chartlake.sources.inputs import Inputs
+from chartlake.sources.items import has_malformed_field
 from chartlake.streaming.tables import TrendingSessions
 from tests.building import day, write_tables
 
@@ -46,6 +48,15 @@ def test_the_channel_table_reads_four_leaf_columns_and_shuffles_once(inputs, pla
     assert plan.count("Exchange") == 1 and "partial_count" in plan
 
 
+def test_the_code_of_a_strict_load_is_small_enough_to_be_compiled(inputs, capsys, settings):
+    sound = inputs.table("bronze_items").where(~has_malformed_field())
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        silver_rows(sound, inputs.categories()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods of more than 8,000 bytes.
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_category_names_are_broadcast_only_under_the_size_limit(inputs, plan_of, settings):
     assert "BroadcastHashJoin" in plan_of(inputs.named_entries())
     with settings({"spark.sql.autoBroadcastJoinThreshold": "1"}):
