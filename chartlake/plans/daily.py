@@ -14,6 +14,8 @@ from chartlake.sources.snapshots import with_snapshot_date
 from chartlake.storage.files import FileSystem
 from chartlake.storage.lake import Lake
 
+_LOADED_INTO = ", loaded into "
+
 
 @dataclass(frozen=True)
 class CatchUp:
@@ -43,30 +45,39 @@ def catch_up(lake: Lake, files: DataFrame, categories: DataFrame) -> CatchUp:
 
     Each stage notes, per date, a fingerprint of the files that its output reflects. A date is due
     when the stage before has another fingerprint, which covers new dates, late files and a run that
-    was stopped between stages. All due dates are processed together.
+    was stopped between stages. It is also due if another job, such as a backfill, has since
+    replaced it in silver. All due dates are processed together.
     """
     silver_dates = catch_up_silver(lake, files, categories)
     return CatchUp(silver_dates, catch_up_gold(lake))
 
 
 def catch_up_silver(lake: Lake, files: DataFrame, categories: DataFrame) -> list[dt.date]:
-    """Load the dates whose snapshot files silver does not yet reflect, and return them."""
-    silver = _Progress(lake, "silver")
-    due = silver.behind(_fingerprints(files))
+    """Load the dates whose snapshot files silver does not reflect, and return them."""
+    progress, fingerprints = _Progress(lake, "silver"), _fingerprints(files)
+    notes = progress.read()
+
+    def is_loaded(date: dt.date) -> bool:
+        fingerprint, _, stamp = notes.get(date, "").partition(_LOADED_INTO)
+        return fingerprint == fingerprints[date] and lake.silver.is_unchanged(date, stamp)
+
+    due = sorted(date for date in fingerprints if not is_loaded(date))
     if due:
-        load_files(lake, files, categories, due.keys())
-        silver.record(due)
-    return sorted(due)
+        load_files(lake, files, categories, due)
+    for date in due:
+        progress.record(date, f"{fingerprints[date]}{_LOADED_INTO}{lake.silver.stamp(date)}")
+    return due
 
 
 def catch_up_gold(lake: Lake) -> list[dt.date]:
-    """Refresh gold for the caught-up dates that it does not yet reflect, and return them."""
-    gold = _Progress(lake, "gold")
-    due = gold.behind(_Progress(lake, "silver").read())
+    """Refresh gold for the caught-up dates that it does not reflect, and return them."""
+    progress, loads = _Progress(lake, "gold"), _Progress(lake, "silver").read()
+    due = sorted(date for date, _ in loads.items() - progress.read().items())
     if due:
-        refresh_gold(lake, due.keys())
-        gold.record(due)
-    return sorted(due)
+        refresh_gold(lake, due)
+    for date in due:
+        progress.record(date, loads[date])
+    return due
 
 
 def _fingerprints(files: DataFrame) -> dict[dt.date, str]:
@@ -82,7 +93,7 @@ def _fingerprints(files: DataFrame) -> dict[dt.date, str]:
 
 
 class _Progress:
-    """The stored fingerprints of the dates that one stage has finished."""
+    """The stored notes on the dates that one stage has finished."""
 
     def __init__(self, lake: Lake, stage: str):
         self._folder = f"{lake.root}/progress/{stage}"
@@ -93,9 +104,5 @@ class _Progress:
         notes = {as_date(name): self._files.read_note(f"{self._folder}/{name}") for name in names}
         return {date: note for date, note in notes.items() if note is not None}
 
-    def behind(self, upstream: dict[dt.date, str]) -> dict[dt.date, str]:
-        return dict(upstream.items() - self.read().items())
-
-    def record(self, finished: dict[dt.date, str]) -> None:
-        for date, fingerprint in finished.items():
-            self._files.write_note(f"{self._folder}/{date}", fingerprint)
+    def record(self, date: dt.date, note: str) -> None:
+        self._files.write_note(f"{self._folder}/{date}", note)

@@ -42,8 +42,9 @@ class LandingStore:
         if not dates:
             return self._load(self.spark.read, self.root)
         charts = self.root if self.region_code else f"{self.root}/*/*"
-        names = ",".join(map(str, dates))
-        return self._load(self.spark.read, f"{charts}/{{{names}}}", names)
+        pattern = ",".join(map(str, dates))
+        span = " to ".join(map(str, sorted({min(dates), max(dates)})))
+        return self._load(self.spark.read, f"{charts}/{{{pattern}}}", span)
 
     def arriving_files(self) -> DataFrame:
         """The files as a stream. Each is taken once, so it must be whole when it gets its name."""
@@ -71,7 +72,7 @@ class LandingStore:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            message = f"no snapshot file for {dates}: {folders} does not exist"
+            message = f"no snapshot file for {dates} in {self.root}: the folder does not exist"
             raise NoSnapshotsError(message) from error
         return self._as_file_rows(objects)
 

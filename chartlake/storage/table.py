@@ -70,6 +70,16 @@ class Table:
                 return value
         return None
 
+    def stamp(self, value: object) -> str:
+        """A mark of what a partition holds now: one of its file names, which no write reuses."""
+        return (self.files.any_data_file(self._folder(value)) or "").rpartition("/")[2]
+
+    def is_unchanged(self, value: object, stamp: str) -> bool:
+        """Whether a partition has not been replaced since it had this stamp."""
+        if not stamp:
+            return not self.stamp(value)
+        return self.files.exists(f"{self._folder(value)}/{stamp}")
+
     def with_text_column(self, name: str) -> "Table":
         """The same files with one column read as text, for a caller that parses it leniently."""
         fields = [StructField(name, StringType()) if f.name == name else f for f in self.schema]
@@ -159,15 +169,14 @@ class Table:
         return self.spark.read.parquet(data_file).schema if data_file else None
 
     def _overwrite_partitions(self, rows: DataFrame, must_change: Collection) -> None:
-        folders = map(self._folder, self._stored(must_change))
-        old_files = {folder: self.files.any_data_file(folder) for folder in folders}
+        stamps = {value: self.stamp(value) for value in self._stored(must_change)}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
         # A dynamic overwrite passes over partitions without new rows; their old files remain.
-        for folder, old_file in old_files.items():
-            if old_file and self.files.exists(old_file):
+        for value, stamp in stamps.items():
+            if stamp and self.is_unchanged(value, stamp):
                 nothing = self.empty().drop(self.partition_by)
-                nothing.write.format(self.file_format).mode("overwrite").save(folder)
+                nothing.write.format(self.file_format).mode("overwrite").save(self._folder(value))
 
     def _clustered(self, rows: DataFrame, partition_count: int | None = None) -> DataFrame:
         """Gather small partitions and split large ones, so that files come out evenly sized."""
@@ -194,7 +203,7 @@ class Table:
     def _stored(self, values: Collection) -> list[str]:
         return sorted(set(map(str, values)).intersection(self.partitions())) if values else []
 
-    def _folder(self, value: str) -> str:
+    def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition_by}={value}"
 
 

@@ -306,6 +306,15 @@ class TestDailyRun:
         assert done == daily.CatchUp([day(1)], [day(1)])
         assert rows_of(lake.channel_performance.read()) == [("Studio", 5, 550, 50)]
 
+    def test_a_date_that_another_job_has_rewritten_is_due_again(self, inputs_of, lake):
+        inputs = inputs_of(bronze_files=[*FILES, landed_file(6, snapshot_path(3), "[]")])
+        catch_up(inputs, lake)
+        caught_up = gold_rows(lake)
+        backfill(inputs, lake)
+        gold.rebuild_gold(lake, lake.silver.read())
+        assert catch_up(inputs, lake) == daily.CatchUp([day(1), day(2)], [day(1), day(2)])
+        assert gold_rows(lake) == caught_up
+
 
 class TestRunningTables:
     def test_a_late_snapshot_never_overwrites_a_newer_one(self, inputs_of, lake):
