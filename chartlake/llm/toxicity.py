@@ -6,6 +6,7 @@ words and their stems, and a document is clean only if all its sentences are:
 explains, so that length alone never makes a document look toxic.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from chartlake.llm.batches import numbered, offsets_of, sums_between, text_chunks
 from chartlake.llm.corpus import texts_of, without
 from chartlake.llm.sentences import Sentences
+from chartlake.operators.ranking import first_per_group
 from chartlake.storage.scratch import materialize
 
 THRESHOLD = 0.7
@@ -27,9 +29,13 @@ MAX_FEATURES = 20_000
 # The log odds of a sentence with no known feature: about one in ten million.
 SENTENCE_BIAS = -16.0
 
-_LEAST_EVIDENCE = 3.5
+# The log likelihood ratio that makes a feature a suspect. It is beyond doubt if it has this much
+# to spare over the luckiest of as many features as the sample has bytes.
+_EVIDENCE = 3.5
 _PENALTY = 0.12
-_STEPS = 500
+# A feature beyond doubt counts as this fraction of a document of its own, mostly toxic.
+_PRIOR_WEIGHT, _PRIOR_CHANCE = 0.3, 0.9
+_STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -51,8 +57,8 @@ def fit_toxicity(
     At most ``sample_rows`` labels are used, chosen by a hash, and up to a quarter of them are
     toxic; weights restore the true balance. Spark finds the ``max_features`` features that lean
     most towards toxic documents, and only their places in the sample are fetched for the fit.
-    Copies of a text count once, as toxic if any label says so. Null labels are ignored, and
-    without examples of both kinds the model finds nothing toxic.
+    Copies and most near copies count once, or all their rare words would look toxic. Null labels
+    are ignored, and without examples of both kinds the model finds nothing toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     quotas = {1: sample_rows // 4, 0: sample_rows - sample_rows // 4}
@@ -60,12 +66,14 @@ def fit_toxicity(
     sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text") + 1)).collect())
     if len(sizes) < 2:
         return ToxicityModel({}, SENTENCE_BIAS)
-    features = _leaning_features(sample, sizes[1] / sum(sizes.values()), max_features)
+    sureness = _leaning_features(sample, sizes, max_features)
+    features = list(sureness)
     schema = "text_hash long, toxic int, sentences long, sentence array<long>, feature array<int>"
     bags = sample.mapInArrow(partial(_bags, features), schema).toArrow().sort_by("text_hash")
     counts = dict(labels.groupBy("toxic").count().collect())
     stands_for = {label: max(1, counts[label] / quota) for label, quota in quotas.items()}
-    *weights, leak = _fit_noisy_or(bags, len(features), stands_for[0] / stands_for[1]).tolist()
+    clean_weight = stands_for[0] / stands_for[1]
+    *weights, leak = _fit_noisy_or(bags, np.array([*sureness.values()]), clean_weight).tolist()
     return ToxicityModel({f: weight for f, weight in zip(features, weights) if weight > 0}, leak)
 
 
@@ -124,11 +132,19 @@ def _sample(docs: DataFrame, labels: DataFrame, quotas: dict[int, int]) -> DataF
         for label, quota in quotas.items()
     )
     labelled = _readable(docs).join(F.broadcast(toxic.union(clean)), "doc_id")
-    return materialize(labelled.groupBy("text_hash", "text").agg(F.max("toxic").alias("toxic")))
+    # Near copies mostly agree in the two of their longer sentences that hash lowest.
+    longer = F.regexp_extract_all("text", F.lit(r"[^.!?\n]{30,}"), 0)
+    lowest = F.slice(F.sort_array(F.transform(longer, lambda one: F.xxhash64(one))), 1, 2)
+    sketch = F.slice(F.array_append(lowest, F.col("text_hash")), 1, 2)
+    first = first_per_group(labelled.withColumn("sketch", sketch), ["sketch", "toxic"], ["doc_id"])
+    return materialize(first.select("text_hash", "text", "toxic"))
 
 
-def _leaning_features(sample: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """The features that are in toxic documents more often than their share of the text explains."""
+def _leaning_features(sample: DataFrame, sizes: dict[int, int], limit: int) -> dict[str, float]:
+    """The features that are in toxic documents more often than their share of the text explains.
+
+    Each has a sureness from 0 to 1, which is high if it is in many of them and in hardly any other.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -143,15 +159,18 @@ def _leaning_features(sample: DataFrame, toxic_share: float, limit: int) -> list
                 columns = [features.dictionary, toxic, holding - toxic]
                 yield pa.record_batch(columns, ["feature", "toxic", "clean"])
 
+    toxic_share, luck = sizes[1] / sum(sizes.values()), math.log(sum(sizes.values()))
     tallies = sample.mapInArrow(tally, "feature string, toxic long, clean long")
     toxic, clean = F.sum("toxic"), F.sum("clean")
     rate = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - rate) / (1 - toxic_share))).otherwise(0)
     log_likelihood_ratio = toxic * F.log(rate / toxic_share) + against
     evidence = F.when((toxic > 1) & (rate > toxic_share), log_likelihood_ratio).alias("evidence")
-    leaning = tallies.groupBy("feature").agg(evidence).where(F.col("evidence") >= _LEAST_EVIDENCE)
+    sureness = rate**8 / (1 + F.exp(luck + _EVIDENCE - log_likelihood_ratio))
+    judged = tallies.groupBy("feature").agg(evidence, sureness.alias("sureness"))
+    leaning = judged.where(F.col("evidence") >= _EVIDENCE)
     strongest = leaning.orderBy(F.desc("evidence"), "feature").limit(limit)
-    return [row.feature for row in strongest.collect()]
+    return {row.feature: row.sureness for row in strongest.collect()}
 
 
 def _feature_places(sentences: Sentences, features: pa.Array) -> np.ndarray:
@@ -180,11 +199,12 @@ def _bags(features: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _fit_noisy_or(bags: pa.Table, feature_count: int, clean_weight: float) -> np.ndarray:
+def _fit_noisy_or(bags: pa.Table, sureness: np.ndarray, clean_weight: float) -> np.ndarray:
     """The feature weights, and last the leak, that best explain the labels under an L1 penalty.
 
     Every feature starts out as a suspect, and the penalty clears those whose documents are
-    explained by others. The steps are Adam's, and shrink to zero.
+    explained by others. Insults come in company, so that would also clear some real ones: those
+    beyond doubt get a weak prior of offending instead. The steps are Adam's, and shrink to zero.
     """
     toxic, sizes = bags["toxic"].to_numpy() == 1, bags["sentences"].to_numpy()
     in_text = bags["sentence"].combine_chunks()
@@ -195,8 +215,8 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int, clean_weight: float) -> np
     feature = bags["feature"].combine_chunks().flatten().to_numpy()
     plain = (sizes - np.bincount(text, minlength=len(sizes))) * np.logaddexp(0, SENTENCE_BIAS)
 
-    values = np.append(np.full(feature_count, -SENTENCE_BIAS - 2), -4.0)
-    lowest = np.append(np.zeros(feature_count), SENTENCE_BIAS)
+    values = np.append(np.full(len(sureness), -SENTENCE_BIAS), -4.0)
+    lowest = np.append(np.zeros(len(sureness)), SENTENCE_BIAS)
     mean, square = np.zeros((2, len(values)))
     for step in range(_STEPS):
         odds = SENTENCE_BIAS + np.bincount(sentence, values[feature])
@@ -204,7 +224,9 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int, clean_weight: float) -> np
         totals = leak + plain + np.bincount(text, hazards, len(sizes))
         slopes = np.where(toxic, np.exp(-totals) / np.expm1(-totals), clean_weight)
         by_sentence = slopes[text] * -np.expm1(-hazards)
-        by_feature = np.bincount(feature, by_sentence[sentence], feature_count) + _PENALTY
+        alone = 1 / (1 + np.exp(-SENTENCE_BIAS - values[:-1]))
+        prior = (1 - sureness) * _PENALTY + sureness * _PRIOR_WEIGHT * (alone - _PRIOR_CHANCE)
+        by_feature = np.bincount(feature, by_sentence[sentence], len(sureness)) + prior
         gradient = np.append(by_feature, slopes.sum() * -np.expm1(-leak))
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
