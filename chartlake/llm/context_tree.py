@@ -127,7 +127,8 @@ def _weighed_subtrees(grams: pa.Table, depth: int) -> Iterator[tuple]:
         # A leading one marks how many of the byte's bits are decided already.
         decisions = (256 | symbols) >> remaining
         outcomes = symbols >> (remaining - 1) & 1
-        level, places = _level(contexts << 8 | decisions, counts * (1 - outcomes), counts * outcomes)
+        ones = counts * outcomes
+        level, places = _level(contexts << 8 | decisions, counts - ones, ones)
         chances = _mixed(level, places, outcomes, 0.0)
         for _ in range(depth - _SUBTREE_DEPTH):
             level, parents = _above(level)

@@ -79,8 +79,8 @@ def _matches(spaced: Column, rule: Column) -> Column:
     """All matches of a rule. Brackets, which no word holds, mark them to give their places."""
 
     def places_of(bracket: str, words: Column) -> Column:
-        marked = F.transform(words, lambda word, at: F.when(word.contains(bracket), at.cast("long")))
-        return F.array_compact(marked)
+        marked = F.transform(words, lambda word, place: F.when(word.contains(bracket), place))
+        return F.array_compact(marked).cast("array<long>")
 
     def detection(first: Column, last: Column) -> Column:
         described = [rule[name].alias(name) for name in ("label", "priority", "rule")]

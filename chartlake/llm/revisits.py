@@ -103,7 +103,8 @@ def resolve_revisits(captures: DataFrame, block_seconds: int = BLOCK_SECONDS) ->
     - ``unchecked``: the two have no kind of validator in common, and the response is trusted.
     - ``validator_mismatch``: the page changed in between, and that version is not in the archive.
     - ``no_earlier_response``: no whole 200 response of the canonical URL is strictly earlier.
-    - ``malformed``: the revisit has no usable URL or time. ``other_profile``: it is of another kind.
+    - ``malformed``: the revisit has no usable URL or time.
+    - ``other_profile``: the revisit is of another kind, such as one with an identical digest.
 
     The first two get the response's ``status`` and ``payload`` and the merged ``headers``; the
     first three name it in ``response_id`` and ``response_at``. Of simultaneous responses the

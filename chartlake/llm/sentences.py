@@ -42,7 +42,7 @@ class Sentences:
         self.text_offsets = np.searchsorted(self._starts, self._text_starts)
 
     def features(self) -> Iterator[pa.Array]:
-        """For each kind of feature, that of every word in the vocabulary, or null if it has none."""
+        """For each kind of feature, that of each word of the vocabulary; null if it has none."""
         yield self.vocabulary
         lengths = pc.utf8_length(self.vocabulary)
         for length in STEM_LENGTHS:
