@@ -1,6 +1,7 @@
 """Turn documents into token ids, and cut those that do not fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -26,9 +27,11 @@ from chartlake.llm.corpus import texts_of
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 256
-_MARKER = " ~"
-_PROBE = "One  two\n\nThree's (4.5)\t Été  of the,\r\n 世界 ~ end "
+_WORDS_PER_CALL = 16_384
+_WORDS_PER_TEXT = 128
+_MARKER = b" ~"
+_PROBE = "One  two.\n\nThree's (4.5)\t Été  of the,\r\n 世界 ~ end, e.g. a.com "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 @dataclass(frozen=True)
@@ -88,9 +91,10 @@ def token_pieces(
 class WordEncoder:
     """Gives a tokenizer's own ids while running it only once on each distinct word.
 
-    Texts are cut where ASCII white space follows a visible ASCII character, and before a space
-    that precedes one. Tokenizers that split at white space never look across such a cut. One
-    that is seen to do so on a probe text gets whole texts instead.
+    Texts are cut where ASCII white space follows a visible ASCII character, before a space that
+    precedes one, and between an ASCII letter and a comma or full stop. Tokenizers that split at
+    white space and punctuation never look across such a cut. One that is seen to do so on a probe
+    text gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -98,7 +102,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._marker, probe = self._each([_MARKER, _PROBE])
+        self._marker, probe = self._each(pa.array([_MARKER, _PROBE.encode()]))
         self._forget()
         self._by_word = True
         self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == probe
@@ -111,6 +115,8 @@ class WordEncoder:
             visible = (data > SPACE) & (data < 0x7F)
             cuts[1:-1] = visible[:-1] & is_white_space(data[1:])
             cuts[:-2] |= (data[:-1] == SPACE) & visible[1:]
+            stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+            cuts[stops] = _IS_LETTER[data[stops - 1]]
         cuts[text_offsets] = True
         offsets = np.flatnonzero(cuts)
         words = pc.dictionary_encode(binary_array(data, offsets))
@@ -122,40 +128,40 @@ class WordEncoder:
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        texts = [word.decode(errors="replace") for word in new.to_pylist()]
-        starts = range(0, len(texts), _WORDS_PER_CALL)
-        encoded = [self._together(texts[start : start + _WORDS_PER_CALL]) for start in starts]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *encoded])
+        has_marker = pc.match_substring(words, _MARKER.strip()).to_numpy(zero_copy_only=False)
+        alone = has_marker | (not self._by_word)
+        for chosen, encode in ((alone, self._one_by_one), (~alone, self._together)):
+            if len(unknown := np.flatnonzero(chosen & (places < 0))):
+                places[unknown] = len(self._words) + np.arange(len(unknown))
+                calls = np.array_split(unknown, -(-len(unknown) // _WORDS_PER_CALL))
+                self._ids = pa.concat_arrays([self._ids, *map(encode, map(words.take, calls))])
+                self._words = pa.concat_arrays([self._words, words.take(unknown)])
         return self._ids.take(places)
 
-    def _together(self, words: list[str]) -> pa.Array:
-        """Encode words in few calls, each followed by a marker token that shows where it ends."""
-        runs: list[list[str]] = []
-        for word in words:
-            if not runs or word[0] not in " \t\n\r":
-                runs.append([])
-            runs[-1] += word, _MARKER
-        ids = _flat(self._each(["".join(run) for run in runs]))
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Encode words as few texts, each word followed by a marker token that shows its end."""
+        data, offsets = bytes_of(words)
+        begins_text = ~is_white_space(data[offsets[:-1]])
+        begins_text[::_WORDS_PER_TEXT] = True
+        markers = np.frombuffer(_MARKER * len(words), np.uint8)
+        marked = np.insert(data, np.repeat(offsets[1:], len(_MARKER)), markers)
+        firsts = np.append(np.flatnonzero(begins_text), len(words))
+        texts = binary_array(marked, offsets[firsts] + len(_MARKER) * firsts)
+        ids = np.fromiter(chain.from_iterable(self._each(texts)), np.uint32)
         ends = np.flatnonzero(np.isin(ids, self._marker))
-        if self._by_word and len(self._marker) == 1 and len(ends) == len(words):
-            lengths, ids = np.diff(ends, prepend=-1) - 1, np.delete(ids, ends)
-        else:
-            lists = self._each(words)
-            lengths, ids = np.array([len(ids) for ids in lists]), _flat(lists)
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), ids)
-
-    def _each(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        if len(self._marker) != 1 or len(ends) != len(words):
+            return self._one_by_one(words)
+        lengths = np.diff(ends, prepend=-1) - 1
+        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.delete(ids, ends))
+
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        return pa.array(self._each(words), self._ids.type)
+
+    def _each(self, texts: pa.Array) -> list[list[int]]:
+        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
-
-
-def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.uint32)
