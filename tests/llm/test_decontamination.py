@@ -69,7 +69,11 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, radiu
         return frame(spark, rows, f"{name} int, size int, fingerprint long")
 
     near = within_radius(table("window", windows), table("item", items), 20, radius, blocks)
-    pairs = [(w, i, (a ^ b).bit_count()) for w, a in enumerate(windows) for i, b in enumerate(items)]
+    pairs = [
+        (window, item, (one ^ other).bit_count())
+        for window, one in enumerate(windows)
+        for item, other in enumerate(items)
+    ]
     assert rows_of(near, "window", "item", "distance") == [p for p in pairs if p[2] <= radius]
 
 

@@ -71,7 +71,8 @@ def test_without_training_a_byte_costs_eight_bits_and_rows_stay_apart(spark):
     docs, nothing = frame(spark, [(1, "ab"), (1, "ab"), (None, None)]), F.lit(None).cast("boolean")
     scored = rows_of(code_lengths(docs, nothing, broadcast_keys=0), "n_bytes", "bits_per_byte")
     assert scored == [(1, pytest.approx(8)), *[(4, pytest.approx(8))] * 2]
-    assert rows_of(unigram_scores(docs, nothing)) == [*[(1, 2, 0, 0, 0.0)] * 2, (None, 1, 0, 0, 0.0)]
+    baseline = rows_of(unigram_scores(docs, nothing))
+    assert baseline == [*[(1, 2, 0, 0, 0.0)] * 2, (None, 1, 0, 0, 0.0)]
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 3, 1_000])

@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, frame, plain_words, prose, wi
 def fingerprint(text: str | None, width: int = 4) -> int:
     words = plain_words(text)
     starts = range(max(len(words) - width + 1, bool(words)))
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + width]).encode(), 42) for at in starts]
+    shingles = [" ".join(words[at : at + width]) for at in starts]
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     bits = [bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes)]
     return signed(sum(1 << bit for bit in bits))
 

@@ -49,4 +49,5 @@ def test_the_search_stops_early_where_the_bound_allows():
 def test_quantizing_rounds_down_and_leaves_out_what_is_not_finite(spark):
     broken = [None, [None], [float("nan")], [1.0, float("-inf")]]
     rows = frame(spark, enumerate([[0.5, -0.001, 0.03], [], [3e38], *broken]), TABLES["embeddings"])
-    assert rows_of(quantized(with_clashes(rows), 64)) == [(0, [32, -1, 1]), (1, []), (2, [2**63 - 1])]
+    vectors = quantized(with_clashes(rows), 64)
+    assert rows_of(vectors) == [(0, [32, -1, 1]), (1, []), (2, [2**63 - 1])]
