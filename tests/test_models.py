@@ -171,14 +171,29 @@ def test_topics_recover_planted_themes(inputs_of):
     items = [loaded(n, at(1), item(f"{n % 4}-{n}", title=title(n % 4))) for n in range(400)]
     wordless = loaded(400, at(1), item("wordless", title=None))
     entries = inputs_of(bronze_items=[*items, wordless]).entries()
-    assigned = rows_of(topics.video_topics(entries, 4, 100), "video_id", "top_terms")
+    assigned = rows_of(topics.video_topics(entries, 4), "video_id", "top_terms")
     assert len(assigned) == len(items)
     assert np.mean([terms.count(f"theme{video[0]}") == 5 for video, terms in assigned]) >= 0.95
 
 
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(inputs_of):
+    draw = np.random.default_rng(1)
+
+    def titles(theme: str, words: int, uses: int) -> list[str]:
+        drawn = np.concatenate([draw.permutation(words) for _ in range(uses)]).reshape(-1, 20)
+        return [" ".join(f"{theme}{word}" for word in title) for title in drawn]
+
+    # Each of the 3,000 common words is in eight titles, and each rare one in just five.
+    texts = [*titles("rare", 400, 5), *(t for theme in "abc" for t in titles(theme, 1_000, 8))]
+    items = [loaded(n, at(1), item(f"{text[0]}{n}", title=text)) for n, text in enumerate(texts)]
+    assigned = topics.video_topics(inputs_of(bronze_items=items).entries(), 4)
+    rare = [video for video, terms in rows_of(assigned, "video_id", "top_terms") if "rare" in terms]
+    assert rare == sorted(f"r{n}" for n in range(100))
+
+
 def test_topics_tell_categories_apart_without_seeing_them(spark, large_sample_dir):
     entries = Inputs(spark, large_sample_dir).entries()
-    assigned = topics.video_topics(entries, 12, 1000)
+    assigned = topics.video_topics(entries, 12)
     both = assigned.join(latest_per_video(entries, "category_id"), "video_id")
     counts = both.groupBy("topic", "category_id").count().toPandas()
     purity = counts.groupby("topic")["count"].max().sum()
