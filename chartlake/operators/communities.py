@@ -1,24 +1,25 @@
 """Communities of a weighted graph, by moving nodes to where they add the most modularity.
 
-This is the local-moving phase of Blondel et al., "Fast unfolding of communities in large networks"
-(2008), with many nodes moving at once. Every step is a join and an aggregation over the edges.
+This is the method of Blondel et al., "Fast unfolding of communities in large networks" (2008), with
+many nodes moving at once. When moves no longer pay, each group is contracted to one node and the
+smaller graph is treated alike. Every step is a join and an aggregation over the edges.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import join_on_keys
 from chartlake.storage.scratch import materialize
 
-# If all nodes moved at once, neighbours would swap places for ever. One in four rests each step.
-_RESTS_ONE_IN = 4
-
 
-def modularity_communities(links: DataFrame, steps: int = 6) -> DataFrame:
-    """Group the nodes of undirected links, given once each as two nodes and a weight.
+def modularity_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Group the nodes of undirected links, given once each as two nodes and an integer weight.
 
-    Returns each ``node``, its ``strength`` (the weight of its links) and its ``group``. A group
-    spreads along links only, so it never spans unconnected parts. Nothing here is random.
+    Returns each ``node``, its ``strength`` (the weight of its links) and its ``group``. The search
+    ends when a whole level raises the modularity by less than ``tolerance``. A group spreads along
+    links only, so it never spans unconnected parts. The same links always give the same groups.
     """
     ends = links.toDF("one", "other", "weight")
     both_ways = F.array(
@@ -26,22 +27,55 @@ def modularity_communities(links: DataFrame, steps: int = 6) -> DataFrame:
         F.struct(F.col("other").alias("node"), F.col("one").alias("neighbour")),
     )
     edges = materialize(ends.select(F.inline(both_ways), "weight"))
-    members = materialize(
-        edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("group"))
-    )
-    total_strength = members.agg(F.sum("strength")).first()[0]
-    if total_strength is None:
-        return members
-    for step in range(steps):
-        members = materialize(_move(members, edges, total_strength, step))
-    return members
+    total = edges.agg(F.sum("weight")).first()[0]
+    nodes = singles = _singles(edges)
+    modularity = _modularity(edges, total) if total else None
+    while modularity is not None:
+        members, edges, reached = _settled(singles, edges, total, modularity)
+        regrouping = members.select(F.col("node").alias("part"), "group")
+        parts = nodes.withColumnRenamed("group", "part")
+        nodes = materialize(join_on_keys(parts, regrouping, ["part"]).drop("part"))
+        if reached - modularity < tolerance:
+            break
+        singles, modularity = _singles(edges), reached
+    return nodes
+
 
+def _singles(edges: DataFrame) -> DataFrame:
+    strength = F.sum("weight").alias("strength")
+    return materialize(edges.groupBy("node").agg(strength, F.col("node").alias("group")))
+
+
+def _settled(
+    members: DataFrame, edges: DataFrame, total: int, modularity: float
+) -> tuple[DataFrame, DataFrame, float]:
+    """Move nodes while that pays. Returns their groups, the graph of these, and its modularity.
+
+    A round that gains less than a quarter of the level's gain so far is the last: contracting the
+    groups then gains more, on a smaller graph.
+    """
+    contracted, start = edges, modularity
+    for turn in itertools.count():
+        moved = members
+        for direction in (1, -1):
+            moved = materialize(_move(moved, edges, total, turn, direction))
+        candidate = materialize(_contracted(edges, moved))
+        gain = _modularity(candidate, total) - modularity
+        if gain > 0:
+            members, contracted, modularity = moved, candidate, modularity + gain
+        if gain <= (modularity - start) / 4:
+            return members, contracted, modularity
 
-def _move(members: DataFrame, edges: DataFrame, total_strength: int, step: int) -> DataFrame:
+
+def _move(members: DataFrame, edges: DataFrame, total: int, turn: int, direction: int) -> DataFrame:
+    """Let every node join the best neighbouring group that lies in one direction of a hash order.
+
+    As all moves of a step go the same way, two neighbours can never swap places.
+    """
     neighbours = members.select(F.col("node").alias("neighbour"), F.col("group").alias("option"))
     staying = members.select("node", F.col("group").alias("option"), F.lit(0).alias("weight"))
     options = (
-        join_on_keys(edges, neighbours, ["neighbour"])
+        join_on_keys(edges.where(F.col("node") != F.col("neighbour")), neighbours, ["neighbour"])
         .select("node", "option", "weight")
         .union(staying)
         .groupBy("node", "option")
@@ -52,10 +86,27 @@ def _move(members: DataFrame, edges: DataFrame, total_strength: int, step: int)
 
     stays, strength = F.col("option") == F.col("group"), F.col("strength")
     others = F.col("volume") - F.when(stays, strength).otherwise(0)
-    gain = F.col("weight") - strength * (others / total_strength)
-    may_move = F.pmod(F.xxhash64("node", F.lit(step)), F.lit(_RESTS_ONE_IN)) != 0
+    gain = F.col("weight") - strength * (others / total)
+    lower, higher = [F.xxhash64(F.lit(turn), name) for name in ("group", "option")][::direction]
     return (
-        options.where(stays | may_move)
+        options.where(stays | (lower < higher))
         .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, "option"))["option"].alias("group"))
+        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("group"))
     )
+
+
+def _contracted(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """The edges between groups. Those within a group become its edge to itself."""
+    for end in ("node", "neighbour"):
+        groups = members.select(F.col("node").alias(end), "group")
+        edges = join_on_keys(edges, groups, [end]).drop(end).withColumnRenamed("group", end)
+    return edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+
+
+def _modularity(edges: DataFrame, total: int) -> float:
+    """That of a graph in which every node is a group. Exact sums make it the same in every run."""
+    own = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
+    volume = F.sum("weight").cast("decimal(18, 0)")
+    nodes = edges.groupBy("node").agg(F.sum(own).alias("inside"), (volume * volume).alias("square"))
+    inside, squares = nodes.agg(F.sum("inside"), F.sum("square")).first()
+    return inside / total - int(squares) / total**2

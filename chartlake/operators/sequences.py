@@ -1,7 +1,8 @@
 """Turn the observations of a key into versions, without sending them all to one task.
 
-One window runs inside each of a key's days, and another over one summary row per day carries the
-version numbers from day to day.
+One window runs inside each minute of a key's observations, and another over one summary row per
+minute carries the version numbers on. The first is bounded by the rate of observations and the
+second by the calendar, whatever share of the rows the key holds.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.functions.dates import utc_date
 from chartlake.operators.joins import join_on_keys
 from chartlake.storage.scratch import materialize
 
@@ -20,26 +20,27 @@ def versions(rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> Da
     ``time`` is a timestamp that is unique within a key. Returns the key, ``version_no``, the
     tracked columns, ``valid_from`` and ``valid_to``, which is null for the last version.
     """
-    block = [key, "day"]
-    in_day = Window.partitionBy(block).orderBy("valid_from")
+    block = [key, "minute"]
+    in_block = Window.partitionBy(block).orderBy("valid_from")
     observations = rows.select(
         key,
-        utc_date(F.col(time)).alias("day"),
+        F.floor(F.unix_seconds(time) / 60).alias("minute"),
         F.col(time).alias("valid_from"),
         F.struct(*tracked).alias("state"),
     )
-    # A day's first observation is kept here, although it may only continue the day before.
+    # A minute's first observation is kept here, although it may only continue the minute before.
+    is_repeat = F.col("state").eqNullSafe(F.lag("state").over(in_block))
     changes = materialize(
-        observations.withColumn("is_repeat", F.col("state").eqNullSafe(F.lag("state").over(in_day)))
+        observations.withColumn("is_repeat", is_repeat)
         .where(~F.col("is_repeat"))
         .select(
             *observations.columns,
-            F.row_number().over(in_day).alias("change_no"),
-            F.lead("valid_from").over(in_day).alias("next_change"),
+            F.row_number().over(in_block).alias("change_no"),
+            F.lead("valid_from").over(in_block).alias("next_change"),
         )
     )
     return (
-        join_on_keys(changes, _link_days(changes, key), block)
+        join_on_keys(changes, _link_minutes(changes, key), block)
         .where(F.col("change_no") > F.col("continued"))
         .select(
             key,
@@ -51,13 +52,13 @@ def versions(rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> Da
     )
 
 
-def _link_days(changes: DataFrame, key: str) -> DataFrame:
-    """Tell each day if it opens with an old version, where its numbers start and what follows."""
-    forwards = Window.partitionBy(key).orderBy("day")
-    later_days = (
-        Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+def _link_minutes(changes: DataFrame, key: str) -> DataFrame:
+    """Tell each minute if it opens with an old version, its first number and what follows."""
+    forwards = Window.partitionBy(key).orderBy("minute")
+    later_minutes = (
+        Window.partitionBy(key).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    days = changes.groupBy(key, "day").agg(
+    minutes = changes.groupBy(key, "minute").agg(
         F.count("*").alias("changes"),
         F.min_by(F.struct("state", "valid_from", "next_change"), "change_no").alias("opening"),
         F.max_by("state", "change_no").alias("closing_state"),
@@ -67,10 +68,10 @@ def _link_days(changes: DataFrame, key: str) -> DataFrame:
         F.col("opening.valid_from")
     )
     versions_so_far = F.sum(F.col("changes") - F.col("continued")).over(forwards)
-    return days.withColumn("continued", continues.cast("int")).select(
+    return minutes.withColumn("continued", continues.cast("int")).select(
         key,
-        "day",
+        "minute",
         "continued",
         (versions_so_far - F.col("changes")).alias("base_no"),
-        F.min(first_new_version).over(later_days).alias("next_version"),
+        F.min(first_new_version).over(later_minutes).alias("next_version"),
     )

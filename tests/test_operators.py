@@ -52,13 +52,13 @@ def test_quantiles_are_exact_however_wide_the_brackets(spark, accuracy):
     }
 
 
-def test_versions_carry_over_from_day_to_day(spark):
+def test_versions_carry_over_from_minute_to_minute(spark):
     draw, rows, expected = random.Random(1), [], []
     for key, chance_of_change in enumerate([0, 0.05, 0.3, 0.9]):
         title, seen = None, []
-        for hours in sorted(draw.sample(range(24 * 20), 90)):
+        for seconds in sorted(draw.sample(range(60 * 20), 90)):
             title = draw.choice([None, "x", "y"]) if draw.random() < chance_of_change else title
-            seen.append((key, at(1, hours), title))
+            seen.append((key, at(1, seconds / 3600), title))
         firsts = [next(group) for _, group in itertools.groupby(seen, key=lambda row: row[2])]
         starts = [*(row[1].replace(tzinfo=None) for row in firsts), None]
         expected += [(key, n + 1, row[2], starts[n], starts[n + 1]) for n, row in enumerate(firsts)]
@@ -128,6 +128,29 @@ def test_communities_part_at_a_weak_link(spark):
     assert sorted("".join(sorted(nodes)) for _, nodes in groups) == cliques
 
 
+def communities_of(spark, pairs: list[tuple[int, int]]) -> tuple[dict[int, int], float]:
+    """Each node's group, and the modularity of these groups."""
+    graph = spark.createDataFrame([(*pair, 2) for pair in pairs], "a int, b int, weight bigint")
+    group = dict(rows_of(modularity_communities(graph), "node", "group"))
+    volumes = Counter(group[node] for pair in pairs for node in pair)
+    expected = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
+    return group, np.mean([group[one] == group[other] for one, other in pairs]) - expected
+
+
+def test_communities_recover_sparse_topics_and_join_isolated_pairs(spark):
+    draw = random.Random(1)
+    topics = [list(itertools.combinations(range(n, n + 100), 2)) for n in range(0, 1_000, 100)]
+    isolated = [(node, node + 1) for node in range(1_000, 1_800, 2)]
+    links = [pair for topic in topics for pair in draw.sample(topic, 300)]
+    group, modularity = communities_of(spark, links + isolated)
+    assert modularity > 0.9
+    assert all(group[one] == group[other] for one, other in isolated)
+
+
+def test_communities_cut_a_long_chain_into_long_stretches(spark):
+    assert communities_of(spark, list(itertools.pairwise(range(600))))[1] > 0.9
+
+
 def test_many_equal_sets_all_find_one_another(spark):
     sets = {f"copy{number}": "abcde" for number in range(200)}
     sets |= {"near": "abcdefg", "apart": "vwxyz", "small": "abcd"}
