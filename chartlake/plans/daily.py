@@ -1,18 +1,23 @@
 """The chains that a scheduler runs: the daily run, and catching up on waiting dates."""
 
 import datetime as dt
+import zlib
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions.dates import as_date
 from chartlake.plans.gold import refresh_gold
-from chartlake.plans.landing import land_snapshots
+from chartlake.plans.landing import bronze_table, land_snapshots
 from chartlake.plans.silver import load_files, load_landed
 from chartlake.sources.snapshots import with_snapshot_date
 from chartlake.storage.files import FileSystem
 from chartlake.storage.lake import Lake
+from chartlake.storage.merge import finish_rewrite
 
 _LOADED_INTO = ", loaded into "
 
@@ -40,7 +45,7 @@ def run_daily(
     return dates
 
 
-def catch_up(lake: Lake, files: DataFrame, categories: DataFrame) -> CatchUp:
+def catch_up(lake: Lake, files: DataFrame, categories: DataFrame, **options: bool) -> CatchUp:
     """Bring silver and gold level with the landing store, doing only what is unfinished.
 
     Each stage notes, per date, a fingerprint of the files that its output reflects. A date is due
@@ -48,25 +53,48 @@ def catch_up(lake: Lake, files: DataFrame, categories: DataFrame) -> CatchUp:
     was stopped between stages. It is also due if another job, such as a backfill, has since
     replaced it in silver. All due dates are processed together.
     """
-    silver_dates = catch_up_silver(lake, files, categories)
+    silver_dates = catch_up_silver(lake, files, categories, **options)
     return CatchUp(silver_dates, catch_up_gold(lake))
 
 
-def catch_up_silver(lake: Lake, files: DataFrame, categories: DataFrame) -> list[dt.date]:
+def catch_up_silver(
+    lake: Lake, files: DataFrame, categories: DataFrame, *, latest_run_only: bool = False
+) -> list[dt.date]:
     """Load the dates whose snapshot files silver does not reflect, and return them."""
-    progress, fingerprints = _Progress(lake, "silver"), _fingerprints(files)
-    notes = progress.read()
-
-    def is_loaded(date: dt.date) -> bool:
-        fingerprint, _, stamp = notes.get(date, "").partition(_LOADED_INTO)
-        return fingerprint == fingerprints[date] and lake.silver.is_unchanged(date, stamp)
-
-    due = sorted(date for date in fingerprints if not is_loaded(date))
-    if due:
-        load_files(lake, files, categories, due)
-    for date in due:
-        progress.record(date, f"{fingerprints[date]}{_LOADED_INTO}{lake.silver.stamp(date)}")
-    return due
+    load = partial(load_files, lake, files, categories)
+    return _load_due(lake, _fingerprints(files), load, latest_run_only)
+
+
+def catch_up_on_bronze(
+    lake: Lake, categories: DataFrame, since: dt.date | None = None, latest_run_only: bool = False
+) -> CatchUp:
+    """Bring silver and gold level with the lake's own bronze. File names tell what has changed."""
+    bronze = bronze_table(lake.spark, lake.bronze_root)
+    finish_rewrite(bronze)
+
+    def fingerprint(date: dt.date) -> str:
+        names = bronze.files.names(f"{bronze.path}/{bronze.partition_by}={date}")
+        return f"bronze {zlib.crc32(' '.join(names).encode()):x}"
+
+    dates = [date for date in map(as_date, bronze.partitions()) if date >= (since or date)]
+    load = partial(load_landed, lake, categories)
+    loaded = _load_due(lake, {date: fingerprint(date) for date in dates}, load, latest_run_only)
+    return CatchUp(loaded, catch_up_gold(lake))
+
+
+@contextmanager
+def still_caught_up(lake: Lake, dates: Collection[dt.date]) -> Iterator[None]:
+    """Frame a rewrite of silver from its own rows, after which no catch-up need reload them."""
+    progress = _Progress(lake, "silver")
+    notes = {date: note.partition(_LOADED_INTO) for date, note in progress.read().items()}
+    level = {
+        date: fingerprint
+        for date, (fingerprint, _, stamp) in notes.items()
+        if date in dates and lake.silver.is_unchanged(date, stamp)
+    }
+    yield
+    for date, fingerprint in level.items():
+        progress.record(date, f"{fingerprint}{_LOADED_INTO}{lake.silver.stamp(date)}")
 
 
 def catch_up_gold(lake: Lake) -> list[dt.date]:
@@ -80,6 +108,26 @@ def catch_up_gold(lake: Lake) -> list[dt.date]:
     return due
 
 
+def _load_due(
+    lake: Lake, fingerprints: dict[dt.date, str], load: Callable, latest_run_only: bool
+) -> list[dt.date]:
+    if latest_run_only:
+        fingerprints = {date: f"last runs of {mark}" for date, mark in fingerprints.items()}
+    progress = _Progress(lake, "silver")
+    notes = progress.read()
+
+    def is_loaded(date: dt.date) -> bool:
+        fingerprint, _, stamp = notes.get(date, "").partition(_LOADED_INTO)
+        return fingerprint == fingerprints[date] and lake.silver.is_unchanged(date, stamp)
+
+    due = sorted(date for date in fingerprints if not is_loaded(date))
+    if due:
+        load(due, latest_run_only=latest_run_only)
+    for date in due:
+        progress.record(date, f"{fingerprints[date]}{_LOADED_INTO}{lake.silver.stamp(date)}")
+    return due
+
+
 def _fingerprints(files: DataFrame) -> dict[dt.date, str]:
     """Per date, a value that changes when a snapshot file is added, replaced or taken away."""
     file_hash = F.xxhash64("chart_id", "file_path", "landed_at")

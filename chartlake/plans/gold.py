@@ -103,6 +103,11 @@ def backfill_daily_tables(lake: Lake, entries: DataFrame) -> None:
     )
 
 
+def replace_daily_tables(lake: Lake, entries: DataFrame, dates: Collection[dt.date]) -> None:
+    """Replace some dates of both daily tables, given all the entries of those dates."""
+    side_by_side(lake.spark, *_daily_replacements(lake, entries, dates))
+
+
 def refresh_stale_dates(lake: Lake, entries: DataFrame, is_unseen: Column) -> DataFrame:
     """Redo the daily tables for the dates with entries that gold has not seen, and only those.
 
@@ -120,7 +125,7 @@ def refresh_stale_dates(lake: Lake, entries: DataFrame, is_unseen: Column) -> Da
         )
 
     before = materialize(stored("before"))
-    side_by_side(lake.spark, *_daily_replacements(lake, entries.where(is_stale), stale))
+    replace_daily_tables(lake, entries.where(is_stale), stale)
     return join_on_keys(stored("after"), before, keys, "left").select(
         *keys,
         "videos_before",
@@ -131,6 +136,35 @@ def refresh_stale_dates(lake: Lake, entries: DataFrame, is_unseen: Column) -> Da
     )
 
 
+def listing(lake: Lake) -> DataFrame:
+    """The stored rows of all three tables in one, each under its ``gold_table`` and ``subject``."""
+    categories = lake.daily_category_performance.read().select(
+        F.lit("daily_category_performance").alias("gold_table"),
+        F.col("category_name").alias("subject"),
+        "ingestion_date",
+        "video_count",
+        F.col("total_views").alias("views"),
+        F.col("total_likes").alias("likes"),
+        F.col("total_comments").alias("comments"),
+    )
+    channels = lake.channel_performance.read().select(
+        F.lit("channel_performance").alias("gold_table"),
+        F.col("channel_title").alias("subject"),
+        F.col("total_videos").alias("video_count"),
+        F.col("total_views").alias("views"),
+        F.col("total_likes").alias("likes"),
+    )
+    most_liked = lake.daily_most_liked_video.read().select(
+        F.lit("daily_most_liked_video").alias("gold_table"),
+        F.col("video_id").alias("subject"),
+        "ingestion_date",
+        F.col("view_count").alias("views"),
+        F.col("like_count").alias("likes"),
+    )
+    totals = categories.unionByName(channels, allowMissingColumns=True)
+    return totals.unionByName(most_liked, allowMissingColumns=True)
+
+
 def _daily_replacements(
     lake: Lake, entries: DataFrame, dates: Collection[dt.date]
 ) -> list[Callable[[], None]]:

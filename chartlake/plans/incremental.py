@@ -7,25 +7,22 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import WriteRefusedError
 from chartlake.functions.aggregates import checked_sum
-from chartlake.functions.dates import date_literal, utc_date, utc_midnight, week_start
+from chartlake.functions.dates import date_literal, utc_midnight
 from chartlake.operators.sequences import versions
-from chartlake.storage.merge import merged_batches
-from chartlake.storage.running import RunningTable
+from chartlake.storage.ledger import Ledger
+from chartlake.storage.running import LayeredTable, RunningTable
 
 _EVER = "ever"
 
 
-class ChannelTotals(RunningTable):
+class ChannelTotals(LayeredTable):
     """All-time videos, views and likes per channel title, equal to a full recomputation."""
 
     name = "gold/channel_totals"
     columns = """
         channel_title string, total_videos bigint, total_views bigint, total_likes bigint,
-        last_seen timestamp, first_landed_at timestamp, last_landed_at timestamp, bucket int
+        last_seen timestamp, first_landed_at timestamp, last_landed_at timestamp
     """
-    partition_by = "bucket"
-    # Part of the stored layout. A large bucket is still written and read by many tasks.
-    buckets = 8
 
     def seed(self, entries: DataFrame) -> DataFrame:
         return entries.select(
@@ -39,7 +36,7 @@ class ChannelTotals(RunningTable):
         )
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy("channel_title").agg(
+        return rows.groupBy("channel_title").agg(
             F.sum("total_videos").alias("total_videos"),
             checked_sum("total_views").alias("total_views"),
             checked_sum("total_likes").alias("total_likes"),
@@ -47,7 +44,6 @@ class ChannelTotals(RunningTable):
             F.min("first_landed_at").alias("first_landed_at"),
             F.max("last_landed_at").alias("last_landed_at"),
         )
-        return totals.withColumn("bucket", F.pmod(F.hash("channel_title"), F.lit(self.buckets)))
 
     def changes_since(self, date: dt.date | None) -> DataFrame:
         """The stored totals, with what the arrivals from a UTC date on did to each channel."""
@@ -66,20 +62,14 @@ class ChannelTotals(RunningTable):
         )
 
 
-class CurrentVideos(RunningTable):
-    """One row per video from its latest run, which a late snapshot of an older run leaves alone.
-
-    Videos trend for days rather than months. Partitioned by the week in which they were last seen,
-    a batch rewrites the recent weeks, and an older one only if one of its videos has come back.
-    """
+class CurrentVideos(LayeredTable):
+    """One row per video from its latest run, which a late snapshot of an older run leaves alone."""
 
     name = "gold/current_videos"
     columns = """
         video_id string, video_title string, channel_title string, view_count bigint,
-        like_count bigint, first_seen timestamp, last_seen timestamp, entry_id bigint,
-        last_week date
+        like_count bigint, first_seen timestamp, last_seen timestamp, entry_id bigint
     """
-    partition_by = "last_week"
 
     _details = ("video_title", "channel_title", "view_count", "like_count", "entry_id")
 
@@ -97,13 +87,8 @@ class CurrentVideos(RunningTable):
             rows.groupBy("video_id")
             .agg(latest.alias("latest"), F.min("first_seen").alias("first_seen"))
             .select("video_id", "first_seen", "latest.*")
-            .withColumn("last_week", week_start(utc_date(F.col("last_seen"))))
         )
 
-    def displaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The present rows of the videos that a batch lists."""
-        return stored.join(changes, "video_id", "left_semi")
-
 
 def merge_arrivals(
     target: RunningTable, entries: DataFrame, start: dt.date | None, end: dt.date
@@ -115,7 +100,7 @@ def merge_arrivals(
     """
     batch = f"landed_{start or _EVER}_to_{end}"
     target.require_sole_feed("landed")
-    for merged in merged_batches(target.table):
+    for merged in Ledger(target.table).batches():
         if merged != batch and _periods_overlap(merged, batch):
             raise WriteRefusedError(f"{target.table.path}: {batch} overlaps the merged {merged}")
     landed_at = F.col("landed_at")

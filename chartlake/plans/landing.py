@@ -1,21 +1,22 @@
-"""The ingest job: land the items of each fetched run as one snapshot in bronze.
+"""The ingest job: land fetched runs, and files that were landed elsewhere, in one bronze store.
 
-Bronze is JSON Lines in one folder per UTC date. A line holds one item with all its fields, and the
+Bronze is JSON Lines in one folder per UTC date. A line holds one item as the site wrote it, and the
 chart and run label that identify its snapshot. A file per run would leave millions of tiny files;
-lines pack into large files that Spark can split.
+lines pack into large files that Spark can split. An imported file that has no items to give is one
+line with its whole ``content``, and one that is no snapshot at all is kept in ``_misplaced``.
 """
 
 import datetime as dt
-import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.functions.dates import as_date, run_label, run_start, utc_date
+from chartlake.functions.dates import as_date, run_label, utc_date
 from chartlake.operators.frames import distinct_values
 from chartlake.operators.joins import join_on_keys
+from chartlake.sources.documents import element_texts
 from chartlake.sources.pages import (
     contributing_blocks,
     kept_pages,
@@ -23,6 +24,13 @@ from chartlake.sources.pages import (
     page_items,
     summarise_pages,
 )
+from chartlake.sources.snapshots import (
+    explode_items,
+    parse_files,
+    snapshot_label,
+    with_run_start,
+    with_snapshot_date,
+)
 from chartlake.storage.merge import finish_rewrite, rewrite_partitions
 from chartlake.storage.scratch import materialize
 from chartlake.storage.table import Table
@@ -36,56 +44,99 @@ def land_snapshots(runs: DataFrame, pages: DataFrame, bronze_root: str) -> list[
     A run that stopped early is landed with the items it got and ``is_complete`` false. A snapshot
     that is already there is replaced as a whole; all others stay as they are.
     """
-    blocks = materialize(page_blocks(summarise_pages(pages)))
-    wanted = materialize(kept_pages(blocks, _with_snapshot(contributing_blocks(blocks), runs)))
-    dates = distinct_values(wanted, "ingestion_date")
-    if not dates:
-        return dates
-
-    # An item that a variant cannot hold, such as one with a repeated key, is kept as JSON text.
-    item = F.coalesce(F.try_parse_json("item"), F.col("item").cast("variant"))
-    lines = page_items(pages, wanted).select(
-        *SNAPSHOT_KEY,
-        "region_code",
-        "is_complete",
-        F.col("logged_at").alias("landed_at"),
-        "item_no",
-        item.alias("item"),
-    )
+    summaries = summarise_pages(pages)
+    summaries = materialize(summaries.groupBy(summaries.columns).agg(F.count("*").alias("copies")))
+    blocks = page_blocks(summaries)
+    kept = kept_pages(blocks, _with_snapshot(contributing_blocks(blocks), runs))
+    page = ["run_id", "page_no"]
+    copies = summaries.groupBy(page).agg(F.sum("copies").alias("copies"))
+    wanted = materialize(kept.join(copies, page))
+    lines = page_items(pages, wanted).withColumnRenamed("logged_at", "landed_at")
+    return _store(bronze_table(runs.sparkSession, bronze_root), wanted, lines)
 
-    def replace_snapshots(stored: DataFrame) -> DataFrame:
-        snapshots = wanted.select(*SNAPSHOT_KEY).distinct()
-        return join_on_keys(stored, snapshots, SNAPSHOT_KEY, "left_anti").unionByName(lines)
 
-    bronze = _bronze(runs.sparkSession, bronze_root)
-    finish_rewrite(bronze)
-    if set(bronze.partitions()).isdisjoint(map(str, dates)):
-        # New dates, as on an ordinary day, hold nothing that a stop could lose: write them once.
-        bronze.replace_covered(lines, len(dates))
-    else:
-        rewrite_partitions(bronze, uuid.uuid4().hex, dates, replace_snapshots)
-    return dates
+def import_files(files: DataFrame, bronze_root: str) -> list[dt.date]:
+    """Take the objects of a landing store into bronze, and return the dates that were written.
+
+    Each replaces its chart's namesake, so an import can be repeated.
+    """
+    spark = files.sparkSession
+    dated = with_snapshot_date(files).withColumn("run_label", snapshot_label())
+    misplaced, identity = misplaced_files(spark, bronze_root), ["chart_id", "file_path"]
+    strays = dated.where(F.col("ingestion_date").isNull()).select(misplaced.schema.names)
+    others = join_on_keys(misplaced.read(), strays, identity, "left_anti")
+    misplaced.replace_all(others.unionByName(strays))
+
+    snapshots = dated.where(F.col("ingestion_date").isNotNull())
+    has_items = F.col("status") == "ok"
+    texts = element_texts(F.concat(F.lit('{"items":'), "content", F.lit("}")), "items")
+    parsed = parse_files(snapshots, "struct<id: string>").withColumns(
+        {
+            "items": F.when(has_items, texts).otherwise(F.array(F.lit(None).cast("string"))),
+            "content": F.when(~has_items, F.col("content")),
+        }
+    )
+    return _store(bronze_table(spark, bronze_root), snapshots, explode_items(parsed))
 
 
 def landed_dates(spark: SparkSession, bronze_root: str) -> list[dt.date]:
     """The dates that have a folder in bronze, oldest first."""
-    return [as_date(value) for value in _bronze(spark, bronze_root).partitions()]
+    return [as_date(value) for value in bronze_table(spark, bronze_root).partitions()]
 
 
 def read_snapshots(spark: SparkSession, bronze_root: str, dates: Collection[dt.date]) -> DataFrame:
-    """The landed lines of some dates, with ``item`` parsed and the run's start as ``run_ts``."""
-    # A damaged line must fail the read, but a field of an odd type must not: read items as text.
-    as_text = _bronze(spark, bronze_root).with_text_column("item")
-    return as_text.read_partitions(dates).withColumns(
-        {
-            "item": F.from_json("item", schemas.ITEM_JSON),
-            "run_ts": run_start(F.col("ingestion_date"), F.col("run_label")),
-        }
-    )
+    """The landed items of some dates, with ``item`` parsed and the run's start as ``run_ts``."""
+    lines = bronze_table(spark, bronze_root).read_partitions(dates)
+    items = lines.where(F.col("content").isNull()).drop("content")
+    return with_run_start(items).withColumn("item", F.from_json("item", schemas.ITEM_JSON))
+
 
+def itemless_files(spark: SparkSession, bronze_root: str, dates: Collection[dt.date]) -> DataFrame:
+    """The imported snapshot files of some dates that are empty or unreadable, as file rows."""
+    lines = bronze_table(spark, bronze_root).read_partitions(dates)
+    files = with_file_identity(lines.where(F.col("content").isNotNull()))
+    return files.select("file_id", "chart_id", "region_code", "file_path", "landed_at", "content")
 
-def _bronze(spark: SparkSession, bronze_root: str) -> Table:
-    return Table(spark, bronze_root, schemas.BRONZE, "ingestion_date", "json")
+
+def with_file_identity(snapshots: DataFrame) -> DataFrame:
+    """Add the ``file_path`` and ``file_id`` that a snapshot has in a store of files."""
+    date = F.col("ingestion_date").cast("string")
+    path = F.format_string("%s/trending_videos_%s.json", date, "run_label")
+    file_id = F.xxhash64(F.col("chart_id").cast("string"), path)
+    return snapshots.withColumns({"file_path": path, "file_id": file_id})
+
+
+def bronze_table(spark: SparkSession, bronze_root: str) -> Table:
+    """The lines of all snapshots."""
+    return Table(spark, bronze_root, schemas.BRONZE, "ingestion_date", embedded_json="item")
+
+
+def misplaced_files(spark: SparkSession, bronze_root: str) -> Table:
+    """The imported files whose path is not that of a snapshot."""
+    return Table(spark, f"{bronze_root}/_misplaced", schemas.INPUT_TABLES["bronze_files"])
+
+
+def _store(bronze: Table, snapshots: DataFrame, lines: DataFrame) -> list[dt.date]:
+    """Append new snapshots, and rewrite only the dates on which one has a stored namesake.
+
+    What a stopped append has left counts as a namesake, so running the job again repairs it.
+    """
+    snapshots = snapshots.select(*SNAPSHOT_KEY).distinct()
+    dates = distinct_values(snapshots, "ingestion_date")
+    lines = bronze.empty().unionByName(lines, allowMissingColumns=True).select(bronze.schema.names)
+    finish_rewrite(bronze)
+    namesakes = join_on_keys(bronze.read_partitions(dates), snapshots, SNAPSHOT_KEY, "left_semi")
+    replaced = distinct_values(namesakes, "ingestion_date")
+    is_replaced = F.col("ingestion_date").isin(replaced)
+
+    def replace_snapshots(stored: DataFrame) -> DataFrame:
+        others = join_on_keys(stored, snapshots, SNAPSHOT_KEY, "left_anti")
+        return others.unionByName(lines.where(is_replaced))
+
+    rewrite_partitions(bronze, replaced, replace_snapshots)
+    if len(dates) > len(replaced):
+        bronze.append(lines.where(~is_replaced), len(dates))
+    return dates
 
 
 def _with_snapshot(blocks: DataFrame, runs: DataFrame) -> DataFrame:

@@ -68,10 +68,11 @@ REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def publish_report(
     lake: Lake, name: str, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> Table:
-    """Replace the table ``gold/reports/NAME`` by a report on some dates of silver, and return it.
+    """Replace the table ``gold/reports/NAME`` by a report on all of silver, and return it.
 
-    The range includes both ends and is all of history by default. No other partition is listed. A
-    range without entries is an error, so that a mistyped date cannot empty a published table.
+    A report on a range, both ends included, lists no other partition and gets a table of its own,
+    ``NAME_from_START_to_END``, since totals and first sightings mean something else in it. A range
+    without entries is an error, so that a mistyped date cannot empty a published table.
     """
     first, last = as_date(start or dt.date.min), as_date(end or dt.date.max)
     dates = [date for date in map(as_date, lake.silver.partitions()) if first <= date <= last]
@@ -79,6 +80,7 @@ def publish_report(
     if history.isEmpty():
         raise NoSnapshotsError(f"{lake.silver.path} has no entries in the range of the report")
     report = REPORTS[name](history)
-    table = lake.table(f"gold/reports/{name}", report.schema.simpleString())
+    span = (f"_from_{first}" if start else "") + (f"_to_{last}" if end else "")
+    table = lake.table(f"gold/reports/{name}{span}", report.schema.simpleString())
     table.replace_all(report)
     return table

@@ -8,12 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.errors import NoSnapshotsError
+from chartlake.errors import NoSnapshotsError, WriteRefusedError
 from chartlake.functions.dates import as_date
 from chartlake.operators.frames import cached, side_by_side
-from chartlake.plans.landing import landed_dates, read_snapshots
+from chartlake.operators.joins import join_on_keys
+from chartlake.plans.landing import itemless_files, landed_dates, read_snapshots
 from chartlake.quality.files import require_readable
-from chartlake.quality.reruns import from_latest_runs
+from chartlake.quality.reruns import last_snapshots
 from chartlake.sources.categories import with_category_name
 from chartlake.sources.items import as_items, flatten_items, has_malformed_field, malformed_fields
 from chartlake.sources.snapshots import (
@@ -24,6 +25,8 @@ from chartlake.sources.snapshots import (
     unreadable_files,
 )
 from chartlake.storage.lake import Lake
+from chartlake.storage.merge import finish_rewrite
+from chartlake.storage.stream_progress import StreamProgress
 
 logger = logging.getLogger(__name__)
 
@@ -46,6 +49,19 @@ def silver_rows(items: DataFrame, categories: DataFrame | None) -> DataFrame:
     return named.withColumn("processed_timestamp", F.current_timestamp())
 
 
+def admitted(lake: Lake, entries: DataFrame) -> DataFrame:
+    """The entries of all videos but those that were taken down."""
+    if not lake.takedowns.exists():
+        return entries
+    return join_on_keys(entries, lake.takedowns.read(), ["video_id"], "left_anti")
+
+
+def parse_for_loading(files: DataFrame) -> DataFrame:
+    """Parsed files, of which only those bound for the quarantine keep their text."""
+    content = F.when(F.col("items").isNull(), F.col("content"))
+    return parse_files(files).withColumn("content", content)
+
+
 def run_silver(
     lake: Lake,
     files: DataFrame,
@@ -77,48 +93,46 @@ def load_files(
     """Replace some dates of silver by the items of their snapshot files, parsing each file once.
 
     Unreadable files go to the quarantine; with ``strict`` they fail the load before it writes.
-    Every run of a date counts unless ``latest_run_only`` keeps just each chart's last.
+    Every run of a date counts unless ``latest_run_only`` keeps just each chart's last, and of that
+    each video once. A silver that the stream feeds can be reloaded while the stream is stopped.
     """
-    quarantine = lake.quarantined_files
-    parsed = parse_files(files_of_dates(files, dates))
-    # Only the quarantine needs a file's text, so that of readable files stays out of the cache.
-    parsed = parsed.withColumn("content", F.when(F.col("items").isNull(), F.col("content")))
-    with cached(parsed):
-        unreadable = unreadable_files(parsed)
-        set_aside = unreadable.count()
-        if strict:
-            require_readable(unreadable)
+    with cached(parse_for_loading(files_of_dates(files, dates))) as parsed:
         items = file_items(parsed)
-        if latest_run_only:
-            items = from_latest_runs(items, items)
-        side_by_side(
-            lake.spark,
-            lambda: lake.silver.replace_partitions(silver_rows(items, categories), dates),
-            lambda: quarantine.replace_partitions(unreadable, dates),
-        )
-    if set_aside:
-        logger.warning("set %d unreadable files aside in %s", set_aside, quarantine.path)
-    return SilverLoad(sorted(dates), set_aside)
+        entries = silver_rows(last_snapshots(items) if latest_run_only else items, categories)
+        return _replace_dates(lake, entries, unreadable_files(parsed), dates, strict)
 
 
 def run_silver_on_landed(
-    lake: Lake, categories: DataFrame, processing_date: dt.date | str | None = None
+    lake: Lake, categories: DataFrame, processing_date: dt.date | str | None = None, **options: bool
 ) -> dt.date:
     """Replace one date of silver from the lake's own bronze, by default the newest; return it."""
     date = _date_to_load(processing_date, lambda: landed_dates(lake.spark, lake.bronze_root))
-    load_landed(lake, categories, [date])
+    load_landed(lake, categories, [date], **options)
     return date
 
 
-def load_landed(lake: Lake, categories: DataFrame, dates: Collection[dt.date]) -> None:
-    """Replace some dates of silver by all that the ingest job has landed for them."""
+def load_landed(
+    lake: Lake,
+    categories: DataFrame,
+    dates: Collection[dt.date],
+    *,
+    strict: bool = False,
+    latest_run_only: bool = False,
+) -> SilverLoad:
+    """Replace some dates of silver from the lake's bronze, with the options of ``load_files``."""
     items = as_items(read_snapshots(lake.spark, lake.bronze_root, dates))
-    lake.silver.replace_partitions(silver_rows(items, categories), dates)
+    entries = silver_rows(last_snapshots(items) if latest_run_only else items, categories)
+    itemless = itemless_files(lake.spark, lake.bronze_root, dates)
+    with cached(unreadable_files(parse_files(itemless))) as unreadable:
+        return _replace_dates(lake, entries, unreadable, dates, strict)
 
 
-def backfill_silver(lake: Lake, items: DataFrame, categories: DataFrame) -> None:
+def backfill_silver(lake: Lake, items: DataFrame, categories: DataFrame | None) -> None:
     """Rebuild all of silver from loaded items. Dates that they no longer have end up empty."""
-    lake.silver.replace_all(silver_rows(items, categories))
+    if StreamProgress(lake.silver).has_stream():
+        raise WriteRefusedError(f"{lake.silver.path} is fed by a stream, whose rows would be lost")
+    finish_rewrite(lake.silver)
+    lake.silver.replace_all(admitted(lake, silver_rows(items, categories)))
 
 
 def backfill_silver_strictly(
@@ -132,11 +146,28 @@ def backfill_silver_strictly(
     rejected = items.where(has_malformed_field()).withColumn("malformed", malformed_fields())
     side_by_side(
         lake.spark,
-        lambda: lake.silver.replace_all(silver_rows(sound, categories)),
+        lambda: backfill_silver(lake, sound, categories),
         lambda: lake.quarantined_items.replace_all(rejected),
     )
 
 
+def _replace_dates(
+    lake: Lake, entries: DataFrame, unreadable: DataFrame, dates: Collection[dt.date], strict: bool
+) -> SilverLoad:
+    quarantine, set_aside = lake.quarantined_files, unreadable.count()
+    if strict:
+        require_readable(unreadable)
+    with StreamProgress(lake.silver).reloading(dates):
+        side_by_side(
+            lake.spark,
+            lambda: lake.silver.replace_partitions(admitted(lake, entries), dates),
+            lambda: quarantine.replace_partitions(unreadable, dates),
+        )
+    if set_aside:
+        logger.warning("set %d unreadable files aside in %s", set_aside, quarantine.path)
+    return SilverLoad(sorted(dates), set_aside)
+
+
 def _date_to_load(
     processing_date: dt.date | str | None, list_dates: Callable[[], list[dt.date]]
 ) -> dt.date:

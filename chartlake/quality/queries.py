@@ -42,7 +42,8 @@ def bronze_date_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every landed file, after the unreadable ones have been quarantined."""
     landed = Inputs(spark, data_dir).files()
-    return files.validate_files(landed, Lake.scratch(spark).quarantined_files)
+    checked = files.validate_files(landed, Lake.scratch(spark).quarantined_files)
+    return checked.drop("chart_id", "file_path")
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

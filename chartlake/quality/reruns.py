@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.joins import join_on_keys
+from chartlake.operators.ranking import first_per_group
+
 CHART_DAY = ("chart_id", "ingestion_date")
 RUN = (*CHART_DAY, "run_ts")
 
@@ -20,6 +23,13 @@ def from_latest_runs(rows: DataFrame, entries: DataFrame) -> DataFrame:
     return rows.join(latest_runs(entries), list(RUN), "left_semi")
 
 
+def last_snapshots(items: DataFrame) -> DataFrame:
+    """The items of each chart's greatest run label of a date, and of those each video's first."""
+    labels = items.groupBy(*CHART_DAY).agg(F.max("run_label").alias("run_label"))
+    last = join_on_keys(items.dropna(subset="id"), labels, labels.columns, "left_semi")
+    return first_per_group(last, [*CHART_DAY, "id"], ["item_no"])
+
+
 def final_charts(entries: DataFrame) -> DataFrame:
     """Each chart as its last run of a date saw it, with every video once, at its best place."""
     details = F.struct("item_no", "view_count", "like_count")

@@ -45,7 +45,7 @@ INPUT_TABLES = {
 
 BRONZE = """
     chart_id bigint, region_code string, run_label string, is_complete boolean,
-    landed_at timestamp, item_no int, item variant, ingestion_date date
+    landed_at timestamp, item_no int, item string, content string, ingestion_date date
 """
 SILVER = """
     entry_id bigint, chart_id bigint, region_code string, run_ts timestamp, landed_at timestamp,

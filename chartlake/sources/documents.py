@@ -4,35 +4,94 @@ Left to itself, ``from_json`` accepts single quotes, stops reading after the fir
 the fields that precede a cut. Half a chart would then pass for a whole one.
 """
 
+import json
+import uuid
+from typing import Any
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+# Drawn anew in each process, so that no stored text can contain it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_NUMBER = r"-?\d[\d.eE+-]*+"
+_SURROGATE_PAIR = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"
 
 
 def with_document(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add ``is_json``, whether the text is exactly one JSON value, and ``document``, that value.
 
     The document is null if the text is not JSON or its value is of another kind than the schema.
-    A nested field of an unexpected type is null, and the fields beside it are kept.
+    A nested field of an unexpected type is null, and the fields beside it are kept. The schema
+    consists of arrays and structs, and its first leaf is a string.
     """
-    # The parser only reaches the closing field if the text before it is one complete value.
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    typed = F.from_json(wrapped, f"document {schema}, closed boolean, fault string", _STRICT)
-    # A fault is bad syntax or only an unexpected type. Skipping over the document tells which.
-    skipped = F.from_json(wrapped, "closed boolean, fault string", _STRICT)
-    parsed = F.col("_parsed")
-    is_clean = parsed["closed"].isNotNull() & parsed["fault"].isNull()
-    has_valid_syntax = skipped.eqNullSafe(
-        F.struct(F.lit(True).alias("closed"), F.lit(None).cast("string").alias("fault"))
-    )
+    # The text is parsed as the first element of a list that a seal closes. Only if it is one
+    # complete value does the seal come second.
+    seal, second = _seal_of(DataType.fromDDL(schema), F.get(f"_parsed.{_SEAL}", 1))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{json.dumps(seal)}]}}"))
+    typed = F.from_json(wrapped, f"{_SEAL} array<{schema}>, fault string", _STRICT)
+    is_clean = second.eqNullSafe(_SEAL) & F.col("_parsed.fault").isNull()
+
+    # A fault is bad syntax or only an unexpected type. Reading the values as text tells which.
+    def is_sealed(parsed: Column) -> Column:
+        return F.get(parsed[_SEAL], 1).contains(_SEAL).eqNullSafe(True) & parsed["fault"].isNull()
+
+    untyped = F.from_json(wrapped, f"{_SEAL} array<string>, fault string", _STRICT)
     return (
         rows.withColumn("_parsed", typed)
-        .withColumn("is_json", is_clean | has_valid_syntax)
-        .withColumn("document", F.when(F.col("is_json"), parsed["document"]))
+        .withColumn("is_json", is_clean | F.exists(F.array(untyped), is_sealed))
+        .withColumn("document", F.when(F.col("is_json"), F.get(f"_parsed.{_SEAL}", 0)))
         .drop("_parsed")
     )
+
+
+def marked(valid_json: Column) -> Column:
+    """JSON in which ``"text"`` reads ``"#text"``, in keys too, and ``1.50`` reads ``"1.50#"``.
+
+    Read as text, a parsed value would have lost its quotes or its digits. A marked one keeps both.
+    """
+    return F.regexp_replace(valid_json, rf'"((?:[^"\\]++|\\.)*+)"|({_NUMBER})', '"$2#$1"')
+
+
+def element_texts(valid_json: Column, field: str) -> Column:
+    """The JSON text of each element in an object's array field, on one line.
+
+    Keys keep their order and their repeats, and numbers their spelling. Characters are written as
+    themselves wherever JSON allows it.
+    """
+
+    def restored(element: Column) -> Column:
+        quoted = F.regexp_replace(F.to_json(F.array(element)), r"\A\[|\]\z", "")
+        text = F.when(element.rlike(r"\A[{\[tf]"), element).otherwise(quoted)
+        return F.regexp_replace(text, rf'"(?<!\\")({_NUMBER})#"|(")(?<!\\")#', "$1$2")
+
+    elements = F.from_json(marked(valid_json), f"`#{field}` array<string>")[f"#{field}"]
+    return F.transform(F.transform(elements, restored), _without_surrogate_escapes)
+
+
+def _seal_of(data_type: DataType, value: Column) -> tuple[Any, Column]:
+    """A document that holds just the seal, in the schema's first leaf, and that leaf of a value."""
+    if isinstance(data_type, ArrayType):
+        seal, leaf = _seal_of(data_type.elementType, F.get(value, 0))
+        return [seal], leaf
+    if isinstance(data_type, StructType):
+        seal, leaf = _seal_of(data_type[0].dataType, value[data_type[0].name])
+        return {data_type[0].name: seal}, leaf
+    return _SEAL, value
+
+
+def _without_surrogate_escapes(text: Column) -> Column:
+    """Spark's JSON writer escapes emoji and other characters beyond 16 bits; this undoes it."""
+
+    def decoded(part: Column) -> Column:
+        character = F.get_json_object(F.concat(F.lit('"'), part, F.lit('"')), "$")
+        return F.when(part.rlike(_SURROGATE_PAIR), character).otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit(rf"[^\\]+|{_SURROGATE_PAIR}|\\."), 0)
+    unescaped = F.concat_ws("", F.transform(parts, decoded))
+    return F.when(text.contains("\\uD"), unescaped).otherwise(text)

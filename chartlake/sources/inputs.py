@@ -13,7 +13,7 @@ from chartlake.operators.frames import in_range_of
 from chartlake.schemas import INPUT_TABLES
 from chartlake.sources.categories import category_lookup, with_category_name
 from chartlake.sources.items import flatten_items
-from chartlake.sources.snapshots import files_of_dates
+from chartlake.sources.snapshots import files_of_dates, snapshot_dates
 from chartlake.storage.files import FileSystem
 
 BATCH_BYTES = 256 * 2**30
@@ -56,7 +56,8 @@ class Inputs:
 
     def fetches(self, since: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
         """The runs, or those from a UTC date on, and the logged pages that can belong to them."""
-        runs, pages = self.table("ingest_runs"), self.table("api_pages")
+        runs = self.table("ingest_runs")
+        pages = self._shared_out(self.table("api_pages"), "api_pages", "run_id", "page_no")
         if since is None:
             return runs, pages
         recent = runs.where(F.col("run_ts") >= utc_midnight(date_literal(since)))
@@ -65,12 +66,16 @@ class Inputs:
 
     def files(self, dates: Collection[dt.date] = ()) -> DataFrame:
         """The landed files, or the snapshots of some dates, for a job that parses them."""
-        files = self._shared_out(self.table("bronze_files"))
+        files = self._shared_out(self.table("bronze_files"), "bronze_files", "file_id")
         return files_of_dates(files, dates).select(files.columns) if dates else files
 
     def arriving_files(self) -> DataFrame:
         """The landed files, for a stream that parses them."""
-        return self._shared_out(self.stream("bronze_files"))
+        return self._shared_out(self.stream("bronze_files"), "bronze_files", "file_id")
+
+    def newest_date(self) -> dt.date | None:
+        """The last date that has a snapshot file. Only paths are read."""
+        return max(snapshot_dates(self.table("bronze_files")), default=None)
 
     def categories(self) -> DataFrame:
         """The lookup of category names by region and id."""
@@ -84,16 +89,16 @@ class Inputs:
         """The entries with their category names, as silver holds them."""
         return with_category_name(self.entries(), self.categories())
 
-    def _shared_out(self, files: DataFrame) -> DataFrame:
+    def _shared_out(self, texts: DataFrame, name: str, *keys: str) -> DataFrame:
         """Spread the texts over more cores if their table is stored as a few large files.
 
         JSON compresses so well that gigabytes fit into one row group, which only one task can read.
         """
-        path = self._path("bronze_files")
+        path = self._path(name)
         parts, stored_bytes = FileSystem(self.spark, path).size(path)
         cores = self.spark.sparkContext.defaultParallelism
         parsers = min(cores, stored_bytes // self.bytes_per_parser)
-        return files.repartition(parsers, "file_id") if parsers > parts else files
+        return texts.repartition(parsers, *keys) if parsers > parts else texts
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -48,6 +48,7 @@ def as_items(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         F.xxhash64("chart_id", "ingestion_date", "run_label", "item_no").alias("entry_id"),
         *_LINEAGE,
+        "run_label",
         "item.id",
         "item.snippet",
         "item.statistics",

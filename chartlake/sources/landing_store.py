@@ -2,22 +2,25 @@
 
 Files are read whole and parsed later, so a broken one can be quarantined with its content. A file
 is opened only if its content is used and it passes the filters on its path, such as the silver
-job's date. Spark's listing passes over files of zero bytes and names that start with a dot or an
-underscore.
+job's date. Names that start with a dot or an underscore are hidden, as everywhere in Spark.
 """
 
 import datetime as dt
 from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from chartlake.errors import NoCategoriesError, NoSnapshotsError
+from chartlake.errors import InvalidDateError, NoCategoriesError, NoSnapshotsError
+from chartlake.functions.dates import as_date
 from chartlake.sources.categories import category_lookup
 from chartlake.sources.inputs import stream_reader
+from chartlake.sources.snapshots import snapshot_dates
 from chartlake.storage.files import FileSystem
 
 _CATEGORY_FILE_SUFFIX = "_category_id.json"
@@ -38,17 +41,38 @@ class LandingStore:
     chart_id: int = 1
 
     def files(self, dates: Collection[dt.date] = ()) -> DataFrame:
-        """The stored files. With ``dates``, only the folders of those dates are listed."""
-        if not dates:
-            return self._load(self.spark.read, self.root)
-        charts = self.root if self.region_code else f"{self.root}/*/*"
-        pattern = ",".join(map(str, dates))
-        span = " to ".join(map(str, sorted({min(dates), max(dates)})))
-        return self._load(self.spark.read, f"{charts}/{{{pattern}}}", span)
+        """The stored files. With ``dates``, only the folders of those dates are listed.
+
+        A file outside every chart's folder has no chart, and a path that starts with a slash.
+        One of zero bytes has no time of arrival.
+        """
+        if dates:
+            pattern = ",".join(map(str, dates))
+            span = " to ".join(map(str, sorted({min(dates), max(dates)})))
+            objects = self._objects(self.spark.read, f"{self._charts}/{{{pattern}}}", span)
+        else:
+            objects = self._objects(self.spark.read, self.root)
+        # Spark lists the files of zero bytes but gives them no row.
+        listed = pa.table({"uri": pa.array(objects.inputFiles(), pa.string())})
+        empty = self.spark.createDataFrame(listed).select(self._relative(F.col("uri")))
+        empty = empty.join(objects, "path", "left_anti").withColumn("content", F.lit(""))
+        return self._as_file_rows(objects.unionByName(empty, allowMissingColumns=True))
+
+    def newest_date(self) -> dt.date | None:
+        """The last date that has a snapshot file. No files of earlier dates are listed."""
+        folders = FileSystem(self.spark, self.root).matching_names(f"{self._charts}/????-??-??")
+        for name in sorted(folders, reverse=True):
+            with suppress(InvalidDateError):
+                if snapshot_dates(self.files([as_date(name)])):
+                    return as_date(name)
+        return None
 
     def arriving_files(self) -> DataFrame:
-        """The files as a stream. Each is taken once, so it must be whole when it gets its name."""
-        return self._load(stream_reader(self.spark, _OBJECTS), self.root)
+        """The files as a stream. Each is taken once, so it must be whole when it gets its name.
+
+        A stream never sees a file of zero bytes; validation reports those.
+        """
+        return self._as_file_rows(self._objects(stream_reader(self.spark, _OBJECTS), self.root))
 
     def categories(self) -> DataFrame:
         """The lookup of category names by region and id."""
@@ -64,7 +88,7 @@ class LandingStore:
         )
         return category_lookup(category_files)
 
-    def _load(
+    def _objects(
         self, reader: DataFrameReader | DataStreamReader, folders: str, dates: str = "any date"
     ) -> DataFrame:
         try:
@@ -74,23 +98,38 @@ class LandingStore:
                 raise
             message = f"no snapshot file for {dates} in {self.root}: the folder does not exist"
             raise NoSnapshotsError(message) from error
-        return self._as_file_rows(objects)
+        return objects.select(
+            self._relative(F.col("_metadata.file_path")),
+            F.col("modificationTime").alias("landed_at"),
+            F.col("content").cast("string"),
+        )
+
+    @property
+    def _charts(self) -> str:
+        return self.root if self.region_code else f"{self.root}/*/*"
+
+    def _relative(self, uri: Column) -> Column:
+        """A path below the root. Spark spells a local URI with one slash or with three."""
+        root = FileSystem(self.spark, self.root).qualified(self.root).replace(":///", ":/")
+        plain = F.replace(uri, F.lit(":///"), F.lit(":/"))
+        return F.substr(plain, F.lit(len(root.rstrip("/")) + 2)).alias("path")
 
     def _as_file_rows(self, objects: DataFrame) -> DataFrame:
-        prefix = f"{FileSystem(self.spark, self.root).qualified(self.root).rstrip('/')}/"
-        path = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
+        path = F.col("path")
         if self.region_code:
             region_code, chart_id, file_path = F.lit(self.region_code), F.lit(self.chart_id), path
         else:
-            objects = objects.where(path.rlike(_REGION_CHART_AND_PATH))
             region_code, chart_id, file_path = (
-                F.regexp_extract(path, _REGION_CHART_AND_PATH, group) for group in (1, 2, 3)
+                F.nullif(F.regexp_extract(path, _REGION_CHART_AND_PATH, group), F.lit(""))
+                for group in (1, 2, 3)
             )
-        return objects.select(
+            file_path = F.coalesce(file_path, F.concat(F.lit("/"), path))
+        is_category_list = path.endswith(_CATEGORY_FILE_SUFFIX) & ~path.contains("/")
+        return objects.where(~is_category_list).select(
             F.xxhash64(chart_id.cast("string"), file_path).alias("file_id"),
-            chart_id.try_cast("bigint").alias("chart_id"),
+            chart_id.cast("bigint").alias("chart_id"),
             region_code.alias("region_code"),
             file_path.alias("file_path"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("content").cast("string"),
+            "landed_at",
+            "content",
         )

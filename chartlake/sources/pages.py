@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions.aggregates import sum_or_zero
-from chartlake.sources.documents import with_document
+from chartlake.sources.documents import element_texts, with_document
 from chartlake.sources.snapshots import explode_items
 
 CONTINUES = "continues"
@@ -125,11 +125,16 @@ def kept_pages(blocks: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def page_items(pages: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row per item of the wanted kept pages: its JSON text and its place in the run."""
-    page = ["run_id", "page_no"]
-    bodies = pages.select(*page, "logged_at", "body").dropDuplicates(page).join(wanted, page)
-    parsed = with_document(bodies, F.col("body"), schemas.PAGE_JSON)
-    items = explode_items(parsed.select(*wanted.columns, "logged_at", "document.items"))
+    """One row per item of the wanted kept pages: its JSON text and its place in the run.
+
+    ``wanted`` tells the number of each page's ``copies``, so only the few that repeat are sorted.
+    """
+    page, is_single = ["run_id", "page_no"], F.col("copies") == 1
+    logged = pages.select(*page, "logged_at", "body")
+    repeated = logged.join(wanted.where(~is_single), page).dropDuplicates(page)
+    bodies = logged.join(wanted.where(is_single), page).unionByName(repeated)
+    texts = element_texts(F.col("body"), "items").alias("items")
+    items = explode_items(bodies.select(*wanted.columns, "logged_at", texts))
     return items.withColumn("item_no", (F.col("offset") + F.col("item_no")).cast("int"))
 
 

@@ -6,7 +6,7 @@ A snapshot is a file ``YYYY-MM-DD/trending_videos_*.json`` holding a JSON array
 import datetime as dt
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -69,15 +69,20 @@ def parse_files(files: DataFrame, item_schema: str = schemas.ITEM_JSON) -> DataF
 
 
 def file_items(parsed_files: DataFrame) -> DataFrame:
-    """One item per array element of the readable files, in the shape of the loaded items.
+    """One item per array element of the readable files, in the shape of the loaded items."""
+    runs = with_run_start(parsed_files.withColumn("run_label", snapshot_label()))
+    return as_items(explode_items(runs))
 
-    The run's start is read from the file's name; a name without a time stands for midnight.
-    """
+
+def snapshot_label() -> Column:
+    """The part of a snapshot's file name that tells its run from the date's others."""
+    return F.regexp_extract("file_path", _SNAPSHOT_PATH, 2)
+
+
+def with_run_start(snapshots: DataFrame) -> DataFrame:
+    """Add ``run_ts``, read from the run label; a label that is no time stands for midnight."""
     date, label = F.col("ingestion_date"), F.col("run_label")
-    runs = parsed_files.withColumn(
-        "run_label", F.regexp_extract("file_path", _SNAPSHOT_PATH, 2)
-    ).withColumn("run_ts", F.coalesce(run_start(date, label), utc_midnight(date)))
-    return as_items(explode_items(runs))
+    return snapshots.withColumn("run_ts", F.coalesce(run_start(date, label), utc_midnight(date)))
 
 
 def explode_items(rows: DataFrame) -> DataFrame:

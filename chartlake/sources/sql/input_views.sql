@@ -103,7 +103,8 @@ files AS (
 file_items AS (
     SELECT file_id, chart_id, region_code, ingestion_date,
            make_timestamp(epoch_us(landed_at)) AS landed_at,
-           unnest(json_extract(document, '$[*]')) AS item
+           unnest(json_extract(document, '$[*]')) AS item,
+           generate_subscripts(json_extract(document, '$[*]'), 1)::INT AS item_no
     FROM files WHERE status = 'ok'
 ),
 file_entries AS (

@@ -11,7 +11,8 @@ class FileSystem:
     """The Hadoop file system behind a path, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(path).getFileSystem(settings)
 
@@ -38,11 +39,25 @@ class FileSystem:
 
     def any_data_file(self, folder: str) -> str | None:
         """The path of one file in a folder, passing over markers and hidden files."""
-        for status in self._list(folder):
-            name = status.getPath().getName()
-            if status.isFile() and not name.startswith(("_", ".")):
-                return f"{folder}/{name}"
-        return None
+        names = (status.getPath().getName() for status in self._data_files(folder))
+        return next((f"{folder}/{name}" for name in names), None)
+
+    def data_file_sizes(self, folder: str) -> list[int]:
+        """The bytes of each file in a folder, passing over markers and hidden files."""
+        return [status.getLen() for status in self._data_files(folder)]
+
+    def matching_names(self, pattern: str) -> set[str]:
+        """The distinct last parts of the paths that match a pattern. Nothing below is listed."""
+        statuses = self._files.globStatus(self._path(pattern))
+        if not statuses:
+            return set()
+        # Fetched as one text, since a call for each path takes far longer than the listing.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        lang = self._jvm.java.lang
+        objects = lang.reflect.Array.newInstance(lang.Object().getClass(), len(paths))
+        lang.System.arraycopy(paths, 0, objects, 0, len(paths))
+        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(objects, "\0")
+        return {path.rpartition("/")[2] for path in joined.split("\0")}
 
     def read_note(self, path: str) -> str | None:
         """The text of a note; ``None`` if it is absent or was not written to its end."""
@@ -73,5 +88,10 @@ class FileSystem:
         finally:
             self._files.delete(self._path(folder), True)
 
+    def _data_files(self, folder: str) -> Iterator:
+        for status in self._list(folder):
+            if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+                yield status
+
     def _list(self, folder: str):
         return self._files.listStatus(self._path(folder)) if self.exists(folder) else []

@@ -17,6 +17,7 @@ class Lake:
         self.silver = self.dated_table("silver/entries", schemas.SILVER)
         self.quarantined_files = self.dated_table("quarantine/files", schemas.QUARANTINED_FILES)
         self.quarantined_items = self.dated_table("quarantine/items", schemas.QUARANTINED_ITEMS)
+        self.takedowns = self.table("state/takedowns", "video_id string")
         self.daily_category_performance = self.dated_table(
             "gold/daily_category_performance", schemas.DAILY_CATEGORY_PERFORMANCE, small=True
         )

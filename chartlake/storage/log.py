@@ -41,4 +41,4 @@ class BatchLog:
         def in_key_order(stored: DataFrame) -> DataFrame:
             return stored.distinct().orderBy(self._key)
 
-        rewrite_partitions(self.table, f"packed_{segment}", [segment], in_key_order)
+        rewrite_partitions(self.table, [segment], in_key_order, f"packed_{segment}")

@@ -1,120 +1,80 @@
-"""Merge batches into a stored table, each exactly once, whenever the job is stopped.
+"""Rewrite the partitions of a table from their own rows, exactly once, whenever the job is stopped.
 
-A merge reads the partitions that it replaces, so after a half-done write it could not be computed
-again. The merged partitions are therefore first written to a staging folder, and then copied into
-the table. The next merge finishes a copy that was cut short. Staged rows and the names of merged
-batches lie in the table's ``_merge`` folder, which readers of the table ignore.
+After a half-done write such a rewrite could not be computed again. The new partitions are
+therefore first written to the table's ``_staged`` folder, which its readers ignore, and then copied
+into the table. The next rewrite finishes a copy that was cut short.
 """
 
-import json
 from collections.abc import Callable, Collection
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from chartlake.operators.frames import cached, distinct_values
-from chartlake.storage.table import Table
+from chartlake.storage.ledger import Ledger
+from chartlake.storage.table import Part, Table
 
 # A function of stored rows and of changes.
 Rule = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge_batch(
-    table: Table,
-    batch: str,
-    changes: DataFrame,
-    combine: Rule,
-    *,
-    news: Rule | None = None,
-    displaced: Rule | None = None,
+    table: Table, batch: str, changes: DataFrame, combine: Rule, displaced: Rule | None = None
 ) -> None:
     """Replace the partitions that a batch touches by ``combine(stored rows, changes)``.
 
     A batch whose name has been merged before is skipped. ``changes`` carries the table's partition
-    column. Where a change can concern a row of another partition, ``news`` picks the changes that
-    alter anything and ``displaced`` the stored rows that they alter; both see the whole table.
+    column. Where a change can concern a row of another partition, ``displaced`` picks the stored
+    rows that the changes alter.
     """
-    finish_rewrite(table)
-    if _is_merged(table, batch):
+    ledger = finish_rewrite(table)
+    if ledger.has(batch):
         return
-    if _is_first_batch(table, batch):
+    if ledger.get("is_new") or not table.partitions():
+        # An empty table has nothing to lose and needs no staging: a retry starts it afresh.
+        ledger.record(is_new=True)
         table.replace_all(combine(table.empty(), changes))
-        _note_merged(table, batch)
+        ledger.record(batch, is_new=False)
         return
-    if news:
-        changes = news(table.read(), changes)
     with cached(changes):
         touched = changes.select(table.partition_by)
         if displaced:
             touched = touched.union(displaced(table.read(), changes).select(table.partition_by))
         values = distinct_values(touched, table.partition_by)
-        rewrite_partitions(table, batch, values, lambda stored: combine(stored, changes))
+        rewrite_partitions(table, values, lambda stored: combine(stored, changes), batch)
 
 
 def rewrite_partitions(
-    table: Table, batch: str, values: Collection, rewrite: Callable[[DataFrame], DataFrame]
+    table: Table,
+    values: Collection,
+    rewrite: Callable[[DataFrame], DataFrame],
+    batch: str | None = None,
 ) -> None:
-    """Replace some partitions by ``rewrite(their rows)``, once for each batch name."""
-    finish_rewrite(table)
-    if _is_merged(table, batch):
-        return
-    if not values:
-        _note_merged(table, batch)
-        return
-    rows = rewrite(table.read_partitions(values))
-    table.check_fit(rows)
-    rows.write.mode("overwrite").parquet(_staging(table).path)
-    manifest = {"batch": batch, "partitions": [str(value) for value in values]}
-    table.files.write_note(_manifest(table), json.dumps(manifest))
-    finish_rewrite(table)
-
+    """Replace some partitions by ``rewrite(their rows)``; given a batch name, only once.
 
-def finish_rewrite(table: Table) -> None:
-    """Copy staged rows into the table, unless that has been done to its end."""
-    note = table.files.read_note(_manifest(table))
-    if note is None:
+    Batches follow each other and reuse the staging folder. A single rewrite empties it afterwards.
+    """
+    ledger = finish_rewrite(table)
+    if ledger.has(batch):
         return
-    staged = json.loads(note)
-    if not _is_merged(table, staged["batch"]):
-        table.replace_partitions(_staging(table).read(), staged["partitions"])
-        _note_merged(table, staged["batch"])
-
-
-def merged_batches(table: Table) -> list[str]:
-    """The names of the batches that a table holds, once a stopped merge has been finished."""
-    finish_rewrite(table)
-    return table.files.names(_receipts(table))
-
-
-def _is_merged(table: Table, batch: str) -> bool:
-    return table.files.exists(f"{_receipts(table)}/{batch}")
-
-
-def _note_merged(table: Table, batch: str) -> None:
-    table.files.write_note(f"{_receipts(table)}/{batch}")
-
-
-def _is_first_batch(table: Table, batch: str) -> bool:
-    """Claim an empty table for a batch, which then needs no staging: a retry starts it afresh."""
-    claim = f"{table.path}/_merge/first_batch"
-    if table.files.exists(claim):
-        claimant = table.files.read_note(claim)
-        is_taken = claimant is not None and _is_merged(table, claimant)
-    else:
-        is_taken = bool(table.partitions())
-    if not is_taken:
-        table.files.write_note(claim, batch)
-    return not is_taken
-
-
-def _staging(table: Table) -> Table:
-    path = f"{table.path}/_merge/staged"
-    return replace(table, path=path, partition_by=None, file_format="parquet")
-
-
-def _manifest(table: Table) -> str:
-    return f"{_staging(table).path}/_manifest"
-
-
-def _receipts(table: Table) -> str:
-    return f"{table.path}/_merge/merged"
+    if values:
+        rows = rewrite(table.read_partitions(values))
+        table.check_fit(rows)
+        _staging(table).overwrite(rows)
+    if values or batch:
+        ledger.record(batch, staged=[str(value) for value in values])
+        finish_rewrite(table)
+    if values and not batch:
+        _staging(table).overwrite(table.empty())
+
+
+def finish_rewrite(table: Table) -> Ledger:
+    """Copy staged rows into the table, unless that has been done to its end; return its ledger."""
+    ledger = Ledger(table)
+    if staged := ledger.get("staged"):
+        table.replace_partitions(_staging(table).read(), staged)
+        ledger.record(staged=[])
+    return ledger
+
+
+def _staging(table: Table) -> Part:
+    return table.part("_staged/rows")

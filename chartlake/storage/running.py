@@ -1,12 +1,15 @@
 """Tables that are kept current batch by batch, without reading earlier input again."""
 
+import itertools
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from chartlake.errors import WriteRefusedError
 from chartlake.storage.lake import Lake
-from chartlake.storage.merge import Rule, merge_batch, merged_batches
+from chartlake.storage.ledger import Ledger
+from chartlake.storage.merge import Rule, merge_batch
 
 
 class RunningTable(ABC):
@@ -18,11 +21,8 @@ class RunningTable(ABC):
 
     name: str
     columns: str
-    partition_by: str
+    partition_by: str | None = None
     small_partitions = False
-    # A table whose rows can move to another partition defines these rules of ``merge_batch``.
-    news: Rule | None = None
-    displaced: Rule | None = None
 
     def __init__(self, lake: Lake):
         small = self.small_partitions
@@ -36,29 +36,78 @@ class RunningTable(ABC):
     def fold(self, rows: DataFrame) -> DataFrame:
         """Combine seeds or stored rows into rows of the table."""
 
-    def summarise(self, seeds: DataFrame) -> DataFrame:
-        """The rows that the table would hold if these seeds were all that it had seen."""
-        return self.fold(seeds)
-
+    @abstractmethod
     def read(self) -> DataFrame:
         """What the table holds now."""
-        return self.table.read()
 
+    @abstractmethod
     def merge(self, batch: str, seeds: DataFrame) -> None:
-        """Fold a named batch into the partitions that it touches; a replay changes nothing."""
-        changes = self.summarise(seeds)
-        merge_batch(
-            self.table, batch, changes, self._combine, news=self.news, displaced=self.displaced
-        )
+        """Fold a named batch into the table; a replay changes nothing."""
+
+    def summarise(self, seeds: DataFrame) -> DataFrame:
+        """The rows that the table would hold if these seeds were all that it had seen."""
+        return self.fold(seeds)
 
     def require_sole_feed(self, feed: str) -> None:
         """Refuse a second feed, which could bring the same entries under other batch names.
 
         The name of a feed is the first word of its batches' names.
         """
-        for batch in merged_batches(self.table):
+        for batch in Ledger(self.table).batches():
             if not batch.startswith(f"{feed}_"):
                 raise WriteRefusedError(f"{self.table.path} has another feed, which merged {batch}")
 
+
+class DatedTable(RunningTable):
+    """A running table whose rows belong to dates or weeks, of which a batch rewrites its own."""
+
+    # A table whose rows can move to another partition defines this rule of ``merge_batch``.
+    displaced: Rule | None = None
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def merge(self, batch: str, seeds: DataFrame) -> None:
+        merge_batch(self.table, batch, self.summarise(seeds), self._combine, self.displaced)
+
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self.fold(stored.unionByName(changes))
+
+
+class LayeredTable(RunningTable):
+    """A running table whose keys can come back at any time, so that no partition is ever done.
+
+    A batch stores just its own summary, as a layer, and a read folds the layers. As in counting,
+    every ``layers_per_tier`` layers of one tier are folded into one of the next. So the number of
+    layers, and of times that a row is rewritten, grows with the logarithm of the number of batches.
+    A layer counts once the ledger lists it, and the folders of folded layers are used again.
+    """
+
+    layers_per_tier = 8
+
+    def read(self) -> DataFrame:
+        layers = Ledger(self.table).get("layers", {})
+        rows = self._stacked(self.table.empty(), list(layers))
+        return self.fold(rows).select(rows.columns) if len(layers) > 1 else rows
+
+    def merge(self, batch: str, seeds: DataFrame) -> None:
+        ledger = Ledger(self.table)
+        if ledger.has(batch):
+            return
+        layers: dict[str, int] = ledger.get("layers", {})
+        folded: list[str] = []
+        for tier in itertools.count():
+            peers = [name for name in layers if layers[name] == tier]
+            if len(peers) < self.layers_per_tier - 1:
+                break
+            folded += peers
+        rows = self.summarise(seeds)
+        self.table.check_fit(rows)
+        free = next(name for n in itertools.count() if (name := f"layer-{n}") not in layers)
+        self.table.part(free).overwrite(self.fold(self._stacked(rows, folded)) if folded else rows)
+        kept = {name: layers[name] for name in layers if name not in folded}
+        ledger.record(batch, layers=kept | {free: tier})
+
+    def _stacked(self, rows: DataFrame, layers: list[str]) -> DataFrame:
+        stored = [self.table.part(name).read() for name in layers]
+        return reduce(DataFrame.unionByName, stored, rows)

@@ -1,6 +1,6 @@
 """A folder of files with a declared schema, and writes that are safe to repeat."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -10,29 +10,51 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from chartlake.errors import WriteRefusedError
 from chartlake.storage.files import FileSystem
-from chartlake.storage.scratch import materialize
 
 _SMALL_PARTITION_WRITERS = 16
 # A task can write to this many partitions and still leave files of a good size, without a shuffle.
 _PARTITIONS_PER_TASK = 8
+# An unpartitioned table lies in this one partition, so that it too is swapped in by a rename.
+_SOLE_PARTITION = ("version", "current")
+
+
+@dataclass(frozen=True)
+class Part:
+    """A Parquet folder of a table's rows that no reader sees until its writer says so."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        """The rows that were last written."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Write rows in place of whatever the folder holds."""
+        rows.select(self.schema.names).write.mode("overwrite").parquet(self.path)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A plain Parquet or JSON table, optionally partitioned by one column.
+    """A plain Parquet table, optionally partitioned by one column.
 
-    Plain files enforce nothing, so every write is checked first. Old rows go only once the new
-    ones have been computed, and a job that fails before then leaves the table as it was. A table
-    takes one writer at a time. ``small_partitions`` promises that a partition's size does not grow
-    with the input, as with one row per category.
+    Plain files enforce nothing, so every write is checked first. New rows are written beside the
+    old ones, which stay readable, and each finished partition is swapped in by a rename. A job that
+    fails before then leaves the table as it was. A table takes one writer at a time.
+
+    ``small_partitions`` promises that a partition's size does not grow with the input, as with one
+    row per category. ``layout`` deals rows to the writing tasks in a way of the caller's own. With
+    ``embedded_json`` the files are JSON Lines, in which that column's text stands as it is.
     """
 
     spark: SparkSession
     path: str
     columns: str
     partition_by: str | None = None
-    file_format: str = "parquet"
     small_partitions: bool = False
+    layout: Callable[[DataFrame], DataFrame] | None = None
+    embedded_json: str | None = None
 
     @property
     def name(self) -> str:
@@ -51,15 +73,15 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been written here."""
-        return self.files.exists(self.path)
+        return self.files.exists(self._data_folder)
 
-    def is_stream_sink(self) -> bool:
-        """Whether a stream's log, rather than the folder's content, says which files count."""
-        return self.files.exists(f"{self.path}/_spark_metadata")
+    def part(self, name: str) -> Part:
+        """A folder of its own for some rows of the table."""
+        return Part(self.spark, f"{self.path}/{name}", self.schema)
 
     def partitions(self) -> list[str]:
         """The partition values that have a folder, in order, without reading any file."""
-        prefix = f"{self.partition_by}="
+        prefix = f"{self._partition_column}="
         names = self.files.names(self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
@@ -70,6 +92,11 @@ class Table:
                 return value
         return None
 
+    def size(self, value: object) -> tuple[int, int]:
+        """The number of a partition's data files, and their bytes."""
+        sizes = self.files.data_file_sizes(self._folder(value))
+        return len(sizes), sum(sizes)
+
     def stamp(self, value: object) -> str:
         """A mark of what a partition holds now: one of its file names, which no write reuses."""
         return (self.files.any_data_file(self._folder(value)) or "").rpartition("/")[2]
@@ -94,39 +121,31 @@ class Table:
         """All stored rows; none if the table has not been written."""
         if not self.exists():
             return self.empty()
-        return self._reader().load(self.path).select(self.schema.names)
+        return self._reader().load(self._data_folder).select(self.schema.names)
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        if self.is_stream_sink():
-            return self.read().where(self._within(values))
         folders = [self._folder(value) for value in self._stored(values)]
         if not folders:
             return self.empty()
         return self._reader().option("basePath", self.path).load(folders).select(self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to those that are stored."""
+    def append(self, rows: DataFrame, partition_count: int | None = None) -> None:
+        """Add rows to those that are stored, without a shuffle if they have few partitions."""
         self.check_fit(rows)
-        self._writer(self._clustered(rows)).mode("append").save(self.path)
+        self._writer(self._clustered(rows, partition_count)).mode("append").save(self.path)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Partitions that they do not cover end up empty."""
         self.check_fit(rows)
-        if self.partition_by:
-            self._overwrite_partitions(self._clustered(rows), self.partitions())
-        else:
-            # Spark empties an unpartitioned folder before it runs the last stage.
-            computed = materialize(rows) if self.exists() else rows
-            self._writer(computed).mode("overwrite").save(self.path)
+        self._overwrite_partitions(self._clustered(rows), self.partitions())
+        if not self.partition_by and not self.exists():
+            self._clear(self._data_folder)
 
-    def replace_covered(self, rows: DataFrame, partition_count: int | None = None) -> None:
-        """Replace the partitions that occur in ``rows`` and leave the others alone.
-
-        If their number is known and small, the rows are written without a shuffle.
-        """
+    def replace_covered(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows`` and leave the others alone."""
         self.check_fit(rows)
-        self._overwrite_partitions(self._clustered(rows, partition_count), [])
+        self._overwrite_partitions(self._clustered(rows), [])
 
     def replace_partitions(self, rows: DataFrame, values: Collection) -> None:
         """Make ``rows`` the whole content of the named partitions, emptying any without rows.
@@ -144,8 +163,6 @@ class Table:
 
     def check_fit(self, rows: DataFrame) -> None:
         """Refuse rows whose columns or types differ from the declared or the stored ones."""
-        if self.is_stream_sink():
-            raise WriteRefusedError(f"{self.path} is fed by a stream; readers would miss the write")
         offered = _types(rows.schema)
         self._require_same(offered, _types(self.schema), "declared")
         if self._stored_schema is not None:
@@ -162,9 +179,9 @@ class Table:
     @cached_property
     def _stored_schema(self) -> StructType | None:
         """The columns that earlier jobs stored. Own writes never change them, so one look does."""
-        if self.file_format != "parquet":
+        if self.embedded_json:
             return None
-        folders = map(self._folder, self.partitions()) if self.partition_by else [self.path]
+        folders = map(self._folder, self.partitions())
         data_file = next(filter(None, map(self.files.any_data_file, folders)), None)
         return self.spark.read.parquet(data_file).schema if data_file else None
 
@@ -175,11 +192,16 @@ class Table:
         # A dynamic overwrite passes over partitions without new rows; their old files remain.
         for value, stamp in stamps.items():
             if stamp and self.is_unchanged(value, stamp):
-                nothing = self.empty().drop(self.partition_by)
-                nothing.write.format(self.file_format).mode("overwrite").save(self._folder(value))
+                self._clear(self._folder(value))
+
+    def _clear(self, folder: str) -> None:
+        nothing = self.empty().drop(self._partition_column)
+        nothing.write.format(self._format).mode("overwrite").save(folder)
 
     def _clustered(self, rows: DataFrame, partition_count: int | None = None) -> DataFrame:
         """Gather small partitions and split large ones, so that files come out evenly sized."""
+        if self.layout:
+            return self.layout(rows)
         are_few = partition_count is not None and partition_count <= _PARTITIONS_PER_TASK
         if self.partition_by is None or are_few:
             return rows
@@ -189,12 +211,31 @@ class Table:
         return rows.hint("rebalance", self.partition_by)
 
     def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        reader = self.spark.read.format(self._format).schema(self.schema)
         return reader.option("mode", "FAILFAST")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.select(self.schema.names).write.format(self.file_format)
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        column, value = _SOLE_PARTITION
+        partition = self.partition_by or F.lit(value).alias(column)
+        stored = [name for name in self.schema.names if name != self.partition_by]
+        if self.embedded_json:
+            lines = rows.select(_json_line(stored, self.embedded_json), partition)
+            return lines.write.format("text").partitionBy(self._partition_column)
+        return rows.select(*stored, partition).write.format("parquet").partitionBy(
+            self._partition_column
+        )
+
+    @property
+    def _format(self) -> str:
+        return "json" if self.embedded_json else "parquet"
+
+    @property
+    def _partition_column(self) -> str:
+        return self.partition_by or _SOLE_PARTITION[0]
+
+    @property
+    def _data_folder(self) -> str:
+        return self.path if self.partition_by else self._folder(_SOLE_PARTITION[1])
 
     def _within(self, values: Collection) -> Column:
         partition = F.col(self.partition_by)
@@ -204,7 +245,13 @@ class Table:
         return sorted(set(map(str, values)).intersection(self.partitions())) if values else []
 
     def _folder(self, value: object) -> str:
-        return f"{self.path}/{self.partition_by}={value}"
+        return f"{self.path}/{self._partition_column}={value}"
+
+
+def _json_line(columns: list[str], embedded: str) -> Column:
+    others = F.to_json(F.struct(*(name for name in columns if name != embedded)))
+    member = F.concat(F.lit(f',"{embedded}":'), embedded)
+    return F.concat_ws("", F.left(others, F.length(others) - 1), member, F.lit("}")).alias("line")
 
 
 def _types(schema: StructType) -> set[tuple[str, str]]:

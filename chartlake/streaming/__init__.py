@@ -3,5 +3,5 @@
 Snapshots can be days late and must still count, so no watermark is safe for them and a state store
 could never drop a key. Such streams keep their state in partitioned tables instead, of which a
 batch reads only what it needs. Being stateless for Spark, they also keep adaptive execution and can
-be given more partitions from one restart to the next. Only ``health`` has a watermark.
+be given more partitions from one restart to the next.
 """

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartlake import schemas
 from chartlake.functions.aggregates import checked_sum
-from chartlake.operators.frames import cached, distinct_values, side_by_side
 from chartlake.storage.lake import Lake
-from chartlake.storage.running import RunningTable
-from chartlake.streaming.runner import for_each_batch
+from chartlake.storage.running import DatedTable
+from chartlake.streaming.runner import keep_current_without_copies
 
 _SUMS = {
     "total_views": "view_count",
@@ -19,7 +18,7 @@ _SUMS = {
 _COUNTED_ENTRIES = "entry_id bigint, batch_id bigint, ingestion_date date"
 
 
-class CategoryTotals(RunningTable):
+class CategoryTotals(DatedTable):
     """Views, likes, comments and videos per date and category, without redeliveries."""
 
     name = "gold/live_category_performance"
@@ -44,24 +43,6 @@ class CategoryTotals(RunningTable):
 def keep_category_totals(
     lake: Lake, entries: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each entry of a stream to the totals of its date, unless an earlier batch brought it.
-
-    Copies share their date, so a batch is compared only with the ids stored for its own dates. Each
-    id is stored with its batch, so that a replayed batch does not take itself for a redelivery.
-    """
-    totals = CategoryTotals(lake)
+    """Add each entry of a stream to the totals of its date, unless an earlier batch brought it."""
     counted = lake.dated_table("state/counted_entries", _COUNTED_ENTRIES)
-
-    def add_new_entries(seeds: DataFrame, batch_id: int) -> None:
-        with cached(seeds.dropDuplicates(["entry_id"])) as arrivals:
-            dates = distinct_values(arrivals, "ingestion_date")
-            earlier = counted.read_partitions(dates).where(F.col("batch_id") < batch_id)
-            new = arrivals.join(earlier, "entry_id", "left_anti")
-            stamped = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            side_by_side(
-                seeds.sparkSession,
-                lambda: totals.merge(f"stream_{batch_id}", new),
-                lambda: counted.append(stamped.select(counted.schema.names)),
-            )
-
-    return for_each_batch(totals.seed(entries), add_new_entries, totals.table, interval)
+    return keep_current_without_copies(CategoryTotals(lake), entries, counted, interval)

@@ -35,7 +35,7 @@ _RUN_EVENT_LOG = """
 """
 _ENDED_RUNS = """
     run_id bigint, is_complete boolean, pages_kept bigint, items_kept bigint, last_video_id string,
-    batch_id bigint
+    batch_id bigint, segment int
 """
 _STALLED_RUNS = """
     run_id bigint, chart_id bigint, run_ts timestamp, timely_pages bigint, due_at timestamp,
@@ -44,8 +44,8 @@ _STALLED_RUNS = """
 
 
 def ended_runs(lake: Lake) -> Table:
-    """The runs whose end is known, each under the batch that released it."""
-    return lake.table("monitoring/ended_runs", _ENDED_RUNS, "batch_id")
+    """The runs whose end is known, each with the batch that released it, filed as the log is."""
+    return lake.table("monitoring/ended_runs", _ENDED_RUNS, "segment")
 
 
 def stalled_runs(lake: Lake) -> Table:
@@ -61,13 +61,18 @@ def release_runs(lake: Lake, pages: DataFrame, interval: str | None = None) -> S
         with cached(summaries.distinct()) as arrivals:
             logged = log.record(arrivals, batch_id)
             released = _known_ends(logged.where(F.col("batch_id") < batch_id))
+            segment = batch_id // log.batches_per_segment
+            # Only a replayed batch finds rows of its own.
+            written = ended.read_partitions([segment]).where(F.col("batch_id") == batch_id)
+            stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "segment": F.lit(segment)}
             newly_ended = (
                 _known_ends(logged)
                 .join(released, "run_id", "left_anti")
+                .join(written, "run_id", "left_anti")
                 .withColumn("is_complete", F.col("stop_reason") == COMPLETE)
-                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .withColumns(stamps)
             )
-            ended.replace_covered(newly_ended.select(ended.schema.names))
+            ended.append(newly_ended.select(ended.schema.names))
 
     return for_each_batch(summarise_pages(pages), release, ended, interval)
 

@@ -1,68 +1,48 @@
-"""Watch how the site answers page requests, so that an outage or a spent quota shows at once.
-
-A page's time is that of its arrival in the log, so unlike a snapshot it cannot be arbitrarily late.
-The counts can therefore live in Spark's state store, from which a watermark drops closed windows.
-"""
+"""Watch how the site answers page requests, so that an outage or a spent quota shows at once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.functions.dates import utc_date
-from chartlake.operators.frames import cached
 from chartlake.sources.pages import BAD_OUTCOMES, summarise_pages
 from chartlake.storage.lake import Lake
-from chartlake.storage.merge import merge_batch
-from chartlake.storage.table import Table
-from chartlake.streaming.runner import start
-
-_FETCH_HEALTH = """
-    window_start timestamp, answers bigint, no_response bigint, http_error bigint, bad_json bigint,
-    failure_share double, ingestion_date date
-"""
+from chartlake.storage.running import DatedTable
+from chartlake.streaming.runner import keep_current_without_copies
 
+_COUNTED_PAGES = "run_id bigint, page_no int, batch_id bigint, ingestion_date date"
 
-def fetch_health(lake: Lake) -> Table:
-    """The logged answers of each window, and how many of them failed in each way."""
-    return lake.dated_table("monitoring/fetch_health", _FETCH_HEALTH, small=True)
 
+class FetchHealth(DatedTable):
+    """The pages logged in each window of ten minutes, and how many of them failed in each way."""
 
-def watch_answers(
-    lake: Lake,
-    pages: DataFrame,
-    window: str = "10 minutes",
-    disorder: str = "7 days",
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Count the log's lines per window, and store a window's counts whenever they change.
-
-    A line counts unless the stream has already taken one that is newer by more than ``disorder``.
+    name = "monitoring/fetch_health"
+    columns = """
+        window_start timestamp, answers bigint, no_response bigint, http_error bigint,
+        bad_json bigint, failure_share double, ingestion_date date
     """
-    table = fetch_health(lake)
-    failures = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in BAD_OUTCOMES]
-    counts = (
-        summarise_pages(pages)
-        .select("logged_at", "outcome")
-        .withWatermark("logged_at", disorder)
-        .groupBy(F.window("logged_at", window))
-        .agg(F.count("*").alias("answers"), *failures)
-        .select(
-            F.col("window.start").alias("window_start"),
-            "answers",
-            *BAD_OUTCOMES,
-            (sum(map(F.col, BAD_OUTCOMES)) / F.col("answers")).alias("failure_share"),
-            utc_date(F.col("window.start")).alias("ingestion_date"),
+    partition_by = "ingestion_date"
+    small_partitions = True
+    window_seconds = 600
+
+    def seed(self, pages: DataFrame) -> DataFrame:
+        window = F.floor(F.unix_seconds("logged_at") / self.window_seconds)
+        return summarise_pages(pages).select(
+            "run_id",
+            "page_no",
+            utc_date(F.col("logged_at")).alias("ingestion_date"),
+            F.timestamp_seconds(window * self.window_seconds).alias("window_start"),
+            F.lit(1).cast("bigint").alias("answers"),
+            *((F.col("outcome") == kind).cast("bigint").alias(kind) for kind in BAD_OUTCOMES),
         )
-    )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            # Spark saves its state as the batch is computed, so even a replayed one has to be.
-            changed.count()
-            merge_batch(table, f"stream_{batch_id}", changed, _replace_windows)
 
-    return start(counts.writeStream.outputMode("update").foreachBatch(store), table, interval)
+    def fold(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("answers", *BAD_OUTCOMES))
+        counts = rows.groupBy("ingestion_date", "window_start").agg(*sums)
+        return counts.withColumn("failure_share", sum(map(F.col, BAD_OUTCOMES)) / F.col("answers"))
 
 
-def _replace_windows(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return stored.join(changed, "window_start", "left_anti").unionByName(changed)
+def watch_answers(lake: Lake, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    """Count every page of a stream in its window, once, however late or often it comes."""
+    counted = lake.dated_table("state/counted_pages", _COUNTED_PAGES)
+    return keep_current_without_copies(FetchHealth(lake), pages, counted, interval)

@@ -19,7 +19,7 @@ Streams = list[StreamingQuery]
 
 def start_silver(lake: Lake, inputs: Inputs | LandingStore, interval: str | None = None) -> Streams:
     """Load silver from the arriving snapshot files."""
-    return silver.load_silver(lake, inputs.arriving_files(), inputs.categories(), interval)
+    return [silver.load_silver(lake, inputs.arriving_files(), inputs.categories(), interval)]
 
 
 def start_ended_runs(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:

@@ -30,7 +30,7 @@ def stream_page_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble runs from a stream of pages, releasing each once its end is known."""
     lake = Lake.scratch(spark)
     finish(*jobs.start_ended_runs(lake, Inputs(spark, data_dir)))
-    return fetches.ended_runs(lake).read().drop("batch_id")
+    return fetches.ended_runs(lake).read().drop("batch_id", "segment")
 
 
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the logged answers and their failures in windows of ten minutes."""
     lake = Lake.scratch(spark)
     finish(*jobs.start_fetch_health(lake, Inputs(spark, data_dir)))
-    return health.fetch_health(lake).read().drop("ingestion_date")
+    return health.FetchHealth(lake).read().drop("ingestion_date")
 
 
 def stream_daily_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def stream_daily_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the all-time channel totals current."""
     totals = _follow(spark, data_dir, ChannelTotals)
-    return totals.drop("first_landed_at", "last_landed_at", "bucket")
+    return totals.drop("first_landed_at", "last_landed_at")
 
 
 def stream_current_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per video, which a late snapshot never overwrites."""
-    return _follow(spark, data_dir, CurrentVideos).drop("entry_id", "last_week")
+    return _follow(spark, data_dir, CurrentVideos).drop("entry_id")
 
 
 def stream_most_liked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def stream_tag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_view_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each video was first seen at or past a round number of views."""
-    return _follow(spark, data_dir, tables.ViewMilestones).drop("entry_id", "week")
+    return _follow(spark, data_dir, tables.ViewMilestones).drop("entry_id")
 
 
 def _follow(spark: SparkSession, data_dir: str, kind: type[RunningTable]) -> DataFrame:

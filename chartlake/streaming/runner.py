@@ -3,27 +3,25 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from chartlake.operators.frames import cached, distinct_values, side_by_side
 from chartlake.storage.running import RunningTable
 from chartlake.storage.table import Table
 
 
-def start(writer: DataStreamWriter, table: Table, interval: str | None) -> StreamingQuery:
-    """Start the stream that feeds a table.
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], table: Table, interval: str | None
+) -> StreamingQuery:
+    """Hand each batch to a function, which must give the same table if a batch comes again.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until stopped; without, it ends once it has
-    taken all waiting input. The checkpoint lies inside the table, so neither outlives the other.
+    taken all waiting input. The checkpoint lies in the table, so neither outlives the other.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{table.path}/_checkpoint")
-
-
-def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], table: Table, interval: str | None
-) -> StreamingQuery:
-    """Hand each batch to a function, which must give the same table if a batch comes again."""
-    return start(rows.writeStream.foreachBatch(handle), table, interval)
+    writer = rows.writeStream.foreachBatch(handle).trigger(**trigger)
+    return writer.start(checkpointLocation=f"{table.path}/_checkpoint")
 
 
 def keep_current(
@@ -39,6 +37,32 @@ def keep_current(
     return for_each_batch(target.seed(entries), merge, target.table, interval)
 
 
+def keep_current_without_copies(
+    target: RunningTable, rows: DataFrame, counted: Table, interval: str | None = None
+) -> StreamingQuery:
+    """Merge each row of a stream once, however late or often it comes.
+
+    ``counted`` keeps the rows' keys by date. Copies share their date, so a batch is compared only
+    with the keys of its own dates. Each key is stored with its ``batch_id``, so that a replayed
+    batch does not take itself for a redelivery.
+    """
+    keys = [name for name in counted.schema.names if name not in ("batch_id", counted.partition_by)]
+
+    def merge_new_rows(seeds: DataFrame, batch_id: int) -> None:
+        with cached(seeds.dropDuplicates(keys)) as arrivals:
+            dates = distinct_values(arrivals, counted.partition_by)
+            earlier = counted.read_partitions(dates).where(F.col("batch_id") < batch_id)
+            new = arrivals.join(earlier, keys, "left_anti")
+            stamped = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            side_by_side(
+                seeds.sparkSession,
+                lambda: target.merge(f"stream_{batch_id}", new),
+                lambda: counted.append(stamped.select(counted.schema.names)),
+            )
+
+    return for_each_batch(target.seed(rows), merge_new_rows, target.table, interval)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for streams to end. If one fails, the others are stopped and its error is raised."""
     try:

@@ -1,34 +1,53 @@
 """Load silver continuously as snapshot files land."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartlake.errors import WriteRefusedError
-from chartlake.plans.silver import silver_rows
-from chartlake.sources.snapshots import file_items, parse_files, unreadable_files
+from chartlake.operators.frames import cached, distinct_values, side_by_side
+from chartlake.plans.silver import admitted, parse_for_loading, silver_rows
+from chartlake.sources.snapshots import file_items, unreadable_files, with_snapshot_date
 from chartlake.storage.lake import Lake
+from chartlake.storage.stream_progress import StreamProgress
 from chartlake.storage.table import Table
-from chartlake.streaming.runner import start
+from chartlake.streaming.runner import for_each_batch
 
 
 def load_silver(
     lake: Lake, files: DataFrame, categories: DataFrame, interval: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append the items of each arriving file to silver, and unreadable files to the quarantine.
 
-    Both go through Spark's file sink, whose log takes each file exactly once. That log lists all
-    of a table's files, so a lake's silver is fed by this stream or by the batch jobs, never both.
+    A file is parsed once for both. While the stream is stopped, the silver job may reload any date.
+    Stored rows are looked at only where a batch may meet its own files: on such a date, and after
+    a stop in mid-write. A replayed batch leaves out the dates that were reloaded since it began.
     """
-    outputs = {
-        lake.silver: silver_rows(file_items(parse_files(files)), categories),
-        lake.quarantined_files: unreadable_files(parse_files(files, "struct<id: string>")),
-    }
-    for table in outputs:
-        if table.partitions() and not table.is_stream_sink():
-            raise WriteRefusedError(f"{table.path} holds batch loads, which a stream would hide")
-    return [_append(rows, table, interval) for table, rows in outputs.items()]
-
-
-def _append(rows: DataFrame, table: Table, interval: str | None) -> StreamingQuery:
-    writer = rows.select(table.schema.names).writeStream.format(table.file_format)
-    return start(writer.partitionBy(table.partition_by).option("path", table.path), table, interval)
+    progress = StreamProgress(lake.silver)
+    if lake.silver.partitions() and not progress.has_stream():
+        raise WriteRefusedError(f"{lake.silver.path} holds batch loads, which a stream may double")
+
+    def load(arrivals: DataFrame, batch_id: int) -> None:
+        if progress.is_done(batch_id):
+            return
+        with progress.batch(batch_id) as (is_replay, reloaded):
+            date = F.col("ingestion_date")
+            outdated = [day for day, last_batch in reloaded.items() if last_batch >= batch_id]
+            snapshots = with_snapshot_date(arrivals).where(date.isNotNull() & ~date.isin(outdated))
+            with cached(parse_for_loading(snapshots)) as parsed:
+                dates = distinct_values(parsed, date)
+                doubtful = [day for day in dates if is_replay or str(day) in reloaded]
+
+                def append(table: Table, rows: DataFrame, *keys: str) -> None:
+                    new = rows.join(table.read_partitions(doubtful), list(keys), "left_anti")
+                    table.append(new, len(dates))
+
+                entries = admitted(lake, silver_rows(file_items(parsed), categories))
+                unreadable = unreadable_files(parsed)
+                side_by_side(
+                    arrivals.sparkSession,
+                    lambda: append(lake.silver, entries, "entry_id"),
+                    lambda: append(lake.quarantined_files, unreadable, "chart_id", "file_path"),
+                )
+
+    return for_each_batch(files, load, lake.silver, interval)

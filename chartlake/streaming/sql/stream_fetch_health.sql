@@ -1,6 +1,6 @@
-SELECT time_bucket(INTERVAL 10 MINUTE, logged_pages.logged_at) AS window_start, count(*) AS answers,
+SELECT time_bucket(INTERVAL 10 MINUTE, logged_at) AS window_start, count(*) AS answers,
        count(*) FILTER (outcome = 'no_response') AS no_response,
        count(*) FILTER (outcome = 'http_error') AS http_error,
        count(*) FILTER (outcome = 'bad_json') AS bad_json,
        avg((outcome NOT IN ('continues', 'complete'))::INT) AS failure_share
-FROM api_pages JOIN logged_pages USING (run_id, page_no) GROUP BY ALL
+FROM logged_pages GROUP BY ALL

@@ -9,10 +9,10 @@ from chartlake.functions.text import tag_set
 from chartlake.operators.joins import join_on_keys
 from chartlake.operators.ranking import first_per_group
 from chartlake.plans.gold import most_liked_first
-from chartlake.storage.running import RunningTable
+from chartlake.storage.running import DatedTable, LayeredTable
 
 
-class RegionLeaders(RunningTable):
+class RegionLeaders(DatedTable):
     """Each region's most liked entry of a date, replaced whenever a better one arrives."""
 
     name = "gold/region_leaders"
@@ -30,7 +30,7 @@ class RegionLeaders(RunningTable):
         return first_per_group(rows, ["ingestion_date", "region_code"], most_liked_first())
 
 
-class TagWindows(RunningTable):
+class TagWindows(DatedTable):
     """Each tag's appearances and best place in 72-hour windows that start at every UTC midnight."""
 
     name = "gold/tag_windows"
@@ -59,7 +59,7 @@ class TagWindows(RunningTable):
         )
 
 
-class TrendingSessions(RunningTable):
+class TrendingSessions(DatedTable):
     """The periods in which a video kept trending in a region, never unseen for over 36 hours.
 
     A sighting is a period of no length, and periods that come close enough are joined. So a late
@@ -119,7 +119,7 @@ class TrendingSessions(RunningTable):
         return joined.drop("group")
 
 
-class ViewMilestones(RunningTable):
+class ViewMilestones(LayeredTable):
     """The first sighting of each video at or past a round number of views.
 
     An earlier sighting that arrives late corrects the stored one.
@@ -127,10 +127,8 @@ class ViewMilestones(RunningTable):
 
     name = "gold/view_milestones"
     columns = """
-        video_id string, milestone bigint, reached_at timestamp, view_count bigint,
-        entry_id bigint, week date
+        video_id string, milestone bigint, reached_at timestamp, view_count bigint, entry_id bigint
     """
-    partition_by = "week"
     keys = ("video_id", "milestone")
     milestones = (100_000, 1_000_000, 10_000_000)
 
@@ -148,15 +146,4 @@ class ViewMilestones(RunningTable):
             rows.groupBy(*self.keys)
             .agg(F.min(F.struct("reached_at", "entry_id", "view_count")).alias("first"))
             .select(*self.keys, "first.*")
-            .withColumn("week", week_start(utc_date(F.col("reached_at"))))
         )
-
-    def news(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The milestones that are new or were reached earlier. Most are only being passed again."""
-        sighting = F.struct("reached_at", "entry_id")
-        known = stored.select(*self.keys, sighting.alias("known"))
-        return join_on_keys(changes, known, self.keys, "left_anti", F.col("known") <= sighting)
-
-    def displaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The stored milestones that an earlier sighting corrects."""
-        return stored.join(changes, list(self.keys), "left_semi")

@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from chartlake.duckdb_sql import with_input_views
-from chartlake.schemas import INPUT_TABLES
 from chartlake.storage.table import Table
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
@@ -17,10 +16,9 @@ _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with the folder's tables as views."""
     database = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 

@@ -14,9 +14,11 @@ from chartlake.errors import (
 )
 from chartlake.plans import daily, gold, incremental, landing, silver
 from chartlake.quality.audit import audit_gold
-from chartlake.quality.files import validate_files
+from chartlake.quality.files import schema_drift, validate_bronze, validate_files
 from chartlake.sources.inputs import Inputs
 from chartlake.sources.items import is_late
+from chartlake.storage.files import FileSystem
+from chartlake.storage.lake import Lake
 from chartlake.storage.table import Table
 from tests.building import (
     at,
@@ -106,6 +108,7 @@ class TestLanding:
             land(inputs_of(ingest_runs=[run(run_id, run_ts)], api_pages=pages), lake)
 
         land_run(1, at(1))
+        land_run(0, at(1, 17))
         with stopped_before(Table, "replace_partitions") as stop:
             land_run(2, at(1, 17))
         land_run(3, at(2))
@@ -123,6 +126,98 @@ class TestLanding:
         landed = landing.read_snapshots(lake.spark, lake.bronze_root, [day(1)])
         assert rows_of(landed, "item.id") == [("a",)]
 
+    def test_keeps_the_spelling_of_numbers_and_the_order_of_keys(self, inputs_of, lake):
+        numbers = f"100.0,0.{'1234567890' * 3},{'9' * 43},-0,1e2,2.50E-3"
+        texts = [
+            rf'{{"z":[{numbers}],"a":"1.0#","#":"say \"2#","a":"\\","":{{}}}}',
+            *('"{no object"', '"5"', "5", "null", "true", '["#",1]'),
+        ]
+        body = page(1, 0, None, body='{"items": [\n' + ",\n".join(texts) + "]}")
+        land(inputs_of(ingest_runs=[run(1, at(1))], api_pages=[body, body]), lake)
+        assert [line.partition('"item":')[2][:-1] for line in bronze_lines(lake)] == texts
+
+    def test_both_routes_to_silver_read_the_same_counters(self, spark, inputs_of, lake):
+        items = [item("a", views=100.0, likes=7), item("b", views=10**30, likes=" 8 ")]
+        inputs = inputs_of(
+            ingest_runs=[run(1, at(1))],
+            api_pages=[page(1, 0, items)],
+            bronze_files=[landed_file(1, snapshot_path(1), items)],
+        )
+        from_files = Lake.scratch(spark)
+        run_daily(inputs, lake)
+        load(inputs, from_files)
+        for filled in (lake, from_files):
+            counters = rows_of(filled.silver.read(), "view_count", "like_count")
+            assert counters == [(None, 7), (None, 8)]
+
+    def test_a_new_snapshot_leaves_the_files_of_its_date_alone(self, inputs_of, lake):
+        bronze = landing.bronze_table(lake.spark, lake.bronze_root)
+        pages = [page(1, 0, [item("a")])]
+        land(inputs_of(ingest_runs=[run(1, at(1))], api_pages=pages), lake)
+        untouched = data_files(bronze, day(1))
+        land(inputs_of(ingest_runs=[run(1, at(1, 17))], api_pages=pages), lake)
+        assert untouched < data_files(bronze, day(1)) and len(bronze_lines(lake)) == 2
+
+
+class TestOneBronze:
+    @pytest.fixture
+    def inputs(self, inputs_of, lake) -> Inputs:
+        """Imported files, and a run that is landed in place of one of them."""
+        inputs = inputs_of(
+            bronze_files=[*FILES, landed_file(6, snapshot_path(3), "")],
+            ingest_runs=[run(1, at(2, 17))],
+            api_pages=[page(1, 0, [item("c"), item(None), item("c", views="1")])],
+        )
+        landing.import_files(inputs.files(), lake.bronze_root)
+        land(inputs, lake)
+        return inputs
+
+    def test_a_second_import_and_landing_change_nothing(self, inputs, lake):
+        before = bronze_lines(lake)
+        landing.import_files(inputs.files(), lake.bronze_root)
+        land(inputs, lake)
+        assert bronze_lines(lake) == before
+        assert landing.misplaced_files(lake.spark, lake.bronze_root).read().count() == 1
+
+    def test_validation_covers_landed_runs_and_every_kind_of_file(self, inputs, lake):
+        assert rows_of(validate_bronze(lake).drop("file_id", "chart_id")) == [
+            (snapshot_path(1), "ok", 1, 0, 0),
+            (snapshot_path(2), "ok", 2, 0, 0),
+            (snapshot_path(2, "170000"), "ok", 3, 1, 1),
+            (snapshot_path(2, "180000"), "corrupt", None, None, None),
+            (snapshot_path(3), "blank", None, None, None),
+            (FILES[4]["file_path"], "stray", None, None, None),
+        ]
+        with pytest.raises(UnreadableFileError, match="180000.json of chart 1 is corrupt"):
+            validate_bronze(lake, strict=True)
+
+    def test_a_catch_up_loads_the_last_usable_runs_and_then_only_what_changed(self, inputs, lake):
+        def loaded_dates() -> list:
+            done = daily.catch_up_on_bronze(lake, inputs.categories(), latest_run_only=True)
+            return done.silver_dates
+
+        assert loaded_dates() == [day(1), day(2), day(3)]
+        assert rows_of(lake.silver.read(), "video_id", "view_count") == [("a", 100), ("c", 100)]
+        assert loaded_dates() == []
+        land(inputs, lake)
+        assert loaded_dates() == [day(2)]
+
+
+def test_schema_drift_counts_an_item_that_repeats_a_key_once(inputs_of):
+    contents = [
+        '[{"id":"a","snippet":{"title":"x","title":"y"}},{"id":1}]',
+        '[{"id":"a","id":"b"},{"id":"{","id":null}]',
+    ]
+    files = [landed_file(n, snapshot_path(n), content) for n, content in enumerate(contents, 1)]
+    assert rows_of(schema_drift(inputs_of(bronze_files=files).files())) == [
+        (day(1), "id", "number", 1, 1, 0.5),
+        (day(1), "id", "string", 1, 1, 0.5),
+        (day(1), "snippet", "object", 1, 1, 0.5),
+        (day(1), "snippet.title", "string", 1, 1, 0.5),
+        (day(2), "id", "null", 1, 1, 0.5),
+        (day(2), "id", "string", 2, 1, 1.0),
+    ]
+
 
 class TestSilver:
     @pytest.fixture
@@ -346,6 +441,34 @@ class TestRunningTables:
             (None, 2, 200, 20, "updated"),
         ]
 
+    @pytest.mark.parametrize("kind", [incremental.ChannelTotals, incremental.CurrentVideos])
+    def test_a_batch_neither_reads_nor_rewrites_the_stored_history(self, inputs_of, lake, kind):
+        items = [loaded(number, at(number), item("a")) for number in (1, 2)]
+        entries, table = inputs_of(bronze_items=items).entries(), kind(lake)
+        incremental.merge_arrivals(table, entries, None, day(2))
+        history = {path: path.read_bytes() for path in Path(table.table.path).rglob("part-*")}
+        for path in history:
+            path.write_text("unreadable")
+        incremental.merge_arrivals(table, entries, day(2), day(3))
+        assert history and all(path.read_text() == "unreadable" for path in history)
+        for path, content in history.items():
+            path.write_bytes(content)
+        assert rows_of(table.read(), "last_seen") == [(at(2).replace(tzinfo=None),)]
+
+    def test_layers_stay_few_and_a_stopped_fold_loses_nothing(self, inputs_of, lake, monkeypatch):
+        monkeypatch.setattr(incremental.ChannelTotals, "layers_per_tier", 2)
+        totals = incremental.ChannelTotals(lake)
+        seeds = totals.seed(inputs_of(bronze_items=[loaded(1, at(1), item("a"))]).entries())
+        for number in range(11):
+            if number in (3, 7):
+                with stopped_before(FileSystem, "write_note"):
+                    totals.merge(f"stream_{number}", seeds)
+                assert rows_of(totals.read(), "total_videos") == [(number,)]
+            for _ in range(2):
+                totals.merge(f"stream_{number}", seeds)
+        assert rows_of(totals.read(), "total_videos", "total_views") == [(11, 1100)]
+        assert len(list(Path(totals.table.path).glob("layer-*"))) <= 4
+
     def test_a_period_that_overlaps_a_merged_one_is_refused(self, inputs_of, lake):
         entries = inputs_of(bronze_items=[loaded(1, at(4), item("a"))]).entries()
         totals = incremental.ChannelTotals(lake)

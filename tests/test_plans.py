@@ -16,6 +16,7 @@ from chartlake.plans.silver import silver_rows
 from chartlake.quality import queries as quality
 from chartlake.sources.inputs import Inputs
 from chartlake.sources.items import has_malformed_field
+from chartlake.sources.pages import page_items
 from chartlake.streaming.tables import TrendingSessions
 from tests.building import day, write_tables
 
@@ -132,6 +133,13 @@ def test_page_bodies_are_read_once_and_never_shuffled(spark, sample_dir, plan_of
     assert "body#" not in plan[: plan.rindex("Exchange hashpartitioning(run_id")]
 
 
+def test_only_wanted_bodies_that_repeat_are_sorted(spark, inputs, plan_of):
+    wanted = spark.range(9).selectExpr("id run_id", "0 page_no", "0 offset", "id % 3 copies")
+    plan = plan_of(page_items(inputs.table("api_pages"), wanted))
+    below_the_sorts = plan.rpartition("Sort [")[2]
+    assert re.search(r"Join.*body:string.*Filter.*NOT", below_the_sorts, re.DOTALL)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.errors import NoCategoriesError, NoSnapshotsError
+from chartlake.errors import NoCategoriesError, NoSnapshotsError, UnreadableFileError
 from chartlake.quality.fetches import run_status
+from chartlake.quality.files import validate_files
 from chartlake.sources import pages
 from chartlake.sources.documents import with_document
 from chartlake.sources.items import flatten_items
@@ -42,6 +43,10 @@ def test_damaged_documents_are_judged_as_python_judges_them(spark, schema):
             whole[:index] + stray + whole[index + 1 :],
         )
     }
+    # Made-up attempts to go on after the value, or to close and reopen whatever may surround it.
+    tails = [',"x":1', ',"closed":true}', ',"nextPageToken":"x"', ",1", f",{whole}", ",null]}"]
+    tails += [f'{closer},"x":{opener}{whole}' for closer, opener in ("][", ("}", '{"y":'))]
+    texts |= {value + tail for value in (whole, "1", "{}", "[]") for tail in tails}
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
     verdicts = rows_of(with_document(rows, F.col("text"), schema), "text", "is_json")
     assert [text for text, verdict in verdicts if verdict != is_json(text)] == []
@@ -122,6 +127,7 @@ def test_a_store_of_many_charts_is_read_from_its_folders(spark, tmp_path):
     assert rows_of(files, "chart_id", "region_code", "file_path", "content") == [
         (7, "PL", snapshot_path(2), "[\n]"),
         (8, "DE", "9999/trending_videos_1.json", "[\n]"),
+        (None, None, "/readme.txt", "[\n]"),
     ]
     assert snapshot_dates(files) == [day(2)]
     of_one_date = LandingStore(spark, str(root)).files([day(2)])
@@ -129,6 +135,42 @@ def test_a_store_of_many_charts_is_read_from_its_folders(spark, tmp_path):
     assert rows_of(of_one_date) == rows_of(files.where("chart_id = 7"))
 
 
+def test_zero_byte_and_misplaced_files_of_a_store_are_reported(spark, lake, tmp_path):
+    contents = {
+        f"PL/7/{snapshot_path(1)}": "[]",
+        f"PL/7/{snapshot_path(2)}": "",
+        snapshot_path(3): "[]",
+        "PL_category_id.json": "{}",
+    }
+    for path, content in contents.items():
+        (tmp_path / "a store" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "a store" / path).write_text(content)
+    files = LandingStore(spark, str(tmp_path / "a store")).files()
+    assert rows_of(validate_files(files, lake.quarantined_files), "file_path", "status") == [
+        (f"/{snapshot_path(3)}", "stray"),
+        (snapshot_path(1), "empty"),
+        (snapshot_path(2), "blank"),
+    ]
+    with pytest.raises(UnreadableFileError, match="of chart 7 is blank"):
+        validate_files(files, lake.quarantined_files, strict=True)
+
+
+def test_the_newest_date_is_found_without_listing_older_files(spark, tmp_path, monkeypatch):
+    for path in (snapshot_path(1), snapshot_path(2), f"{day(3)}/notes.txt", "2025-13-01/a.json"):
+        (tmp_path / "PL/7" / path).parent.mkdir(parents=True)
+        (tmp_path / "PL/7" / path).write_text("[]")
+    listed, files = [], LandingStore.files
+
+    def noting(store: LandingStore, dates: list):
+        listed.append(dates)
+        return files(store, dates)
+
+    monkeypatch.setattr(LandingStore, "files", noting)
+    assert LandingStore(spark, str(tmp_path)).newest_date() == day(2)
+    assert listed == [[day(3)], [day(2)]]
+    assert LandingStore(spark, str(tmp_path / "absent")).newest_date() is None
+
+
 def test_only_the_files_of_the_wanted_date_are_opened(spark, tmp_path):
     for number in (1, 2):
         (tmp_path / snapshot_path(number)).parent.mkdir()

@@ -1,6 +1,8 @@
 """Guarded writes, and merges that count each batch once wherever they are stopped."""
 
 import itertools
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartlake.errors import SharedFolderError, WriteRefusedError
 from chartlake.storage.files import FileSystem
+from chartlake.storage.ledger import Ledger
 from chartlake.storage.merge import merge_batch
 from chartlake.storage.scratch import job_scratch_space, materialize, scratch_folder
 from chartlake.storage.table import Table
@@ -109,6 +112,51 @@ def test_a_job_that_fails_while_writing_leaves_the_old_rows(lake, frame, partiti
     assert rows_of(table.read()) == STORED
 
 
+def test_old_rows_stay_readable_while_a_whole_table_is_written(spark, lake, frame, tmp_path):
+    table = lake.table("whole", COLUMNS)
+    table.replace_all(frame(*STORED))
+    writing, go_on = tmp_path / "writing", tmp_path / "go_on"
+
+    def wait_for(signal: Path) -> None:
+        deadline = time.monotonic() + 60
+        while not signal.exists() and time.monotonic() < deadline:
+            time.sleep(0.05)
+
+    def paused(batches):
+        writing.touch()
+        wait_for(go_on)
+        yield from batches
+
+    slow = replace(table, layout=lambda rows: rows.coalesce(1).mapInArrow(paused, COLUMNS))
+    with ThreadPoolExecutor(1) as pool:
+        done = pool.submit(slow.replace_all, frame((day(3), "c", 3)))
+        wait_for(writing)
+        meanwhile = rows_of(table.read())
+        go_on.touch()
+        done.result()
+    assert (meanwhile, rows_of(table.read())) == (STORED, [(day(3), "c", 3)])
+
+
+def test_a_whole_table_can_be_published_empty(lake, frame):
+    table = lake.table("whole", COLUMNS)
+    for rows in ([], STORED, []):
+        table.replace_all(frame(*rows))
+        assert table.exists() and rows_of(table.read()) == rows
+
+
+def test_a_ledger_stays_small_and_survives_a_note_that_was_cut_short(table):
+    ledger = Ledger(table)
+    for number in range(200):
+        ledger.record(f"stream_{number}", latest=number)
+    older, newer = (Path(table.path, "_ledger", name) for name in "10")
+    assert sorted(older.parent.glob("[!.]*")) == [newer, older] and newer.stat().st_size < 100
+    newer.with_name(".0.crc").unlink()
+    newer.write_text(newer.read_text()[:-5])
+    reopened = Ledger(table)
+    assert [reopened.has(f"stream_{number}") for number in (0, 198, 199)] == [True, True, False]
+    assert reopened.get("latest") == 198
+
+
 def test_a_merge_builds_on_rows_that_were_written_before(table, frame):
     untouched = data_files(table, day(1))
     for _ in range(2):

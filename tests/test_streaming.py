@@ -11,9 +11,11 @@ from chartlake.catalog import all_queries
 from chartlake.duckdb_sql import sql_of
 from chartlake.errors import WriteRefusedError
 from chartlake.plans.incremental import ChannelTotals, CurrentVideos, merge_arrivals
-from chartlake.plans.silver import backfill_silver
+from chartlake.plans.silver import backfill_silver, run_silver
 from chartlake.sources.inputs import Inputs
+from chartlake.storage.files import FileSystem
 from chartlake.storage.lake import Lake
+from chartlake.storage.ledger import Ledger
 from chartlake.storage.log import BatchLog
 from chartlake.storage.table import Table
 from chartlake.streaming import fetches, health, jobs, queries, tables
@@ -65,12 +67,8 @@ def run_with_upsets(spark, query, folder: Path, stops: dict) -> None:
     lake = Lake.scratch(spark)
     query(spark, write_tables(folder, **parts[0]))
     stops[lake.root] = iter([False, True])
-    try:
+    with pytest.raises(StreamingQueryException, match=Stopped.__name__):
         query(spark, write_tables(folder, **parts[1]))
-    except StreamingQueryException as error:
-        assert Stopped.__name__ in str(error)
-    else:
-        assert query is queries.stream_bronze_to_silver, "only the file sink checks no write"
     query(spark, data_dir)
     forget_last_commits(lake)
     assert_matches_sql(query(spark, write_tables(folder, **parts[2])), data_dir, sql_of(query))
@@ -82,16 +80,25 @@ def upset_runs(request, spark, tmp_path_factory):
     cases = selected_cases(request, test_upsets_change_nothing)
     sessions = {case["query"]: spark.newSession() for case in cases}
     lakes = {own: Lake(own, str(tmp_path_factory.mktemp("lake"))) for own in sessions.values()}
-    stops, check_fit = {lake.root: iter(()) for lake in lakes.values()}, Table.check_fit
+    stops = {lake.root: iter(()) for lake in lakes.values()}
+    check_fit, write_note = Table.check_fit, FileSystem.write_note
 
-    def check_or_stop(table: Table, rows) -> None:
-        if next(stops[str(Path(table.path).parents[1])], False):
+    def stop_if_due(path: str) -> None:
+        if any(next(due, False) for root, due in stops.items() if path.startswith(f"{root}/")):
             raise Stopped
+
+    def check_or_stop(table: Table, rows) -> None:
+        stop_if_due(table.path)
         check_fit(table, rows)
 
+    def note_or_stop(files: FileSystem, path: str, text: str) -> None:
+        stop_if_due(path)
+        write_note(files, path, text)
+
     with (
         mock.patch.object(Lake, "scratch", lakes.get),
         mock.patch.object(Table, "check_fit", check_or_stop),
+        mock.patch.object(FileSystem, "write_note", note_or_stop),
         ThreadPoolExecutor(5) as pool,
     ):
         return {
@@ -147,12 +154,12 @@ def test_a_late_sighting_joins_two_sessions_and_leaves_other_weeks_alone(feed, l
     "stream, kind",
     [("trending-sessions", tables.TrendingSessions), ("view-milestones", tables.ViewMilestones)],
 )
-def test_a_video_that_comes_back_leaves_its_old_week_alone(feed, lake, stream, kind):
+def test_a_video_that_comes_back_leaves_its_old_files_alone(feed, lake, stream, kind):
     feed(stream, bronze_items=[loaded(1, at(4), item("a", views="100000"))])
-    untouched = data_files(kind(lake).table, day(3))
+    untouched = set(kind(lake).read().inputFiles())
     feed(stream, bronze_items=[loaded(2, at(20), item("a", views="1000000"))])
     assert kind(lake).read().count() == 2
-    assert data_files(kind(lake).table, day(3)) == untouched
+    assert untouched and untouched < set(kind(lake).read().inputFiles())
 
 
 def test_an_earlier_sighting_corrects_a_stored_milestone(feed, lake):
@@ -168,7 +175,14 @@ def test_a_run_is_released_once_when_its_missing_page_arrives(feed, lake):
     assert fetches.ended_runs(lake).read().isEmpty()
     feed("ended-runs", api_pages=[page(1, 0, [item("a")], "more")])
     feed("ended-runs", api_pages=[last, page(1, 2, [item("c")])])
-    assert rows_of(fetches.ended_runs(lake).read()) == [(1, True, 2, 2, "b", 1)]
+    assert rows_of(fetches.ended_runs(lake).read()) == [(1, True, 2, 2, "b", 1, 0)]
+
+
+def test_ended_runs_of_many_batches_share_a_folder(feed, lake):
+    for run_id in (1, 2, 3):
+        feed("ended-runs", api_pages=[page(run_id, 0, [item("a")])])
+    ended = fetches.ended_runs(lake)
+    assert (ended.read().count(), ended.partitions()) == (3, ["0"])
 
 
 def test_packing_the_log_loses_no_page_even_if_it_is_stopped(feed, lake, monkeypatch):
@@ -179,7 +193,7 @@ def test_packing_the_log_loses_no_page_even_if_it_is_stopped(feed, lake, monkeyp
         feed("ended-runs", api_pages=[page(1, 2, [item("b")])])
     feed("ended-runs")
     assert stop.happened
-    assert rows_of(fetches.ended_runs(lake).read()) == [(1, True, 3, 3, "b", 2)]
+    assert rows_of(fetches.ended_runs(lake).read()) == [(1, True, 3, 3, "b", 2, 1)]
     assert len(list(Path(lake.root).glob("state/page_log/segment=0/part-*"))) == 1
 
 
@@ -202,17 +216,45 @@ def test_an_alert_is_withdrawn_when_a_timely_final_page_arrives_late(feed, lake)
     assert alerts.read().isEmpty()
 
 
-def test_closed_health_windows_leave_the_state_and_stay_in_the_table(spark, lake, tmp_path):
-    failed, fine = page(1, 0, None, http_status=403), page(2, 0, [], logged_at=at(20))
-    inputs = Inputs(spark, write_tables(tmp_path / "data", api_pages=[failed, fine]))
-    (query,) = jobs.start_fetch_health(lake, inputs)
-    finish(query)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    stored = rows_of(health.fetch_health(lake).read(), "ingestion_date", "failure_share")
-    assert stored == [(day(1), 1.0), (day(20), 0.0)]
+@pytest.mark.parametrize("batch_bytes", [1, 2**30])
+def test_fetch_health_counts_each_page_once_however_late(spark, lake, tmp_path, batch_bytes):
+    fine, failed = page(2, 0, [], logged_at=at(20)), page(1, 0, None, http_status=403)
+    for arrivals in ([fine, fine], [page(3, 0, None, logged_at=at(20), body="<")], [failed, fine]):
+        data_dir = write_tables(tmp_path / "data", api_pages=arrivals)
+    finish(*jobs.start_fetch_health(lake, Inputs(spark, data_dir, batch_bytes)))
+    assert rows_of(health.FetchHealth(lake).read().drop("window_start")) == [
+        (1, 0, 1, 0, 1.0, day(1)),
+        (2, 0, 0, 1, 0.5, day(20)),
+    ]
 
 
-def test_batch_jobs_do_not_write_to_a_silver_that_a_stream_feeds(feed, lake, inputs_of):
+def test_one_stream_writes_silver_and_the_quarantine_and_a_replay_doubles_neither(feed, lake):
+    blank = landed_file(2, snapshot_path(2), "")
+    files = [landed_file(1, snapshot_path(1), [item("a")] * 2), blank]
+    with stopped_before(Ledger, "record", call=2) as stop:
+        feed("silver", bronze_files=files)
+    assert stop.happened and lake.silver.read().count() == 2
+    feed("silver")
+    assert (lake.silver.read().count(), lake.quarantined_files.read().count()) == (2, 1)
+    assert len(list(Path(lake.root).glob("*/*/_checkpoint"))) == 1
+
+
+def test_a_reloaded_date_is_neither_undone_nor_doubled_by_the_stream(feed, lake, inputs_of):
+    wrong = landed_file(1, snapshot_path(1), [item("wrong"), item("wrong too")])
+    withdrawn = landed_file(2, snapshot_path(1, "060000"), [item("withdrawn")])
+    other_date = landed_file(3, snapshot_path(2), [item("b")])
+    with stopped_before(Ledger, "record", call=2):
+        feed("silver", bronze_files=[wrong, withdrawn, other_date])
+    untouched = data_files(lake.silver, day(2))
+    late = landed_file(4, snapshot_path(1, "070000"), [item("late")])
+    now = inputs_of(bronze_files=[landed_file(1, snapshot_path(1), [item("right")]), late])
+    run_silver(lake, now.files(), now.categories(), day(1))
+    assert data_files(lake.silver, day(2)) == untouched
+    feed("silver", bronze_files=[late, landed_file(5, snapshot_path(1, "080000"), [item("later")])])
+    assert rows_of(lake.silver.read(), "video_id") == [("b",), ("late",), ("later",), ("right",)]
+
+
+def test_a_backfill_does_not_replace_a_silver_that_a_stream_feeds(feed, lake, inputs_of):
     feed("silver", bronze_files=[landed_file(1, snapshot_path(1), "")])
     assert rows_of(lake.quarantined_files.read(), "file_id", "reason") == [(1, "blank")]
     inputs = inputs_of()
