@@ -1,8 +1,11 @@
 """The dashboard job: every panel's data from the stored gold tables."""
 
 import logging
+import re
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ class Dashboard:
 
     The end of the range is the snapshot date of the totals, the bars and the card. It defaults to
     the newest date in gold, and the start to a week before the end.
+
+    A gold table that is missing or has an unreadable file counts as empty, so the panels of the
+    others are still delivered. ``faults`` names those that were met, each with its error.
     """
 
     def __init__(
@@ -33,7 +39,9 @@ class Dashboard:
         link_base: str = panels.WATCH_LINK_BASE,
     ):
         self._lake, self._categories, self._link_base = lake, categories, link_base
-        self._daily = read_gold(lake.daily_category_performance)
+        self.faults: dict[str, str] = {}
+        self._tables: dict[str, DataFrame] = {}
+        self._daily = self._gold(lake.daily_category_performance)
         self.end = newest_date(self._daily) if end is None else as_date(end)
         default_start = days_before(self.end, panels.DEFAULT_DAYS_BACK)
         self.start = default_start if start is None else as_date(start)
@@ -59,7 +67,7 @@ class Dashboard:
 
     def card(self) -> DataFrame:
         """The most liked video of the snapshot date, with its labels and link."""
-        most_liked = read_gold(self._lake.daily_most_liked_video)
+        most_liked = self._gold(self._lake.daily_most_liked_video)
         return panels.most_liked_card(most_liked, self.end, self._link_base)
 
     def lines(self) -> DataFrame:
@@ -68,7 +76,7 @@ class Dashboard:
 
     def leaderboard(self) -> DataFrame:
         """The channels with the most views of all time, whatever the filters."""
-        return panels.channel_leaderboard(read_gold(self._lake.channel_performance))
+        return panels.channel_leaderboard(self._gold(self._lake.channel_performance))
 
     def range_leaderboard(self) -> DataFrame:
         """The channels with the most views under the filters, which takes silver."""
@@ -80,7 +88,7 @@ class Dashboard:
         snapshot_date = date_literal(self.end)
         kpis = self.totals().unpivot([], list(panels.KPI_SOURCES), "kpi", "total")
         lines = panels.category_lines(self._daily, self.start, self.end, self._categories)
-        card = panels.on_date(read_gold(self._lake.daily_most_liked_video), self.end)
+        card = panels.on_date(self._gold(self._lake.daily_most_liked_video), self.end)
         leaders = self.leaderboard()
         parts = [
             _panel("kpi", kpis, snapshot_date, "kpi", "total"),
@@ -91,6 +99,29 @@ class Dashboard:
         ]
         return reduce(DataFrame.union, parts)
 
+    def lost_panels(self) -> set[str]:
+        """The panels of ``view`` that a faulty table has emptied."""
+        # The category table also supplies the card's date, unless that was given.
+        by_date = set() if self.end else {"card"}
+        dependants = {
+            self._lake.daily_category_performance: {"kpi", "bar", "line"} | by_date,
+            self._lake.daily_most_liked_video: {"card"},
+            self._lake.channel_performance: {"leaderboard"},
+        }
+        lost: set[str] = set()
+        for table, names in dependants.items():
+            self._gold(table)
+            lost |= names if table.name in self.faults else set()
+        return lost
+
+    def _gold(self, table: Table) -> DataFrame:
+        if table.name not in self._tables:
+            if fault := _fault_of(table):
+                logger.warning("gold table %s %s, so its panels are empty", table.path, fault)
+                self.faults[table.name] = fault
+            self._tables[table.name] = table.empty() if fault else read_gold(table)
+        return self._tables[table.name]
+
 
 PANELS = {
     "all": Dashboard.view,
@@ -106,19 +137,26 @@ PANELS = {
 
 
 def read_gold(table: Table) -> DataFrame:
-    """Read a gold table so that one fault does not take the other panels down.
-
-    A missing table is reported and counts as empty, and an unreadable date becomes null.
-    """
-    if not table.exists():
-        logger.warning("gold table %s is missing, so its panels are empty", table.path)
-        return table.empty()
+    """A gold table's rows, with null for a date that cannot be read."""
     if table.partition_by is None:
         return table.read()
     rows = table.with_text_column("ingestion_date").read()
     return rows.withColumn("ingestion_date", iso_date(F.col("ingestion_date")))
 
 
+def _fault_of(table: Table) -> str | None:
+    """What keeps a table from being read. Damage can lie anywhere, so all of it is tried."""
+    if not table.exists():
+        return "is missing"
+    try:
+        read_gold(table).write.format("noop").mode("overwrite").save()
+    except (Py4JJavaError, PySparkException) as error:
+        if not (failure := re.search(r"\[FAILED_READ_FILE.*", str(error))):
+            raise
+        return f"is unreadable ({failure.group()})"
+    return None
+
+
 def _panel(name: str, rows: DataFrame, date: Column, subject: str, amount: str) -> DataFrame:
     return rows.select(
         F.lit(name).alias("panel"),

@@ -77,6 +77,20 @@ def test_missing_tables_are_reported_and_leave_zero_totals(lake, caplog):
     assert caplog.text.count("is missing") == 3
 
 
+def test_a_damaged_table_is_reported_and_costs_only_its_own_panels(spark, daily, lake, caplog):
+    channels = spark.createDataFrame([("Studio", 1, 5, 0)], schemas.CHANNEL_PERFORMANCE)
+    lake.channel_performance.replace_all(channels)
+    lake.daily_category_performance.replace_all(daily)
+    lake.daily_most_liked_video.replace_all(lake.daily_most_liked_video.empty())
+    # The damage is made up for the test, and lies on a date that no panel shows.
+    oldest = min(Path(lake.daily_category_performance.path).glob("*/part-*"))
+    oldest.write_bytes(oldest.read_bytes()[:-20])
+    dashboard = Dashboard(lake)
+    assert rows_of(dashboard.view().where("amount > 0"), "panel", "amount") == [("leaderboard", 5)]
+    assert dashboard.lost_panels() == {"kpi", "bar", "line", "card"}
+    assert list(dashboard.faults) == ["daily_category_performance"] and oldest.name in caplog.text
+
+
 def test_an_unreadable_gold_date_is_null_and_never_the_newest(daily, lake):
     table = lake.daily_category_performance
     table.replace_all(daily)
