@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from chartlake.catalog import all_queries
 from chartlake.dashboard.panels import WATCH_LINK_BASE
 from chartlake.dashboard.view import PANELS, Dashboard
-from chartlake.errors import ChartlakeError, InvalidDateError
+from chartlake.errors import ChartlakeError, InvalidDateError, NoSnapshotsError
 from chartlake.functions.dates import as_date, dates_between
-from chartlake.plans import daily, gold, incremental, landing, reports, silver
+from chartlake.plans import daily, gold, incremental, landing, maintenance, reports, silver
 from chartlake.quality import audit
-from chartlake.quality.files import validate_files
+from chartlake.quality.files import validate_bronze, validate_files
 from chartlake.session import build_session
 from chartlake.sources.inputs import Inputs
 from chartlake.sources.landing_store import LandingStore
@@ -69,30 +69,37 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     logger.info("landed %s", _listed(dates))
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Take snapshot files into bronze, beside the runs that the land command stores."""
+    files = _source(spark, args).files(dates_between(args.since, _today()) if args.since else ())
+    dates = landing.import_files(files, Lake(spark, args.lake).bronze_root)
+    logger.info("imported %s", _listed(dates))
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check the landed files and quarantine the unreadable ones."""
-    files, quarantine = _source(spark, args).files(), Lake(spark, args.lake).quarantined_files
-    _deliver(validate_files(files, quarantine, strict=args.strict), args)
+    lake = Lake(spark, args.lake)
+    if args.bronze:
+        _deliver(validate_bronze(lake, strict=args.strict), args)
+    else:
+        files = _source(spark, args).files()
+        _deliver(validate_files(files, lake.quarantined_files, strict=args.strict), args)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Replace one date of silver from its snapshot files."""
     source = _source(spark, args)
-    load = silver.run_silver(
-        Lake(spark, args.lake),
-        source.files([args.date] if args.date else ()),
-        source.categories(),
-        args.date,
-        strict=args.strict,
-        latest_run_only=args.latest_run_only,
-    )
-    logger.info("loaded %s", _listed(load.dates))
+    if not (date := args.date or source.newest_date()):
+        raise NoSnapshotsError("the landing store has no date folder with a snapshot file")
+    lake, options = Lake(spark, args.lake), _load_options(args)
+    silver.run_silver(lake, source.files([date]), source.categories(), date, **options)
+    logger.info("loaded %s", date)
 
 
 def _silver_from_bronze(spark: SparkSession, args: Namespace) -> None:
-    """Replace one date of silver from what the land command has stored."""
-    categories = Inputs(spark, args.data).categories()
-    date = silver.run_silver_on_landed(Lake(spark, args.lake), categories, args.date)
+    """Replace one date of silver from what the land and import commands have stored."""
+    lake, categories = Lake(spark, args.lake), _source(spark, args).categories()
+    date = silver.run_silver_on_landed(lake, categories, args.date, **_load_options(args))
     logger.info("loaded %s", date)
 
 
@@ -112,9 +119,13 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Process every date that is new, has late files or was left unfinished."""
-    source = _source(spark, args)
-    files = source.files(dates_between(args.since, _today()) if args.since else ())
-    done = daily.catch_up(Lake(spark, args.lake), files, source.categories())
+    source, lake = _source(spark, args), Lake(spark, args.lake)
+    options = {"latest_run_only": args.latest_run_only}
+    if args.bronze:
+        done = daily.catch_up_on_bronze(lake, source.categories(), args.since, **options)
+    else:
+        files = source.files(dates_between(args.since, _today()) if args.since else ())
+        done = daily.catch_up(lake, files, source.categories(), **options)
     logger.info("silver: %s; gold: %s", _listed(done.silver_dates), _listed(done.gold_dates))
 
 
@@ -136,6 +147,25 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
         logger.info("refreshed %s", _listed(audit.repair_gold(lake, findings)))
 
 
+def _relabel(spark: SparkSession, args: Namespace) -> None:
+    """Apply the present category lists to all of silver and the daily gold tables."""
+    lookup = _source(spark, args).categories()
+    lookup = maintenance.majority_names(lookup) if args.majority else lookup
+    _deliver(maintenance.relabel_categories(Lake(spark, args.lake), lookup), args)
+
+
+def _take_down(spark: SparkSession, args: Namespace) -> None:
+    """Erase videos from silver and gold, and keep them out of later loads."""
+    ids = spark.createDataFrame([(video_id,) for video_id in args.ids], "video_id string")
+    logger.info("rewrote %s", _listed(maintenance.take_down(Lake(spark, args.lake), ids)))
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge silver's small files on every date but the newest."""
+    dates = maintenance.compact_silver(Lake(spark, args.lake), args.megabytes * 2**20)
+    logger.info("compacted %s", _listed(dates))
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Compute reports from silver and publish them in gold."""
     for name in args.names:
@@ -185,6 +215,10 @@ def _source(spark: SparkSession, args: Namespace) -> Inputs | LandingStore:
     return Inputs(spark, args.data)
 
 
+def _load_options(args: Namespace) -> dict[str, bool]:
+    return {"strict": args.strict, "latest_run_only": args.latest_run_only}
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -217,17 +251,24 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command("land", _land, _data_option, _lake_option, _since_option)
-    command("validate", _validate, _file_options, _lake_option, _strict_option, _output_options)
-    load = command("silver", _silver, _file_options, _lake_option, _date_option, _strict_option)
-    load.add_argument("--latest-run-only", action="store_true", help="keep each chart's last run")
-    command("silver-from-bronze", _silver_from_bronze, _data_option, _lake_option, _date_option)
+    command("import", _import, _file_options, _lake_option, _since_option)
+    snapshots = (_file_options, _lake_option, _bronze_option)
+    command("validate", _validate, *snapshots, _strict_option, _output_options)
+    loading = (_file_options, _lake_option, _date_option, _strict_option, _latest_run_option)
+    command("silver", _silver, *loading)
+    command("silver-from-bronze", _silver_from_bronze, *loading)
     command("gold", _gold, _lake_option, _date_option)
     command("daily", _daily, _data_option, _lake_option, _since_option)
-    command("catch-up", _catch_up, _file_options, _lake_option, _since_option)
+    command("catch-up", _catch_up, *snapshots, _since_option, _latest_run_option)
     backfill = command("backfill", _backfill, _data_option, _lake_option)
     backfill.add_argument("--strict", action="store_true", help="quarantine malformed items")
     check = command("audit", _audit, _lake_option, _output_options)
     check.add_argument("--repair", action="store_true", help="then refresh those dates")
+    relabel = command("relabel", _relabel, _file_options, _lake_option, _output_options)
+    relabel.add_argument("--majority", action="store_true", help="use each id's commonest name")
+    command("take-down", _take_down, _lake_option).add_argument("ids", nargs="+", metavar="ID")
+    compact = command("compact", _compact, _lake_option)
+    compact.add_argument("--megabytes", type=int, default=128, help="the file size to aim for")
     report = command("report", _report, _lake_option)
     report.add_argument("names", nargs="+", choices=reports.REPORTS, metavar="NAME")
     report.add_argument("--start", type=as_date, help="first date; by default the oldest")
@@ -267,6 +308,14 @@ def _file_options(parser: ArgumentParser) -> None:
     parser.add_argument("--chart-id", type=int, default=1, help="the id to give that chart")
 
 
+def _bronze_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--bronze", action="store_true", help="read the lake's own snapshots")
+
+
+def _latest_run_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--latest-run-only", action="store_true", help="keep each chart's last run")
+
+
 def _date_option(parser: ArgumentParser) -> None:
     parser.add_argument("--date", type=as_date, help="YYYY-MM-DD; by default the newest")
 

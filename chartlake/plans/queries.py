@@ -5,12 +5,15 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.functions.aggregates import sum_or_zero
 from chartlake.functions.dates import utc_date, week_start
 from chartlake.operators.frames import distinct_values
-from chartlake.plans import daily, gold, incremental, landing, silver
+from chartlake.operators.joins import join_on_keys
+from chartlake.plans import daily, gold, incremental, landing, maintenance, silver
+from chartlake.quality.files import validate_bronze
 from chartlake.sources.inputs import Inputs
-from chartlake.sources.items import is_late, newest_date
-from chartlake.sources.snapshots import snapshot_dates, with_snapshot_date
+from chartlake.sources.items import as_items, is_late, newest_date
+from chartlake.sources.snapshots import snapshot_dates, snapshot_label, with_snapshot_date
 from chartlake.storage.lake import Lake
 
 _DAY = dt.timedelta(days=1)
@@ -85,31 +88,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gold job on stored silver, and list the rows of all three gold tables."""
     lake = _lake_with_history(Inputs(spark, data_dir))
     gold.run_gold(lake)
-    categories = lake.daily_category_performance.read().select(
-        F.lit("daily_category_performance").alias("gold_table"),
-        F.col("category_name").alias("subject"),
-        "ingestion_date",
-        "video_count",
-        F.col("total_views").alias("views"),
-        F.col("total_likes").alias("likes"),
-        F.col("total_comments").alias("comments"),
-    )
-    channels = lake.channel_performance.read().select(
-        F.lit("channel_performance").alias("gold_table"),
-        F.col("channel_title").alias("subject"),
-        F.col("total_videos").alias("video_count"),
-        F.col("total_views").alias("views"),
-        F.col("total_likes").alias("likes"),
-    )
-    most_liked = lake.daily_most_liked_video.read().select(
-        F.lit("daily_most_liked_video").alias("gold_table"),
-        F.col("video_id").alias("subject"),
-        "ingestion_date",
-        F.col("view_count").alias("views"),
-        F.col("like_count").alias("likes"),
-    )
-    listing = categories.unionByName(channels, allowMissingColumns=True)
-    return listing.unionByName(most_liked, allowMissingColumns=True)
+    return gold.listing(lake)
 
 
 def gold_daily_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +142,47 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.channel_performance.read()
 
 
+def bronze_store_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep landed files and fetched runs in one bronze, and load each chart's last usable run.
+
+    Returns every snapshot with its items, and the rows and views that silver has of it.
+    """
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    landing.import_files(inputs.files(), lake.bronze_root)
+    landing.land_snapshots(*inputs.fetches(), lake.bronze_root)
+    checked = with_snapshot_date(validate_bronze(lake)).withColumn("run_label", snapshot_label())
+    dates = daily.catch_up_on_bronze(lake, inputs.categories(), latest_run_only=True).silver_dates
+    key = landing.SNAPSHOT_KEY
+    items = as_items(landing.read_snapshots(spark, lake.bronze_root, dates))
+    stored = lake.silver.read().join(items.select("entry_id", "run_label"), "entry_id")
+    parts = stored.select(*key, "entry_id", "view_count").unionByName(
+        checked.dropna(subset="ingestion_date").select(*key, "item_count"), allowMissingColumns=True
+    )
+    return parts.groupBy("chart_id", "ingestion_date", "run_label").agg(
+        F.max("item_count").alias("item_count"),
+        F.count("entry_id").alias("silver_rows"),
+        sum_or_zero("view_count").alias("total_views"),
+    )
+
+
+def category_relabel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every category id its commonest name throughout the stored history, and list gold."""
+    inputs = Inputs(spark, data_dir)
+    lake = _lake_with_history(inputs)
+    gold.backfill_daily_tables(lake, lake.silver.read())
+    changes = maintenance.relabel_categories(lake, maintenance.majority_names(inputs.categories()))
+    keys = ["ingestion_date", "category_name"]
+    leaders = lake.daily_most_liked_video.read().select(*keys, F.lit(True).alias("leads"))
+    totals = join_on_keys(lake.daily_category_performance.read(), changes, keys, "left")
+    return join_on_keys(totals, leaders, keys, "left").select(
+        *keys,
+        "video_count",
+        "total_views",
+        F.coalesce("relabelled_rows", F.lit(0)).alias("relabelled_rows"),
+        F.col("leads").isNotNull().alias("has_most_liked"),
+    )
+
+
 def channel_performance_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the channel totals as of three days before the newest date, then merge day by day.
 
@@ -187,7 +207,7 @@ def video_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     videos = incremental.CurrentVideos(Lake.scratch(spark))
     for monday in distinct_values(entries, week_start(utc_date(F.col("landed_at")))):
         incremental.merge_arrivals(videos, entries, monday, monday + 7 * _DAY)
-    return videos.read().drop("entry_id", "last_week")
+    return videos.read().drop("entry_id")
 
 
 def video_title_history(spark: SparkSession, data_dir: str) -> DataFrame:

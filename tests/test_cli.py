@@ -90,13 +90,28 @@ def test_reports_are_published_and_leave_no_working_files(spark, store, lake):
     shared = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
     before = set(shared.iterdir())
     command = ["report", "time_to_trend", "consensus_chart", "--lake", lake.root]
+    assert main(command) == 0
     assert main([*command, "--start", "2025-03-02"]) == 0
     assert main([*command, "--start", "2025-03-03"]) == 1
-    chart = spark.read.parquet(f"{lake.root}/gold/reports/consensus_chart")
+    assert spark.read.parquet(f"{lake.root}/gold/reports/consensus_chart").count() == 3
+    chart = spark.read.parquet(f"{lake.root}/gold/reports/consensus_chart_from_2025-03-02")
     assert rows_of(chart, "ingestion_date", "video_id") == [(day(2), "a"), (day(2), "b")]
     assert set(shared.iterdir()) == before
 
 
+def test_a_store_is_imported_into_bronze_and_its_history_maintained(spark, store, lake):
+    folders = ["--store", store, "--region", "PL", "--lake", lake.root]
+    for command in (["import"], ["validate", "--bronze", "--strict"], ["catch-up", "--bronze"]):
+        assert main([*command, *folders]) == 0
+    renamed = category_file("PL", ("1", "Music"))
+    Path(store, renamed["file_name"]).write_text(renamed["content"])
+    assert main(["relabel", *folders]) == 0
+    assert main(["take-down", "--lake", lake.root, "b"]) == 0
+    assert main(["compact", "--lake", lake.root]) == 0
+    leaders = rows_of(lake.daily_most_liked_video.read(), "video_id", "category_name")
+    assert leaders == [("a", "Music")] * 2
+
+
 def test_a_catch_up_can_leave_old_dates_unlisted(spark, store, lake):
     options = ["--store", store, "--region", "PL", "--lake", lake.root, "--since", "2025-03-02"]
     assert main(["catch-up", *options]) == 0
