@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import join_on_keys
-from chartlake.storage.scratch import materialize
+from chartlake.storage.scratch import loop_storage, materialize
 
 
 def modularity_communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
@@ -55,11 +55,12 @@ def _settled(
     groups then gains more, on a smaller graph.
     """
     contracted, start = edges, modularity
+    store_moves, store_graph = (loop_storage(edges.sparkSession, keep) for keep in (3, 2))
     for turn in itertools.count():
         moved = members
         for direction in (1, -1):
-            moved = materialize(_move(moved, edges, total, turn, direction))
-        candidate = materialize(_contracted(edges, moved))
+            moved = store_moves(_move(moved, edges, total, turn, direction))
+        candidate = store_graph(_contracted(edges, moved))
         gain = _modularity(candidate, total) - modularity
         if gain > 0:
             members, contracted, modularity = moved, candidate, modularity + gain

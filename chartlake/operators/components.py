@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.operators.joins import join_on_keys
-from chartlake.storage.scratch import materialize
+from chartlake.storage.scratch import loop_storage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``root``. A node that is its own root has no row.
     """
     ends = edges.toDF("one", "other")
-    links = materialize(
+    store = loop_storage(edges.sparkSession, keep=2)
+    links = store(
         ends.where(F.col("one") != F.col("other"))
         .select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
         .distinct()
     )
     while not _is_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = store(_small_star(store(_large_star(links))))
     return links
 
 

@@ -1,8 +1,9 @@
 """Working space in the folder that all executors share, named by ``spark.checkpoint.dir``."""
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage and outlives any executor. Unlike a checkpoint it also has a true
     size and can be read by column, so the joins of the next step are planned on facts.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def loop_storage(spark: SparkSession, keep: int) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for the steps of a loop, of which only the last ``keep`` take up space."""
+    paths = itertools.cycle([scratch_folder(spark, "step") for _ in range(keep)])
+    return lambda rows: _stored(rows, next(paths))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, mode="overwrite", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _scratch_root(spark: SparkSession) -> str:
