@@ -1,5 +1,6 @@
 """A folder of files with a declared schema, and writes that are safe to repeat."""
 
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -133,7 +134,9 @@ class Table:
     def append(self, rows: DataFrame, partition_count: int | None = None) -> None:
         """Add rows to those that are stored, without a shuffle if they have few partitions."""
         self.check_fit(rows)
-        self._writer(self._clustered(rows, partition_count)).mode("append").save(self.path)
+        writer = self._writer(self._clustered(rows, partition_count)).mode("append")
+        # Under the usual attempt number, the commit would also publish what a killed job has left.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).save(self.path)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Partitions that they do not cover end up empty."""
@@ -221,9 +224,8 @@ class Table:
         if self.embedded_json:
             lines = rows.select(_json_line(stored, self.embedded_json), partition)
             return lines.write.format("text").partitionBy(self._partition_column)
-        return rows.select(*stored, partition).write.format("parquet").partitionBy(
-            self._partition_column
-        )
+        writer = rows.select(*stored, partition).write.format("parquet")
+        return writer.partitionBy(self._partition_column)
 
     @property
     def _format(self) -> str:

@@ -1,6 +1,7 @@
 """Guarded writes, and merges that count each batch once wherever they are stopped."""
 
 import itertools
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -137,6 +138,13 @@ def test_old_rows_stay_readable_while_a_whole_table_is_written(spark, lake, fram
     assert (meanwhile, rows_of(table.read())) == (STORED, [(day(3), "c", 3)])
 
 
+def test_an_append_does_not_publish_the_finished_tasks_of_a_killed_job(table, frame):
+    task = Path(table.path, "_temporary/0/task_202503010500_0001_m_000000")
+    shutil.copytree(Path(table.path, f"ingestion_date={day(1)}"), task / f"ingestion_date={day(9)}")
+    table.append(frame((day(3), "c", 3)))
+    assert rows_of(table.read()) == [*STORED, (day(3), "c", 3)]
+
+
 def test_a_whole_table_can_be_published_empty(lake, frame):
     table = lake.table("whole", COLUMNS)
     for rows in ([], STORED, []):
