@@ -114,15 +114,17 @@ def resolve_revisits(captures: DataFrame, block_seconds: int = BLOCK_SECONDS) ->
     """
     is_revisit = F.col("record_type") == "revisit"
     is_whole = (F.col("status") == 200) & ~F.coalesce("truncated", F.lit(False))
+    is_full = (F.col("record_type") == "response") & is_whole
     # Stored once, so that the payloads are parsed once and each row keeps its number.
     stored = materialize(
         captures.select(
             is_revisit.alias("is_revisit"),
-            ((F.col("record_type") == "response") & is_whole).alias("is_full"),
+            is_full.alias("is_full"),
             F.monotonically_increasing_id().alias("row"),
             canonical_url(F.col("target_uri")).alias("url"),
             F.coalesce("headers", F.array()).alias("headers"),
-            *("record_id", "profile", "target_uri", "captured_at", "status", "payload"),
+            F.when(is_full, F.col("payload")).alias("payload"),
+            *("record_id", "profile", "target_uri", "captured_at", "status"),
         )
     )
     responses = stored.where("is_full").select(
