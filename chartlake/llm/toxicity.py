@@ -26,6 +26,7 @@ from chartlake.storage.scratch import materialize
 THRESHOLD = 0.7
 SAMPLE_ROWS = 16_000
 MAX_FEATURES = 20_000
+MAX_PLACES = 1_000_000
 # The log odds of a sentence with no known feature: about one in ten million.
 SENTENCE_BIAS = -16.0
 
@@ -51,29 +52,37 @@ def fit_toxicity(
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     max_features: int = MAX_FEATURES,
+    max_places: int = MAX_PLACES,
 ) -> ToxicityModel:
     """Train on the documents whose ``labels`` (``doc_id``, ``toxic``) are 0 or 1.
 
     At most ``sample_rows`` labels are used, chosen by a hash, and up to a quarter of them are
-    toxic; weights restore the true balance. Spark finds the ``max_features`` features that lean
-    most towards toxic documents, and only their places in the sample are fetched for the fit.
+    toxic; weights restore the true balance. Spark finds the features that lean most towards toxic
+    documents, at most ``max_features`` with ``max_places`` places in the sample between them, and
+    only those places are fetched for the fit.
+
     Copies and most near copies count once, or all their rare words would look toxic. Null labels
     are ignored, and without examples of both kinds the model finds nothing toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     quotas = {1: sample_rows // 4, 0: sample_rows - sample_rows // 4}
     sample = _sample(docs, labels, quotas)
-    sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text") + 1)).collect())
-    if len(sizes) < 2:
+    size = F.octet_length("text") + 1
+    # By chance, rare words follow the toxic share of the bytes and common ones that of the rows.
+    share = F.greatest(F.avg("toxic"), F.sum(size * F.col("toxic")) / F.sum(size))
+    toxic_share, sample_bytes = sample.agg(share, F.sum(size)).first()
+    if toxic_share in (None, 0, 1):
         return ToxicityModel({}, SENTENCE_BIAS)
-    sureness = _leaning_features(sample, sizes, max_features)
-    features = list(sureness)
+    leaning = _leaning_features(sample, toxic_share, sample_bytes).limit(max_features).toArrow()
+    leaning = leaning.filter(pa.array(np.cumsum(leaning["places"].to_numpy()) <= max_places))
+    features = leaning["feature"].to_pylist()
     schema = "text_hash long, toxic int, sentences long, sentence array<long>, feature array<int>"
-    bags = sample.mapInArrow(partial(_bags, features), schema).toArrow().sort_by("text_hash")
+    bags = sample.mapInArrow(partial(_bags, features), schema).toArrow()
+    bags = bags.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
     counts = dict(labels.groupBy("toxic").count().collect())
     stands_for = {label: max(1, counts[label] / quota) for label, quota in quotas.items()}
     clean_weight = stands_for[0] / stands_for[1]
-    *weights, leak = _fit_noisy_or(bags, np.array([*sureness.values()]), clean_weight).tolist()
+    *weights, leak = _fit_noisy_or(bags, leaning["sureness"].to_numpy(), clean_weight).tolist()
     return ToxicityModel({f: weight for f, weight in zip(features, weights) if weight > 0}, leak)
 
 
@@ -140,10 +149,10 @@ def _sample(docs: DataFrame, labels: DataFrame, quotas: dict[int, int]) -> DataF
     return materialize(first.select("text_hash", "text", "toxic"))
 
 
-def _leaning_features(sample: DataFrame, sizes: dict[int, int], limit: int) -> dict[str, float]:
-    """The features that are in toxic documents more often than their share of the text explains.
+def _leaning_features(sample: DataFrame, toxic_share: float, sample_bytes: int) -> DataFrame:
+    """The features that at least double the odds of a toxic document, by falling evidence.
 
-    Each has a sureness from 0 to 1, which is high if it is in many of them and in hardly any other.
+    Each has a ``sureness`` from 0 to 1, high if it is in many toxic documents and few others.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,21 +165,21 @@ def _leaning_features(sample: DataFrame, sizes: dict[int, int], limit: int) -> d
                 feature, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(is_toxic))
                 holding = np.bincount(feature)
                 toxic = np.bincount(feature[is_toxic[text] == 1], minlength=len(holding))
-                columns = [features.dictionary, toxic, holding - toxic]
-                yield pa.record_batch(columns, ["feature", "toxic", "clean"])
+                places = np.bincount(used[used >= 0])
+                columns = [features.dictionary, toxic, holding - toxic, places]
+                yield pa.record_batch(columns, ["feature", "toxic", "clean", "places"])
 
-    toxic_share, luck = sizes[1] / sum(sizes.values()), math.log(sum(sizes.values()))
-    tallies = sample.mapInArrow(tally, "feature string, toxic long, clean long")
+    tallies = sample.mapInArrow(tally, "feature string, toxic long, clean long, places long")
     toxic, clean = F.sum("toxic"), F.sum("clean")
     rate = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - rate) / (1 - toxic_share))).otherwise(0)
     log_likelihood_ratio = toxic * F.log(rate / toxic_share) + against
-    evidence = F.when((toxic > 1) & (rate > toxic_share), log_likelihood_ratio).alias("evidence")
-    sureness = rate**8 / (1 + F.exp(luck + _EVIDENCE - log_likelihood_ratio))
-    judged = tallies.groupBy("feature").agg(evidence, sureness.alias("sureness"))
-    leaning = judged.where(F.col("evidence") >= _EVIDENCE)
-    strongest = leaning.orderBy(F.desc("evidence"), "feature").limit(limit)
-    return {row.feature: row.sureness for row in strongest.collect()}
+    doubles_odds = toxic * (1 - toxic_share) >= 2 * clean * toxic_share
+    evidence = F.when((toxic > 1) & doubles_odds, log_likelihood_ratio).alias("evidence")
+    sureness = rate**8 / (1 + F.exp(math.log(sample_bytes) + _EVIDENCE - log_likelihood_ratio))
+    measures = [evidence, sureness.alias("sureness"), F.sum("places").alias("places")]
+    judged = tallies.groupBy("feature").agg(*measures)
+    return judged.where(F.col("evidence") >= _EVIDENCE).orderBy(F.desc("evidence"), "feature")
 
 
 def _feature_places(sentences: Sentences, features: pa.Array) -> np.ndarray:
