@@ -127,7 +127,7 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     shingle_counts = np.where(word_counts > 0, word_counts - widths + 1, 0)
     text, place = numbered(shingle_counts)
     first = first_words[text] + place
-    spans = map(slice, words[first].tolist(), (words[first + widths[text]] - 1).tolist())
+    spans = map(slice, memoryview(words[first]), memoryview(words[first + widths[text]] - 1))
     hashes = map(xxhash.xxh64_intdigest, map(data.tobytes().__getitem__, spans), repeat(_SEED))
     return np.fromiter(hashes, np.uint64, len(first)), offsets_of(shingle_counts)
 
