@@ -48,8 +48,11 @@ def top_inner_products(
     An empty input gives no rows.
     """
     candidates = _usable(candidates)
-    queries = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
     shards = max(1, -(-candidates.count() // shard_rows))
+    # Repeats of one row would all meet in one shard, and only k of them can be found.
+    repeats = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))).alias("repeat")
+    candidates = candidates.groupBy("vec_id", "vector").count().select("vec_id", "vector", repeats)
+    queries = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
     blocks = max(1, -(-queries.count() // block_rows))
     asking = queries.select("*", _one_of(blocks).alias("block"), _each_of(shards).alias("shard"))
     asked = candidates.select("*", _each_of(blocks).alias("block"), _one_of(shards).alias("shard"))
