@@ -3,13 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.storage.files import FileSystem
+
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 BROADCAST_ROWS = 1_000_000
+_LEAST_TASK_BYTES = 2**20
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table that a data folder holds as ``NAME.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table that a data folder holds as ``NAME.parquet``.
+
+    One that has fewer row groups than there are cores is dealt out by its first column.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    files, stored_bytes = FileSystem(spark, path).size(path)
+    tasks = min(spark.sparkContext.defaultParallelism, stored_bytes // _LEAST_TASK_BYTES)
+    row_groups = max(files, stored_bytes // _ROW_GROUP_BYTES)
+    return rows.repartition(tasks, rows[0]) if row_groups < tasks else rows
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
