@@ -1,12 +1,33 @@
 """Work on Arrow batches inside a task, in slices whose size does not depend on the input's."""
 
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SPACE = 0x20
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_READ_AHEAD_BYTES = 64 * 2**20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` that takes little memory beside the executor's heap.
+
+    Unless the session says otherwise, batches have 4 MB rather than Spark's 64. Workers outlive
+    their tasks, so they hand back what Arrow's allocator would keep.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SIZE_SETTING, None) is None:
+        settings.set(_BATCH_SIZE_SETTING, "4m")
+    return rows.mapInArrow(lambda batches: _releasing(function(_read_ahead(batches))), schema)
 
 
 def text_chunks(
@@ -94,3 +115,24 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sums = np.zeros(len(offsets) - 1, values.dtype)
     sums[filled] = np.add.reduceat(values, offsets[filled])
     return sums
+
+
+def _read_ahead(batches: Batches) -> Batches:
+    """Take in as much as one of Spark's usual batches before answering any of it.
+
+    A worker that writes much while unread input fills its socket can stall the connection.
+    """
+    waiting: deque[pa.RecordBatch] = deque()
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= _READ_AHEAD_BYTES:
+            yield from _releasing(waiting.popleft() for _ in range(len(waiting)))
+    yield from _releasing(waiting.popleft() for _ in range(len(waiting)))
+
+
+def _releasing(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import spaced_words, whole_groups
+from chartlake.llm.batches import map_batches, spaced_words, whole_groups
 from chartlake.llm.lookups import BROADCAST_KEYS, count_keys, sum_values
 from chartlake.storage.scratch import materialize
 
@@ -82,9 +82,8 @@ def gram_code_lengths(counts: DataFrame, depth: int) -> DataFrame:
                 columns = [_parents(level.nodes), level.zeros, level.ones, level.log_weighted]
                 yield pa.record_batch(columns, ["node", "zeros", "ones", "log_children"])
 
-    summaries = grams.mapInArrow(
-        summarize, "node long, zeros double, ones double, log_children double"
-    )
+    schema = "node long, zeros double, ones double, log_children double"
+    summaries = map_batches(grams, summarize, schema)
     totals = summaries.groupBy("node").sum("zeros", "ones", "log_children").toArrow()
     first, _ = _level(*(column.to_numpy() for column in totals.columns))
     top = counts.sparkSession.sparkContext.broadcast([tuple(first), tuple(_above(first)[0])])
@@ -99,7 +98,7 @@ def gram_code_lengths(counts: DataFrame, depth: int) -> DataFrame:
                 bits -= np.log2(chances)
             yield from subtrees.select(["key", "uses"]).append_column("bits", [bits]).to_batches()
 
-    return grams.mapInArrow(predict, "key long, uses long, bits double")
+    return map_batches(grams, predict, "key long, uses long, bits double")
 
 
 def _grams(depth: int, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from chartlake.llm.batches import map_batches
 from chartlake.llm.corpus import shard_count
 from chartlake.llm.tokens import Vocabulary, token_pieces
 
@@ -102,7 +103,8 @@ def pack_online(
     # Lanes number their sequences alternately, so a lane's number is also its first sequence's.
     dealt = pieces.withColumn("sequence_id", F.pmod(turn, F.lit(lanes)))
     queues = dealt.repartitionById(lanes, F.col("sequence_id").cast("int"))
-    return queues.sortWithinPartitions(turn).mapInArrow(place, StructType([*pieces.schema, *added]))
+    schema = StructType([*pieces.schema, *added])
+    return map_batches(queues.sortWithinPartitions(turn), place, schema)
 
 
 def _lowest_bit(bits: int) -> int:

@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import binary_array, bytes_of, numbered, offsets_of, run_offsets
+from chartlake.llm.batches import (
+    binary_array,
+    bytes_of,
+    map_batches,
+    numbered,
+    offsets_of,
+    run_offsets,
+)
 from chartlake.llm.corpus import shard_count
 from chartlake.llm.tokens import Vocabulary, token_pieces
 
@@ -108,7 +115,7 @@ def pack_matrices(
     shards = shard_count(docs, shard_bytes)
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int")
     pieces = token_pieces(docs, vocabulary, capacity, id_bytes).withColumn("shard", shard)
-    return pieces.drop("start").repartitionById(shards, "shard").mapInArrow(pack, SEQUENCES)
+    return map_batches(pieces.drop("start").repartitionById(shards, "shard"), pack, SEQUENCES)
 
 
 def write_matrices(sequences: DataFrame, path: str) -> DataFrame:

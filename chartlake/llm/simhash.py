@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.llm.batches import (
+    map_batches,
     numbered,
     offsets_of,
     run_offsets,
@@ -93,7 +94,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             prints = _majority_bits(*_shingle_hashes(chunk["text"], shingle_words))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": prints.view(np.int64)})
 
-    return texts_of(docs).mapInArrow(fingerprint_chunks, "doc_id long, fingerprint long")
+    return map_batches(texts_of(docs), fingerprint_chunks, "doc_id long, fingerprint long")
 
 
 def spanning_links(
@@ -114,7 +115,7 @@ def spanning_links(
         "fingerprint",
     )
     tiles = _tiled(postings, slice_length).repartition("list").sortWithinPartitions("list")
-    return tiles.mapInArrow(partial(_link_lists, max_distance), "one long, other long")
+    return map_batches(tiles, partial(_link_lists, max_distance), "one long, other long")
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

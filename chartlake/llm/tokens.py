@@ -18,6 +18,7 @@ from chartlake.llm.batches import (
     binary_array,
     bytes_of,
     is_white_space,
+    map_batches,
     numbered,
     offsets_of,
     text_chunks,
@@ -26,7 +27,7 @@ from chartlake.llm.corpus import texts_of
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 16_384
 _WORDS_PER_TEXT = 128
 _MARKER = b" ~"
@@ -68,7 +69,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches, 6 * 2**20):
+        for chunk in text_chunks(batches, 4 * 2**20):
             encoder = encoder or WordEncoder(definition.value)
             ids, offsets = encoder.encode(chunk["text"])
             ids = np.insert(ids.astype(f"<u{id_bytes}"), offsets[1:], end_id)
@@ -85,7 +86,7 @@ def token_pieces(
                 }
             )
 
-    return texts_of(docs).mapInArrow(cut, PIECES)
+    return map_batches(texts_of(docs), cut, PIECES)
 
 
 class WordEncoder:

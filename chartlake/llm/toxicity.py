@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import numbered, offsets_of, sums_between, text_chunks
+from chartlake.llm.batches import map_batches, numbered, offsets_of, sums_between, text_chunks
 from chartlake.llm.corpus import texts_of, without
 from chartlake.llm.sentences import Sentences
 from chartlake.operators.ranking import first_per_group
@@ -77,7 +77,7 @@ def fit_toxicity(
     leaning = leaning.filter(pa.array(np.cumsum(leaning["places"].to_numpy()) <= max_places))
     features = leaning["feature"].to_pylist()
     schema = "text_hash long, toxic int, sentences long, sentence array<long>, feature array<int>"
-    bags = sample.mapInArrow(partial(_bags, features), schema).toArrow()
+    bags = map_batches(sample, partial(_bags, features), schema).toArrow()
     bags = bags.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
     counts = dict(labels.groupBy("toxic").count().collect())
     stands_for = {label: max(1, counts[label] / quota) for label, quota in quotas.items()}
@@ -117,7 +117,7 @@ def score_toxicity(
 
     offending = "array<struct<start: long, end: long, score: double>>"
     schema = f"doc_id long, text_hash long, score double, offending {offending}"
-    return _readable(docs).mapInArrow(score, schema)
+    return map_batches(_readable(docs), score, schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -169,7 +169,7 @@ def _leaning_features(sample: DataFrame, toxic_share: float, sample_bytes: int)
                 columns = [features.dictionary, toxic, holding - toxic, places]
                 yield pa.record_batch(columns, ["feature", "toxic", "clean", "places"])
 
-    tallies = sample.mapInArrow(tally, "feature string, toxic long, clean long, places long")
+    tallies = map_batches(sample, tally, "feature string, toxic long, clean long, places long")
     toxic, clean = F.sum("toxic"), F.sum("clean")
     rate = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - rate) / (1 - toxic_share))).otherwise(0)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartlake.llm.batches import spaced_words, sums_between, text_chunks, whole_groups
+from chartlake.llm.batches import map_batches, spaced_words, sums_between, text_chunks, whole_groups
 from tests.llm.corpus import plain_words
 
 unhurried = settings(deadline=None, database=None)
@@ -44,3 +44,13 @@ def test_empty_stretches_sum_to_zero(stretches):
     offsets = np.cumsum([0, *map(len, stretches)])
     values = np.array(sum(stretches, []), np.int64)
     assert sums_between(values, offsets).tolist() == list(map(sum, stretches))
+
+
+def test_tasks_get_small_batches_unless_the_session_asks_for_others(spark):
+    def batch_count(session) -> int:
+        rows = session.range(100, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+        return map_batches(rows, lambda parts: (part[:1] for part in parts), "text string").count()
+
+    own = spark.newSession()
+    own.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "20m")
+    assert (batch_count(spark.newSession()), batch_count(own)) == (3, 1)
