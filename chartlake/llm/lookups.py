@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import sums_between, text_chunks
+from chartlake.llm.batches import map_batches, sums_between, text_chunks
 from chartlake.llm.corpus import texts_of
 from chartlake.operators.joins import join_on_keys
 from chartlake.storage.scratch import materialize
@@ -23,8 +23,8 @@ from chartlake.storage.scratch import materialize
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 BROADCAST_KEYS = 500_000
-_CHUNK_BYTES = 4 * 2**20
-_HELD_TALLIES = 1_200_000
+_HELD_TALLIES = 1_000_000
+_ROWS_PER_BATCH = 50_000
 
 
 def count_keys(docs: DataFrame, training: Column, keys_of: KeysOf) -> DataFrame:
@@ -32,7 +32,7 @@ def count_keys(docs: DataFrame, training: Column, keys_of: KeysOf) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             keys, offsets = keys_of(chunk["text"])
             keys = pc.dictionary_encode(keys)
             places, size = keys.indices.to_numpy(), len(keys.dictionary)
@@ -40,13 +40,14 @@ def count_keys(docs: DataFrame, training: Column, keys_of: KeysOf) -> DataFrame:
             counts = [np.bincount(counted, minlength=size) for counted in (places, places[trains])]
             held.append(pa.table([keys.dictionary, *counts], ["key", "uses", "count"]))
             if sum(map(len, held)) >= _HELD_TALLIES:
-                yield from _merged(held)
-                held = []
+                held = [_merged(held)]
+            if len(held[0]) >= _HELD_TALLIES // 2:
+                yield from held.pop(0).to_batches(_ROWS_PER_BATCH)
         if held:
-            yield from _merged(held)
+            yield from _merged(held).to_batches(_ROWS_PER_BATCH)
 
     texts = texts_of(docs, F.coalesce(training, F.lit(False)).alias("training"))
-    tallies = texts.mapInArrow(tally, f"key {_key_type(keys_of)}, uses long, count long")
+    tallies = map_batches(texts, tally, f"key {_key_type(keys_of)}, uses long, count long")
     totals = [F.sum(name).alias(name) for name in ("uses", "count")]
     return materialize(tallies.groupBy("key").agg(*totals))
 
@@ -66,7 +67,7 @@ def sum_values(
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value["key"].combine_chunks()
         values = {name: np.append(common.value[name].to_numpy(), 0.0) for name in names}
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             keys, offsets = keys_of(chunk["text"])
             places = pc.index_in(keys, known).fill_null(len(known)).to_numpy()
             missed = np.flatnonzero(places == len(known))
@@ -77,7 +78,7 @@ def sum_values(
 
     columns = ["doc_id long", "keys long", f"rare array<{_key_type(keys_of)}>"]
     schema = ", ".join([*columns, *(f"{name} double" for name in names)])
-    partial_sums = texts_of(docs).mapInArrow(look_up, schema)
+    partial_sums = map_batches(texts_of(docs), look_up, schema)
     rows = materialize(partial_sums.withColumn("row", F.monotonically_increasing_id()))
     rare_uses = rows.select("row", F.explode("rare").alias("key"))
     rare_values = join_on_keys(rare_uses, table.where(~is_common), ["key"]).select("row", *names)
@@ -97,10 +98,10 @@ def _most_used(table: DataFrame, limit: int) -> Column:
     return F.lit(True)
 
 
-def _merged(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
+def _merged(tallies: list[pa.Table]) -> pa.Table:
     grouped = pa.concat_tables(tallies).group_by("key", use_threads=False)
     totals = grouped.aggregate([("uses", "sum"), ("count", "sum")])
-    return totals.rename_columns(["key", "uses", "count"]).to_batches(100_000)
+    return totals.rename_columns(["key", "uses", "count"])
 
 
 def _key_type(keys_of: KeysOf) -> str:
