@@ -69,7 +69,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches, 4 * 2**20):
+        for chunk in text_chunks(batches, 2**20):
             encoder = encoder or WordEncoder(definition.value)
             ids, offsets = encoder.encode(chunk["text"])
             ids = np.insert(ids.astype(f"<u{id_bytes}"), offsets[1:], end_id)
@@ -128,7 +128,7 @@ class WordEncoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        places = self._places_of(words)
         has_marker = pc.match_substring(words, _MARKER.strip()).to_numpy(zero_copy_only=False)
         alone = has_marker | (not self._by_word)
         for chosen, encode in ((alone, self._one_by_one), (~alone, self._together)):
@@ -139,6 +139,15 @@ class WordEncoder:
                 self._words = pa.concat_arrays([self._words, words.take(unknown)])
         return self._ids.take(places)
 
+    def _places_of(self, words: pa.Array) -> np.ndarray:
+        """Where some distinct words stand among the remembered ones, or -1."""
+        # Asked this way round, the hash table holds the few given words, not all remembered ones.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(found >= 0)
+        places = np.full(len(words), -1)
+        places[found[remembered]] = remembered
+        return places
+
     def _together(self, words: pa.Array) -> pa.Array:
         """Encode words as few texts, each word followed by a marker token that shows its end."""
         data, offsets = bytes_of(words)
