@@ -8,8 +8,11 @@ Space with Multi-Index Hashing", 2012), and the weighted Jaccard similarity then
 Three savings change no result. A window is skipped if so many of its shingles are foreign to the
 benchmark that no item can reach the threshold, or if it starts with a foreign one, as the next
 window is then at least as similar. And a passage that many documents share is searched once.
+The first applies before anything is stored, so the stock phrases that most documents share with a
+benchmark cost no more than finding them.
 """
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -66,14 +69,17 @@ def find_leaks(
         raise ValueError("the similarity must lie in (0, 1], and the blocks must number 2 to 64")
     item_texts = benchmark.select(F.col("item_id").alias("doc_id"), "text")
     weights, items = _benchmark_model(_shingles(item_texts.distinct(), shingle_words))
-    item_count, longest = items.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(1))).first()
+    size_range = [F.coalesce(end("size"), F.lit(1)) for end in (F.min, F.max)]
+    item_count, shortest, longest = items.agg(F.count("*"), *size_range).first()
+    fewest_hits = max(1, math.ceil(shortest * min_similarity - _ROUNDING))
+    widest_gap = int(longest * (1 - min_similarity) + _ROUNDING)
 
     known = broadcast_if_small(weights, weights.count())
     hits = _shingles(docs, shingle_words).join(known, "shingle")
-    sightings = materialize(_passages(hits, int(longest * (1 - min_similarity) + _ROUNDING)))
+    sightings = materialize(_passages(hits, widest_gap).where(F.size("hits") >= fewest_hits))
     passages = materialize(sightings.select("passage", "hits").distinct())
 
-    windows = _windows(passages, longest, min_similarity)
+    windows = _windows(passages, fewest_hits, longest, min_similarity)
     near = within_radius(windows, items.drop("shingles"), item_count, radius, blocks)
     matches = _verified(near, passages, items, min_similarity)
 
@@ -168,12 +174,15 @@ def _passages(hits: DataFrame, widest_gap: int) -> DataFrame:
     return listed.withColumn("passage", F.xxhash64("hits"))
 
 
-def _windows(passages: DataFrame, longest: int, min_similarity: float) -> DataFrame:
+def _windows(
+    passages: DataFrame, fewest_hits: int, longest: int, min_similarity: float
+) -> DataFrame:
     """Fingerprint the windows of every size that hold enough benchmark shingles.
 
     From each start the votes are summed once, as a running total that serves all sizes.
     """
-    starts = passages.withColumn("first_hit", F.explode(F.sequence(F.lit(1), F.size("hits"))))
+    last_start = F.size("hits") - fewest_hits + 1
+    starts = passages.withColumn("first_hit", F.explode(F.sequence(F.lit(1), last_start)))
     onward = starts.select(
         "passage",
         "first_hit",

@@ -8,7 +8,7 @@ import pytest
 
 from chartlake.llm.decontamination import FULL_WEIGHT, drop_contaminated, find_leaks, within_radius
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, TABLES, documents, frame, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, TABLES, WORDS, documents, frame, prose, with_clashes
 
 
 def shingles(text: str | None) -> list[tuple]:
@@ -77,6 +77,17 @@ def test_the_blocks_find_exactly_the_fingerprints_within_the_radius(spark, radiu
     assert rows_of(near, "window", "item", "distance") == [p for p in pairs if p[2] <= radius]
 
 
+@pytest.mark.parametrize("min_similarity, leaking", [(1.0, [0]), (0.8, [0, 1, 2])])
+def test_parts_of_the_shortest_item_leak_down_to_the_threshold(spark, min_similarity, leaking):
+    item = WORDS[:24]
+    docs = documents(spark, [" ".join(["see", *item[cut:]]) for cut in range(len(item))])
+    items = frame(spark, enumerate(map(" ".join, (item, WORDS[24:90]))), TABLES["benchmark"])
+    found = find_leaks(docs, items, min_similarity=min_similarity)
+    assert rows_of(found, "doc_id", "item_id", "similarity") == [
+        (cut, 0, pytest.approx((20 - cut) / (20 + cut))) for cut in leaking
+    ]
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_located_once(spark):
     draw = random.Random(3)
     item = prose(draw, 30)
