@@ -73,6 +73,10 @@ class Inputs:
         """The landed files, for a stream that parses them."""
         return self._shared_out(self.stream("bronze_files"), "bronze_files", "file_id")
 
+    def arriving_pages(self) -> DataFrame:
+        """The logged pages, for a stream that parses their bodies."""
+        return self._shared_out(self.stream("api_pages"), "api_pages", "run_id", "page_no")
+
     def newest_date(self) -> dt.date | None:
         """The last date that has a snapshot file. Only paths are read."""
         return max(snapshot_dates(self.table("bronze_files")), default=None)

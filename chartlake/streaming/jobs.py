@@ -24,18 +24,18 @@ def start_silver(lake: Lake, inputs: Inputs | LandingStore, interval: str | None
 
 def start_ended_runs(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:
     """Release runs as their pages arrive."""
-    return [fetches.release_runs(lake, inputs.stream("api_pages"), interval)]
+    return [fetches.release_runs(lake, inputs.arriving_pages(), interval)]
 
 
 def start_stalled_runs(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:
     """Watch the arriving runs and pages for stalled fetches."""
-    runs, pages = inputs.stream("ingest_runs"), inputs.stream("api_pages")
+    runs, pages = inputs.stream("ingest_runs"), inputs.arriving_pages()
     return [fetches.watch_runs(lake, runs, pages, interval=interval)]
 
 
 def start_fetch_health(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:
     """Count the arriving answers and their failures."""
-    return [health.watch_answers(lake, inputs.stream("api_pages"), interval=interval)]
+    return [health.watch_answers(lake, inputs.arriving_pages(), interval=interval)]
 
 
 def start_category_totals(lake: Lake, inputs: Inputs, interval: str | None = None) -> Streams:

@@ -228,6 +228,23 @@ def test_fetch_health_counts_each_page_once_however_late(spark, lake, tmp_path,
     ]
 
 
+def test_pages_of_one_large_file_are_parsed_by_several_tasks_to_the_same_end(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **awkward_tables())
+    as_if_large = Inputs(spark, data_dir, bytes_per_parser=1)
+    plan = as_if_large.arriving_pages()._jdf.queryExecution().analyzed().toString()
+    assert ("Repartition" in plan) == (spark.sparkContext.defaultParallelism > 1)
+
+    def monitored(inputs: Inputs, name: str) -> list:
+        lake = Lake(spark, str(tmp_path / name))
+        starts = (jobs.start_ended_runs, jobs.start_stalled_runs, jobs.start_fetch_health)
+        finish(*(stream for start in starts for stream in start(lake, inputs)))
+        stored = (fetches.ended_runs, fetches.stalled_runs, health.FetchHealth)
+        return [rows_of(table(lake).read()) for table in stored]
+
+    spread = monitored(as_if_large, "spread")
+    assert all(spread) and spread == monitored(Inputs(spark, data_dir), "plain")
+
+
 def test_one_stream_writes_silver_and_the_quarantine_and_a_replay_doubles_neither(feed, lake):
     blank = landed_file(2, snapshot_path(2), "")
     files = [landed_file(1, snapshot_path(1), [item("a")] * 2), blank]
