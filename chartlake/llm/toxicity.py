@@ -7,7 +7,7 @@ explains, so that length alone never makes a document look toxic.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlake.llm.batches import map_batches, numbered, offsets_of, sums_between, text_chunks
+from chartlake.functions.text import words
+from chartlake.llm.batches import (
+    binary_array,
+    map_batches,
+    numbered,
+    offsets_of,
+    sums_between,
+    text_chunks,
+)
 from chartlake.llm.corpus import texts_of, without
 from chartlake.llm.sentences import Sentences
 from chartlake.operators.ranking import first_per_group
@@ -26,7 +34,8 @@ from chartlake.storage.scratch import materialize
 THRESHOLD = 0.7
 SAMPLE_ROWS = 16_000
 MAX_FEATURES = 20_000
-MAX_PLACES = 1_000_000
+# Bags with more feature counts than this stay in Spark during the fit. None is left out.
+LOCAL_COUNTS = 1_000_000
 # The log odds of a sentence with no known feature: about one in ten million.
 SENTENCE_BIAS = -16.0
 
@@ -37,6 +46,12 @@ _PENALTY = 0.12
 # A feature beyond doubt counts as this fraction of a document of its own, mostly toxic.
 _PRIOR_WEIGHT, _PRIOR_CHANCE = 0.3, 0.9
 _STEPS = 400
+_BAG_SCHEMA = (
+    "text_hash long, toxic int, sentences long, "
+    "copies array<long>, width array<long>, feature array<long>, uses array<long>"
+)
+
+_Gradient = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -52,14 +67,15 @@ def fit_toxicity(
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     max_features: int = MAX_FEATURES,
-    max_places: int = MAX_PLACES,
+    local_counts: int = LOCAL_COUNTS,
 ) -> ToxicityModel:
     """Train on the documents whose ``labels`` (``doc_id``, ``toxic``) are 0 or 1.
 
     At most ``sample_rows`` labels are used, chosen by a hash, and up to a quarter of them are
     toxic; weights restore the true balance. Spark finds the features that lean most towards toxic
-    documents, at most ``max_features`` with ``max_places`` places in the sample between them, and
-    only those places are fetched for the fit.
+    documents, at most ``max_features``, and counts them in each text's distinct sentences. Up to
+    ``local_counts`` counts are fetched for the fit. With more, each of its steps is a Spark job
+    that sums the same gradient, which takes longer but fetches none of them.
 
     Copies and most near copies count once, or all their rare words would look toxic. Null labels
     are ignored, and without examples of both kinds the model finds nothing toxic.
@@ -67,22 +83,25 @@ def fit_toxicity(
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
     quotas = {1: sample_rows // 4, 0: sample_rows - sample_rows // 4}
     sample = _sample(docs, labels, quotas)
-    size = F.octet_length("text") + 1
-    # By chance, rare words follow the toxic share of the bytes and common ones that of the rows.
-    share = F.greatest(F.avg("toxic"), F.sum(size * F.col("toxic")) / F.sum(size))
-    toxic_share, sample_bytes = sample.agg(share, F.sum(size)).first()
+    sized = sample.withColumn("size", F.size(F.array_distinct(words("text"))) + 1)
+    # By chance, rare words follow the toxic share of the texts' distinct words, which repetition
+    # cannot inflate, and common ones that of the rows.
+    share = F.greatest(F.avg("toxic"), F.sum(F.col("size") * F.col("toxic")) / F.sum("size"))
+    toxic_share, sample_bytes = sized.agg(share, F.sum(F.octet_length("text") + 1)).first()
     if toxic_share in (None, 0, 1):
         return ToxicityModel({}, SENTENCE_BIAS)
     leaning = _leaning_features(sample, toxic_share, sample_bytes).limit(max_features).toArrow()
-    leaning = leaning.filter(pa.array(np.cumsum(leaning["places"].to_numpy()) <= max_places))
     features = leaning["feature"].to_pylist()
-    schema = "text_hash long, toxic int, sentences long, sentence array<long>, feature array<int>"
-    bags = map_batches(sample, partial(_bags, features), schema).toArrow()
-    bags = bags.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+    bags = materialize(map_batches(sample, partial(_bags, features), _BAG_SCHEMA))
     counts = dict(labels.groupBy("toxic").count().collect())
     stands_for = {label: max(1, counts[label] / quota) for label, quota in quotas.items()}
     clean_weight = stands_for[0] / stands_for[1]
-    *weights, leak = _fit_noisy_or(bags, leaning["sureness"].to_numpy(), clean_weight).tolist()
+    if bags.agg(F.sum(F.size("feature"))).first()[0] <= local_counts:
+        fetched = bags.toArrow().sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+        gradient = _local_gradient(fetched, clean_weight)
+    else:
+        gradient = partial(_summed_gradient, bags, clean_weight)
+    *weights, leak = _fit_noisy_or(gradient, leaning["sureness"].to_numpy()).tolist()
     return ToxicityModel({f: weight for f, weight in zip(features, weights) if weight > 0}, leak)
 
 
@@ -165,11 +184,10 @@ def _leaning_features(sample: DataFrame, toxic_share: float, sample_bytes: int)
                 feature, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(is_toxic))
                 holding = np.bincount(feature)
                 toxic = np.bincount(feature[is_toxic[text] == 1], minlength=len(holding))
-                places = np.bincount(used[used >= 0])
-                columns = [features.dictionary, toxic, holding - toxic, places]
-                yield pa.record_batch(columns, ["feature", "toxic", "clean", "places"])
+                columns = [features.dictionary, toxic, holding - toxic]
+                yield pa.record_batch(columns, ["feature", "toxic", "clean"])
 
-    tallies = map_batches(sample, tally, "feature string, toxic long, clean long, places long")
+    tallies = map_batches(sample, tally, "feature string, toxic long, clean long")
     toxic, clean = F.sum("toxic"), F.sum("clean")
     rate = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - rate) / (1 - toxic_share))).otherwise(0)
@@ -177,8 +195,7 @@ def _leaning_features(sample: DataFrame, toxic_share: float, sample_bytes: int)
     doubles_odds = toxic * (1 - toxic_share) >= 2 * clean * toxic_share
     evidence = F.when((toxic > 1) & doubles_odds, log_likelihood_ratio).alias("evidence")
     sureness = rate**8 / (1 + F.exp(math.log(sample_bytes) + _EVIDENCE - log_likelihood_ratio))
-    measures = [evidence, sureness.alias("sureness"), F.sum("places").alias("places")]
-    judged = tallies.groupBy("feature").agg(*measures)
+    judged = tallies.groupBy("feature").agg(evidence, sureness.alias("sureness"))
     return judged.where(F.col("evidence") >= _EVIDENCE).orderBy(F.desc("evidence"), "feature")
 
 
@@ -189,54 +206,87 @@ def _feature_places(sentences: Sentences, features: pa.Array) -> np.ndarray:
 
 
 def _bags(features: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as its number of sentences, and the sentence and place of every feature in it."""
+    """Each text as its number of sentences, and those of them that differ in their features.
+
+    Such a sentence stands for ``copies`` equal ones. It owns the next ``width`` elements of
+    ``feature`` and ``uses``, which say what features it has and how often.
+    """
     for chunk in text_chunks(batches):
         sentences = Sentences(chunk["text"])
         places = _feature_places(sentences, pa.array(features, pa.string())).T[sentences.words]
         word, kind = np.nonzero(places >= 0)
         sentence = np.searchsorted(sentences.word_offsets, word, "right") - 1
-        offsets = np.searchsorted(sentence, sentences.text_offsets)
-        in_text = sentence - np.repeat(sentences.text_offsets[:-1], np.diff(offsets))
+        pairs, uses = np.unique(sentence * len(features) + places[word, kind], return_counts=True)
+        sentence, feature = np.divmod(pairs, len(features))
+        suspects, widths = np.unique(sentence, return_counts=True)
+        text = np.searchsorted(sentences.text_offsets, sentence, "right") - 1
+        contents = np.column_stack([text, feature, uses]).ravel()
+        alike = pc.dictionary_encode(binary_array(contents, 3 * offsets_of(widths))).indices
+        _, first, copies = np.unique(alike.to_numpy(), return_index=True, return_counts=True)
+        kept = np.isin(sentence, suspects[first])
+        suspect_offsets = np.searchsorted(suspects[first], sentences.text_offsets)
+        count_offsets = np.searchsorted(sentence[kept], sentences.text_offsets)
         yield pa.record_batch(
             {
                 "text_hash": chunk["text_hash"],
                 "toxic": chunk["toxic"],
                 "sentences": np.diff(sentences.text_offsets),
-                "sentence": pa.ListArray.from_arrays(offsets, in_text),
-                "feature": pa.ListArray.from_arrays(offsets, places[word, kind]),
+                "copies": pa.ListArray.from_arrays(suspect_offsets, copies),
+                "width": pa.ListArray.from_arrays(suspect_offsets, widths[first]),
+                "feature": pa.ListArray.from_arrays(count_offsets, feature[kept]),
+                "uses": pa.ListArray.from_arrays(count_offsets, uses[kept]),
             }
         )
 
 
-def _fit_noisy_or(bags: pa.Table, sureness: np.ndarray, clean_weight: float) -> np.ndarray:
+def _local_gradient(bags: pa.Table | pa.RecordBatch, clean_weight: float) -> _Gradient:
+    """The gradient of the bags' negative log likelihood, given the weights and last the leak."""
+    toxic, sizes = bags["toxic"].to_numpy() == 1, bags["sentences"].to_numpy()
+    copies, widths, feature, uses = (
+        pc.list_flatten(bags[name]).to_numpy() for name in ("copies", "width", "feature", "uses")
+    )
+    text = numbered(pc.list_value_length(bags["copies"]).to_numpy())[0]
+    sentence = numbered(widths)[0]
+    plain = (sizes - np.bincount(text, copies, len(sizes))) * np.logaddexp(0, SENTENCE_BIAS)
+
+    def gradient(values: np.ndarray) -> np.ndarray:
+        odds = SENTENCE_BIAS + np.bincount(sentence, uses * values[feature])
+        hazards, leak = np.logaddexp(0, odds), np.logaddexp(0, values[-1])
+        totals = leak + plain + np.bincount(text, copies * hazards, len(sizes))
+        slopes = np.where(toxic, np.exp(-totals) / np.expm1(-totals), clean_weight)
+        by_sentence = copies * slopes[text] * -np.expm1(-hazards)
+        by_feature = np.bincount(feature, uses * by_sentence[sentence], len(values) - 1)
+        return np.append(by_feature, slopes.sum() * -np.expm1(-leak))
+
+    return gradient
+
+
+def _summed_gradient(bags: DataFrame, clean_weight: float, values: np.ndarray) -> np.ndarray:
+    """``_local_gradient`` over stored bags, of which only one sum for each core is fetched."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (_local_gradient(batch, clean_weight)(values) for batch in batches)
+        yield pa.record_batch({"gradient": [sum(parts, np.zeros(len(values)))]})
+
+    shares = bags.coalesce(bags.sparkSession.sparkContext.defaultParallelism)
+    sums = map_batches(shares, add_up, "gradient array<double>").collect()
+    return np.sum([row.gradient for row in sums], axis=0)
+
+
+def _fit_noisy_or(label_gradient: _Gradient, sureness: np.ndarray) -> np.ndarray:
     """The feature weights, and last the leak, that best explain the labels under an L1 penalty.
 
     Every feature starts out as a suspect, and the penalty clears those whose documents are
     explained by others. Insults come in company, so that would also clear some real ones: those
     beyond doubt get a weak prior of offending instead. The steps are Adam's, and shrink to zero.
     """
-    toxic, sizes = bags["toxic"].to_numpy() == 1, bags["sentences"].to_numpy()
-    in_text = bags["sentence"].combine_chunks()
-    first_sentences = offsets_of(sizes)
-    hit = in_text.flatten().to_numpy() + first_sentences[in_text.value_parent_indices().to_numpy()]
-    suspects, sentence = np.unique(hit, return_inverse=True)
-    text = np.searchsorted(first_sentences, suspects, "right") - 1
-    feature = bags["feature"].combine_chunks().flatten().to_numpy()
-    plain = (sizes - np.bincount(text, minlength=len(sizes))) * np.logaddexp(0, SENTENCE_BIAS)
-
     values = np.append(np.full(len(sureness), -SENTENCE_BIAS), -4.0)
     lowest = np.append(np.zeros(len(sureness)), SENTENCE_BIAS)
     mean, square = np.zeros((2, len(values)))
     for step in range(_STEPS):
-        odds = SENTENCE_BIAS + np.bincount(sentence, values[feature])
-        hazards, leak = np.logaddexp(0, odds), np.logaddexp(0, values[-1])
-        totals = leak + plain + np.bincount(text, hazards, len(sizes))
-        slopes = np.where(toxic, np.exp(-totals) / np.expm1(-totals), clean_weight)
-        by_sentence = slopes[text] * -np.expm1(-hazards)
         alone = 1 / (1 + np.exp(-SENTENCE_BIAS - values[:-1]))
         prior = (1 - sureness) * _PENALTY + sureness * _PRIOR_WEIGHT * (alone - _PRIOR_CHANCE)
-        by_feature = np.bincount(feature, by_sentence[sentence], len(sureness)) + prior
-        gradient = np.append(by_feature, slopes.sum() * -np.expm1(-leak))
+        gradient = label_gradient(values) + np.append(prior, 0.0)
         mean += 0.2 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         rate = 0.4 * (1 - step / _STEPS)

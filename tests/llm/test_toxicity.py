@@ -66,6 +66,32 @@ def test_document_labels_teach_which_sentences_offend(spark, wrong_labels):
     assert np.mean([any(insult in sentence for insult in INSULTS) for sentence in blamed]) > 0.95
 
 
+@pytest.mark.parametrize("separator", [" ", ". "])
+def test_one_long_repeated_insult_leaves_the_others_in_the_model(spark, separator):
+    draw = random.Random(2)
+    texts = [(prose if n % 5 else insulting)(draw, draw.randint(5, 200)) for n in range(1_500)]
+    # A rant made up for the test.
+    texts[0] = (max(INSULTS, key=len) + separator) * 300_000
+    docs, labels = documents(spark, texts), [(n, int(n % 5 == 0)) for n in range(1_000)]
+    model = fit_toxicity(docs, frame(spark, labels, TABLES["labels"]))
+    held_out = score_toxicity(docs.where("doc_id >= 1000"), model).collect()
+    assert np.mean([(row.score >= 0.7) == (row.doc_id % 5 == 0) for row in held_out]) > 0.99
+    assert rows_of(drop_toxic(documents(spark, INSULTS), model), "text") == []
+
+
+def test_gradients_summed_in_spark_give_the_same_model(spark, monkeypatch):
+    # Each step is a job, and a few are enough to compare the two ways.
+    monkeypatch.setattr("chartlake.llm.toxicity._STEPS", 20)
+    draw = random.Random(3)
+    texts = [f"{(prose if n % 5 else insulting)(draw, 30)}. " * (n % 4) for n in range(300)]
+    docs = documents(spark, texts)
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(300)], TABLES["labels"])
+    local, summed = fit_toxicity(docs, labels), fit_toxicity(docs, labels, local_counts=0)
+    assert summed.weights.keys() >= set(INSULTS)
+    assert summed.weights == pytest.approx(local.weights)
+    assert summed.leak == pytest.approx(local.leak)
+
+
 def test_sentence_scores_combine_by_noisy_or(spark):
     texts = ["Été. You VEXXO, you! Fine.\nzugwart", "vexxos", *ODD_TEXTS]
     toxic, *clean = score_toxicity(documents(spark, texts), EVEN).orderBy("doc_id").collect()
