@@ -10,6 +10,9 @@ benchmark that no item can reach the threshold, or if it starts with a foreign o
 window is then at least as similar. And a passage that many documents share is searched once.
 The first applies before anything is stored, so the stock phrases that most documents share with a
 benchmark cost no more than finding them.
+
+An item of fewer words than a shingle is one shingle of its own length. A window equals it or shares
+nothing with it, so such items are looked up directly, in a second pass over the documents.
 """
 
 import math
@@ -60,22 +63,23 @@ def find_leaks(
 
     Words are lower-cased runs of letters and digits, and shingles are compared by 64-bit hashes.
     Shingles that many items share, such as instructions, weigh less. Places past a document's end
-    count as foreign shingles. A text of fewer words than a shingle is one shingle, so a very short
-    item matches only a document of just these words. Null and wordless texts match nothing. Texts
-    of any length are read whole, repeated rows count once, other columns are ignored, and an
-    empty table on either side gives no rows.
+    count as foreign shingles. An item of fewer words than a shingle, even a single word, matches
+    wherever all its words stand in a row. Null and wordless texts match nothing. Texts of any
+    length are read whole, repeated rows count once, other columns are ignored, and an empty table
+    on either side gives no rows.
     """
     if not 0 < min_similarity <= 1 or not 2 <= blocks <= 64:
         raise ValueError("the similarity must lie in (0, 1], and the blocks must number 2 to 64")
-    item_texts = benchmark.select(F.col("item_id").alias("doc_id"), "text")
-    weights, items = _benchmark_model(_shingles(item_texts.distinct(), shingle_words))
+    texts = _worded(docs)
+    item_texts = _worded(benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct())
+    weights, items = _benchmark_model(_shingles(item_texts, shingle_words))
     size_range = [F.coalesce(end("size"), F.lit(1)) for end in (F.min, F.max)]
     item_count, shortest, longest = items.agg(F.count("*"), *size_range).first()
     fewest_hits = max(1, math.ceil(shortest * min_similarity - _ROUNDING))
     widest_gap = int(longest * (1 - min_similarity) + _ROUNDING)
 
     known = broadcast_if_small(weights, weights.count())
-    hits = _shingles(docs, shingle_words).join(known, "shingle")
+    hits = _shingles(texts, shingle_words).join(known, "shingle")
     sightings = materialize(_passages(hits, widest_gap).where(F.size("hits") >= fewest_hits))
     passages = materialize(sightings.select("passage", "hits").distinct())
 
@@ -83,10 +87,17 @@ def find_leaks(
     near = within_radius(windows, items.drop("shingles"), item_count, radius, blocks)
     matches = _verified(near, passages, items, min_similarity)
 
-    found = join_on_keys(sightings.drop("hits"), matches, ["passage"])
-    first_word = (F.col("first_place") + F.col("start")).cast("long").alias("first_word")
-    word_count = (F.col("size") + shingle_words - 1).alias("word_count")
-    window = F.struct("similarity", -first_word, "distance", first_word, word_count)
+    found = join_on_keys(sightings.drop("hits"), matches, ["passage"]).withColumns(
+        {
+            "first_word": (F.col("first_place") + F.col("start")).cast("long"),
+            "word_count": F.col("size") + shingle_words - 1,
+        }
+    )
+    short_items = item_texts.where(F.size("words") < shingle_words)
+    if short_counts := dict(short_items.groupBy(F.size("words")).count().collect()):
+        verbatim = _verbatim(texts, short_items, short_counts)
+        found = found.select(*verbatim.columns).union(verbatim)
+    window = F.struct("similarity", -F.col("first_word"), "distance", "first_word", "word_count")
     best = found.groupBy("doc_id", "text_hash", "item_id").agg(F.max(window).alias("best"))
     details = [f"best.{name}" for name in ("similarity", "distance", "first_word", "word_count")]
     return best.select("doc_id", "item_id", *details, "text_hash")
@@ -130,17 +141,48 @@ def within_radius(
     )
 
 
-def _shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """A row for each shingle, as generated code that copies neither the text nor its words."""
+def _worded(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``words`` of the texts that have any."""
     texts = texts_of(docs).select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
         F.explode(F.array(words("text"))).alias("words"),
     )
-    places = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    shingle = F.xxhash64(*(F.get("words", F.col("place") + i) for i in range(shingle_words)))
-    placed = texts.where(F.size("words") > 0).withColumn("place", F.explode(places))
-    return placed.select("doc_id", "text_hash", "place", shingle.alias("shingle"))
+    return texts.where(F.size("words") > 0)
+
+
+def _shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """A row for each shingle, as generated code that copies neither the text nor its words."""
+    places = F.sequence(F.lit(0), F.size("words") - shingle_words)
+    placed = texts.where(F.size("words") >= shingle_words).withColumn("place", F.explode(places))
+    return placed.select("doc_id", "text_hash", "place", _shingle(F.col("place"), shingle_words))
+
+
+def _shingle(place: Column, length: int) -> Column:
+    """The hash of ``length`` words from a place on, or of as many as are left."""
+    return F.xxhash64(*(F.get("words", place + i) for i in range(length))).alias("shingle")
+
+
+def _verbatim(texts: DataFrame, items: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Every window that equals an item. ``counts`` has the number of items of each length."""
+    wanted = items.select(
+        F.col("doc_id").alias("item_id"),
+        F.size("words").alias("word_count"),
+        _shingle(F.lit(0), max(counts)),
+    )
+    placed = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
+    runs = [F.struct(F.lit(n).alias("word_count"), _shingle(F.col("place"), n)) for n in counts]
+    windows = placed.select("doc_id", "text_hash", "place", F.inline(F.array(*runs)))
+    known = broadcast_if_small(wanted, sum(counts.values()))
+    return windows.join(known, ["word_count", "shingle"]).select(
+        "doc_id",
+        "text_hash",
+        "item_id",
+        F.lit(1.0).alias("similarity"),
+        F.lit(0).alias("distance"),
+        F.col("place").cast("long").alias("first_word"),
+        "word_count",
+    )
 
 
 def _benchmark_model(shingles: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,9 +11,10 @@ from tests.comparing import rows_of
 from tests.llm.corpus import ODD_TEXTS, TABLES, WORDS, documents, frame, prose, with_clashes
 
 
-def shingles(text: str | None) -> list[tuple]:
+def shingles(text: str | None, length: int = 5) -> list[tuple]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))]
+    places = range(max(len(words) - length + 1, bool(words)))
+    return [tuple(words[at : at + length]) for at in places]
 
 
 def leaks_of_all_windows(texts: list, items: list) -> list[tuple]:
@@ -24,8 +25,9 @@ def leaks_of_all_windows(texts: list, items: list) -> list[tuple]:
         return sum(n * (FULL_WEIGHT + 1 - max(holders[s], 1).bit_length()) for s, n in bag.items())
 
     leaks = []
-    for doc_id, own in enumerate(map(shingles, texts)):
+    for doc_id, text in enumerate(texts):
         for item_id, bag in enumerate(bags):
+            own = shingles(text, max(map(len, bag), default=5))
             if bag.keys().isdisjoint(own):
                 continue
             padded = own + [None] * bag.total()
@@ -88,6 +90,20 @@ def test_parts_of_the_shortest_item_leak_down_to_the_threshold(spark, min_simila
     ]
 
 
+@pytest.mark.parametrize("lengths", [[3], [1, 2, 3, 4, 5, 6]])
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark, lengths):
+    items = [WORDS[10 * length : 11 * length] for length in lengths]
+    filler, texts, expected = WORDS[100:107], [], []
+    for item_id, item in enumerate(items):
+        for first_word, words in [(0, item), (0, item + filler), (7, filler + item)]:
+            for repeats in (1, 2):
+                expected.append((len(texts), item_id, 1.0, 0, first_word, len(item)))
+                texts.append(", ".join(words * repeats).upper())
+        texts += [" ".join(filler + item[:-1]), " ".join(item[1:] + filler + item[:-1])]
+    benchmark = frame(spark, enumerate(map(" ".join, items)), TABLES["benchmark"])
+    assert rows_of(find_leaks(documents(spark, texts), benchmark).drop("text_hash")) == expected
+
+
 def test_a_leak_at_the_end_of_a_long_text_is_located_once(spark):
     draw = random.Random(3)
     item = prose(draw, 30)
